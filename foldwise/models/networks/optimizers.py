@@ -1,0 +1,43 @@
+"""Update rules. Each keeps two running averages per weight and changes all three in place."""
+
+from __future__ import annotations
+
+import math
+from dataclasses import dataclass
+
+import numpy as np
+
+# Keeps averages of vanished gradients from decaying into slow subnormal numbers.
+_FLOOR = 1e-30
+
+
+@dataclass(frozen=True)
+class Adadelta:
+    """Zeiler 2012: steps scaled by the recent sizes of steps and gradients."""
+
+    decay: float = 0.95
+    epsilon: float = 1e-8
+
+    def update(self, state: np.ndarray, gradient: np.ndarray, step: int) -> None:
+        weights, squares, step_squares = state
+        squares += (1 - self.decay) * (gradient * gradient + _FLOOR - squares)
+        change = gradient * np.sqrt((step_squares + self.epsilon) / (squares + self.epsilon))
+        step_squares += (1 - self.decay) * (change * change + _FLOOR - step_squares)
+        weights -= change
+
+
+@dataclass(frozen=True)
+class Adam:
+    """Kingma and Ba 2015: steps along the recent mean gradient, scaled by its recent size."""
+
+    learning_rate: float = 0.001
+    mean_decay: float = 0.9
+    square_decay: float = 0.999
+    epsilon: float = 1e-8
+
+    def update(self, state: np.ndarray, gradient: np.ndarray, step: int) -> None:
+        weights, means, squares = state
+        means += (1 - self.mean_decay) * (gradient + _FLOOR - means)
+        squares += (1 - self.square_decay) * (gradient * gradient + _FLOOR - squares)
+        unbiased = math.sqrt(1 - self.square_decay**step) / (1 - self.mean_decay**step)
+        weights -= self.learning_rate * unbiased * means / (np.sqrt(squares) + self.epsilon)

@@ -1,0 +1,104 @@
+"""The upper levels of a forest, which divide a table of any size into cells that fit into a task.
+
+Following Gieseke and Igel (2018), trees come in groves that share their upper levels. Those are
+grown on a bounded sample of each cell that is still too large, and all rows are then routed through
+them, until every cell is small enough. No row is left out: each lies in one cell of every grove.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Callable, Sequence
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from foldwise.models.trees.nodes import Trees
+from foldwise.operators.lookup import lookup_join
+from foldwise.operators.splits import SPLIT
+from foldwise.runtime.groups import deal_groups
+from foldwise.runtime.scratch import Stored, store
+
+CELL = ["grove", SPLIT, "cell"]
+
+_SAMPLE_ROWS = 8192
+_CELLS_PER_PASS = 64
+# Cells are planned to this share of their capacity, which leaves room for sampling error.
+_PLANNED_FILL = 0.9
+
+_ROUTER_SCHEMA = (
+    f"grove int, {SPLIT} int, cell long, gains array<double>,"
+    " nodes array<struct<feature: int, threshold: float, left: int, depth: int>>"
+)
+
+# Given sampled rows, the most of them that a leaf may hold and the share that was sampled, this
+# grows one tree and tells how much each feature gains in it.
+GrowTop = Callable[[pa.Table, int, float], tuple[Trees, np.ndarray]]
+
+
+def into_groves(rows: DataFrame, groves: int, routers: Sequence[Stored] = ()) -> DataFrame:
+    """Each row once per ``grove``, with the ``cell`` it lies in and that cell's ``depth``.
+
+    A cell is ``closed`` if it cannot be split any further and so is a leaf of all its trees.
+    """
+    rows = rows.withColumns(
+        {"cell": F.lit(0).cast("long"), "depth": F.lit(0), "closed": F.lit(False)}
+    ).withColumn("grove", F.explode(F.sequence(F.lit(0), F.lit(groves - 1))))
+    for router in routers:
+        rows = _route(rows, router)
+    return rows
+
+
+def divide(examples: DataFrame, groves: int, capacity: int, grow_top: GrowTop) -> list[Stored]:
+    """The routers that bring distinct ``examples`` into cells of at most ``capacity`` rows.
+
+    A router is a table with one small tree for each cell that was too large before it.
+    """
+    routers: list[Stored] = []
+    sample_rows = min(_SAMPLE_ROWS, capacity)
+
+    def grow_router(sample: pa.Table) -> pa.Table:
+        share = sample.num_rows / sample["size"][0].as_py()
+        leaf_rows = max(_PLANNED_FILL * capacity * share, sample.num_rows / _CELLS_PER_PASS, 1)
+        tree, gains = grow_top(sample, int(leaf_rows), share)
+        nodes = pa.StructArray.from_arrays(
+            [tree.feature, tree.threshold, tree.left, tree.depths()],
+            ["feature", "threshold", "left", "depth"],
+        )
+        router = sample.select(CELL).slice(0, 1).append_column("gains", pa.array([gains]))
+        return router.append_column("nodes", pa.ListArray.from_arrays([0, len(nodes)], nodes))
+
+    while True:
+        rows = into_groves(examples, groves, routers).where(~F.col("closed"))
+        sizes = rows.groupBy(*CELL).agg(F.count("*").alias("size"))
+        too_large = store(sizes.where(F.col("size") > capacity))
+        if too_large.rows == 0:
+            return routers
+        drawn = F.pmod(F.xxhash64("draw", *CELL), F.col("size")) < sample_rows
+        sample = lookup_join(rows, too_large, CELL).where(drawn)
+        groups = deal_groups(sample, CELL, too_large.rows)
+        routers.append(store(groups.applyInArrow(grow_router, _ROUTER_SCHEMA)))
+
+
+def closes_cells(routers: Sequence[Stored]) -> bool:
+    """Whether any cell turned out to be ``closed``."""
+    return any(not router.frame.where(F.size("nodes") == 1).isEmpty() for router in routers)
+
+
+def _route(rows: DataFrame, router: Stored) -> DataFrame:
+    nodes = F.col("nodes")
+
+    def step(at: Column, _: Column) -> Column:
+        goes_right = F.col("features")[nodes[at]["feature"]] > nodes[at]["threshold"]
+        return nodes[at]["left"] + goes_right.cast("int")
+
+    leaf = F.aggregate(F.array_repeat(F.lit(0), F.array_max(nodes["depth"])), F.lit(0), step)
+    routed = lookup_join(rows, router.view(router.frame.drop("gains")), CELL)
+    was_divided = F.col("leaf").isNotNull()
+    moved = {
+        "cell": F.when(was_divided, F.xxhash64("cell", "leaf")).otherwise(F.col("cell")),
+        "depth": F.col("depth") + F.coalesce(nodes[F.col("leaf")]["depth"], F.lit(0)),
+        "closed": F.col("closed") | F.col("leaf").eqNullSafe(0),
+    }
+    return routed.withColumn("leaf", leaf).withColumns(moved).drop("nodes", "leaf")

@@ -1,0 +1,212 @@
+"""What one task does for a forest: grow a batch of trees on one block of rows, level by level."""
+
+from __future__ import annotations
+
+from dataclasses import dataclass
+from typing import NamedTuple
+
+import numpy as np
+
+from foldwise.models.trees.nodes import Trees
+
+# Nodes read their features off one of this many shuffled orders, from a random place on.
+_FEATURE_ORDERS = 128
+
+
+@dataclass(frozen=True)
+class GrowthRules:
+    """How nodes are split and when they become leaves.
+
+    Attributes:
+        leaf_rows: If given, the tree is meant to divide the rows into cells: it stops at nodes of
+            at most this many rows and goes on at larger ones, even if they are pure.
+    """
+
+    random_thresholds: bool
+    criterion: str
+    features_per_split: int
+    max_depth: float
+    min_split: int
+    min_leaf: int
+    leaf_rows: int | None = None
+
+    def may_split(self, counts: np.ndarray, sizes: np.ndarray, depth: np.ndarray) -> np.ndarray:
+        weight = counts.sum(axis=0)
+        allowed = (depth < self.max_depth) & (weight >= max(self.min_split, 2 * self.min_leaf))
+        return allowed & (sizes > self.leaf_rows if self.leaf_rows else counts.max(axis=0) < weight)
+
+    def impurity(self, counts: np.ndarray) -> np.ndarray:
+        """Impurity times weight, from class weights with one line per class."""
+        weight = counts.sum(axis=0)
+        if self.criterion == "gini":
+            return weight - (counts * counts).sum(axis=0) / np.maximum(weight, 1)
+        within = (counts * np.log(np.maximum(counts, 1))).sum(axis=0)
+        return weight * np.log(np.maximum(weight, 1)) - within
+
+    def gains(self, trees: Trees, width: int) -> np.ndarray:
+        """How much impurity the splits on each feature remove."""
+        impurity = self.impurity(trees.value.T.astype(np.float64))
+        inner = trees.inner_nodes()
+        removed = impurity[inner] - impurity[trees.left[inner]] - impurity[trees.left[inner] + 1]
+        return np.bincount(trees.feature[inner], removed, width).astype(np.float64)
+
+
+class _Level(NamedTuple):
+    """The open nodes' class weights and sizes, and their rows and row weights, node after node."""
+
+    counts: np.ndarray
+    sizes: np.ndarray
+    rows: np.ndarray
+    weights: np.ndarray
+
+
+class Grower:
+    """Grows trees on one feature matrix. The value of a node is its weight per class."""
+
+    def __init__(self, matrix, labels, classes: int, rules: GrowthRules, random) -> None:
+        self.columns = np.ascontiguousarray(matrix.T, np.float32)
+        self.width, self.length = self.columns.shape
+        self.labels, self.classes, self.rules, self.random = labels, classes, rules, random
+        self.tries = min(rules.features_per_split, self.width)
+        self.orders = random.permuted(np.tile(np.arange(self.width), (_FEATURE_ORDERS, 1)), axis=1)
+        if not rules.random_thresholds:
+            # A value's rank is its first position in the sorted columns, laid end to end.
+            self.sorted = np.sort(self.columns, axis=1)
+            self.ranks = np.array(list(map(np.searchsorted, self.sorted, self.columns)), np.int32)
+            self.ranks += np.arange(self.width, dtype=np.int32)[:, None] * self.length
+
+    def grow(self, row_weights: np.ndarray) -> Trees:
+        """One tree per line of ``row_weights``, which says how often it has drawn each row."""
+        roots = len(row_weights)
+        tree, rows = np.nonzero(row_weights)
+        weights = row_weights[tree, rows].astype(np.float64)
+        counts = self._class_weights(self.labels[rows], tree, weights, roots)
+        sizes = np.bincount(tree, minlength=roots)
+        nodes, draw = np.arange(roots), self._draws(roots)
+        depth, tried = np.zeros((2, roots), np.intp)
+        values, splits, next_node = [counts], [], roots
+        order = np.arange(len(rows))
+
+        while (is_open := self.rules.may_split(counts, sizes, depth) & (tried < self.width)).any():
+            order = order[np.repeat(is_open, sizes)]
+            rows, weights = rows.take(order), weights.take(order)
+            nodes, draw, depth, tried, sizes, counts = (
+                each.compress(is_open, axis=-1) for each in (nodes, draw, depth, tried, sizes, counts)
+            )
+            places = (draw // _FEATURE_ORDERS + tried + np.arange(self.tries)[:, None]) % self.width
+            varied, feature, threshold, left_counts = self._best_splits(
+                _Level(counts, sizes, rows, weights), self.orders[draw % _FEATURE_ORDERS, places]
+            )
+            split = threshold < np.inf
+            left = next_node + 2 * (np.cumsum(split) - 1)
+            next_node += 2 * np.count_nonzero(split)
+            splits.append((nodes[split], feature[split], threshold[split], left[split]))
+            children = np.stack([left_counts, counts - left_counts], axis=2)
+            values.append(children.compress(split, axis=1).reshape(self.classes, -1))
+
+            compared = self.columns.take(np.repeat(feature * self.length, sizes) + rows)
+            goes_right = compared > np.repeat(threshold, sizes)
+            right_sizes = np.add.reduceat(goes_right, np.cumsum(sizes) - sizes, dtype=np.intp)
+            order = np.concatenate([np.flatnonzero(~goes_right), np.flatnonzero(goes_right)])
+
+            # Next come all left children, then all right ones. A node that drew only constant
+            # features takes the place of its left child and draws again.
+            gives_up = varied & (self.rules.leaf_rows is None)
+            tried = np.tile(np.where(split, 0, np.where(gives_up, self.width, tried + self.tries)), 2)
+            nodes = np.concatenate([np.where(split, left, nodes), left + 1])
+            draw = np.where(tried > 0, np.tile(draw, 2), self._draws(len(nodes)))
+            depth = np.tile(depth + split, 2)
+            sizes = np.concatenate([sizes - right_sizes, right_sizes])
+            counts = np.concatenate([left_counts, counts - left_counts], axis=1)
+
+        trees = Trees.of_leaves(roots, np.concatenate(values, axis=1).T.astype(np.float32))
+        for level in splits:
+            trees.connect(*level)
+        return trees
+
+    def _best_splits(self, level: _Level, features: np.ndarray) -> tuple[np.ndarray, ...]:
+        """Per node: whether a drawn feature varies, and the best allowed split among them.
+
+        ``features`` has a column per node. A pair of node and feature is called a trial. A node
+        without a split gets an infinite threshold, which sends all its rows left.
+        """
+        nodes = len(level.sizes)
+        positions = np.repeat(features * self.length, level.sizes, axis=1)
+        positions += level.rows
+        values = (self.columns if self.rules.random_thresholds else self.ranks).take(positions)
+        starts = np.cumsum(level.sizes) - level.sizes
+        low = np.minimum.reduceat(values, starts, axis=1)
+        high = np.maximum.reduceat(values, starts, axis=1)
+        propose = self._random_cuts if self.rules.random_thresholds else self._all_cuts
+        trial, cut, left = propose(level, values, low, high)
+
+        node = trial % nodes
+        right = level.counts.take(node, axis=1) - left
+        lighter = np.minimum(left.sum(axis=0), right.sum(axis=0))
+        # Among equally good splits the more even one wins.
+        cost = self.rules.impurity(left) + self.rules.impurity(right) - 1e-9 * lighter
+        cost[lighter < self.rules.min_leaf] = np.inf
+        lowest = np.full(nodes, np.finfo(np.float64).max)
+        np.minimum.at(lowest, node, cost)
+        winner = np.full(nodes, -1)
+        tied = np.flatnonzero(cost == lowest.take(node))
+        np.maximum.at(winner, node[tied], tied)
+
+        found = np.flatnonzero(winner >= 0)
+        winner = winner[found]
+        feature, threshold = np.zeros(nodes, np.intp), np.full(nodes, np.inf, np.float32)
+        left_counts = level.counts.copy()
+        feature[found], threshold[found] = features.take(trial[winner]), cut[winner]
+        left_counts[:, found] = left.take(winner, axis=1)
+        return (low < high).any(axis=0), feature, threshold, left_counts
+
+    def _random_cuts(self, level: _Level, values, low, high) -> tuple[np.ndarray, ...]:
+        """Trial, threshold and class weights on the left, for one uniform cut per trial."""
+        cut = _between(low, high, self.random.random(low.shape, np.float32))
+        on_left = (values <= np.repeat(cut, level.sizes, axis=1)) * level.weights
+        node = np.repeat(np.arange(len(level.sizes)), level.sizes)
+        cell = self.labels.take(level.rows) * len(level.sizes) + node
+        left = np.array([np.bincount(cell, line, level.counts.size) for line in on_left])
+        left = left.reshape(-1, *level.counts.shape).swapaxes(0, 1).reshape(self.classes, -1)
+        trial = np.flatnonzero(low < high)
+        return trial, cut.take(trial), left.take(trial, axis=1)
+
+    def _all_cuts(self, level: _Level, ranks, low, high) -> tuple[np.ndarray, ...]:
+        """The same for every cut between two neighboring values, found with a single sort."""
+        row_bits, rank_bits = len(level.rows).bit_length(), self.ranks.size.bit_length()
+        trials = np.flatnonzero(low < high)
+        line, node = np.divmod(trials, len(level.sizes))
+        sizes = level.sizes.take(node)
+        entries = np.flatnonzero(np.repeat(low < high, level.sizes, axis=1))
+        keys = np.repeat((trials << (rank_bits + row_bits)) - line * len(level.rows), sizes)
+        keys += entries
+        keys += ranks.take(entries).astype(np.int64) << row_bits
+        keys.sort()
+
+        member, trial_and_rank = keys & ((1 << row_bits) - 1), keys >> row_bits
+        run_starts = np.flatnonzero(np.diff(trial_and_rank, prepend=-1) != 0)
+        runs = trial_and_rank.take(run_starts)
+        run = np.repeat(np.arange(len(runs)), np.diff(run_starts, append=len(keys)))
+        labels, weights = self.labels.take(level.rows).take(member), level.weights.take(member)
+        running = self._class_weights(labels, run, weights, len(runs)).cumsum(axis=1)
+
+        trial, value = runs >> rank_bits, self.sorted.take(runs & ((1 << rank_bits) - 1))
+        cuts = np.flatnonzero(trial[:-1] == trial[1:])
+        per_trial = level.counts.take(node, axis=1)
+        # Each trial has one run more than cuts, so the difference counts the trials before a cut.
+        earlier = (per_trial.cumsum(axis=1) - per_trial).take(cuts - np.arange(len(cuts)), axis=1)
+        threshold = _between(value.take(cuts), value.take(cuts + 1), 0.5)
+        return trial.take(cuts), threshold, running.take(cuts, axis=1) - earlier
+
+    def _class_weights(self, labels, groups, weights, group_count: int) -> np.ndarray:
+        totals = np.bincount(labels * group_count + groups, weights, self.classes * group_count)
+        return totals.reshape(self.classes, group_count).astype(np.float64, copy=False)
+
+    def _draws(self, count: int) -> np.ndarray:
+        return self.random.integers(_FEATURE_ORDERS * self.width, size=count)
+
+
+def _between(low: np.ndarray, high: np.ndarray, share) -> np.ndarray:
+    """A threshold from ``low`` up to but excluding ``high``, whatever the rounding."""
+    cut = low + (high - low) * share
+    return np.where(cut < high, cut, low)

@@ -1,0 +1,55 @@
+"""The three digit networks and how each is trained."""
+
+from __future__ import annotations
+
+from foldwise.models.networks.layers import (
+    BatchNorm,
+    Conv,
+    Dense,
+    Dropout,
+    Flatten,
+    Layer,
+    MaxPool,
+    Pad,
+    Relu,
+    Reshape,
+    Softmax,
+)
+from foldwise.models.networks.network import Architecture
+from foldwise.sources.schemas import DIGIT_CLASSES, IMAGE_SIDE, PIXELS
+
+
+def _same_size_block(filters: int, side: int) -> tuple[Layer, ...]:
+    return (Pad(side // 2), Conv(filters, side, side, he_normal=True), Relu(), BatchNorm())
+
+
+PERCEPTRON = Architecture(
+    len(PIXELS),
+    (
+        *(Dense(128), Relu(), Dropout(0.15)),
+        *(Dense(128), Relu(), Dropout(0.25)),
+        *(Dense(DIGIT_CLASSES), Softmax()),
+    ),
+)
+
+CONVNET = Architecture(
+    len(PIXELS),
+    (
+        Reshape(1, IMAGE_SIDE, IMAGE_SIDE),
+        *(Conv(10, 5, 5), Relu(), Conv(20, 5, 5), Relu(), MaxPool(2), Dropout(0.15)),
+        *(Conv(50, 5, 5), Relu(), Conv(100, 3, 3), Relu(), MaxPool(2), Dropout(0.15)),
+        *(Flatten(), Dense(256), Relu(), Dropout(0.25)),
+        *(Dense(DIGIT_CLASSES), Softmax()),
+    ),
+)
+
+FULL_CONVNET = Architecture(
+    len(PIXELS),
+    (
+        Reshape(1, IMAGE_SIDE, IMAGE_SIDE),
+        *(*_same_size_block(16, 7), *_same_size_block(32, 5), MaxPool(2)),
+        *(*_same_size_block(64, 5), *_same_size_block(128, 3), MaxPool(2)),
+        *(Conv(4096, 7, 7, he_normal=True), Relu()),
+        *(Conv(DIGIT_CLASSES, 1, 1, he_normal=True), Flatten(), Softmax()),
+    ),
+)
