@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import math
 from abc import abstractmethod
-from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -16,12 +15,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from foldwise.models.base import Classifier, training_shapes
+from foldwise.models.newton import Loss, NewtonSolver, logistic_loss, squared_hinge_loss
 from foldwise.operators.splits import SPLIT
 from foldwise.operators.stage import SplitModel
-from foldwise.runtime.arrow import to_matrix
 from foldwise.runtime.limits import block_capacity
 from foldwise.runtime.scratch import store
-from foldwise.runtime.tasks import in_parallel, ship_package
+from foldwise.runtime.tasks import in_parallel
+
+# With more features than this, a scan for Newton's method costs more than the scans it saves.
+_NEWTON_PAYS_UP_TO = 256
 
 
 @dataclass(frozen=True)
@@ -87,16 +89,19 @@ class LinearClassifier(Classifier):
             planes[split] = Hyperplanes(np.array(shape.classes), stacked[:, :-1], stacked[:, -1])
         return LinearModel(self, planes)
 
-    def fit_with(self, solver: type[Estimator], examples: DataFrame, rows: int, **params):
-        """Solve with an MLlib estimator, whose objective averages the loss instead of summing."""
-        estimator = solver(
+    def by_newton(self, loss: Loss, penalty: str, examples: DataFrame, width: int) -> np.ndarray:
+        solver = NewtonSolver(loss, penalty, self.cost, self.max_iterations, self.tolerance)
+        return solver.solve(examples, width)
+
+    def by_mllib(self, solver: Estimator, examples: DataFrame, rows: int) -> np.ndarray:
+        """MLlib averages the loss instead of summing it, so its penalty shrinks with the rows."""
+        solver.setParams(
             regParam=1 / (self.cost * rows),
             standardization=False,
             maxIter=self.max_iterations,
             tol=self.tolerance,
-            **params,
         )
-        model = estimator.fit(examples.withColumn("features", array_to_vector(F.col("features"))))
+        model = solver.fit(examples.withColumn("features", array_to_vector(F.col("features"))))
         return np.append(model.coefficients.toArray(), model.intercept)
 
 
@@ -110,17 +115,15 @@ class LogisticClassifier(LinearClassifier):
         self.require_one_of("penalty", ("l1", "l2"))
 
     def fit_binary(self, examples: DataFrame, rows: int, width: int) -> np.ndarray:
-        l1_share = float(self.penalty == "l1")
-        return self.fit_with(LogisticRegression, examples, rows, elasticNetParam=l1_share)
+        if width <= _NEWTON_PAYS_UP_TO:
+            return self.by_newton(logistic_loss, self.penalty, examples, width)
+        solver = LogisticRegression(elasticNetParam=float(self.penalty == "l1"))
+        return self.by_mllib(solver, examples, rows)
 
 
 @dataclass
 class LinearSvm(LinearClassifier):
-    """A support vector classifier with an L2 penalty and ``squared_hinge`` or ``hinge`` loss.
-
-    MLlib has no squared hinge. That loss is piecewise quadratic, so Newton's method reaches its
-    minimum in a handful of scans, however differently the features are scaled.
-    """
+    """A support vector classifier with an L2 penalty and ``squared_hinge`` or ``hinge`` loss."""
 
     loss: str = "squared_hinge"
 
@@ -129,44 +132,5 @@ class LinearSvm(LinearClassifier):
 
     def fit_binary(self, examples: DataFrame, rows: int, width: int) -> np.ndarray:
         if self.loss == "hinge":
-            return self.fit_with(LinearSVC, examples, rows)
-
-        penalized = np.append(np.ones(width), 0.0)
-        best, step, lowest = np.zeros(width + 1), np.zeros(width + 1), math.inf
-        for _ in range(self.max_iterations):
-            trial = best + step
-            moments = self.cost * _violation_moments(examples, trial)
-            objective = 0.5 * (penalized * trial) @ trial + moments[-1, -1]
-            if objective >= lowest:
-                step /= 2
-                continue
-            best, lowest = trial, objective
-            gradient = penalized * trial - 2 * moments[:-1, -1]
-            hessian = np.diag(np.maximum(penalized, 1e-12)) + 2 * moments[:-1, :-1]
-            step = -np.linalg.solve(hessian, gradient)
-            if -gradient @ step <= self.tolerance * objective:
-                break
-        return best
-
-
-def _violation_moments(examples: DataFrame, solution: np.ndarray) -> np.ndarray:
-    """The sum of ``v v'`` over the rows inside the margin, where ``v = (features, 1, residual)``.
-
-    This one matrix holds the squared hinge loss, its gradient and its curvature.
-    """
-    size = len(solution) + 1
-
-    def partial_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros((size, size))
-        for batch in batches:
-            matrix = to_matrix(batch["features"])
-            sign = 2 * batch["label"].to_numpy() - 1
-            residual = sign - (matrix @ solution[:-1] + solution[-1])
-            inside = np.column_stack([matrix, np.ones(len(sign)), residual])[sign * residual > 0]
-            total += inside.T @ inside
-        yield pa.record_batch({"entry": np.arange(size * size), "sum": total.ravel()})
-
-    ship_package(examples.sparkSession)
-    sums = examples.mapInArrow(partial_sums, "entry long, sum double")
-    totals = sums.groupBy("entry").agg(F.sum("sum").alias("sum")).toArrow().sort_by("entry")
-    return totals["sum"].to_numpy().reshape(size, size)
+            return self.by_mllib(LinearSVC(), examples, rows)
+        return self.by_newton(squared_hinge_loss, "l2", examples, width)

@@ -103,7 +103,7 @@ class RandomForest(Classifier):
             placed = union_all([placed.where("not closed"), self._merged(blank, [*CELL, "depth"])])
         cells = sum(1 if shape.rows <= capacity else 3 * shape.rows // capacity for shape in shapes)
         grown = deal_groups(placed, CELL, cells * nursery.groves)
-        forest = store(grown.applyInArrow(nursery.cell, _FOREST_SCHEMA))
+        forest = store(grown.applyInArrow(lambda cell: nursery.cell(cell), _FOREST_SCHEMA))
         return ForestModel(self, classes, nursery.groves, capacity, routers, forest)
 
     def predict_candidates(

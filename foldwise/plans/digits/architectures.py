@@ -32,12 +32,13 @@ PERCEPTRON = Architecture(
     ),
 )
 
+# A ReLU after the pooling gives the same values as one before it, for a quarter of the work.
 CONVNET = Architecture(
     len(PIXELS),
     (
         Reshape(1, IMAGE_SIDE, IMAGE_SIDE),
-        *(Conv(10, 5, 5), Relu(), Conv(20, 5, 5), Relu(), MaxPool(2), Dropout(0.15)),
-        *(Conv(50, 5, 5), Relu(), Conv(100, 3, 3), Relu(), MaxPool(2), Dropout(0.15)),
+        *(Conv(10, 5, 5), Relu(), Conv(20, 5, 5), MaxPool(2), Relu(), Dropout(0.15)),
+        *(Conv(50, 5, 5), Relu(), Conv(100, 3, 3), MaxPool(2), Relu(), Dropout(0.15)),
         *(Flatten(), Dense(256), Relu(), Dropout(0.25)),
         *(Dense(DIGIT_CLASSES), Softmax()),
     ),

@@ -71,5 +71,7 @@ def sum_vectors(vectors: RDD, length: int) -> np.ndarray:
     if partitions == 1 or partitions * length <= _FETCHED_VALUES:
         return next(subtotal(iter(subtotals.collect())))
     piece_count = math.ceil(length / _PIECE_VALUES)
-    summed = subtotals.flatMap(pieces).reduceByKey(add, min(piece_count, partitions)).collectAsMap()
-    return np.concatenate([summed[piece] for piece in range(piece_count)])
+    summed = subtotals.flatMap(pieces).reduceByKey(add, min(piece_count, partitions))
+    by_number = summed.collectAsMap()
+    summed.cleanShuffleDependencies()
+    return np.concatenate([by_number[piece] for piece in range(piece_count)])
