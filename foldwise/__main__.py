@@ -41,7 +41,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
     spark = build_session(options.master, dict(setting.split("=", 1) for setting in options.conf))
     result = job(spark, options.input, *([options.output] if output_dir else []))
     if options.output:
-        path = JobOutput(spark, options.output).path("result")
+        path = JobOutput(spark, options.output).replaceable_path("result")
         result.write.parquet(path, mode="overwrite")
         result = spark.read.parquet(path)
     result.show(truncate=40)

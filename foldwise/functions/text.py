@@ -15,16 +15,6 @@ def captured(text: Column | str, pattern: str) -> Column:
     return F.nullif(F.regexp_extract(text, pattern, 1), F.lit(""))
 
 
-def title_of(name: Column | str) -> Column:
-    """The text after the first ``", "`` through the next dot, or null."""
-    return captured(name, TITLE_PATTERN)
-
-
-def surname_of(name: Column | str) -> Column:
-    """The text through the first comma, or null."""
-    return captured(name, SURNAME_PATTERN)
-
-
 def initial_of(text: Column | str, default: str) -> Column:
     """The first code point, or ``default`` for null and empty text."""
     return F.coalesce(F.nullif(F.substring(text, 1, 1), F.lit("")), F.lit(default))

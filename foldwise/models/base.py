@@ -77,9 +77,9 @@ class Classifier(SplitEstimator):
     def per_candidate(self, rows: DataFrame, labels: Column, numbers: list[int]) -> DataFrame:
         """Bring an array of predicted labels into the form of ``predict_candidates``."""
         label = F.col(self.label_col).alias("label")
-        listed = rows.select(SPLIT, label, F.posexplode(labels).alias("place", "predicted"))
+        listed = rows.select(SPLIT, label, F.posexplode_outer(labels).alias("place", "predicted"))
         candidate = F.get(F.lit(numbers), "place").alias("candidate")
-        return listed.select(SPLIT, "label", candidate, "predicted")
+        return listed.select(SPLIT, "label", candidate, "predicted").dropna(subset=["candidate"])
 
     def examples(self, rows: DataFrame, *extra: Column | str, kind: str = "double") -> DataFrame:
         """The training rows reduced to their split, ``features`` and ``label``."""

@@ -3,52 +3,31 @@
 Spark finds each feature's quantile bins and reduces the rows to class counts per combination of
 bins. With a few features the number of combinations stops growing with the table, so the hundreds
 of passes that boosting needs run over a small aggregate and the table is read only twice.
-
-The aggregate is divided into blocks of bounded size. For each level of the trees, one Spark job
-sums the blocks' gradient histograms and picks the splits, for all folds and candidates together.
-Where the aggregate of every fit is just one block there is nothing to sum, and each fit runs to its
-end in a task of its own. Both ways give the same trees.
 """
 
 from __future__ import annotations
 
-import math
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass, replace
-from operator import add
 
 import numpy as np
 import pyarrow as pa
-from pyspark import RDD, StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from foldwise.functions.numeric import hash_bucket
-from foldwise.models.base import Candidates, Classifier, TrainingShape, training_shapes
-from foldwise.models.trees.gradient_steps import (
-    BinLayout,
-    Block,
-    Booster,
-    BoostingRules,
-    best_splits,
-)
+from foldwise.models.base import Candidates, Classifier, training_shapes
+from foldwise.models.trees.boosting_passes import BoostingProblem, boost
+from foldwise.models.trees.gradient_steps import BinLayout, BoostingRules, output_count
 from foldwise.models.trees.nodes import Trees
-from foldwise.operators.splits import SPLIT, WHOLE, by_split
+from foldwise.operators.splits import SPLIT, WHOLE
 from foldwise.operators.stage import SplitModel
 from foldwise.operators.value_counts import Quantiles, ValueCounts
-from foldwise.runtime.arrow import from_matrix, map_matrices, to_matrix
-from foldwise.runtime.blocks import cached_blocks, shared
-from foldwise.runtime.groups import deal_groups, spread
-from foldwise.runtime.limits import block_capacity
+from foldwise.runtime.arrow import from_matrix, map_matrices
+from foldwise.runtime.groups import spread
 from foldwise.runtime.scratch import store
 
-# Blocks keep their rows' scores. They are brought up to date after this many levels.
-_LEVELS_PER_REFRESH = 24
 _PATHS_AT_ONCE = 1 << 17
 
-# A split and the number of a variant of the rules.
-Fit = tuple[int, int]
-
 
 @dataclass
 class BoostedTrees(Classifier):
@@ -85,7 +64,7 @@ class BoostedTrees(Classifier):
     def predict_candidates(
         self, training: DataFrame, held_out: DataFrame, candidates: Candidates
     ) -> DataFrame:
-        """Candidates share the binned rows, and one with fewer trees is the start of a longer one."""
+        """Candidates share the binned rows, and a shorter one is the start of a longer one."""
         if any("max_bins" in candidate for candidate in candidates):
             return super().predict_candidates(training, held_out, candidates)
         wanted = [replace(self, **candidate).rules for candidate in candidates]
@@ -115,16 +94,7 @@ class BoostedTrees(Classifier):
         binned = examples.withColumn("features", bins)
         counts = store(binned.groupBy(SPLIT, "features", "label").count()).frame
         shapes = training_shapes(counts)
-        problem = _Problem(shapes, layouts, list(variants))
-
-        blocks = {
-            split: math.ceil(shape.rows / block_capacity(spark, shape.width))
-            for split, shape in shapes.items()
-        }
-        if max(blocks.values(), default=1) > 1:
-            fitted = _boost_across_blocks(counts, blocks, problem)
-        else:
-            fitted = _boost_within_blocks(counts, problem)
+        fitted = boost(counts, BoostingProblem(shapes, layouts, list(variants)))
         return {
             split: [
                 Ensemble(np.array(shape.classes), shape.width, fitted[split, variant])
@@ -144,10 +114,10 @@ class Ensemble:
 
     def labels_after(self, stages: Sequence[int], matrix: np.ndarray) -> np.ndarray:
         """Per row, the label that leads after each of the given numbers of stages."""
-        outputs = _outputs(self.classes)
-        labels = []
-        for part in np.array_split(matrix, 1 + len(matrix) * len(self.trees.roots) // _PATHS_AT_ONCE):
-            values = self.trees.value.take(self.trees.leaves(part))
+        outputs = output_count(len(self.classes))
+        labels, paths = [], len(matrix) * len(self.trees.roots)
+        for part in np.array_split(matrix, 1 + paths // _PATHS_AT_ONCE):
+            values = self.trees.value[self.trees.leaves(part)]
             per_stage = values.reshape(len(values) // outputs, outputs, len(part))
             scores = np.array([per_stage[:count].sum(axis=0) for count in stages])
             best = scores.argmax(axis=1) if outputs > 1 else -(scores[:, 0] > 0).astype(int)
@@ -176,128 +146,17 @@ class BoostedTreesModel(SplitModel):
         return np.bincount(used, minlength=ensemble.width).tolist()
 
 
-@dataclass(frozen=True)
-class _Problem:
-    """What every task needs to know about the fits."""
-
-    shapes: dict[int, TrainingShape]
-    layouts: dict[int, BinLayout]
-    variants: list[BoostingRules]
-
-    @property
-    def fits(self) -> list[Fit]:
-        return [(split, variant) for split in self.shapes for variant in range(len(self.variants))]
-
-    def booster(self, split: int, variant: int) -> Booster:
-        outputs = _outputs(self.shapes[split].classes)
-        return Booster(self.variants[variant], self.layouts[split], outputs)
-
-    def block(self, rows: pa.Table) -> tuple[int, Block]:
-        """Gather the counts of each combination of bins, in an order that a retry repeats."""
-        split = rows[SPLIT][0].as_py()
-        shape = self.shapes[split]
-        as_bytes = to_matrix(rows["features"], np.uint8).view(f"V{shape.width}").ravel()
-        distinct, row = np.unique(as_bytes, return_inverse=True)
-        counts = np.zeros((len(shape.classes), len(distinct)))
-        counts[np.searchsorted(shape.classes, rows["label"]), row] = rows["count"]
-        bins = distinct.view(np.uint8).reshape(-1, shape.width)
-        return split, Block(bins, counts, self.layouts[split])
-
-
-def _boost_across_blocks(
-    counts: DataFrame, blocks: dict[int, int], problem: _Problem
-) -> dict[Fit, Trees]:
-    numbered = counts.withColumn("block", hash_bucket(by_split(blocks, F.lit, 1), "features"))
-    boosters = {fit: problem.booster(*fit) for fit in problem.fits}
-    with cached_blocks(numbered, ["block", SPLIT], sum(blocks.values()), problem.block) as base:
-        while active := {fit: booster for fit, booster in boosters.items() if not booster.done}:
-            _grow_levels(base, active, problem)
-    return {fit: booster.result() for fit, booster in boosters.items()}
-
-
-def _grow_levels(base: RDD, boosters: dict[Fit, Booster], problem: _Problem) -> None:
-    """Score the blocks with the finished trees, then add some levels to every booster.
-
-    The scores derive straight from the blocks, so lineage stays short and a lost one is rebuilt.
-    """
-    context = base.context
-    scored_stages = {fit: list(booster.stages) for fit, booster in boosters.items()}
-
-    def with_scores(item: tuple[int, Block]) -> tuple[Block, dict]:
-        split, block = item
-        own = {fit: stages for fit, stages in finished.value.items() if fit[0] == split}
-        return block, {fit: block.scores(stages) for fit, stages in own.items()}
-
-    def histograms(item: tuple[Block, dict]) -> Iterator[tuple[Fit, np.ndarray]]:
-        block, scores = item
-        for fit in scores.keys() & progress.value.keys():
-            recent, growing, first_open = progress.value[fit]
-            nodes = growing.leaves(block.bins)
-            gradients = block.gradients(np.zeros(nodes.shape) + scores[fit] + block.scores(recent))
-            yield fit, block.histograms(gradients, nodes - first_open, len(growing.left) - first_open)
-
-    def choose(item: tuple[Fit, np.ndarray]):
-        (split, variant), sums = item
-        return item[0], best_splits(sums, problem.layouts[split], problem.variants[variant])
-
-    with shared(context, scored_stages) as finished:
-        scored = base.map(with_scores).persist(StorageLevel.MEMORY_AND_DISK)
-        for _ in range(_LEVELS_PER_REFRESH):
-            pending = {
-                fit: (booster.stages[len(scored_stages[fit]) :], booster.growing, booster.first_open)
-                for fit, booster in boosters.items()
-                if not booster.done
-            }
-            if not pending:
-                break
-            with shared(context, pending) as progress:
-                sums = scored.flatMap(histograms).reduceByKey(add, len(pending))
-                for fit, splits in sums.map(choose).collect():
-                    boosters[fit].extend(splits)
-        scored.unpersist()
-
-
-def _boost_within_blocks(counts: DataFrame, problem: _Problem) -> dict[Fit, Trees]:
-    variants = len(problem.variants)
-
-    def boost(rows: pa.Table) -> pa.Table:
-        _, block = problem.block(rows)
-        booster = problem.booster(*divmod(rows["fit"][0].as_py(), variants))
-        scores = np.zeros((booster.outputs, len(block.bins)))
-        while not booster.done:
-            if booster.depth == 0:
-                gradients = block.gradients(scores)
-                nodes = np.broadcast_to(booster.growing.roots[:, None], scores.shape).astype(np.intp)
-            first_open, known = booster.first_open, len(booster.growing.left)
-            sums = block.histograms(gradients, nodes - first_open, known - first_open)
-            booster.extend(best_splits(sums, booster.layout, booster.rules))
-            stage = booster.growing if booster.depth else booster.stages[-1]
-            nodes = stage.step(nodes, block.bins.ravel(), block.row_starts)
-            if booster.depth == 0:
-                scores += stage.value.take(nodes)
-        return pa.table({"fit": rows["fit"][:1], "trees": [booster.result().to_bytes()]})
-
-    first = F.col(SPLIT) * variants
-    per_fit = counts.withColumn("fit", F.explode(F.sequence(first, first + variants - 1)))
-    groups = deal_groups(per_fit, ["fit"], len(problem.fits))
-    fitted = groups.applyInArrow(boost, "fit int, trees binary").collect()
-    return {divmod(fit, variants): Trees.from_bytes(trees) for fit, trees in fitted}
-
-
 def _quantile_layouts(examples: DataFrame, max_bins: int) -> dict[int, BinLayout]:
-    """Exact quantiles as edges. The minimum is one, so even the rarest indicator can be split on."""
-    values = examples.select(SPLIT, F.posexplode("features").alias("slot", "value"))
+    """Exact quantiles as edges. The minimum is one of them, so a rare indicator has one too."""
+    values = examples.select(SPLIT, F.posexplode_outer("features").alias("slot", "value"))
     shares = [step / max_bins for step in range(max_bins)]
     counts = ValueCounts.of(values, [SPLIT, "slot"], ["value"])
+    per_feature = counts.summarize({"edges": Quantiles("value", shares)})
     edges: dict[int, list[np.ndarray]] = {}
-    for split, _, found in sorted(counts.summarize({"edges": Quantiles("value", shares)}).collect()):
+    for split, _, found in sorted(per_feature.collect()):
         edges.setdefault(split, []).append(np.unique(found))
     return {split: BinLayout(per_feature) for split, per_feature in edges.items()}
 
 
 def _bin(layout: BinLayout, matrix: np.ndarray) -> pa.Array:
     return from_matrix(layout.bins(matrix))
-
-
-def _outputs(classes: Sequence[int]) -> int:
-    return len(classes) if len(classes) > 2 else 1

@@ -12,7 +12,6 @@ import math
 from collections import defaultdict
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
-from itertools import accumulate
 from typing import ClassVar
 
 import numpy as np
@@ -21,7 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from foldwise.functions.arrays import sum_each
-from foldwise.functions.numeric import edges_below
+from foldwise.functions.numeric import hash_bucket
 from foldwise.models.base import Candidates, Classifier, training_shapes
 from foldwise.models.trees.cells import CELL, closes_cells, divide, into_groves
 from foldwise.models.trees.growth import Grower, GrowthRules
@@ -39,6 +38,8 @@ from foldwise.runtime.tasks import in_parallel
 _TREES_PER_GROVE = 64
 _FEWEST_GROVES = 8
 _VALUES_AT_ONCE = 1 << 19
+# A tracked bag draws one of this many equally likely quantiles of the Poisson distribution.
+_BAG_TICKETS = 2048
 _FOREST_SCHEMA = (
     f"grove int, {SPLIT} int, cell long, depth int,"
     " numbers array<long>, gains array<double>, trees binary"
@@ -133,13 +134,14 @@ class RandomForest(Classifier):
 
     def bag(self) -> Column:
         """How often each tree draws the row: a Poisson number, fixed by the row's id."""
-        rate, scale = self.sample_share, 1 << 52
+        rate = self.sample_share
         chances = [math.exp(-rate) * rate**times / math.factorial(times) for times in range(16)]
-        row = F.xxhash64(F.lit(self.seed), *self.id_cols)
+        shares = (np.arange(_BAG_TICKETS) + 0.5) / _BAG_TICKETS
+        quantiles = np.searchsorted(np.cumsum(chances), shares).tolist()
+        tickets = F.from_json(F.lit(str(quantiles)), "array<int>")
 
         def draws(tree: Column) -> Column:
-            uniform = F.pmod(F.xxhash64(row, tree), F.lit(scale)) / scale
-            return edges_below(uniform, list(accumulate(chances)))
+            return tickets[hash_bucket(_BAG_TICKETS, F.lit(self.seed), *self.id_cols, tree)]
 
         return F.transform(F.sequence(F.lit(0), F.lit(self.trees - 1)), draws).alias("bag")
 
@@ -192,7 +194,7 @@ class ForestModel(SplitModel):
 
     def importances(self) -> list[float]:
         """Per feature, the impurity that its splits remove in the fit on all rows."""
-        tables = union_all(part.frame.select(SPLIT, "gains") for part in [self.forest, *self.routers])
+        tables = union_all(part.frame for part in [self.forest, *self.routers])
         gains = tables.where(F.col(SPLIT) == WHOLE).select(F.posexplode("gains"))
         return [gain for _, gain in sorted(gains.groupBy("pos").sum("col").collect())]
 
@@ -218,7 +220,7 @@ class ForestModel(SplitModel):
 
     def _with_verdicts(self, rows: DataFrame, juries: dict[str, Jury]) -> DataFrame:
         answers = self.verdicts(rows, list(juries.values()), self.settings.row_id())
-        named = [F.col("verdicts")[seat].cast("int").alias(name) for seat, name in enumerate(juries)]
+        named = [F.col("verdicts")[seat].alias(name) for seat, name in enumerate(juries)]
         return self.settings.join_answers(rows, answers.select(SPLIT, "id", *named))
 
 
@@ -233,7 +235,12 @@ class _Nursery:
     def top(self, sample: pa.Table, leaf_rows: int, share: float) -> tuple[Trees, np.ndarray]:
         """The shared upper levels for a sampled cell, and their gains for the whole grove."""
         sample, grower, numbers = self._prepare(sample, leaf_rows)
-        tree = grower.grow(sample["copies"].to_numpy()[None])
+        weights = sample["copies"].to_numpy()[None]
+        tree = grower.grow(weights)
+        if len(tree.left) == 1:
+            # The whole grove would end here, so first every feature gets its chance.
+            grower.tries = grower.width
+            tree = grower.grow(weights)
         return tree, grower.rules.gains(tree, grower.width) * len(numbers) / share
 
     def cell(self, rows: pa.Table) -> pa.Table:

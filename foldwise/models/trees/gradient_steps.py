@@ -28,6 +28,11 @@ class BoostingRules:
     l2: float
 
 
+def output_count(classes: int) -> int:
+    """Two classes share one score. More have one each, under a softmax."""
+    return classes if classes > 2 else 1
+
+
 class BinLayout:
     """A histogram has a slot for the bin above each edge of each feature, and one for the total.
 
@@ -86,8 +91,8 @@ class Booster:
     def done(self) -> bool:
         return len(self.stages) >= self.rules.trees
 
-    def extend(self, splits: Splits) -> None:
-        """Add the next level, given the best splits of the nodes from ``first_open`` on."""
+    def extend(self, splits: Splits) -> Trees:
+        """Split the nodes from ``first_open`` on. Gives the stage, which may now be finished."""
         known = len(self.growing.left)
         self.growing.value[self.first_open :] = self._values(splits.total)
         chosen = np.flatnonzero(splits.chosen)
@@ -101,10 +106,11 @@ class Booster:
             slot - self.layout.starts[feature],
             known + 2 * np.arange(len(chosen)),
         )
-        self.first_open, self.depth = known, self.depth + 1
+        stage, self.first_open, self.depth = self.growing, known, self.depth + 1
         if self.depth == self.rules.max_depth or not len(chosen):
-            self.stages.append(self.growing)
+            self.stages.append(stage)
             self._begin_stage()
+        return stage
 
     def result(self) -> Trees:
         """All trees, stage after stage, with thresholds on the features instead of their bins."""
@@ -137,10 +143,10 @@ class Block:
 
     def scores(self, stages: Sequence[Trees]) -> np.ndarray | int:
         """What the stages add to each output of each row."""
-        return sum(stage.value.take(stage.leaves(self.bins)) for stage in stages)
+        return sum(stage.value[stage.leaves(self.bins)] for stage in stages)
 
     def gradients(self, scores: np.ndarray) -> np.ndarray:
-        """Of the log loss. Two classes share one output; more have one each, under a softmax."""
+        """Gradient and curvature of the log loss, per output and row."""
         if len(scores) == 1:
             chance, seen, damping = 0.5 + 0.5 * np.tanh(0.5 * scores), self.counts[-1:], 1
         else:
@@ -151,11 +157,12 @@ class Block:
         sums.real, sums.imag = expected - seen, damping * expected * (1 - chance)
         return sums
 
-    def histograms(self, gradients: np.ndarray, open_node: np.ndarray, nodes: int) -> np.ndarray:
-        """Sums per open node and slot. ``open_node`` is negative for rows in finished leaves."""
-        sums = np.zeros((nodes + 1) * self.width, complex)
-        for values, starts in zip(gradients, np.maximum(open_node + 1, 0) * self.width):
-            slots = starts.take(self.entry_row)
+    def histograms(self, gradients: np.ndarray, nodes: np.ndarray, open_nodes: range) -> np.ndarray:
+        """Sums per open node and slot. Rows in finished leaves go to a line that is dropped."""
+        sums = np.zeros((1 + len(open_nodes), self.width), complex)
+        lines = np.maximum(nodes - (open_nodes.start - 1), 0)
+        for values, starts in zip(gradients, lines * self.width):
+            slots = starts[self.entry_row]
             slots += self.entry_slot
-            np.add.at(sums, slots, values.take(self.entry_row))
-        return sums.reshape(nodes + 1, self.width)[1:]
+            np.add.at(sums.ravel(), slots, values[self.entry_row])
+        return sums[1:]

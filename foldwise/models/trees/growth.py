@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
 
@@ -30,7 +31,7 @@ class GrowthRules:
     min_leaf: int
     leaf_rows: int | None = None
 
-    def may_split(self, counts: np.ndarray, sizes: np.ndarray, depth: np.ndarray) -> np.ndarray:
+    def may_split(self, counts: np.ndarray, sizes: np.ndarray, depth: int) -> np.ndarray:
         weight = counts.sum(axis=0)
         allowed = (depth < self.max_depth) & (weight >= max(self.min_split, 2 * self.min_leaf))
         return allowed & (sizes > self.leaf_rows if self.leaf_rows else counts.max(axis=0) < weight)
@@ -51,159 +52,205 @@ class GrowthRules:
         return np.bincount(trees.feature[inner], removed, width).astype(np.float64)
 
 
-class _Level(NamedTuple):
-    """The open nodes' class weights and sizes, and their rows and row weights, node after node."""
+class _Trials(NamedTuple):
+    """Pairs of an open node and a feature that varies in it.
+
+    The first two fields have an entry per trial: the node's class weights and its number of rows.
+    The others list those rows, trial after trial, with their place in the flattened columns.
+    """
 
     counts: np.ndarray
     sizes: np.ndarray
-    rows: np.ndarray
+    places: np.ndarray
+    labels: np.ndarray
     weights: np.ndarray
 
 
 class Grower:
     """Grows trees on one feature matrix. The value of a node is its weight per class."""
 
-    def __init__(self, matrix, labels, classes: int, rules: GrowthRules, random) -> None:
-        self.columns = np.ascontiguousarray(matrix.T, np.float32)
-        self.width, self.length = self.columns.shape
+    def __init__(
+        self,
+        matrix: np.ndarray,
+        labels: np.ndarray,
+        classes: int,
+        rules: GrowthRules,
+        random: np.random.Generator,
+    ) -> None:
+        columns = np.ascontiguousarray(matrix.T, np.float32)
+        self.columns, (self.width, self.length) = columns.ravel(), columns.shape
         self.labels, self.classes, self.rules, self.random = labels, classes, rules, random
         self.tries = min(rules.features_per_split, self.width)
-        self.orders = random.permuted(np.tile(np.arange(self.width), (_FEATURE_ORDERS, 1)), axis=1)
-        if not rules.random_thresholds:
-            # A value's rank is its first position in the sorted columns, laid end to end.
-            self.sorted = np.sort(self.columns, axis=1)
-            self.ranks = np.array(list(map(np.searchsorted, self.sorted, self.columns)), np.int32)
-            self.ranks += np.arange(self.width, dtype=np.int32)[:, None] * self.length
+        shuffled = random.permuted(np.tile(np.arange(self.width), (_FEATURE_ORDERS, 1)), axis=1)
+        # Repeating each order lets a node read past its end.
+        self.orders = np.tile(shuffled, 3).ravel()
+
+        # A value's rank is its place among the distinct values of all columns, laid end to end.
+        distinct, ranks = zip(*(np.unique(column, return_inverse=True) for column in columns))
+        self.distinct = np.concatenate(distinct)
+        firsts = _starts(np.array([len(each) for each in distinct]))
+        self.ranks = (ranks + firsts[:, None]).astype(np.int32).ravel()
+        self.words, self.word_of, self.bits_of = _bit_fields(ranks)
 
     def grow(self, row_weights: np.ndarray) -> Trees:
-        """One tree per line of ``row_weights``, which says how often it has drawn each row."""
+        """One tree per line of ``row_weights``, which says how often it has drawn each row.
+
+        The rows of a level are kept node after node, so a node is known by its number of rows.
+        """
         roots = len(row_weights)
         tree, rows = np.nonzero(row_weights)
         weights = row_weights[tree, rows].astype(np.float64)
         counts = self._class_weights(self.labels[rows], tree, weights, roots)
-        sizes = np.bincount(tree, minlength=roots)
-        nodes, draw = np.arange(roots), self._draws(roots)
-        depth, tried = np.zeros((2, roots), np.intp)
+        nodes, sizes = np.arange(roots), np.bincount(tree, minlength=roots)
         values, splits, next_node = [counts], [], roots
         order = np.arange(len(rows))
 
-        while (is_open := self.rules.may_split(counts, sizes, depth) & (tried < self.width)).any():
-            order = order[np.repeat(is_open, sizes)]
-            rows, weights = rows.take(order), weights.take(order)
-            nodes, draw, depth, tried, sizes, counts = (
-                each.compress(is_open, axis=-1) for each in (nodes, draw, depth, tried, sizes, counts)
-            )
-            places = (draw // _FEATURE_ORDERS + tried + np.arange(self.tries)[:, None]) % self.width
-            varied, feature, threshold, left_counts = self._best_splits(
-                _Level(counts, sizes, rows, weights), self.orders[draw % _FEATURE_ORDERS, places]
-            )
-            split = threshold < np.inf
-            left = next_node + 2 * (np.cumsum(split) - 1)
-            next_node += 2 * np.count_nonzero(split)
-            splits.append((nodes[split], feature[split], threshold[split], left[split]))
+        while (is_open := self.rules.may_split(counts, sizes, depth=len(splits))).any():
+            order, kept = order[np.repeat(is_open, sizes)], np.flatnonzero(is_open)
+            rows, weights = rows[order], weights[order]
+            nodes, sizes, counts = nodes[kept], sizes[kept], counts.take(kept, axis=1)
+            feature, threshold, left_counts = self._best_splits(counts, sizes, rows, weights)
+
+            split = np.flatnonzero(threshold < np.inf)
+            left = next_node + 2 * (np.cumsum(threshold < np.inf) - 1)
+            next_node += 2 * len(split)
+            splits.append([each[split] for each in (nodes, feature, threshold, left)])
             children = np.stack([left_counts, counts - left_counts], axis=2)
-            values.append(children.compress(split, axis=1).reshape(self.classes, -1))
+            values.append(children.take(split, axis=1).reshape(self.classes, -1))
 
-            compared = self.columns.take(np.repeat(feature * self.length, sizes) + rows)
+            # Next come all left children, then all right ones. Those of a leaf get no weight.
+            compared = self.columns[np.repeat(feature * self.length, sizes) + rows]
             goes_right = compared > np.repeat(threshold, sizes)
-            right_sizes = np.add.reduceat(goes_right, np.cumsum(sizes) - sizes, dtype=np.intp)
+            right_sizes = np.add.reduceat(goes_right, _starts(sizes), dtype=np.intp)
             order = np.concatenate([np.flatnonzero(~goes_right), np.flatnonzero(goes_right)])
-
-            # Next come all left children, then all right ones. A node that drew only constant
-            # features takes the place of its left child and draws again.
-            gives_up = varied & (self.rules.leaf_rows is None)
-            tried = np.tile(np.where(split, 0, np.where(gives_up, self.width, tried + self.tries)), 2)
-            nodes = np.concatenate([np.where(split, left, nodes), left + 1])
-            draw = np.where(tried > 0, np.tile(draw, 2), self._draws(len(nodes)))
-            depth = np.tile(depth + split, 2)
+            nodes = np.concatenate([left, left + 1])
             sizes = np.concatenate([sizes - right_sizes, right_sizes])
-            counts = np.concatenate([left_counts, counts - left_counts], axis=1)
+            counts = np.hstack([left_counts * (threshold < np.inf), counts - left_counts])
 
-        trees = Trees.of_leaves(roots, np.concatenate(values, axis=1).T.astype(np.float32))
+        trees = Trees.of_leaves(roots, np.hstack(values).T.astype(np.float32))
         for level in splits:
             trees.connect(*level)
         return trees
 
-    def _best_splits(self, level: _Level, features: np.ndarray) -> tuple[np.ndarray, ...]:
-        """Per node: whether a drawn feature varies, and the best allowed split among them.
+    def _best_splits(self, counts, sizes, rows, weights) -> tuple[np.ndarray, ...]:
+        """Per node: feature, threshold and class weights on the left of its best allowed split.
 
-        ``features`` has a column per node. A pair of node and feature is called a trial. A node
-        without a split gets an infinite threshold, which sends all its rows left.
+        A node without one gets an infinite threshold, which sends all its rows left.
         """
-        nodes = len(level.sizes)
-        positions = np.repeat(features * self.length, level.sizes, axis=1)
-        positions += level.rows
-        values = (self.columns if self.rules.random_thresholds else self.ranks).take(positions)
-        starts = np.cumsum(level.sizes) - level.sizes
-        low = np.minimum.reduceat(values, starts, axis=1)
-        high = np.maximum.reduceat(values, starts, axis=1)
+        feature, threshold = np.zeros(len(sizes), np.intp), np.full(len(sizes), np.inf, np.float32)
+        left_counts = counts.copy()
+        tried_node, tried_feature = self._draw_features(sizes, rows)
+        if not len(tried_node):
+            return feature, threshold, left_counts
+
+        lengths = sizes[tried_node]
+        members = np.repeat(_starts(sizes)[tried_node] - _starts(lengths), lengths)
+        members += np.arange(len(members))
+        places = rows[members]
+        labels = self.labels[places]
+        places += np.repeat(tried_feature * self.length, lengths)
+        trials = _Trials(counts.take(tried_node, axis=1), lengths, places, labels, weights[members])
         propose = self._random_cuts if self.rules.random_thresholds else self._all_cuts
-        trial, cut, left = propose(level, values, low, high)
+        trial, cut, left = propose(trials)
 
-        node = trial % nodes
-        right = level.counts.take(node, axis=1) - left
+        node, right = tried_node[trial], trials.counts.take(trial, axis=1) - left
         lighter = np.minimum(left.sum(axis=0), right.sum(axis=0))
         # Among equally good splits the more even one wins.
         cost = self.rules.impurity(left) + self.rules.impurity(right) - 1e-9 * lighter
         cost[lighter < self.rules.min_leaf] = np.inf
-        lowest = np.full(nodes, np.finfo(np.float64).max)
-        np.minimum.at(lowest, node, cost)
-        winner = np.full(nodes, -1)
-        tied = np.flatnonzero(cost == lowest.take(node))
-        np.maximum.at(winner, node[tied], tied)
-
-        found = np.flatnonzero(winner >= 0)
-        winner = winner[found]
-        feature, threshold = np.zeros(nodes, np.intp), np.full(nodes, np.inf, np.float32)
-        left_counts = level.counts.copy()
-        feature[found], threshold[found] = features.take(trial[winner]), cut[winner]
+        found, winner = _cheapest(node, cost, len(sizes))
+        feature[found], threshold[found] = tried_feature[trial[winner]], cut[winner]
         left_counts[:, found] = left.take(winner, axis=1)
-        return (low < high).any(axis=0), feature, threshold, left_counts
-
-    def _random_cuts(self, level: _Level, values, low, high) -> tuple[np.ndarray, ...]:
+        return feature, threshold, left_counts
+
+    def _draw_features(self, sizes: np.ndarray, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Nodes and the varying features among those they draw. Who draws none draws again."""
+        words, starts = self.words.take(rows, axis=1), _starts(sizes)
+        differing = np.bitwise_or.reduceat(words, starts, axis=1)
+        differing ^= np.bitwise_and.reduceat(words, starts, axis=1)
+        waiting = np.flatnonzero(differing.any(axis=0))
+        place = self.random.integers(_FEATURE_ORDERS, size=len(waiting)) * 3 * self.width
+        place += self.random.integers(self.width, size=len(waiting))
+        nodes, features = [waiting[:0]], [waiting[:0]]
+        while len(waiting):
+            drawn = self.orders[place + np.arange(self.tries)[:, None]]
+            word = differing.ravel()[self.word_of[drawn] * len(sizes) + waiting]
+            varies = word & self.bits_of[drawn] != 0
+            hits = np.flatnonzero(varies)
+            nodes.append(np.tile(waiting, self.tries)[hits])
+            features.append(drawn.ravel()[hits])
+            unlucky = np.flatnonzero(~varies.any(axis=0))
+            waiting, place = waiting[unlucky], place[unlucky] + self.tries
+        return np.concatenate(nodes), np.concatenate(features)
+
+    def _random_cuts(self, trials: _Trials) -> tuple[np.ndarray, ...]:
         """Trial, threshold and class weights on the left, for one uniform cut per trial."""
-        cut = _between(low, high, self.random.random(low.shape, np.float32))
-        on_left = (values <= np.repeat(cut, level.sizes, axis=1)) * level.weights
-        node = np.repeat(np.arange(len(level.sizes)), level.sizes)
-        cell = self.labels.take(level.rows) * len(level.sizes) + node
-        left = np.array([np.bincount(cell, line, level.counts.size) for line in on_left])
-        left = left.reshape(-1, *level.counts.shape).swapaxes(0, 1).reshape(self.classes, -1)
-        trial = np.flatnonzero(low < high)
-        return trial, cut.take(trial), left.take(trial, axis=1)
-
-    def _all_cuts(self, level: _Level, ranks, low, high) -> tuple[np.ndarray, ...]:
+        values, starts = self.columns[trials.places], _starts(trials.sizes)
+        low, high = np.minimum.reduceat(values, starts), np.maximum.reduceat(values, starts)
+        cut = _between(low, high, self.random.random(len(low), np.float32))
+        on_left = trials.weights * (values <= np.repeat(cut, trials.sizes))
+        trial = np.arange(len(cut))
+        left = self._class_weights(trials.labels, np.repeat(trial, trials.sizes), on_left, len(cut))
+        return trial, cut, left
+
+    def _all_cuts(self, trials: _Trials) -> tuple[np.ndarray, ...]:
         """The same for every cut between two neighboring values, found with a single sort."""
-        row_bits, rank_bits = len(level.rows).bit_length(), self.ranks.size.bit_length()
-        trials = np.flatnonzero(low < high)
-        line, node = np.divmod(trials, len(level.sizes))
-        sizes = level.sizes.take(node)
-        entries = np.flatnonzero(np.repeat(low < high, level.sizes, axis=1))
-        keys = np.repeat((trials << (rank_bits + row_bits)) - line * len(level.rows), sizes)
-        keys += entries
-        keys += ranks.take(entries).astype(np.int64) << row_bits
+        entry_bits, rank_bits = len(trials.places).bit_length(), len(self.distinct).bit_length()
+        keys = np.repeat(np.arange(len(trials.sizes)) << rank_bits, trials.sizes)
+        keys += self.ranks[trials.places]
+        keys <<= entry_bits
+        keys += np.arange(len(keys))
         keys.sort()
+        entry, trial_and_rank = keys & ((1 << entry_bits) - 1), keys >> entry_bits
 
-        member, trial_and_rank = keys & ((1 << row_bits) - 1), keys >> row_bits
-        run_starts = np.flatnonzero(np.diff(trial_and_rank, prepend=-1) != 0)
-        runs = trial_and_rank.take(run_starts)
-        run = np.repeat(np.arange(len(runs)), np.diff(run_starts, append=len(keys)))
-        labels, weights = self.labels.take(level.rows).take(member), level.weights.take(member)
+        # A run holds the rows of one trial that have the same value.
+        run_ends = np.flatnonzero(np.append(trial_and_rank[:-1] != trial_and_rank[1:], True))
+        runs = trial_and_rank[run_ends]
+        run = np.repeat(np.arange(len(runs)), np.diff(run_ends, prepend=-1))
+        labels, weights = trials.labels[entry], trials.weights[entry]
         running = self._class_weights(labels, run, weights, len(runs)).cumsum(axis=1)
 
-        trial, value = runs >> rank_bits, self.sorted.take(runs & ((1 << rank_bits) - 1))
+        trial, value = runs >> rank_bits, self.distinct[runs & ((1 << rank_bits) - 1)]
         cuts = np.flatnonzero(trial[:-1] == trial[1:])
-        per_trial = level.counts.take(node, axis=1)
-        # Each trial has one run more than cuts, so the difference counts the trials before a cut.
-        earlier = (per_trial.cumsum(axis=1) - per_trial).take(cuts - np.arange(len(cuts)), axis=1)
-        threshold = _between(value.take(cuts), value.take(cuts + 1), 0.5)
-        return trial.take(cuts), threshold, running.take(cuts, axis=1) - earlier
+        trial, earlier = trial[cuts], trials.counts.cumsum(axis=1) - trials.counts
+        left = running.take(cuts, axis=1) - earlier.take(trial, axis=1)
+        return trial, _between(value[cuts], value[cuts + 1], 0.5), left
 
     def _class_weights(self, labels, groups, weights, group_count: int) -> np.ndarray:
         totals = np.bincount(labels * group_count + groups, weights, self.classes * group_count)
         return totals.reshape(self.classes, group_count).astype(np.float64, copy=False)
 
-    def _draws(self, count: int) -> np.ndarray:
-        return self.random.integers(_FEATURE_ORDERS * self.width, size=count)
+
+def _bit_fields(ranks: Sequence[np.ndarray]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Each row's ranks packed into a few words, and per feature its word and its bits in it.
+
+    A feature varies within a node if OR and AND over the node's words differ in one of its bits.
+    """
+    words, word_of, bits_of, used = [], [], [], 64
+    for rank in ranks:
+        bits = int(rank.max()).bit_length()
+        if used + bits > 63:
+            words.append(np.zeros(len(rank), np.int64))
+            used = 0
+        words[-1] |= rank << used
+        word_of.append(len(words) - 1)
+        bits_of.append(((1 << bits) - 1) << used)
+        used += bits
+    return np.array(words), np.array(word_of), np.array(bits_of)
+
+
+def _cheapest(group: np.ndarray, cost: np.ndarray, groups: int) -> tuple[np.ndarray, np.ndarray]:
+    """The groups that have a finite cost, and the place of each one's lowest."""
+    lowest, winner = np.full(groups, np.finfo(np.float64).max), np.full(groups, -1)
+    np.minimum.at(lowest, group, cost)
+    tied = np.flatnonzero(cost == lowest[group])
+    np.maximum.at(winner, group[tied], tied)
+    found = np.flatnonzero(winner >= 0)
+    return found, winner[found]
+
+
+def _starts(sizes: np.ndarray) -> np.ndarray:
+    return np.cumsum(sizes) - sizes
 
 
 def _between(low: np.ndarray, high: np.ndarray, share) -> np.ndarray:

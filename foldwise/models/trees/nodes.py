@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import io
 from collections.abc import Sequence
-from dataclasses import astuple, dataclass, fields
+from dataclasses import dataclass, fields
 
 import numpy as np
 
@@ -52,8 +52,8 @@ class Trees:
 
     def to_bytes(self) -> bytes:
         stream = io.BytesIO()
-        for array in astuple(self):
-            np.save(stream, array)
+        for field in fields(self):
+            np.save(stream, getattr(self, field.name))
         return stream.getvalue()
 
     def connect(self, nodes, feature, threshold, left) -> None:
@@ -77,10 +77,18 @@ class Trees:
             depth, above = depth + further, above[above]
         return depth
 
+    def first_on_path(self, is_marked: np.ndarray) -> np.ndarray:
+        """Per node: its topmost marked ancestor, or itself. Children of marked nodes are marked."""
+        parents = self.parents()
+        first = np.where(is_marked[parents], parents, np.arange(len(parents)))
+        while ((further := first[first]) != first).any():
+            first = further
+        return first
+
     def step(self, nodes: np.ndarray, values: np.ndarray, row_starts: np.ndarray) -> np.ndarray:
         """One move down, for rows that begin at ``row_starts`` in the flattened ``values``."""
-        compared = values.take(row_starts + self.feature.take(nodes))
-        return np.add(self.left.take(nodes), compared > self.threshold.take(nodes), dtype=np.intp)
+        compared = values[row_starts + self.feature[nodes]]
+        return np.add(self.left[nodes], compared > self.threshold[nodes], dtype=np.intp)
 
     def leaves(self, matrix: np.ndarray) -> np.ndarray:
         """The leaf that each row ends in, with one line per tree."""
@@ -93,6 +101,6 @@ class Trees:
             for _ in range(_STEPS_BETWEEN_CHECKS):
                 nodes = self.step(nodes, values, row_starts)
             ends[moving] = nodes
-            inside = np.flatnonzero(self.left.take(nodes) != nodes)
+            inside = np.flatnonzero(self.left[nodes] != nodes)
             moving, nodes, row_starts = moving[inside], nodes[inside], row_starts[inside]
         return ends.reshape(len(self.roots), rows)

@@ -4,19 +4,18 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
-from functools import cache
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from foldwise.functions.arrays import label_of_largest, sum_each
+from foldwise.functions.arrays import sum_each
+from foldwise.models.model_table import apply_model_table
 from foldwise.models.trees.cells import CELL
 from foldwise.models.trees.nodes import Trees
 from foldwise.operators.splits import SPLIT
-from foldwise.runtime.arrow import from_matrix, to_matrix
-from foldwise.runtime.groups import apply_model_table
+from foldwise.runtime.arrow import from_matrix, map_matrices, to_matrix
 
 # A tree divides this many points among the classes. Whole numbers add up alike in any order.
 _POINTS_PER_TREE = 1 << 14
@@ -57,49 +56,56 @@ def verdicts(
     def vote(batches: pa.Table, queries: pa.Table) -> pa.Table:
         matrix = to_matrix(queries["features"], np.float32)
         bags = to_matrix(queries["bag"], np.int64) if "bag" in queries.column_names else None
-        leads = np.zeros((len(matrix), len(juries), rivals), np.int64)
-        for batch in batches.select(["numbers", "trees"]).to_pylist():
-            numbers = np.array(batch["numbers"])
+        leads = np.zeros((len(juries), len(matrix), rivals), np.int64)
+        for batch in batches.select(["numbers", "trees"]).to_struct_array():
             if len(classes) > 1:
-                _add_leads(leads, Trees.from_bytes(batch["trees"]), numbers, juries, matrix, bags)
-        flat = from_matrix(leads.reshape(len(matrix), -1))
+                trees = Trees.from_bytes(batch["trees"].as_py())
+                _add_leads(leads, trees, batch["numbers"].values.to_numpy(), juries, matrix, bags)
+        flat = from_matrix(leads.swapaxes(0, 1).reshape(len(matrix), -1))
         return queries.select([SPLIT, "id"]).append_column("leads", flat)
 
-    def winner(jury: Column) -> Column:
-        standings = F.array_prepend(F.slice("leads", jury * rivals + 1, rivals), 0)
-        return label_of_largest(standings, classes)
+    def decide(labels: np.ndarray, leads: np.ndarray) -> pa.Array:
+        standings = np.insert(leads.reshape(-1, len(juries), rivals), 0, 0, axis=2)
+        return from_matrix(labels[standings.argmax(axis=2)])
 
     schema = f"{SPLIT} int, id {dict(rows.dtypes)['id']}, leads array<long>"
     per_cell = apply_model_table(forest, rows, CELL, rows_per_task, vote, schema)
-    summed = per_cell.groupBy(SPLIT, "id").agg(sum_each("leads", len(juries) * rivals).alias("leads"))
-    each_jury = F.sequence(F.lit(0), F.lit(len(juries) - 1))
-    return summed.select(SPLIT, "id", F.transform(each_jury, winner).alias("verdicts"))
+    total = sum_each("leads", len(juries) * rivals).alias("leads")
+    winners = map_matrices(
+        rows.sparkSession, decide, "array<int>", {0: np.array(classes)}, F.lit(0), F.col("leads")
+    )
+    return per_cell.groupBy(SPLIT, "id").agg(total).select(SPLIT, "id", winners.alias("verdicts"))
 
 
-def _add_leads(leads, trees: Trees, numbers, juries: Sequence[Jury], matrix, bags) -> None:
-    """Add one batch of trees, whose ``numbers`` ascend, to ``leads[row, jury, rival class]``."""
-    weight = trees.value.sum(axis=1)
+def _add_leads(
+    leads: np.ndarray,
+    trees: Trees,
+    numbers: np.ndarray,
+    juries: Sequence[Jury],
+    matrix: np.ndarray,
+    bags: np.ndarray | None,
+) -> None:
+    """Add one batch of trees, whose ``numbers`` ascend, to ``leads[jury, row, rival class]``."""
+    weight = trees.value @ np.ones(trees.value.shape[1])
     lead = (trees.value[:, 1:] - trees.value[:, :1]) / np.maximum(weight, 1)[:, None]
-    points = np.rint(lead * _POINTS_PER_TREE).astype(np.int32)
-    parents, depths = cache(trees.parents), cache(trees.depths)
-
-    @cache
-    def points_when_cut(max_depth: int, min_split: int) -> np.ndarray:
-        if not max_depth and not min_split:
-            return points
-        is_end = (weight < min_split) | (depths() >= (max_depth or np.inf))
-        stand_in = np.where(is_end[parents()], parents(), np.arange(len(points)))
-        for _ in range(int(depths().max()).bit_length()):
-            stand_in = stand_in.take(stand_in)
-        return points.take(stand_in, axis=0)
+    points = np.rint(lead * _POINTS_PER_TREE).astype(np.int64)
+    depths = {jury.max_depth for jury in juries if jury.max_depth}
+    sizes = {jury.min_split for jury in juries if jury.min_split}
+    node_depths = trees.depths() if depths else None
+    cut_by_depth = {depth: trees.first_on_path(node_depths >= depth) for depth in depths}
+    cut_by_size = {size: trees.first_on_path(weight < size) for size in sizes}
 
     step = max(1, _PATHS_AT_ONCE // len(numbers))
     for start in range(0, len(matrix), step):
         rows = slice(start, start + step)
         leaves = trees.leaves(matrix[rows])
+        by_depth = {0: leaves} | {depth: cut[leaves] for depth, cut in cut_by_depth.items()}
+        by_size = {0: leaves} | {size: cut[leaves] for size, cut in cut_by_size.items()}
         for seat, jury in enumerate(juries):
-            voting = np.searchsorted(numbers, jury.trees)
-            given = points_when_cut(jury.max_depth, jury.min_split).take(leaves[:voting], axis=0)
-            if jury.out_of_bag:
-                given *= (bags[rows, numbers[:voting]].T == 0)[:, :, None]
-            leads[rows, seat] += given.sum(axis=0)
+            if voting := np.searchsorted(numbers, jury.trees):
+                # Of two nodes on one path, the one nearer the root has the smaller number.
+                ends = np.minimum(by_depth[jury.max_depth], by_size[jury.min_split])[:voting]
+                given = points.take(ends, axis=0)
+                if jury.out_of_bag:
+                    given *= (bags[rows, numbers[:voting]].T == 0)[:, :, None]
+                leads[seat, rows] += given.sum(axis=0)

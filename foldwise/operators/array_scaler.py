@@ -35,7 +35,8 @@ def array_moments(rows: DataFrame, column: str, keys: Sequence[str]) -> DataFram
         return F.when(slot["min"] < slot["max"], slot["mean"]).otherwise(slot["min"])
 
     def variance(slot: Column) -> Column:
-        return F.when(slot["min"] < slot["max"], slot["variance"] * (size - 1) / size).otherwise(0.0)
+        of_population = slot["variance"] * (size - 1) / size
+        return F.when(slot["min"] < slot["max"], of_population).otherwise(0.0)
 
     return summary.select(
         *keys,

@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
-from typing import ClassVar
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -25,7 +24,6 @@ class Plain:
     """The column's own value. The other encodings refine this one."""
 
     column: str
-    gives_array: ClassVar[bool] = False
 
     @staticmethod
     def learn(rows: DataFrame, columns: Sequence[str]) -> Learned:
@@ -36,8 +34,12 @@ class Plain:
         """The encoded value. The state is empty if there was nothing to learn from."""
         return F.col(self.column)
 
+    def slots(self, state: tuple) -> list[Column]:
+        """The numbers that the encoded value puts into a feature array."""
+        return [self.encode(state)]
+
     def slot_names(self, state: tuple) -> list[str]:
-        """A name for each number that ``encode`` gives."""
+        """A name for each of the ``slots``."""
         return [self.column]
 
 
@@ -115,7 +117,6 @@ class Indicators(Plain):
     """
 
     two_classes: str = "single"
-    gives_array: ClassVar[bool] = True
 
     def __post_init__(self) -> None:
         if self.two_classes not in ("single", "pair", "plain"):
@@ -136,10 +137,13 @@ class Indicators(Plain):
         return {column: {split: classes(column, split) for split in splits} for column in columns}
 
     def encode(self, state: tuple) -> Column:
+        return F.array(*self.slots(state)).cast("array<int>")
+
+    def slots(self, state: tuple) -> list[Column]:
         flags = [Equals(self.column, value).encode(()) for value in self._slot_classes(state)]
         if self._is_binary(state) and self.two_classes == "pair":
             flags[1] = 1 - flags[0]
-        return F.array(*flags).cast("array<int>")
+        return flags
 
     def decode(self, state: tuple, indicators: Column, threshold: float = 0.5) -> Column:
         """The class that indicators or scores stand for; the first class if none stands out."""

@@ -6,7 +6,7 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.ml import Transformer
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from foldwise.functions.numeric import hash_bucket
@@ -21,20 +21,31 @@ MOST_HOT_KEYS = 100_000
 _SAMPLES_PER_TASK = 1000
 
 
-def lookup_join(rows: DataFrame, table: Stored, keys: Sequence[str]) -> DataFrame:
+def lookup_join(
+    rows: DataFrame, table: Stored, keys: Sequence[str], id_col: str | None = None
+) -> DataFrame:
     """Add the other columns of ``table``, which has each key at most once, to every row.
 
     Rows with a null or absent key get nulls. A small table is broadcast. A large one is shuffled,
-    and the rows of each hot key are salted over as many tasks as they fill.
+    and the rows of each hot key are salted over as many tasks as they fill. The salt comes from
+    ``id_col``, or else from the whole row, so that a retried task repeats it.
     """
     added = [name for name in table.frame.columns if name not in keys]
     if table.is_small or rows.isStreaming:
         joined = rows.join(table.for_join, list(keys), "left")
     else:
-        joined = _salted_join(rows, table.frame, keys)
+        joined = _salted_join(rows, table.frame, keys, id_col)
     return joined.select(*rows.columns, *added)
 
 
+def without_known(batch: Stored, known: DataFrame, keys: Sequence[str]) -> Stored:
+    """The rows of a batch whose keys are not ``known``. For a small batch, that is only scanned."""
+    known = known.select(*keys)
+    if batch.is_small:
+        known = known.join(batch.for_join, list(keys), "left_semi")
+    return batch.view(batch.frame.join(known, list(keys), "left_anti"))
+
+
 @dataclass
 class Lookup(Stage, Transformer):
     """Adds the columns of a dictionary table. With ``strict``, a row without an entry fails."""
@@ -57,11 +68,13 @@ class Lookup(Stage, Transformer):
         return lookup_join(dataset, marked, self.keys).withColumns(checked).drop("_found")
 
 
-def _salted_join(rows: DataFrame, table: DataFrame, keys: Sequence[str]) -> DataFrame:
+def _salted_join(
+    rows: DataFrame, table: DataFrame, keys: Sequence[str], id_col: str | None
+) -> DataFrame:
     """Join exactly; a sample only decides how widely each key's rows are spread."""
     task_rows = TASK_ROWS.of(rows.sparkSession)
     fraction = min(1.0, _SAMPLES_PER_TASK / task_rows)
-    key_hash = F.xxhash64(*[F.col(key).try_cast(rows.schema[key].dataType) for key in keys])
+    key_hash = F.xxhash64(*[F.col(key).try_cast(dict(rows.dtypes)[key]) for key in keys])
     hot_keys = store(
         rows.select(key_hash.alias("_hot_key"))
         .sample(fraction, seed=0)
@@ -74,12 +87,12 @@ def _salted_join(rows: DataFrame, table: DataFrame, keys: Sequence[str]) -> Data
     if hot_keys.rows == 0:
         return rows.join(table, list(keys), "left")
 
-    def salted(side: DataFrame, salt) -> DataFrame:
+    def salted(side: DataFrame, salt: Column) -> DataFrame:
         marked = side.join(F.broadcast(hot_keys.frame), key_hash == F.col("_hot_key"), "left")
         return marked.withColumn("_salt", salt).drop("_hot_key", "_salts")
 
     salts = F.coalesce("_salts", F.lit(1))
-    content = [name for name, kind in rows.dtypes if "map<" not in kind]
+    content = [id_col] if id_col else [name for name, kind in rows.dtypes if "map<" not in kind]
     spread = salted(rows, hash_bucket(salts, *content))
     repeated = salted(table, F.explode(F.sequence(F.lit(0), salts - 1)))
     return spread.join(repeated, [*keys, "_salt"], "left")

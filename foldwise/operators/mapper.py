@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
+from itertools import chain, groupby
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -27,12 +28,17 @@ class FittedEncoding:
         """What it learned from all training rows."""
         return self.states.get(WHOLE, ())
 
+    @property
+    def common_state(self) -> tuple | None:
+        """The state, if all splits agree on it, as they mostly do."""
+        distinct = set(self.states.values()) or {()}
+        return distinct.pop() if len(distinct) == 1 else None
+
     def value(self) -> Column:
         return by_split(self.states, self.encoding.encode, ())
 
-    def slots(self) -> Column:
-        value = self.value()
-        return (value if self.encoding.gives_array else F.array(value)).cast("array<double>")
+    def array(self) -> Column:
+        return by_split(self.states, lambda state: _as_array(self.encoding.slots(state)), ())
 
 
 @dataclass
@@ -87,7 +93,15 @@ class FeatureMapperModel(SplitModel):
 
     def transform_splits(self, rows: DataFrame) -> DataFrame:
         inputs = [fitted.encoding.column for fitted in self.features]
-        features = F.concat(*[fitted.slots() for fitted in self.features])
+        # Neighboring features that are alike in all splits share one array, which saves copying.
+        parts = []
+        for differs, run in groupby(self.features, lambda fitted: fitted.common_state is None):
+            if differs:
+                parts += [fitted.array() for fitted in run]
+            else:
+                slots = (fitted.encoding.slots(fitted.common_state) for fitted in run)
+                parts.append(_as_array(chain.from_iterable(slots)))
+        features = parts[0] if len(parts) == 1 else F.concat(*parts)
         return nan_to_null(rows, inputs).withColumn(self.output_col, features)
 
     def slot_names(self) -> list[str]:
@@ -95,6 +109,10 @@ class FeatureMapperModel(SplitModel):
         return [name for part in self.features for name in part.encoding.slot_names(part.state)]
 
 
+def _as_array(slots: Iterable[Column]) -> Column:
+    return F.array(*[slot.cast("double") for slot in slots]).cast("array<double>")
+
+
 def _fit_encodings(rows: DataFrame, encodings: Sequence[Plain]) -> list[FittedEncoding]:
     """Each kind of encoding scans only its own columns, once."""
     rows = nan_to_null(rows, [encoding.column for encoding in encodings])

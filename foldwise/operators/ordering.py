@@ -1,4 +1,4 @@
-"""Positions and running totals in a sort order, without a window over a whole table or group."""
+"""Positions in a sort order, without a window over a whole table or group."""
 
 from __future__ import annotations
 
@@ -7,50 +7,39 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from foldwise.runtime.scratch import store
+from foldwise.runtime.scratch import Stored, store
 
 BEFORE = "_before"
 TOTAL = "_total"
 
 
-def with_running_total(
-    rows: DataFrame,
-    order: Sequence[Column | str],
-    partition: Sequence[str] = (),
-    weight: Column | None = None,
-) -> DataFrame:
-    """Add ``BEFORE``, the weight of the group's earlier rows, and ``TOTAL``, that of all of them.
+def positions(rows: DataFrame, order: Sequence[str], partition: Sequence[str] = ()) -> Stored:
+    """The rows with ``BEFORE``, their place in their group from 0, and ``TOTAL``, its size.
 
-    With the default weight of 1 these are the position from 0 and the size of the group. ``order``
-    must not tie within a group. The rows are cut into ranges of similar size, so a huge group
-    spans many tasks, and only one subtotal per range is brought together.
+    ``order`` must not tie within a group. One shuffle sorts the rows into ranges of similar size,
+    so a huge group spans many tasks. Each counts off its own rows, and only the ranges' lengths
+    are brought together to find where each begins.
     """
-    weight = F.lit(1) if weight is None else weight
-    ranged = store(
-        rows.repartitionByRange(*partition, *order).withColumns(
-            {"_range": F.spark_partition_id(), "_group": F.struct(*partition or [F.lit(0)])}
-        )
-    ).frame
-
-    group = Window.partitionBy("_group")
-    offsets = (
-        ranged.groupBy("_group", "_range")
-        .agg(F.sum(weight).alias("_held"))
-        .select(
-            "_group",
-            "_range",
-            (F.sum("_held").over(group.orderBy("_range")) - F.col("_held")).alias("_offset"),
-            F.sum("_held").over(group).alias(TOTAL),
+    in_order = rows.repartitionByRange(*partition, *order).sortWithinPartitions(*partition, *order)
+    counted = store(
+        in_order.withColumns(
+            {
+                "_group": F.struct(*partition or [F.lit(0)]),
+                "_range": F.spark_partition_id(),
+                "_counter": F.monotonically_increasing_id(),
+            }
         )
     )
-    so_far = (
-        Window.partitionBy("_group", "_range")
-        .orderBy(*order)
-        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
+
+    run, group = ["_group", "_range"], Window.partitionBy("_group")
+    lengths = counted.frame.groupBy(*run).agg(
+        F.count("*").alias("length"), F.max("_counter").alias("last")
     )
-    before = F.col("_offset") + F.sum(weight).over(so_far) - weight
-    joined = ranged.join(offsets, ["_group", "_range"])
-    return joined.select(*rows.columns, before.alias(BEFORE), TOTAL)
+    shift = F.sum("length").over(group.orderBy("_range")) - 1 - F.col("last")
+    shifts = lengths.select(*run, shift.alias("_shift"), F.sum("length").over(group).alias(TOTAL))
+    before = (F.col("_counter") + F.col("_shift")).alias(BEFORE)
+    placed = counted.frame.join(store(shifts).for_join, run)
+    return counted.view(placed.select(*rows.columns, before, TOTAL))
 
 
 def with_positional_columns(
@@ -65,11 +54,10 @@ def with_positional_columns(
     sorted; the rest of a wide row is shuffled at most once, to meet its new columns.
     """
     keys = [*partition, *order]
-    placed = with_running_total(rows.select(*keys), order, partition)
-    placed = placed.withColumns(columns).drop(BEFORE, TOTAL)
-    if set(rows.columns) != set(keys):
-        placed = rows.join(store(placed).for_join, keys)
-    return placed.select(*rows.columns, *columns)
+    placed = positions(rows.select(*keys), order, partition)
+    added = placed.view(placed.frame.withColumns(columns).drop(BEFORE, TOTAL))
+    whole = added.frame if set(rows.columns) == set(keys) else rows.join(added.for_join, keys)
+    return whole.select(*rows.columns, *columns)
 
 
 def with_row_numbers(

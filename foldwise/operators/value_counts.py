@@ -2,7 +2,8 @@
 
 One scan reduces the rows to the number of times each value occurs in each group. That shuffle is
 keyed by the value too and combines on the map side, so a dominant group is no burden. All the
-statistics are then read from the counts.
+statistics are then read from the counts. If there are too many distinct values for that, those far
+from a wanted rank are merged first, which changes no quantile.
 """
 
 from __future__ import annotations
@@ -10,16 +11,22 @@ from __future__ import annotations
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from foldwise.operators.ordering import BEFORE, TOTAL, with_running_total
+from foldwise.operators.lookup import lookup_join
+from foldwise.operators.tables import union_all
 from foldwise.runtime.limits import TASK_ROWS
 from foldwise.runtime.scratch import Stored, store
 
 TIMES = "_times"
 QUARTILES = (0.25, 0.5, 0.75)
 
+# Values are bucketed by their logarithm, with this many buckets per unit in successive passes. No
+# data can fill a million buckets of the first kind, or put 50,000 values into one of the last.
+_RESOLUTIONS = (2.0**8, 2.0**18, 2.0**28, 2.0**38)
+_LARGEST_LOGARITHM = 746.0
+
 
 @dataclass(frozen=True)
 class Quantiles:
@@ -31,6 +38,16 @@ class Quantiles:
     column: str
     probabilities: Sequence[float] | float
 
+    @property
+    def shares(self) -> list[float]:
+        wanted = self.probabilities
+        return [float(share) for share in (wanted if isinstance(wanted, Sequence) else [wanted])]
+
+    def of(self, value: Column) -> Column:
+        """The aggregate over counted values. It holds a group's distinct values in memory."""
+        quantiles = F.percentile(value, self.shares, F.col(TIMES))
+        return quantiles if isinstance(self.probabilities, Sequence) else F.get(quantiles, 0)
+
 
 @dataclass(frozen=True)
 class ValueCounts:
@@ -87,60 +104,67 @@ class ValueCounts:
     def summarize(self, statistics: Mapping[str, Column | Quantiles]) -> DataFrame:
         """One row per group, with the keys and the named statistics."""
         counts = self.table.frame
+        # As one struct, the keys match in a join even if some of them are null.
+        key = F.struct(*self.keys or [F.lit(0)]).alias("_key")
         fits_in_task = self.table.rows <= TASK_ROWS.of(counts.sparkSession)
-        aggregates, by_sorting = [F.count("*")], {}
+        aggregates, narrowed = [F.count("*")], []
         for name, statistic in statistics.items():
             if not isinstance(statistic, Quantiles):
                 aggregates.append(statistic.alias(name))
-            elif fits_in_task:
-                value = self.value(statistic.column).cast("double")
-                quantiles = F.percentile(value, _as_list(statistic), F.col(TIMES))
-                aggregates.append(_shaped(quantiles, statistic).alias(name))
+                continue
+            value = self.value(statistic.column).cast("double")
+            if fits_in_task:
+                aggregates.append(statistic.of(value).alias(name))
             else:
-                by_sorting[name] = statistic
+                own = counts.select(key, value.alias("value"), TIMES).dropna(subset=["value"])
+                per_group = _narrowed(own, statistic.shares).groupBy("_key")
+                narrowed.append(per_group.agg(statistic.of(F.col("value")).alias(name)))
 
-        summary = counts.groupBy(*self.keys).agg(*aggregates).withColumn("_key", self._key())
-        for name, statistic in by_sorting.items():
-            summary = summary.join(self._sorted_quantiles(statistic, name), "_key", "left")
+        summary = counts.groupBy(*self.keys).agg(*aggregates).select("*", key)
+        for quantiles in narrowed:
+            summary = summary.join(quantiles, "_key", "left")
         return summary.select(*self.keys, *statistics)
 
-    def _key(self) -> Column:
-        """The keys as one value, which matches in a join even if some of them are null."""
-        return F.struct(*self.keys or [F.lit(0)])
-
-    def _sorted_quantiles(self, statistic: Quantiles, name: str) -> DataFrame:
-        """Rank the values by a distributed sort and keep those next to a wanted position."""
-        values = self.table.frame.select(
-            self._key().alias("_key"),
-            self.value(statistic.column).cast("double").alias("value"),
-            TIMES,
-        ).where(F.col("value").isNotNull())
-        ranked = with_running_total(values, ["value"], ["_key"], F.col(TIMES))
-
-        position = F.col("position")
-        neighbors = (
-            ranked.select("*", F.posexplode(F.lit(_as_list(statistic))).alias("slot", "share"))
-            .withColumn("position", (F.col(TOTAL) - 1) * F.col("share"))
-            .where(F.ceil(position) >= F.col(BEFORE))
-            .where(F.floor(position) < F.col(BEFORE) + F.col(TIMES))
-        )
-        low, high = F.min("value"), F.max("value")
-        between = (F.ceil(position) - position) * low + (position - F.floor(position)) * high
-        quantiles = neighbors.groupBy("_key", "slot", "position").agg(
-            F.when(low == high, low).otherwise(between).alias("quantile")
-        )
-        in_order = F.sort_array(F.collect_list(F.struct("slot", "quantile")))["quantile"]
-        return quantiles.groupBy("_key").agg(_shaped(in_order, statistic).alias(name))
-
 
 def _value_name(column: str) -> str:
     return f"_value_{column}"
 
 
-def _as_list(statistic: Quantiles) -> list[float]:
-    wanted = statistic.probabilities
-    return [float(share) for share in (wanted if isinstance(wanted, Sequence) else [wanted])]
+def _narrowed(counts: DataFrame, shares: list[float]) -> DataFrame:
+    """Counts of ``value`` per ``_key`` that have the same quantiles and few rows in every group.
+
+    A bucket without a wanted rank becomes one row with its total count. The others keep their
+    values, and are bucketed more finely while they are too many. Only the buckets are shuffled.
+    """
+    group, bucket = Window.partitionBy("_key"), ["_key", "bucket"]
 
+    def holds_rank(share: Column) -> Column:
+        position, end = (F.col("total") - 1) * share, F.col("end")
+        return (F.ceil(position) >= end - F.col(TIMES)) & (F.floor(position) < end)
 
-def _shaped(quantiles: Column, statistic: Quantiles) -> Column:
-    return quantiles if isinstance(statistic.probabilities, Sequence) else F.get(quantiles, 0)
+    for resolution in _RESOLUTIONS:
+        bucketed = counts.withColumn("bucket", _log_bucket(F.col("value"), resolution))
+        merged = bucketed.groupBy(*bucket).agg(
+            F.min("value").alias("value"), F.sum(TIMES).alias(TIMES), F.count("*").alias("values")
+        )
+        ranked = merged.withColumns(
+            {"end": F.sum(TIMES).over(group.orderBy("bucket")), "total": F.sum(TIMES).over(group)}
+        )
+        is_open = (F.col("values") > 1) & F.exists(F.lit(shares), holds_rank)
+        buckets = store(ranked.withColumn("is_open", is_open))
+
+        opened = buckets.frame.where("is_open")
+        marked = lookup_join(bucketed, buckets.view(opened.select(*bucket, "is_open")), bucket)
+        parts = (buckets.frame.where("not is_open"), marked.where("is_open"))
+        counts = union_all(part.select("_key", "value", TIMES) for part in parts)
+        left = opened.groupBy("_key").agg(F.sum("values").alias("values"))
+        if left.where(F.col("values") > TASK_ROWS.of(counts.sparkSession)).isEmpty():
+            break
+        counts = store(counts).frame
+    return counts
+
+
+def _log_bucket(value: Column, resolution: float) -> Column:
+    """A bucket number that never falls as the value rises."""
+    size = F.least(F.log(F.abs(value)), F.lit(_LARGEST_LOGARITHM)) + _LARGEST_LOGARITHM
+    return F.floor(F.signum(value) * size * resolution)

@@ -9,9 +9,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from foldwise.functions.numeric import quotient
+from foldwise.operators.lookup import without_known
 from foldwise.operators.tables import latest_per_key, union_all
 from foldwise.plans.passengers.inputs import ID, read_test, read_train
 from foldwise.plans.passengers.preparation import SURNAME
+from foldwise.runtime.scratch import store
 from foldwise.sources.batches import AppendTable, KeyedTable
 from foldwise.sources.outputs import JobOutput
 from foldwise.sources.schemas import MESSAGE_ORDER, PASSENGER_FIELDS
@@ -83,8 +85,8 @@ class SurnameCounts:
     def merge(self, passengers: DataFrame) -> None:
         """Count each passenger outside training once for every surname they show up with."""
         batch = self.table.next_batch()
-        shown = _surnames(passengers).distinct().join(self.training_ids, ID, "left_anti")
-        self.counted.append(batch, shown.join(self.counted.read(), shown.columns, "left_anti"))
+        shown = without_known(store(_surnames(passengers).distinct()), self.training_ids, [ID])
+        self.counted.append(batch, without_known(shown, self.counted.read(), ["surname", ID]).frame)
         self._add_up(batch)
 
     def _add_up(self, batch: int) -> None:

@@ -14,8 +14,8 @@ from pyspark.sql.types import DataType
 
 from foldwise.runtime.tasks import ship_package
 
-# The C allocator keeps freed blocks for reuse only up to the largest size it has seen freed. Showing
-# it one large block spares the tasks that import this module a page fault per temporary array.
+# The C allocator keeps freed blocks for reuse only up to the largest size it has seen freed.
+# One large block spares the tasks that import this module a page fault per temporary array.
 np.empty(31 << 20, np.uint8)
 
 

@@ -1,8 +1,8 @@
 """Iterative passes over cached NumPy blocks.
 
 Training makes hundreds of short passes over the same rows. As in MLlib, these run on an RDD of
-ready-made blocks, which saves planning a query and converting every row again for each pass. This
-is the only use of RDDs in the library.
+ready-made blocks, which saves planning a query and converting every row again for each pass.
+RDDs are used for nothing else in the library.
 """
 
 from __future__ import annotations
@@ -24,6 +24,7 @@ from foldwise.runtime.groups import deal_groups
 # Vectors are fetched directly up to this many values in total, and otherwise summed in pieces.
 _FETCHED_VALUES = 1 << 23
 _PIECE_VALUES = 1 << 16
+_FAN_IN = 64
 
 
 @contextmanager
@@ -56,6 +57,19 @@ def shared(context: SparkContext, value: Any) -> Iterator[Broadcast]:
         handle.destroy()
 
 
+def summed_by_key(pairs: RDD, keys: int) -> RDD:
+    """Sum the arrays of a few keys. Those of many partitions are first summed in batches."""
+    batches = math.ceil(pairs.getNumPartitions() / _FAN_IN)
+
+    def with_batch(partition: int, own: Iterator[tuple]) -> Iterator[tuple]:
+        return (((key, partition % batches), value) for key, value in own)
+
+    if batches > 1:
+        subtotals = pairs.mapPartitionsWithIndex(with_batch).reduceByKey(add, keys * batches)
+        pairs = subtotals.map(lambda pair: (pair[0][0], pair[1]))
+    return pairs.reduceByKey(add, keys)
+
+
 def sum_vectors(vectors: RDD, length: int) -> np.ndarray:
     """The sum of equally long vectors. However many there are, a bounded amount is fetched."""
 

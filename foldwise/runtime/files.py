@@ -41,6 +41,14 @@ def committed_folders(spark: SparkSession, parent: str, prefix: str) -> list[str
     return [marker.getPath().getParent().getName() for marker in system.globStatus(pattern) or []]
 
 
+def require_replaceable(spark: SparkSession, folder: str) -> None:
+    """Refuse a folder that holds anything but the part files and markers of an earlier write."""
+    system, pattern = _resolve(spark, join(escape_glob(folder), "*"))
+    for entry in system.globStatus(pattern) or []:
+        if not entry.getPath().getName().startswith(("part-", "_", ".")):
+            raise FileExistsError(f"{folder} holds files that no job wrote, so it is not replaced")
+
+
 def escape_glob(path: str) -> str:
     """A pattern that matches only this path."""
     return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", str(path))

@@ -6,12 +6,11 @@ import csv
 import io
 from collections.abc import Iterable, Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from foldwise.functions.numeric import nan_to_null
-from foldwise.operators.ordering import BEFORE, with_running_total
 from foldwise.runtime import files
 from foldwise.runtime.scratch import store
 
@@ -80,8 +79,8 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
             F.col("value").alias("line_text"),
         )
     ).frame
-    sizes = lines.groupBy(*piece).agg(F.count("*").alias("lines"), F.min("counter").alias("first"))
-    placed = with_running_total(sizes, ["piece_start"], ["file_name"], F.col("lines"))
-    shifts = store(placed.select(*piece, (F.col(BEFORE) + 1 - F.col("first")).alias("shift")))
+    sizes = lines.groupBy(*piece).agg(F.count("*").alias("lines"), F.max("counter").alias("last"))
+    so_far = F.sum("lines").over(Window.partitionBy("file_name").orderBy("piece_start"))
+    shifts = store(sizes.select(*piece, (so_far - F.col("last")).alias("shift")))
     line_no = (F.col("counter") + F.col("shift")).alias("line_no")
     return lines.join(shifts.for_join, piece).select("file_name", line_no, "line_text")

@@ -7,7 +7,7 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from foldwise.operators.ordering import BEFORE, with_running_total
+from foldwise.operators.ordering import BEFORE, positions
 from foldwise.sources.raw_lines import LoadedFiles, data_lines, file_headers
 from foldwise.sources.schemas import DARKEST, DIGIT_CLASSES, PIXELS
 
@@ -23,7 +23,7 @@ def parse_digit_lines(lines: DataFrame, last_ids: Mapping[str, int]) -> DataFram
         width=lambda header: F.size(F.split(header, ",")),
         source=lambda header: F.when(header.startswith("label"), "train").otherwise("test"),
     )
-    numbered = with_running_total(data_lines(lines, headers), ["file_name", "line_no"], ["source"])
+    numbered = positions(data_lines(lines, headers), ["file_name", "line_no"], ["source"]).frame
 
     text, numbers, labelled = F.col("line_text"), F.col("numbers"), F.col("source") == "train"
     label = F.when(labelled, F.get(numbers, 0))

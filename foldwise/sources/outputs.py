@@ -40,13 +40,18 @@ class JobOutput:
     def path(self, name: str) -> str:
         return files.join(self.folder, name)
 
+    def replaceable_path(self, name: str) -> str:
+        """The path of an output that is about to be written, perhaps over an earlier run's."""
+        files.require_replaceable(self.spark, self.path(name))
+        return self.path(name)
+
     def stamped(self, name: str) -> str:
         """The name with the minute at which the job started in front."""
         return self.started.strftime(TIME_PREFIX_FORMAT) + name
 
     def table(self, name: str, rows: DataFrame, null_token: str = "") -> None:
         """Write any number of rows as a folder of CSV files."""
-        write_csv(rows, self.path(name), null_token, mode="overwrite")
+        write_csv(rows, self.replaceable_path(name), null_token, mode="overwrite")
         log.info("wrote %s", self.path(name))
 
     def predictions(self, name: str, rows: DataFrame, headers: Mapping[str, str]) -> None:
@@ -56,7 +61,8 @@ class JobOutput:
 
     def lines(self, name: str, rows: DataFrame, column: str, order: str) -> None:
         """Write one text column without header or key, sorted across the part files."""
-        rows.orderBy(order).select(column).write.mode("overwrite").text(self.path(name))
+        ordered = rows.orderBy(order).select(column)
+        ordered.write.mode("overwrite").text(self.replaceable_path(name))
         log.info("wrote %s", self.path(name))
 
     def report(self, name: str, summary: DataFrame) -> None:

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from foldwise.functions.dates import utc_date
 from foldwise.operators.frequency import FrequencyEncoder
+from foldwise.operators.lookup import without_known
 from foldwise.operators.persistence import load_or_fit
 from foldwise.operators.tables import latest_per_key
 from foldwise.plans.passengers import recipes
@@ -98,8 +99,8 @@ def stream_ticket_frequency(
     counts = KeyedTable(spark, output.path("ticket_counts"), schema, ["ticket"])
 
     def recount(messages: DataFrame, batch: int) -> None:
-        newest = store(latest_per_key(messages, [ID], MESSAGE_ORDER).join(train, ID, "left_anti"))
-        holders.upsert(batch, newest.frame)
+        newest = store(latest_per_key(messages, [ID], MESSAGE_ORDER))
+        holders.upsert(batch, without_known(newest, train, [ID]).frame)
         left, joined = (
             holders.read(before, among=newest).select("ticket", F.lit(change).alias("change"))
             for before, change in ((batch, -1), (batch + 1, 1))

@@ -78,8 +78,8 @@ def read_pandas(data_dir: str | Path, name: str) -> pd.DataFrame:
 
 def standardized(train: pd.DataFrame, images: pd.DataFrame) -> np.ndarray:
     fitting = train[PIXELS].to_numpy(float)
-    deviation = fitting.std(axis=0)
-    return (images[PIXELS].to_numpy(float) - fitting.mean(axis=0)) / np.where(deviation, deviation, 1)
+    mean, deviation = fitting.mean(axis=0), fitting.std(axis=0)
+    return (images[PIXELS].to_numpy(float) - mean) / np.where(deviation, deviation, 1)
 
 
 def all_distances(queries: np.ndarray, points: np.ndarray) -> np.ndarray:

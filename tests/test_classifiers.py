@@ -72,7 +72,7 @@ def test_a_constant_feature_does_not_drown_naive_bayes(spark):
 
 def test_exact_neighbors_equal_brute_force_despite_ties_and_copies(spark, any_limits):
     random = np.random.default_rng(4)
-    points, queries = random.integers(3, size=(450, 5)) + 1e4, random.integers(3, size=(250, 5)) + 1e4
+    points, queries = (random.integers(3, size=(rows, 5)) + 1e4 for rows in (450, 250))
     points[::3] = queries[::3] = 1e4
     labels = random.integers(4, size=450)
     model = NearestNeighbors(5).fit(examples(spark, points, labels))

@@ -43,6 +43,13 @@ def test_a_rerun_replaces_only_its_own_sorted_predictions(spark, tmp_path, tight
     assert (tmp_path / "notes.txt").exists()
 
 
+def test_a_folder_with_foreign_files_is_never_replaced(spark, tmp_path):
+    (tmp_path / "guesses").mkdir()
+    (tmp_path / "guesses" / "notes.txt").write_text("keep me")
+    with pytest.raises(FileExistsError):
+        JobOutput(spark, str(tmp_path)).table("guesses", spark.range(3))
+
+
 def test_lines_keep_their_numbers_when_a_file_is_read_in_pieces(spark, tmp_path):
     texts = {"long.csv": [f"line {n}" * (n % 3) for n in range(400)] + ["end"], "short.csv": ["x"]}
     for name, lines in texts.items():
@@ -115,7 +122,8 @@ def test_the_newest_version_wins_across_compactions(spark, tmp_path):
 def test_intermediate_tables_lie_in_the_shared_folder_and_know_their_size(spark):
     stored = store(spark.range(100).where(F.col("id") % 4 == 0))
     assert stored.rows == 25 and stored.is_small
-    assert all(shared_root(spark).removeprefix("file:") in name for name in stored.frame.inputFiles())
+    root = shared_root(spark).removeprefix("file:")
+    assert all(root in name for name in stored.frame.inputFiles())
 
 
 def test_a_cluster_without_a_shared_folder_is_refused():

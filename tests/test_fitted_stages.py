@@ -144,7 +144,8 @@ def test_a_constant_slot_is_centered_but_keeps_its_size(spark):
 
 
 def test_a_saved_pipeline_scores_alike_from_its_own_folder(spark, awkward_data, tmp_path):
-    model = recipes.deck_forest(read_titles(spark, awkward_data)).fit(read_train(spark, awkward_data))
+    recipe = recipes.deck_forest(read_titles(spark, awkward_data))
+    model = recipe.fit(read_train(spark, awkward_data))
     save_model(spark, model, str(tmp_path))
     loaded = load_model(spark, str(tmp_path))
     test = read_test(spark, awkward_data)

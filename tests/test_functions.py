@@ -83,7 +83,8 @@ def test_fields_come_back_as_a_csv_writer_wrote_them(spark, records):
     ("kind", "parsed"),
     [
         ("int", {"-07": -7, "2147483648": None, "1.0": None, " 1": None, "1 ": None}),
-        ("double", {"5.": 5, "-.5": -0.5, "1e3": None, "Infinity": None, "9" * 400: None, ".": None}),
+        ("double", {"5.": 5, "-.5": -0.5, "1e3": None, ".": None}),
+        ("double", {"Infinity": None, "9" * 400: None}),
     ],
 )
 def test_only_plain_numbers_that_fit_are_parsed(spark, kind, parsed):

@@ -20,7 +20,7 @@ from foldwise.models.networks.training import (
 from foldwise.operators.array_scaler import ArrayScaler
 from foldwise.operators.splits import WHOLE
 from foldwise.plans.digits import architectures, jobs, networks
-from foldwise.runtime.blocks import sum_vectors
+from foldwise.runtime.blocks import sum_vectors, summed_by_key
 from foldwise.sources.tables import read_table
 from foldwise.streaming.digits import stream_digit_scoring
 from tests.helpers import blobs, csv_rows, examples, read_pandas, share_right, standardized
@@ -152,6 +152,12 @@ def test_vectors_are_summed_whole_or_in_pieces(spark, length):
     assert np.array_equal(sum_vectors(vectors, length), 6 * np.arange(length))
 
 
+def test_arrays_of_many_partitions_are_summed_in_batches(spark):
+    pairs = spark.sparkContext.parallelize(range(70), 70).map(lambda at: (at % 2, np.full(2, at)))
+    sums = summed_by_key(pairs, keys=2).mapValues(list).collectAsMap()
+    assert sums == {0: [1190, 1190], 1: [1225, 1225]}
+
+
 @pytest.mark.parametrize("batch_size", [100, 20], ids=["one shard", "four shards"])
 def test_a_resumed_run_ends_like_an_unbroken_one(spark, tmp_path, batch_size):
     rows, scaling = examples(spark, *blobs(400, 3, seed=3)), [ArrayScaler("features")]

@@ -132,7 +132,8 @@ def test_a_search_ranks_all_candidates_and_keeps_the_best(
     assert found.mean_accuracy.tolist() == pytest.approx(folds.mean(axis=1))
     assert found.std_accuracy.tolist() == pytest.approx(folds.std(axis=1))
     assert (found.score_rank == found.mean_accuracy.rank(method="min", ascending=False)).all()
-    assert found.mean_accuracy.max() >= rule_accuracy(read_pandas(data_dir, "passengers_train")) + 0.04
+    lead = found.mean_accuracy.max() - rule_accuracy(read_pandas(data_dir, "passengers_train"))
+    assert lead >= 0.04
     assert len(csv_rows(tmp_path / "best_candidates.csv")) == (found.score_rank <= 3).sum()
     refitted = load_model(spark, str(tmp_path / "best_model")).stages[-1].settings
     assert [getattr(refitted, name) for name in settings] == found.loc[0, settings].tolist()

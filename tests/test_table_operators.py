@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from foldwise.operators import profile
 from foldwise.operators.lookup import Lookup, lookup_join
-from foldwise.operators.ordering import BEFORE, TOTAL, with_running_total
+from foldwise.operators.ordering import BEFORE, TOTAL, positions
 from foldwise.operators.tables import compare_tables, small_table
 from foldwise.operators.value_counts import Quantiles, ValueCounts
 from foldwise.runtime.scratch import store
@@ -30,11 +30,11 @@ def largest_partition(rows) -> int:
     return max(size for _, size in rows.groupBy(F.spark_partition_id()).count().collect())
 
 
-def test_running_totals_equal_a_window_without_putting_a_group_into_one_task(skewed, tight_limits):
-    weight, group = F.col("id") % 3, Window.partitionBy("key")
-    found = with_running_total(skewed, ["id"], ["key"], weight)
-    before = F.sum(weight).over(group.orderBy("id")) - weight
-    expected = skewed.withColumns({BEFORE: before, TOTAL: F.sum(weight).over(group)})
+def test_positions_equal_a_window_without_putting_a_group_into_one_task(skewed, tight_limits):
+    group = Window.partitionBy("key")
+    found = positions(skewed, ["id"], ["key"]).frame
+    before = F.row_number().over(group.orderBy("id")).cast("long") - 1
+    expected = skewed.withColumns({BEFORE: before, TOTAL: F.count("*").over(group)})
     assert_same_table(found.toArrow(), expected.toArrow())
     assert largest_partition(found.where(f"key = 0 and {BEFORE} >= 0")) < 600
 
@@ -50,6 +50,14 @@ def test_quantiles_interpolate_like_numpy(skewed, any_limits):
         assert quantiles == pytest.approx(np.quantile(own, shares))
 
 
+def test_quantiles_stay_exact_among_crowded_and_extreme_values(spark, tight_limits):
+    numbers = [1e12 + step for step in range(900)] + [-1e300, -1e-300, 0, 5e-324, 1e308] * 20
+    counts = ValueCounts.of(column_of(spark, numbers, "x double"), [], ["x"])
+    shares = [0.03, 0.05, 0.3, 0.5]
+    found = counts.summarize({"quantiles": Quantiles("x", shares)}).first()[0]
+    assert found == pytest.approx(np.quantile(numbers, shares), rel=1e-15, abs=0)
+
+
 def test_median_averages_and_mode_prefers_the_smallest(spark, any_limits):
     given = [(1, 1.0, "S"), (1, 2.0, "C"), (1, 4.0, None), (1, 10.0, None), (2, None, None)]
     rows = small_table(spark, given, "key int, fare double, port string")

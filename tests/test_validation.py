@@ -67,7 +67,8 @@ def test_scores_are_summarized_before_or_after_rounding(spark):
     given = [(1, 1, 1), (1, 1, 0), (1, 1, None), (2, 0, 0)]
     scores = fold_scores(small_table(spark, given, "fold int, label int, predicted int"), "label")
     assert rounded_scores(scores, 3).collect() == [(1, 0.333, 0.667, 0.333), (2, 1, 0.667, 0.333)]
-    assert rounded_scores(scores, 2, round_first=True).collect() == [(1, 0.33, 0.665), (2, 1, 0.665)]
+    rounded_first = rounded_scores(scores, 2, round_first=True)
+    assert rounded_first.collect() == [(1, 0.33, 0.665), (2, 1, 0.665)]
 
 
 def test_log_loss_stays_finite_for_an_impossible_label(spark):
