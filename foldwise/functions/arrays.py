@@ -7,10 +7,12 @@ from collections.abc import Sequence
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from foldwise.functions.sql_text import quoted
+
 
 def pack(columns: Sequence[str]) -> Column:
-    """The columns as one array. It is built as SQL text, which stays cheap for hundreds of them."""
-    return F.expr(f"array({', '.join(map(_quoted, columns))})")
+    """The columns as one array."""
+    return F.expr(f"array({', '.join(map(quoted, columns))})")
 
 
 def to_grid(values: Column | str, height: int, width: int) -> Column:
@@ -30,9 +32,5 @@ def label_of_largest(scores: Column, labels: Sequence) -> Column:
 
 def sum_each(column: str, length: int) -> Column:
     """Aggregate arrays of a known length element by element, with map-side partial sums."""
-    sums = ", ".join(f"sum({_quoted(column)}[{position}])" for position in range(length))
+    sums = ", ".join(f"sum({quoted(column)}[{position}])" for position in range(length))
     return F.expr(f"array({sums})")
-
-
-def _quoted(name: str) -> str:
-    return "`" + name.replace("`", "``") + "`"

@@ -7,6 +7,8 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from foldwise.functions.sql_text import quoted
+
 
 def nan_to_null(rows: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
     """Turn NaN into null. Spark would otherwise treat it as a value above every number."""
@@ -15,12 +17,12 @@ def nan_to_null(rows: DataFrame, columns: Sequence[str] | None = None) -> DataFr
     return rows.withColumns({name: F.when(~F.isnan(name), F.col(name)) for name in chosen})
 
 
-def edges_below(value: Column, edges: Sequence[float]) -> Column:
+def edges_below(column: str, edges: Sequence[float]) -> Column:
     """How many ``edges`` lie strictly below the value: its right-closed bin, counted from 0."""
-    bins = F.when(value.isNull() | F.isnan(value), None)
-    for count, edge in enumerate(sorted(edges)):
-        bins = bins.when(value <= edge, count)
-    return bins.otherwise(len(edges))
+    value = quoted(column)
+    bins = [f"WHEN {value} <= double('{edge}') THEN {at}" for at, edge in enumerate(sorted(edges))]
+    missing = f"WHEN {value} IS NULL OR isnan({value}) THEN NULL"
+    return F.expr(f"CASE {missing} {' '.join(bins)} ELSE {len(edges)} END")
 
 
 def range_label(value: Column, lower_bounds: Mapping[str, float]) -> Column:

@@ -23,7 +23,6 @@ from foldwise.operators.splits import SPLIT, WHOLE
 from foldwise.operators.stage import SplitModel
 from foldwise.operators.value_counts import Quantiles, ValueCounts
 from foldwise.runtime.arrow import from_matrix, map_matrices
-from foldwise.runtime.groups import spread
 from foldwise.runtime.scratch import store
 
 _PATHS_AT_ONCE = 1 << 17
@@ -79,9 +78,8 @@ class BoostedTrees(Classifier):
                 labels[:, own] = ensemble.labels_after([wanted[at].trees for at in own], matrix)
             return from_matrix(labels)
 
-        fitted, queries = self._fit_variants(training, variants), store(held_out)
-        labels = self.score(held_out, classify, "array<int>", fitted)
-        scored = spread(queries.frame, queries.bytes).withColumn("labels", labels)
+        fitted = self._fit_variants(training, variants)
+        scored = held_out.withColumn("labels", self.score(held_out, classify, "array<int>", fitted))
         return self.per_candidate(scored, F.col("labels"), list(range(len(wanted))))
 
     def _fit_variants(

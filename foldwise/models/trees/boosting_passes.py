@@ -30,7 +30,7 @@ from foldwise.models.trees.gradient_steps import (
     output_count,
 )
 from foldwise.models.trees.nodes import Trees
-from foldwise.operators.splits import SPLIT, by_split
+from foldwise.operators.splits import SPLIT, value_by_split
 from foldwise.runtime.arrow import to_matrix
 from foldwise.runtime.blocks import cached_blocks, shared, summed_by_key
 from foldwise.runtime.groups import deal_groups
@@ -80,7 +80,7 @@ def boost(counts: DataFrame, problem: BoostingProblem) -> dict[Fit, Trees]:
     if max(blocks.values(), default=1) == 1:
         return _boost_lone_blocks(counts, problem)
 
-    numbered = counts.withColumn("block", hash_bucket(by_split(blocks, F.lit, 1), "features"))
+    numbered = counts.withColumn("block", hash_bucket(value_by_split(blocks), "features"))
     boosters = {fit: problem.booster(*fit) for fit in problem.fits}
     with cached_blocks(numbered, ["block", SPLIT], sum(blocks.values()), problem.block) as cached:
         while active := {fit: booster for fit, booster in boosters.items() if not booster.done}:

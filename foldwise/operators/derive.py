@@ -119,7 +119,7 @@ class Bin(Derived):
 
     def expression(self) -> Column:
         value = F.col(self.input_col)
-        number = edges_below(value, self.edges) + self.first
+        number = edges_below(self.input_col, self.edges) + self.first
         if self.zero_bin is not None:
             number = F.when(value == 0, self.zero_bin).otherwise(number)
         return number if self.minimum is None else F.when(value >= self.minimum, number)

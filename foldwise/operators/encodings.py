@@ -60,7 +60,7 @@ class Equals(Plain):
     value: str | int
 
     def encode(self, state: tuple) -> Column:
-        return F.col(self.column).eqNullSafe(self.value).cast("int")
+        return F.equal_null(self.column, F.lit(self.value)).cast("int")
 
     def slot_names(self, state: tuple) -> list[str]:
         return [f"{self.column}_{self.value}"]

@@ -12,12 +12,12 @@ from pyspark.sql import functions as F
 
 from foldwise.functions.numeric import nan_to_null
 from foldwise.operators.lookup import lookup_join
-from foldwise.operators.splits import SPLIT, by_split, collect_by_split, with_split
+from foldwise.operators.splits import SPLIT, collect_by_split, value_by_split, with_split
 from foldwise.operators.stage import SplitEstimator, SplitModel, Stage
 from foldwise.operators.value_counts import ValueCounts
 from foldwise.runtime.scratch import Stored, store
 
-# An approximate median is off by at most this fraction's inverse of its group's ranks.
+# An approximate median is off by at most one in this many of its group's ranks.
 SKETCH_ACCURACY = 1000
 
 _FROM_COUNTS = {"median": ValueCounts.median, "mode": ValueCounts.mode, "mean": ValueCounts.mean}
@@ -144,7 +144,7 @@ class GroupImputerModel(SplitModel):
     def _filled(self, column: str) -> Column:
         choices = [F.col(column), F.col(_fill_name(column))]
         if self.imputer.uses_overall:
-            choices.append(by_split(self.overall[column], F.lit, None))
+            choices.append(value_by_split(self.overall[column]))
         elif self.imputer.on_missing_group == "error":
             group = F.to_json(F.struct(*self.imputer.keys), {"ignoreNullFields": "false"})
             choices.append(F.raise_error(F.concat(F.lit(f"no {column} for the group "), group)))

@@ -37,9 +37,6 @@ class FittedEncoding:
     def value(self) -> Column:
         return by_split(self.states, self.encoding.encode, ())
 
-    def array(self) -> Column:
-        return by_split(self.states, lambda state: _as_array(self.encoding.slots(state)), ())
-
 
 @dataclass
 class ColumnEncoder(SplitEstimator):
@@ -71,17 +68,27 @@ class ColumnEncoderModel(SplitModel):
 
 @dataclass
 class FeatureMapper(SplitEstimator):
-    """Adds the array of all encoded ``features``, in order. A bare name passes through."""
+    """Adds the array of all encoded ``features``, in order. A bare name passes through.
+
+    Attributes:
+        null_as: If given, the number that stands in a slot that would be null.
+    """
 
     features: Sequence[Plain | str]
     output_col: str = "features"
+    null_as: float | None = None
 
     @property
     def encodings(self) -> list[Plain]:
         return [Plain(entry) if isinstance(entry, str) else entry for entry in self.features]
 
+    @property
+    def input_cols(self) -> list[str]:
+        return list(dict.fromkeys(encoding.column for encoding in self.encodings))
+
     def fit_splits(self, rows: DataFrame) -> FeatureMapperModel:
-        return FeatureMapperModel(_fit_encodings(rows, self.encodings), self.output_col)
+        fitted = _fit_encodings(rows, self.encodings)
+        return FeatureMapperModel(fitted, self.output_col, self.null_as)
 
 
 @dataclass
@@ -90,6 +97,7 @@ class FeatureMapperModel(SplitModel):
 
     features: list[FittedEncoding]
     output_col: str
+    null_as: float | None
 
     def transform_splits(self, rows: DataFrame) -> DataFrame:
         inputs = [fitted.encoding.column for fitted in self.features]
@@ -97,10 +105,10 @@ class FeatureMapperModel(SplitModel):
         parts = []
         for differs, run in groupby(self.features, lambda fitted: fitted.common_state is None):
             if differs:
-                parts += [fitted.array() for fitted in run]
+                parts += map(self._array_by_split, run)
             else:
                 slots = (fitted.encoding.slots(fitted.common_state) for fitted in run)
-                parts.append(_as_array(chain.from_iterable(slots)))
+                parts.append(self._array(chain.from_iterable(slots)))
         features = parts[0] if len(parts) == 1 else F.concat(*parts)
         return nan_to_null(rows, inputs).withColumn(self.output_col, features)
 
@@ -108,9 +116,12 @@ class FeatureMapperModel(SplitModel):
         """A column's name for a plain or scaled slot, and ``column_value`` for an indicator."""
         return [name for part in self.features for name in part.encoding.slot_names(part.state)]
 
+    def _array_by_split(self, fitted: FittedEncoding) -> Column:
+        return by_split(fitted.states, lambda state: self._array(fitted.encoding.slots(state)), ())
 
-def _as_array(slots: Iterable[Column]) -> Column:
-    return F.array(*[slot.cast("double") for slot in slots]).cast("array<double>")
+    def _array(self, slots: Iterable[Column]) -> Column:
+        stand_in = F.lit(self.null_as).cast("double")
+        return F.array(*[F.coalesce(slot, stand_in) for slot in slots]).cast("array<double>")
 
 
 def _fit_encodings(rows: DataFrame, encodings: Sequence[Plain]) -> list[FittedEncoding]:

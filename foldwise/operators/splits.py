@@ -30,6 +30,12 @@ def collect_by_split(summary: DataFrame) -> dict[int, Row]:
     return {row[SPLIT]: row for row in summary.collect()}
 
 
+def value_by_split(values: Mapping[int, object], unfitted: object = None) -> Column:
+    """The constant of each row's split, or ``unfitted`` if that has none."""
+    listed = [values.get(split) for split in range(max(values, default=WHOLE) + 1)]
+    return F.coalesce(F.get(F.lit(listed), SPLIT), F.lit(unfitted))
+
+
 def by_split(
     states: Mapping[int, State], build: Callable[[State], Column], unfitted: State
 ) -> Column:

@@ -15,7 +15,7 @@ from foldwise.operators.metrics import fold_scores
 from foldwise.operators.ordering import BEFORE, TOTAL, with_positional_columns
 from foldwise.operators.splits import SPLIT, WHOLE
 from foldwise.operators.stage import SplitEstimator
-from foldwise.runtime.scratch import store
+from foldwise.runtime.groups import store_spread
 
 FOLD = "fold"
 
@@ -77,7 +77,8 @@ def fit_folds(
     require_split_aware(stages)
     fixed = list(takewhile(lambda stage: isinstance(stage, Transformer), stages))
     if fixed:
-        rows = store(PipelineModel(fixed).transform(rows)).frame
+        # Leading stages with nothing to fit give the same for every fold, so they run only once.
+        rows = store_spread(PipelineModel(fixed).transform(rows))
     learning = Pipeline(stages=list(stages[len(fixed) :]))
     return PipelineModel(fixed + learning.fit(training_splits(rows, folds, and_whole)).stages)
 

@@ -55,7 +55,7 @@ def boosted(titles: Stored) -> Recipe:
     ]
     rest = _fill_rest(["age", "title_rank", "age_bin", "fare_per_person"])
     trees = BoostedTrees(trees=100, learning_rate=0.1, max_depth=3, min_child_weight=5, **_SURVIVAL)
-    return Recipe([*steps.fill_then_bin(titles), rest], FeatureMapper(features), trees)
+    return Recipe([*steps.fill_then_bin(titles), rest], _mapper(features), trees)
 
 
 def extra_trees(titles: Stored) -> Recipe:
@@ -73,7 +73,7 @@ def extra_trees(titles: Stored) -> Recipe:
     trees = ExtraTrees(
         trees=1000, criterion="entropy", max_depth=10, min_split=4, min_leaf=4, **_SURVIVAL
     )
-    return Recipe([*steps.fill_then_bin(titles), rest], FeatureMapper(features), trees)
+    return Recipe([*steps.fill_then_bin(titles), rest], _mapper(features), trees)
 
 
 def large_forest(titles: Stored) -> Recipe:
@@ -85,7 +85,7 @@ def large_forest(titles: Stored) -> Recipe:
         steps.shared_counts("ticket"),
     ]
     numbers = ["age", "sibsp", "parch", "fare", "family_size", *_DERIVED_NUMBERS, "ticket_count"]
-    mapper = FeatureMapper([Above("pclass"), *numbers, Indicators("title"), Indicators("sex")])
+    mapper = _mapper([Above("pclass"), *numbers, Indicators("title"), Indicators("sex")])
     return Recipe(preparation, mapper, RandomForest(trees=1000, features_per_split=5, **_SURVIVAL))
 
 
@@ -97,7 +97,7 @@ def deck_forest(titles: Stored) -> Recipe:
     ]
     numbers = ["sibsp", "parch", *_DERIVED_NUMBERS, "ticket_count"]
     categories = map(Indicators, ("title", "sex", "deck", "embarked"))
-    mapper = FeatureMapper([Above("pclass"), *numbers, *categories])
+    mapper = _mapper([Above("pclass"), *numbers, *categories])
     return Recipe(preparation, mapper, RandomForest(trees=100, features_per_split=7, **_SURVIVAL))
 
 
@@ -110,14 +110,14 @@ def wide_bin_forest(titles: Stored) -> Recipe:
     numbers = ["age", "sibsp", "parch", "fare", "fare_per_person", "surname_count", "ticket_count"]
     flags = map(Above, ("pclass", "title_rank", "family_size", "fare_bin", "age_bin"))
     categories = map(Indicators, ("title", "sex", "deck", "embarked"))
-    mapper = FeatureMapper([*numbers, *flags, *categories])
+    mapper = _mapper([*numbers, *flags, *categories])
     return Recipe(preparation, mapper, RandomForest(trees=100, features_per_split=7, **_SURVIVAL))
 
 
 def naive_bayes() -> Recipe:
     fill = GroupImputer(dict.fromkeys(_NUMBERS, "median"), ("pclass", "sex"), "overall")
     classifier = GaussianNaiveBayes(probability_col="probability", **_SURVIVAL)
-    return Recipe([fill], FeatureMapper([*_NUMBERS, Equals("sex", "male")]), classifier)
+    return Recipe([fill], _mapper([*_NUMBERS, Equals("sex", "male")]), classifier)
 
 
 def logistic() -> Recipe:
@@ -132,27 +132,32 @@ def logistic() -> Recipe:
         Indicators("deck"),
     ]
     sparse = LogisticClassifier("l1", cost=1.0, max_iterations=1000, **_SURVIVAL)
-    return Recipe([], FeatureMapper(features), sparse)
+    return Recipe([], _mapper(features), sparse)
 
 
 def pooled_forest() -> Recipe:
     """Takes the rows of ``table_fills.PooledFill``."""
-    mapper = FeatureMapper([*_NUMBERS, *map(Indicators, ("title", "sex", "embarked", "deck"))])
+    mapper = _mapper([*_NUMBERS, *map(Indicators, ("title", "sex", "embarked", "deck"))])
     return Recipe([], mapper, RandomForest(trees=1000, **_SURVIVAL))
 
 
 def baseline_forest() -> Recipe:
     """Takes the rows of ``table_fills.ConstantFill``."""
-    mapper = FeatureMapper([*_NUMBERS, "sex_code", "cabin_code", "embarked_code"])
+    mapper = _mapper([*_NUMBERS, "sex_code", "cabin_code", "embarked_code"])
     return Recipe([], mapper, RandomForest(trees=100, **_SURVIVAL))
 
 
 def linear_svm() -> Recipe:
     """Takes the rows of ``table_fills.KnownAges``."""
-    mapper = FeatureMapper(["pclass", "age", "sibsp", "parch", "sex_code", "cabin_code"])
+    mapper = _mapper(["pclass", "age", "sibsp", "parch", "sex_code", "cabin_code"])
     return Recipe([], mapper, LinearSvm("squared_hinge", cost=1.0, **_SURVIVAL))
 
 
+def _mapper(features: Sequence) -> FeatureMapper:
+    """After the fills, only a column without any training value has gaps. It becomes constant."""
+    return FeatureMapper(features, null_as=0.0)
+
+
 def _fill_rest(numbers: Sequence[str], categories: Sequence[str] = ()) -> GroupImputer:
     """Gaps that no group could fill take the median or mode of all prepared training rows."""
     return GroupImputer(dict.fromkeys(numbers, "median") | dict.fromkeys(categories, "mode"))

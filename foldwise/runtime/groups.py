@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from foldwise.functions.numeric import hash_bucket
+from foldwise.runtime.scratch import store
 from foldwise.runtime.tasks import ship_package, task_count
 
 _MOST_TASKS_PER_CORE = 64
@@ -16,12 +17,18 @@ _MOST_TASKS_PER_CORE = 64
 _BYTES_PER_CORE = 128 << 20
 
 
-def spread(rows: DataFrame, file_bytes: int, by: Sequence[str] = ()) -> DataFrame:
+def spread(rows: DataFrame, file_bytes: int, by: Sequence[str]) -> DataFrame:
     """A scanned table in enough partitions for every core; only a small one is shuffled for it."""
     cores = task_count(rows.sparkSession)
     return rows if file_bytes >= cores * _BYTES_PER_CORE else rows.repartition(cores, *by)
 
 
+def store_spread(rows: DataFrame) -> DataFrame:
+    """Store rows that several heavy passes will read, in at least one file per core."""
+    cores, stored = task_count(rows.sparkSession), store(rows).frame
+    return stored if len(stored.inputFiles()) >= cores else store(stored.repartition(cores)).frame
+
+
 def deal_groups(rows: DataFrame, keys: Sequence[str], groups: int) -> GroupedData:
     """Group rows so that each of about ``groups`` groups gets a task of its own.
 

@@ -5,10 +5,12 @@ from __future__ import annotations
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
 from foldwise.operators.persistence import load_model
-from foldwise.plans.passengers import evaluation, jobs, matrices_sql
-from tests.helpers import csv_rows, read_pandas, run_sql
+from foldwise.plans.passengers import evaluation, jobs, matrices_sql, recipes
+from foldwise.plans.passengers.inputs import ID, read_test, read_train
+from tests.helpers import csv_rows, read_pandas, run_sql, values
 
 slow = pytest.mark.slow
 
@@ -60,6 +62,14 @@ def test_a_cross_validated_forest_copes_with_awkward_rows(spark, awkward_data, t
     assert reported == pytest.approx(accuracies.tolist(), abs=0.005) and len(reported) == 10
 
 
+def test_a_column_without_any_training_value_is_ignored(spark, awkward_data):
+    ageless = read_train(spark, awkward_data).withColumn("age", F.lit(None).cast("double"))
+    model, test = recipes.naive_bayes().fit(ageless), read_test(spark, awkward_data)
+    older = test.withColumn("age", F.col("age") + 30)
+    scores = [values(model.transform(rows), "probability", ID) for rows in (test, older)]
+    assert scores[0] == scores[1] and None not in scores[0]
+
+
 def test_bare_prediction_lines_are_in_passenger_order(spark, awkward_data, tmp_path):
     found = jobs.survival_baseline_forest_job(spark, awkward_data, str(tmp_path)).toPandas()
     for source, rows in found.sort_values("passenger_id").groupby("source"):
