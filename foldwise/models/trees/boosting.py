@@ -118,8 +118,10 @@ class Ensemble:
             values = self.trees.value[self.trees.leaves(part)]
             per_stage = values.reshape(len(values) // outputs, outputs, len(part))
             scores = np.array([per_stage[:count].sum(axis=0) for count in stages])
-            best = scores.argmax(axis=1) if outputs > 1 else -(scores[:, 0] > 0).astype(int)
-            labels.append(self.classes[best].T)
+            if outputs > 1:
+                labels.append(self.classes[scores.argmax(axis=1)].T)
+            else:
+                labels.append(np.where(scores[:, 0] > 0, self.classes[-1], self.classes[0]).T)
         return np.concatenate(labels)
 
     def classify(self, matrix: np.ndarray) -> pa.Array:

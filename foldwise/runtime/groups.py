@@ -13,8 +13,9 @@ from foldwise.runtime.tasks import ship_package, task_count
 
 _MOST_TASKS_PER_CORE = 64
 
-# A scan cannot be divided more finely than into Parquet row groups, which are about this large.
-_BYTES_PER_CORE = 128 << 20
+# A scan cannot be divided more finely than into Parquet row groups. With less than this per core,
+# most cores would get none.
+_BYTES_PER_CORE = 32 << 20
 
 
 def spread(rows: DataFrame, file_bytes: int, by: Sequence[str]) -> DataFrame:
