@@ -19,6 +19,11 @@ def join(folder: str, *names: str) -> str:
     return "/".join([str(folder).rstrip("/"), *names])
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """The absolute form of a path, with the scheme of its file system."""
+    return _resolve(spark, path)[1].toString()
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     system, location = _resolve(spark, path)
     return system.exists(location)
@@ -63,6 +68,12 @@ def make_temporary_folder(spark: SparkSession, parent: str, prefix: str) -> str:
     return system.makeQualified(location).toString()
 
 
+def remove(spark: SparkSession, folder: str) -> None:
+    """Delete a scratch table that this application has made."""
+    system, location = _resolve(spark, folder)
+    system.delete(location, True)
+
+
 @contextmanager
 def replacing(spark: SparkSession, path: str) -> Iterator[BinaryIO]:
     """Open a file whose content takes the place of ``path`` only once it is complete."""

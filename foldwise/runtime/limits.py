@@ -18,9 +18,12 @@ class Limit:
         return int(spark.conf.get(self.key, str(self.default)))
 
 
-# Parquet bytes up to which a lookup table is broadcast. Larger ones take a salted shuffle join.
+# Decoded bytes up to which a lookup table is broadcast. Larger ones take a salted shuffle join.
 BROADCAST_BYTES = Limit("spark.foldwise.broadcastBytes", 16 << 20)
 
+# Bytes of model parameters that may be sent to every executor. A larger model is refused.
+MODEL_BYTES = Limit("spark.foldwise.modelBytes", 256 << 20)
+
 # Narrow rows that one JVM task may hold: in a broadcast, a quantile buffer or for one join key.
 TASK_ROWS = Limit("spark.foldwise.taskRows", 1_000_000)
 

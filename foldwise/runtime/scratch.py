@@ -9,26 +9,33 @@ from __future__ import annotations
 import tempfile
 import threading
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from dataclasses import dataclass, replace
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from foldwise.functions.sizes import row_bytes
 from foldwise.runtime import files
 from foldwise.runtime.limits import BROADCAST_BYTES, TASK_ROWS
 
 _lock = threading.RLock()
 _local_roots: dict[str, str] = {}
 _scratch_folders: dict[tuple[str, str], str] = {}
+_scratch_tables: set[str] = set()
+_scope: ContextVar[Scope | None] = ContextVar("temporary_tables", default=None)
 
 
 @dataclass(frozen=True)
 class Stored:
-    """A Parquet table together with upper bounds of its row count and file size."""
+    """A Parquet table together with upper bounds of its row count and its size once decoded."""
 
     frame: DataFrame
     rows: int
     bytes: int
+    scratch_folder: str | None = None
 
     @property
     def is_small(self) -> bool:
@@ -45,15 +52,58 @@ class Stored:
         """Carry the bounds over to ``frame``, a filter, projection or aggregate of this table."""
         return replace(self, frame=frame)
 
+    def release(self) -> None:
+        """Free a scratch table that nothing will read again. A table with a given path stays."""
+        with _lock:
+            is_own = self.scratch_folder in _scratch_tables
+            _scratch_tables.discard(self.scratch_folder)
+        if is_own:
+            files.remove(self.frame.sparkSession, self.scratch_folder)
+
 
 def store(frame: DataFrame, path: str | None = None) -> Stored:
     """Compute ``frame`` once and write it to the new folder ``path``, by default a scratch one."""
     spark = frame.sparkSession
-    path = path or scratch_path(spark, "table")
+    scratch_folder = None if path else _new_scratch_table(spark)
     written = Observation()
-    frame.observe(written, F.count("*").alias("rows")).write.parquet(path)
-    table = spark.read.schema(frame.schema).parquet(path)
-    return Stored(table, written.get["rows"], files.size_of(spark, path))
+    frame.observe(written, *_size_measures(frame)).write.parquet(path or scratch_folder)
+    table = spark.read.schema(frame.schema).parquet(path or scratch_folder)
+    stored = Stored(table, written.get["rows"], written.get["bytes"], scratch_folder)
+    if scope := _scope.get():
+        scope.tables.append(stored)
+    return stored
+
+
+def measured(frame: DataFrame) -> Stored:
+    """A table that already lies in files, with its size taken in one scan."""
+    return Stored(frame, *frame.agg(*_size_measures(frame)).first())
+
+
+class Scope:
+    """The scratch tables stored so far inside a ``temporary_tables`` block."""
+
+    def __init__(self, outer: Scope | None) -> None:
+        self.outer, self.tables = outer, []
+
+    def keep(self, table: Stored) -> Stored:
+        """Let a table outlive the block, as its result."""
+        self.tables = [own for own in self.tables if own.scratch_folder != table.scratch_folder]
+        if self.outer:
+            self.outer.tables.append(table)
+        return table
+
+
+@contextmanager
+def temporary_tables() -> Iterator[Scope]:
+    """Free the scratch tables that this thread stores inside the block when the block ends."""
+    scope = Scope(_scope.get())
+    _scope.set(scope)
+    try:
+        yield scope
+    finally:
+        _scope.set(scope.outer)
+        for table in scope.tables:
+            table.release()
 
 
 def shared_root(spark: SparkSession) -> str:
@@ -78,3 +128,15 @@ def scratch_path(spark: SparkSession, purpose: str) -> str:
         if owner not in _scratch_folders:
             _scratch_folders[owner] = files.make_temporary_folder(spark, root, "foldwise-scratch")
     return files.join(_scratch_folders[owner], f"{purpose}-{uuid.uuid4().hex}")
+
+
+def _new_scratch_table(spark: SparkSession) -> str:
+    path = scratch_path(spark, "table")
+    with _lock:
+        _scratch_tables.add(path)
+    return path
+
+
+def _size_measures(frame: DataFrame) -> list[Column]:
+    total = F.coalesce(F.sum(row_bytes(frame.schema)), F.lit(0))
+    return [F.count("*").alias("rows"), total.alias("bytes")]
