@@ -18,6 +18,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
     parser.add_argument("job", nargs="?", default=DEFAULT_JOB, choices=jobs, metavar="JOB")
     parser.add_argument("--input", help="folder of the input tables")
     parser.add_argument("--output", help="folder for the result and all else that the job writes")
+    parser.add_argument("--model", help="folder of a saved model, for the jobs that only score")
     parser.add_argument("--master", help="Spark master, unless spark-submit sets it")
     parser.add_argument("--conf", action="append", default=[], metavar="KEY=VALUE")
     parser.add_argument("--list", action="store_true", help="describe all queries and jobs")
@@ -28,18 +29,19 @@ def main(arguments: Sequence[str] | None = None) -> None:
             print(f"{name}\n    {inspect.getdoc(job).splitlines()[0]}")
         return
     job = jobs[options.job]
-    output_dir = inspect.signature(job).parameters.get("output_dir")
+    folders = {"output_dir": options.output, "model_dir": options.model}
+    folders = {name: folders[name] for name in inspect.signature(job).parameters.keys() & folders}
     if not options.input:
         parser.error("--input is required")
-    if output_dir and output_dir.default is output_dir.empty and not options.output:
-        parser.error(f"{options.job} needs --output")
+    if "model_dir" in folders and not options.model:
+        parser.error(f"{options.job} needs --model")
     if not all("=" in setting for setting in options.conf):
         parser.error("--conf takes KEY=VALUE")
 
     logging.basicConfig(format="%(message)s")
     logging.getLogger("foldwise").setLevel(logging.INFO)
     spark = build_session(options.master, dict(setting.split("=", 1) for setting in options.conf))
-    result = job(spark, options.input, *([options.output] if output_dir else []))
+    result = job(spark, options.input, **folders)
     if options.output:
         path = JobOutput(spark, options.output).replaceable_path("result")
         result.write.parquet(path, mode="overwrite")

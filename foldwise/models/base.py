@@ -50,8 +50,8 @@ class Classifier(SplitEstimator):
     """Learns an integer label from an array of numbers.
 
     Attributes:
-        id_cols: Columns that identify a row and hold no nulls. Only models that are stored as
-            tables need them, to bring the answers of their pieces back to the row.
+        id_cols: Columns that identify a row and hold no nulls. Models that deal rows out at
+            random or are stored as tables need them.
     """
 
     features_col: str = "features"

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 import math
 from abc import abstractmethod
 from dataclasses import dataclass
@@ -22,8 +23,7 @@ from foldwise.runtime.limits import block_capacity
 from foldwise.runtime.scratch import store
 from foldwise.runtime.tasks import in_parallel
 
-# With more features than this, a scan for Newton's method costs more than the scans it saves.
-_NEWTON_PAYS_UP_TO = 256
+log = logging.getLogger("foldwise")
 
 
 @dataclass(frozen=True)
@@ -91,7 +91,9 @@ class LinearClassifier(Classifier):
 
     def by_newton(self, loss: Loss, penalty: str, examples: DataFrame, width: int) -> np.ndarray:
         solver = NewtonSolver(loss, penalty, self.cost, self.max_iterations, self.tolerance)
-        return solver.solve(examples, width)
+        solution, converged = solver.solve(examples, width)
+        self._warn_unless(converged)
+        return solution
 
     def by_mllib(self, solver: Estimator, examples: DataFrame, rows: int) -> np.ndarray:
         """MLlib averages the loss instead of summing it, so its penalty shrinks with the rows."""
@@ -102,20 +104,34 @@ class LinearClassifier(Classifier):
             tol=self.tolerance,
         )
         model = solver.fit(examples.withColumn("features", array_to_vector(F.col("features"))))
+        summary = model.summary() if callable(model.summary) else model.summary
+        self._warn_unless(summary.totalIterations < self.max_iterations)
         return np.append(model.coefficients.toArray(), model.intercept)
 
+    def _warn_unless(self, converged: bool) -> None:
+        if not converged:
+            name = type(self).__name__
+            log.warning("%s has not converged after %d iterations", name, self.max_iterations)
+
 
 @dataclass
 class LogisticClassifier(LinearClassifier):
-    """Logistic regression with an ``l2`` penalty, or an ``l1`` one that zeroes weak weights."""
+    """Logistic regression with an ``l2`` penalty, or an ``l1`` one that zeroes weak weights.
+
+    Attributes:
+        solver: ``newton`` needs few scans, each costing the square of the number of features.
+            ``lbfgs``, MLlib's solver, needs many cheap ones and suits hundreds of features or more.
+    """
 
     penalty: str = "l2"
+    solver: str = "newton"
 
     def validate(self) -> None:
         self.require_one_of("penalty", ("l1", "l2"))
+        self.require_one_of("solver", ("newton", "lbfgs"))
 
     def fit_binary(self, examples: DataFrame, rows: int, width: int) -> np.ndarray:
-        if width <= _NEWTON_PAYS_UP_TO:
+        if self.solver == "newton":
             return self.by_newton(logistic_loss, self.penalty, examples, width)
         solver = LogisticRegression(elasticNetParam=float(self.penalty == "l1"))
         return self.by_mllib(solver, examples, rows)

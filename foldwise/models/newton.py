@@ -46,8 +46,8 @@ class NewtonSolver:
     max_iterations: int
     tolerance: float
 
-    def solve(self, examples: DataFrame, width: int) -> np.ndarray:
-        """The weights, followed by the unpenalized intercept, for a ``label`` of 0 or 1."""
+    def solve(self, examples: DataFrame, width: int) -> tuple[np.ndarray, bool]:
+        """The weights and then the intercept for a ``label`` of 0 or 1, and whether it converged."""
         if width > MOST_NEWTON_FEATURES:
             raise ValueError(f"this loss supports at most {MOST_NEWTON_FEATURES} features")
         best, step, lowest = np.zeros(width + 1), np.zeros(width + 1), math.inf
@@ -61,8 +61,8 @@ class NewtonSolver:
             step = (_sparse_step if self.penalty == "l1" else _ridge_step)(best, gradient, hessian)
             promised = self._penalty(best) - self._penalty(best + step) - gradient @ step
             if promised <= self.tolerance * objective:
-                return best + step
-        return best
+                return best + step, True
+        return best, False
 
     def _penalty(self, solution: np.ndarray) -> float:
         weights = solution[:-1]

@@ -1,8 +1,9 @@
 """Gradient-boosted trees for two or more classes.
 
-Spark finds each feature's quantile bins and reduces the rows to class counts per combination of
+Spark sketches each feature's bins and reduces the rows to class counts per combination of
 bins. With a few features the number of combinations stops growing with the table, so the hundreds
 of passes that boosting needs run over a small aggregate and the table is read only twice.
+MLlib's booster has no least child weight, and needs its own passes for each fold and candidate.
 """
 
 from __future__ import annotations
@@ -16,14 +17,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from foldwise.models.base import Candidates, Classifier, training_shapes
-from foldwise.models.trees.boosting_passes import BoostingProblem, boost
+from foldwise.models.trees.binning import MOST_EDGES, binned, feature_edges
+from foldwise.models.trees.boosting_passes import boost
 from foldwise.models.trees.gradient_steps import BinLayout, BoostingRules, output_count
 from foldwise.models.trees.nodes import Trees
 from foldwise.operators.splits import SPLIT, WHOLE
 from foldwise.operators.stage import SplitModel
-from foldwise.operators.value_counts import Quantiles, ValueCounts
 from foldwise.runtime.arrow import from_matrix, map_matrices
-from foldwise.runtime.scratch import store
+from foldwise.runtime.scratch import store, temporary_tables
 
 _PATHS_AT_ONCE = 1 << 17
 
@@ -36,7 +37,7 @@ class BoostedTrees(Classifier):
         trees: The number of stages. With more than two classes a stage has one tree per class.
         min_child_weight: The least curvature of the loss that either side of a split must have.
         l2: The penalty on the squared leaf values.
-        max_bins: Splits are tried at up to this many quantiles of each feature.
+        max_bins: Each feature can be split at up to this many of its distinct values.
     """
 
     trees: int = 100
@@ -47,7 +48,7 @@ class BoostedTrees(Classifier):
     max_bins: int = 64
 
     def validate(self) -> None:
-        if min(self.trees, self.max_depth, self.l2) <= 0 or not 2 <= self.max_bins <= 255:
+        if min(self.trees, self.max_depth, self.l2) <= 0 or not 2 <= self.max_bins <= MOST_EDGES:
             raise ValueError("trees, max_depth and l2 must be positive and max_bins in 2..255")
 
     @property
@@ -87,18 +88,17 @@ class BoostedTrees(Classifier):
     ) -> dict[int, list[Ensemble]]:
         spark = rows.sparkSession
         examples = self.examples(rows)
-        layouts = _quantile_layouts(examples, self.max_bins)
-        bins = map_matrices(spark, _bin, "array<short>", layouts, F.col(SPLIT), F.col("features"))
-        binned = examples.withColumn("features", bins)
-        counts = store(binned.groupBy(SPLIT, "features", "label").count()).frame
-        shapes = training_shapes(counts)
-        fitted = boost(counts, BoostingProblem(shapes, layouts, list(variants)))
+        edges = feature_edges(examples, self.max_bins)
+        layouts = {split: BinLayout(own) for split, own in edges.items()}
+        bins = map_matrices(spark, _bin, "array<short>", edges, F.col(SPLIT), F.col("features"))
+        alike = examples.withColumn("features", bins).groupBy(SPLIT, "features", "label")
+        with temporary_tables():
+            counts = store(alike.count()).frame
+            shapes = training_shapes(counts)
+            boosters = boost(counts, shapes, layouts, variants)
         return {
-            split: [
-                Ensemble(np.array(shape.classes), shape.width, fitted[split, variant])
-                for variant in range(len(variants))
-            ]
-            for split, shape in shapes.items()
+            split: [Ensemble(np.array(own.classes), own.width, t) for t in boosters[split].results()]
+            for split, own in shapes.items()
         }
 
 
@@ -146,17 +146,5 @@ class BoostedTreesModel(SplitModel):
         return np.bincount(used, minlength=ensemble.width).tolist()
 
 
-def _quantile_layouts(examples: DataFrame, max_bins: int) -> dict[int, BinLayout]:
-    """Exact quantiles as edges. The minimum is one of them, so a rare indicator has one too."""
-    values = examples.select(SPLIT, F.posexplode_outer("features").alias("slot", "value"))
-    shares = [step / max_bins for step in range(max_bins)]
-    counts = ValueCounts.of(values, [SPLIT, "slot"], ["value"])
-    per_feature = counts.summarize({"edges": Quantiles("value", shares)})
-    edges: dict[int, list[np.ndarray]] = {}
-    for split, _, found in sorted(per_feature.collect()):
-        edges.setdefault(split, []).append(np.unique(found))
-    return {split: BinLayout(per_feature) for split, per_feature in edges.items()}
-
-
-def _bin(layout: BinLayout, matrix: np.ndarray) -> pa.Array:
-    return from_matrix(layout.bins(matrix))
+def _bin(edges: Sequence[np.ndarray], matrix: np.ndarray) -> pa.Array:
+    return from_matrix(binned(edges, matrix))

@@ -1,162 +1,99 @@
-"""The Spark jobs that boost trees on counts of binned rows.
+"""The Spark jobs that boost trees on counts of binned rows, in the same way at every table size.
 
 The counts are divided into blocks of bounded size. For each level of the trees, one job sums the
-blocks' gradient histograms and picks the splits, for all folds and candidates together. Where the
-counts of every fit make just one block there is nothing to sum, and each fit runs to its end in a
-task of its own. Both ways give the same trees.
+blocks' gradient histograms, for all folds and candidates together.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
-from dataclasses import dataclass
+from collections.abc import Iterator, Sequence
+from contextlib import ExitStack
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark import RDD, StorageLevel
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from foldwise.functions.numeric import hash_bucket
 from foldwise.models.base import TrainingShape
-from foldwise.models.trees.gradient_steps import (
-    BinLayout,
-    Block,
-    Booster,
-    BoostingRules,
-    Splits,
-    best_splits,
-    output_count,
-)
-from foldwise.models.trees.nodes import Trees
-from foldwise.operators.splits import SPLIT, value_by_split
+from foldwise.models.trees.gradient_steps import BinLayout, Block, Booster, BoostingRules
+from foldwise.operators.splits import SPLIT
 from foldwise.runtime.arrow import to_matrix
-from foldwise.runtime.blocks import cached_blocks, shared, summed_by_key
-from foldwise.runtime.groups import deal_groups
+from foldwise.runtime.blocks import Generations, cached_blocks, sum_by_key
 from foldwise.runtime.limits import block_capacity
+from foldwise.runtime.sharing import shared
+from foldwise.runtime.tasks import task_count
 
 # Blocks keep their rows' scores. They are brought up to date after this many levels.
-_LEVELS_PER_REFRESH = 24
-
-# A split and the number of a variant of the rules.
-Fit = tuple[int, int]
-
-
-@dataclass(frozen=True)
-class BoostingProblem:
-    """One fit for every split and every variant of the rules."""
-
-    shapes: dict[int, TrainingShape]
-    layouts: dict[int, BinLayout]
-    variants: list[BoostingRules]
-
-    @property
-    def fits(self) -> list[Fit]:
-        return [(split, variant) for split in self.shapes for variant in range(len(self.variants))]
-
-    def booster(self, split: int, variant: int) -> Booster:
-        outputs = output_count(len(self.shapes[split].classes))
-        return Booster(self.variants[variant], self.layouts[split], outputs)
-
-    def block(self, rows: pa.Table) -> tuple[int, Block]:
-        """Gather the counts of each combination of bins, in an order that a retry repeats."""
-        split = rows[SPLIT][0].as_py()
-        shape = self.shapes[split]
-        as_bytes = to_matrix(rows["features"], np.uint8).view(f"V{shape.width}").ravel()
-        distinct, row = np.unique(as_bytes, return_inverse=True)
-        counts = np.zeros((len(shape.classes), len(distinct)))
-        counts[np.searchsorted(shape.classes, rows["label"]), row] = rows["count"]
-        bins = distinct.view(np.uint8).reshape(-1, shape.width)
-        return split, Block(bins, counts, self.layouts[split])
-
-
-def boost(counts: DataFrame, problem: BoostingProblem) -> dict[Fit, Trees]:
-    """The trees of every fit, from the ``count`` per split, binned ``features`` and ``label``."""
-    blocks = {
-        split: math.ceil(shape.rows / block_capacity(counts.sparkSession, shape.width))
-        for split, shape in problem.shapes.items()
+_LEVELS_PER_REFRESH = 18
+
+# A block's split, the block, and the scores of its rows.
+_Scored = tuple[int, Block, np.ndarray | int]
+
+
+def boost(
+    counts: DataFrame,
+    shapes: dict[int, TrainingShape],
+    layouts: dict[int, BinLayout],
+    variants: Sequence[BoostingRules],
+) -> dict[int, Booster]:
+    """Each split's finished booster, from the ``count`` per binned ``features`` and ``label``."""
+    spark = counts.sparkSession
+    fill = [shape.rows / block_capacity(spark, shape.width) for shape in shapes.values()]
+    blocks = math.ceil(max(fill, default=1))
+    tasks = min(blocks * len(shapes), max(task_count(spark), math.ceil(sum(fill))))
+    numbered = counts.withColumn("block", F.col(SPLIT) * blocks + hash_bucket(blocks, "features"))
+    boosters = {
+        split: Booster(variants, layouts[split], len(shape.classes))
+        for split, shape in shapes.items()
     }
-    if max(blocks.values(), default=1) == 1:
-        return _boost_lone_blocks(counts, problem)
-
-    numbered = counts.withColumn("block", hash_bucket(value_by_split(blocks), "features"))
-    boosters = {fit: problem.booster(*fit) for fit in problem.fits}
-    with cached_blocks(numbered, ["block", SPLIT], sum(blocks.values()), problem.block) as cached:
-        while active := {fit: booster for fit, booster in boosters.items() if not booster.done}:
-            _add_levels(cached, active, problem)
-    return {fit: booster.result() for fit, booster in boosters.items()}
-
-
-def _add_levels(blocks: RDD, boosters: dict[Fit, Booster], problem: BoostingProblem) -> None:
-    """Score the blocks with the finished stages, then add some levels to every booster.
-
-    The scores derive straight from the blocks, so lineage stays short and lost ones are rebuilt.
-    """
-    finished = {fit: list(booster.stages) for fit, booster in boosters.items()}
-
-    def with_scores(item: tuple[int, Block]) -> tuple[Block, dict]:
-        split, block = item
-        own = {fit: stages for fit, stages in shared_stages.value.items() if fit[0] == split}
-        return block, {fit: block.scores(stages) for fit, stages in own.items()}
-
-    with shared(blocks.context, finished) as shared_stages:
-        scored = blocks.map(with_scores).persist(StorageLevel.MEMORY_AND_DISK)
-        for _ in range(_LEVELS_PER_REFRESH):
-            news = {
-                fit: (booster.stages[len(finished[fit]) :], booster.growing, booster.first_open)
-                for fit, booster in boosters.items()
-                if not booster.done
-            }
-            for fit, splits in _choose_splits(scored, news, problem) if news else []:
-                boosters[fit].extend(splits)
-        scored.unpersist()
-
-
-def _choose_splits(scored: RDD, news: dict, problem: BoostingProblem) -> list[tuple[Fit, Splits]]:
-    """One pass. ``news`` has each fit's unscored stages, growing stage and first open node."""
-
-    def histograms(item: tuple[Block, dict]) -> Iterator[tuple[Fit, np.ndarray]]:
-        block, scores = item
-        for fit in scores.keys() & shared_news.value.keys():
-            recent, growing, first_open = shared_news.value[fit]
-            nodes = growing.leaves(block.bins)
-            gradients = block.gradients(np.zeros(nodes.shape) + scores[fit] + block.scores(recent))
-            yield fit, block.histograms(gradients, nodes, range(first_open, len(growing.left)))
-
-    def choose(item: tuple[Fit, np.ndarray]) -> tuple[Fit, Splits]:
-        (split, variant), sums = item
-        return item[0], best_splits(sums, problem.layouts[split], problem.variants[variant])
-
-    with shared(scored.context, news) as shared_news:
-        return summed_by_key(scored.flatMap(histograms), len(news)).map(choose).collect()
-
-
-def _boost_lone_blocks(counts: DataFrame, problem: BoostingProblem) -> dict[Fit, Trees]:
-    variants = len(problem.variants)
-
-    def boost_block(rows: pa.Table) -> pa.Table:
-        _, block = problem.block(rows)
-        booster = problem.booster(*divmod(rows["fit"][0].as_py(), variants))
-        scores = np.zeros((booster.outputs, len(block.bins)))
-        while not booster.done:
-            scores += _add_stage(booster, block, block.gradients(scores))
-        return pa.table({"fit": rows["fit"][:1], "trees": [booster.result().to_bytes()]})
-
-    first = F.col(SPLIT) * variants
-    per_fit = counts.withColumn("fit", F.explode(F.sequence(first, first + variants - 1)))
-    groups = deal_groups(per_fit, ["fit"], len(problem.fits))
-    fitted = groups.applyInArrow(boost_block, "fit int, trees binary").collect()
-    return {divmod(fit, variants): Trees.from_bytes(trees) for fit, trees in fitted}
-
-
-def _add_stage(booster: Booster, block: Block, gradients: np.ndarray) -> np.ndarray:
-    """Grow the booster's next stage on a lone block, and give what it adds to the scores."""
-    nodes = np.repeat(np.arange(booster.outputs)[:, None], len(block.bins), axis=1)
-    while True:
-        open_nodes = range(booster.first_open, len(booster.growing.left))
-        sums = block.histograms(gradients, nodes, open_nodes)
-        stage = booster.extend(best_splits(sums, booster.layout, booster.rules))
-        nodes = stage.step(nodes, block.bins.ravel(), block.row_starts)
-        if stage is not booster.growing:
-            return stage.value[nodes]
+
+    with ExitStack() as held, Generations(spark) as generations:
+        build = partial(_block, held.enter_context(shared(spark, (shapes, layouts))))
+        scored = held.enter_context(cached_blocks(numbered, ["block"], tasks, build))
+        known = dict.fromkeys(boosters, 0)
+        while not all(booster.done for booster in boosters.values()):
+            finished = {split: own.stages[known[split] :] for split, own in boosters.items()}
+            known = {split: len(own.stages) for split, own in boosters.items()}
+            rescore = partial(_rescored, held.enter_context(shared(spark, finished)))
+            scored = generations.add(scored.map(rescore))
+            for _ in range(_LEVELS_PER_REFRESH):
+                news = {
+                    split: (own.stages[known[split] :], own.growing, own.first_open)
+                    for split, own in boosters.items()
+                    if not own.done
+                }
+                sums = sum_by_key(scored.flatMap(partial(_histograms, news))) if news else {}
+                for split, histograms in sums.items():
+                    boosters[split].extend(histograms)
+            generations.keep_latest()
+    return boosters
+
+
+def _block(problem: Broadcast, rows: pa.Table) -> _Scored:
+    """Gather the counts of each combination of bins, in an order that a retry repeats."""
+    split = rows[SPLIT][0].as_py()
+    shape, layout = (by_split[split] for by_split in problem.value)
+    as_bytes = to_matrix(rows["features"], np.uint8).view(f"V{shape.width}").ravel()
+    distinct, row = np.unique(as_bytes, return_inverse=True)
+    counts = np.zeros((len(shape.classes), len(distinct)))
+    counts[np.searchsorted(shape.classes, rows["label"]), row] = rows["count"]
+    return split, Block(distinct.view(np.uint8).reshape(-1, shape.width), counts, layout), 0
+
+
+def _rescored(finished: Broadcast, item: _Scored) -> _Scored:
+    split, block, scores = item
+    return split, block, scores + block.scores(finished.value[split])
+
+
+def _histograms(news: dict[int, tuple], item: _Scored) -> Iterator[tuple[int, np.ndarray]]:
+    """``news`` has each split's stages since the last refresh, growing stage and first open node."""
+    split, block, scores = item
+    if split in news:
+        recent, growing, first_open = news[split]
+        nodes = growing.leaves(block.bins)
+        gradients = block.gradients(np.zeros(nodes.shape) + scores + block.scores(recent))
+        yield split, block.histograms(gradients, nodes, range(first_open, len(growing.left)))

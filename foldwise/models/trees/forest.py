@@ -1,9 +1,9 @@
 """Random forests and extremely randomized trees of any depth, kept as a table.
 
-MLlib's forest lives in one process, ends at depth 30, always picks the best threshold and does not
-tell which rows a tree has seen. Here Spark merges equal rows, routes them into cells (``cells``),
-grows the trees of each cell in its own task (``growth``) and leaves them in a table, against which
-rows are scored (``voting``). Every tree learns from all rows, or from a resample of all rows.
+They are grown as MLlib grows its forest, from histograms that Spark adds up level by level
+(``levels``). That forest itself lives in one process, ends at depth 30, always picks the best
+threshold and does not tell which rows a tree has seen. Every tree here is independent of the others
+and learns from all rows, or from a resample of all rows, whatever the size of the table.
 """
 
 from __future__ import annotations
@@ -19,32 +19,17 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from foldwise.functions.arrays import sum_each
-from foldwise.functions.numeric import hash_bucket
 from foldwise.models.base import Candidates, Classifier, training_shapes
-from foldwise.models.trees.cells import CELL, closes_cells, divide, into_groves
-from foldwise.models.trees.growth import Grower, GrowthRules
-from foldwise.models.trees.nodes import Trees
+from foldwise.models.trees.binning import MOST_EDGES, feature_edges
+from foldwise.models.trees.histograms import SplitRules
+from foldwise.models.trees.levels import Growth, bag_weights
 from foldwise.models.trees.voting import Jury, verdicts
 from foldwise.operators.splits import SPLIT, WHOLE
 from foldwise.operators.stage import SplitModel
 from foldwise.operators.tables import union_all
-from foldwise.runtime.arrow import to_matrix
-from foldwise.runtime.groups import deal_groups
-from foldwise.runtime.limits import block_capacity
-from foldwise.runtime.scratch import Stored, store
+from foldwise.runtime.scratch import Stored, store, temporary_tables
 from foldwise.runtime.tasks import in_parallel
 
-_TREES_PER_GROVE = 64
-_FEWEST_GROVES = 8
-_VALUES_AT_ONCE = 1 << 19
-# A tracked bag draws one of this many equally likely quantiles of the Poisson distribution.
-_BAG_TICKETS = 2048
-_FOREST_SCHEMA = (
-    f"grove int, {SPLIT} int, cell long, depth int,"
-    " numbers array<long>, gains array<double>, trees binary"
-)
-
 
 @dataclass
 class RandomForest(Classifier):
@@ -55,10 +40,9 @@ class RandomForest(Classifier):
         max_depth: 0 stands for no limit.
         min_split: The fewest rows that a node must have to be split.
         min_leaf: The fewest rows that either side of a split must have.
-        sample_share: The size of a tree's resample relative to the table.
-        track_bags: Draw the resamples from the rows' ids, which ``with_out_of_bag`` needs.
-        groves: The number of groups of trees that share their upper levels where the table is too
-            large for one task. Each costs one shuffle of the rows. 0 picks a small number.
+        sample_share: The size of a tree's resample relative to the table. It is drawn from the
+            rows' ids.
+        max_bins: Each feature can be split at up to this many of its distinct values.
     """
 
     trees: int = 100
@@ -68,8 +52,7 @@ class RandomForest(Classifier):
     min_split: int = 2
     min_leaf: int = 1
     sample_share: float = 1.0
-    track_bags: bool = False
-    groves: int = 0
+    max_bins: int = MOST_EDGES
     seed: int = 0
 
     resamples: ClassVar[bool] = True
@@ -79,33 +62,24 @@ class RandomForest(Classifier):
         self.require_one_of("criterion", ("gini", "entropy"))
         if min(self.trees, self.min_leaf) < 1 or not 0 < self.sample_share <= 1:
             raise ValueError("trees and min_leaf must be positive and sample_share in (0, 1]")
-        if not self.resamples and (self.track_bags or self.sample_share < 1):
+        if not 2 <= self.max_bins <= MOST_EDGES:
+            raise ValueError(f"max_bins must lie between 2 and {MOST_EDGES}")
+        if not self.resamples and self.sample_share < 1:
             raise ValueError("these trees see all rows, so they have no resamples")
 
     def fit_splits(self, rows: DataFrame) -> ForestModel:
-        bag = [self.bag()] if self.track_bags else []
-        single = self.examples(rows, F.lit(1).alias("copies"), *bag, kind="float")
-        examples = store(self._merged(single, [SPLIT])).frame
-        shapes = list(training_shapes(examples).values())
-        classes = sorted({label for shape in shapes for label in shape.classes})
-        widest = max((shape.width for shape in shapes), default=1)
-        capacity = block_capacity(rows.sparkSession, widest + len(bag) * self.trees)
-
-        must_divide = any(shape.rows > capacity for shape in shapes)
-        fewest = _FEWEST_GROVES / (1 if must_divide else len(shapes) or 1)
-        groves = self.groves or math.ceil(max(fewest, self.trees / _TREES_PER_GROVE))
-        nursery = _Nursery(self, classes, min(groves, self.trees))
-        routers = divide(examples, nursery.groves, capacity, nursery.top) if must_divide else []
-
-        placed = into_groves(examples, nursery.groves, routers)
-        if closes_cells(routers):
-            # A closed cell may be huge, but its trees need nothing more than its class counts.
-            blank = placed.where("closed").withColumn("features", F.lit([0]).cast("array<float>"))
-            placed = union_all([placed.where("not closed"), self._merged(blank, [*CELL, "depth"])])
-        cells = sum(1 if shape.rows <= capacity else 3 * shape.rows // capacity for shape in shapes)
-        grown = deal_groups(placed, CELL, cells * nursery.groves)
-        forest = store(grown.applyInArrow(lambda cell: nursery.cell(cell), _FOREST_SCHEMA))
-        return ForestModel(self, classes, nursery.groves, capacity, routers, forest)
+        with temporary_tables() as scope:
+            examples = store(self.examples(rows, self.draw(), kind="float")).frame
+            shapes = training_shapes(examples)
+            if not shapes:
+                raise ValueError("a forest needs rows to learn from")
+            classes = sorted({label for shape in shapes.values() for label in shape.classes})
+            rules = {split: self._rules(own.width, len(classes)) for split, own in shapes.items()}
+            most_rows = max(shape.rows for shape in shapes.values())
+            share = self.sample_share if self.resamples else None
+            growth = Growth(rules, classes, most_rows, self.trees, share, self.seed)
+            forest = scope.keep(growth.run(examples, feature_edges(examples, self.max_bins)))
+        return ForestModel(self, classes, forest)
 
     def predict_candidates(
         self, training: DataFrame, held_out: DataFrame, candidates: Candidates
@@ -120,37 +94,30 @@ class RandomForest(Classifier):
             family = repr(replace(forest, trees=1, max_depth=0, min_split=2))
             families[family][number] = forest
 
-        def predict_family(pending: dict[int, RandomForest]) -> DataFrame:
-            model = _enclosing(list(pending.values())).fit(training)
-            served = model.contained(pending)
-            juries = [Jury(each.trees, each.max_depth, each.min_split) for each in served.values()]
+        def predict_family(family: dict[int, RandomForest]) -> DataFrame:
+            model = _enclosing(list(family.values())).fit(training)
+            juries = [Jury(each.trees, each.max_depth, each.min_split) for each in family.values()]
             with_label = F.struct(*self.id_cols, self.label_col)
             answers = model.verdicts(held_out, juries, with_label).select("*", "id.*")
-            predicted = self.per_candidate(answers, F.col("verdicts"), list(served))
-            rest = {number: each for number, each in pending.items() if number not in served}
-            return union_all([predicted, predict_family(rest)]) if rest else predicted
+            return self.per_candidate(answers, F.col("verdicts"), list(family))
 
         return union_all(in_parallel(training.sparkSession, predict_family, families.values()))
 
-    def bag(self) -> Column:
-        """How often each tree draws the row: a Poisson number, fixed by the row's id."""
-        rate = self.sample_share
-        chances = [math.exp(-rate) * rate**times / math.factorial(times) for times in range(16)]
-        shares = (np.arange(_BAG_TICKETS) + 0.5) / _BAG_TICKETS
-        quantiles = np.searchsorted(np.cumsum(chances), shares).tolist()
-        tickets = F.from_json(F.lit(str(quantiles)), "array<int>")
-
-        def draws(tree: Column) -> Column:
-            return tickets[hash_bucket(_BAG_TICKETS, F.lit(self.seed), *self.id_cols, tree)]
-
-        return F.transform(F.sequence(F.lit(0), F.lit(self.trees - 1)), draws).alias("bag")
-
-    def _merged(self, examples: DataFrame, keys: Sequence[str]) -> DataFrame:
-        """Equal rows as one weighted row, so that no number of copies can overfill a cell."""
-        bags = [sum_each("bag", self.trees).alias("bag")] if self.track_bags else []
-        merged = examples.groupBy(*keys, "features", "label")
-        merged = merged.agg(F.sum("copies").alias("copies"), *bags)
-        return merged.withColumn("draw", F.xxhash64(F.lit(self.seed), "features", "label"))
+    def draw(self) -> Column:
+        """The number from which every tree works out how often it draws the row."""
+        return F.xxhash64(F.lit(self.seed), *self.id_cols).alias("draw")
+
+    def _rules(self, width: int, classes: int) -> SplitRules:
+        return SplitRules(
+            width,
+            classes,
+            tries=min(self.features_per_split or math.isqrt(width), width),
+            random_thresholds=self.random_thresholds,
+            criterion=self.criterion,
+            max_depth=self.max_depth or math.inf,
+            min_split=self.min_split,
+            min_leaf=self.min_leaf,
+        )
 
 
 @dataclass
@@ -167,9 +134,6 @@ class ForestModel(SplitModel):
 
     settings: RandomForest
     classes: list[int]
-    groves: int
-    capacity: int
-    routers: list[Stored]
     forest: Stored
 
     def transform_splits(self, rows: DataFrame) -> DataFrame:
@@ -181,42 +145,31 @@ class ForestModel(SplitModel):
         These are the number of trees that never drew the row and their verdict, null if none.
         """
         settings = self.settings
-        if not settings.track_bags:
-            raise ValueError("fit the forest with track_bags=True")
+        if not settings.resamples:
+            raise ValueError("these trees see all rows, so none is out of bag")
+
+        def count_unseen(draws: pa.Array) -> pa.Array:
+            bags = bag_weights(draws.to_numpy(), np.arange(settings.trees), settings.sample_share)
+            return pa.array((bags == 0).sum(axis=0, dtype=np.int32))
+
         juries = {
             settings.prediction_col: Jury(settings.trees),
-            "oob_predicted": Jury(settings.trees, out_of_bag=True),
+            "oob_predicted": Jury(settings.trees, out_of_bags_of=settings.sample_share),
         }
         judged = self.on_splits(training_rows, lambda rows: self._with_verdicts(rows, juries))
-        unseen_by = settings.trees - F.size(F.array_remove(settings.bag(), 0))
+        unseen_by = F.arrow_udf(count_unseen, "int")(settings.draw())
         verdict = F.when(F.col("unseen_by") > 0, F.col("oob_predicted"))
         return judged.withColumn("unseen_by", unseen_by).withColumn("oob_predicted", verdict)
 
     def importances(self) -> list[float]:
         """Per feature, the impurity that its splits remove in the fit on all rows."""
-        tables = union_all(part.frame for part in [self.forest, *self.routers])
-        gains = tables.where(F.col(SPLIT) == WHOLE).select(F.posexplode("gains"))
+        gains = self.forest.frame.where(F.col(SPLIT) == WHOLE).select(F.posexplode("gains"))
         return [gain for _, gain in sorted(gains.groupBy("pos").sum("col").collect())]
 
-    def contained(self, forests: dict[int, RandomForest]) -> dict[int, RandomForest]:
-        """Those smaller forests that can be read off this one: they end below the shared levels."""
-        if not self.routers:
-            return forests
-        shared_depth = self.forest.frame.agg(F.max("depth")).first()[0]
-        return {
-            number: forest
-            for number, forest in forests.items()
-            if (forest.max_depth or math.inf) >= shared_depth
-        }
-
     def verdicts(self, rows: DataFrame, juries: Sequence[Jury], row_id: Column) -> DataFrame:
         """Per split and ``id``, the label that each jury predicts."""
-        settings = self.settings
-        bag = [settings.bag()] if any(jury.out_of_bag for jury in juries) else []
-        queries = store(rows.select(SPLIT, row_id.alias("id"), settings.features("float"), *bag))
-        placed = into_groves(queries.frame, self.groves, self.routers)
-        trees = self.forest.frame.drop("gains")
-        return verdicts(trees, placed, self.classes, juries, self.capacity)
+        asking = [row_id.alias("id"), self.settings.features("float"), self.settings.draw()]
+        return verdicts(self.forest, store(rows.select(SPLIT, *asking)).frame, self.classes, juries)
 
     def _with_verdicts(self, rows: DataFrame, juries: dict[str, Jury]) -> DataFrame:
         answers = self.verdicts(rows, list(juries.values()), self.settings.row_id())
@@ -224,66 +177,6 @@ class ForestModel(SplitModel):
         return self.settings.join_answers(rows, answers.select(SPLIT, "id", *named))
 
 
-@dataclass(frozen=True)
-class _Nursery:
-    """The tasks that grow trees. Tree number t belongs to grove t modulo ``groves``."""
-
-    settings: RandomForest
-    classes: list[int]
-    groves: int
-
-    def top(self, sample: pa.Table, leaf_rows: int, share: float) -> tuple[Trees, np.ndarray]:
-        """The shared upper levels for a sampled cell, and their gains for the whole grove."""
-        sample, grower, numbers = self._prepare(sample, leaf_rows)
-        weights = sample["copies"].to_numpy()[None]
-        tree = grower.grow(weights)
-        if len(tree.left) == 1:
-            # The whole grove would end here, so first every feature gets its chance.
-            grower.tries = grower.width
-            tree = grower.grow(weights)
-        return tree, grower.rules.gains(tree, grower.width) * len(numbers) / share
-
-    def cell(self, rows: pa.Table) -> pa.Table:
-        """The lower levels of all of a grove's trees in one cell, a batch of trees per row."""
-        rows, grower, numbers = self._prepare(rows)
-        settings, copies = self.settings, rows["copies"].to_numpy()
-        bags = to_matrix(rows["bag"], np.int64) if settings.track_bags else None
-        key = rows.select([*CELL, "depth"]).slice(0, 1)
-        at_once = max(1, _VALUES_AT_ONCE // (rows.num_rows * grower.tries))
-        batches = []
-        for batch in np.array_split(numbers, math.ceil(len(numbers) / at_once)):
-            weights = np.broadcast_to(copies, (len(batch), len(copies)))
-            if settings.track_bags:
-                weights = bags[:, batch].T
-            elif settings.resamples:
-                weights = grower.random.poisson(weights * settings.sample_share)
-            trees = grower.grow(weights)
-            gains = grower.rules.gains(trees, grower.width)
-            grown = {"numbers": [batch], "gains": [gains], "trees": [trees.to_bytes()]}
-            batches.append(pa.table(dict(zip(key.column_names, key.columns)) | grown))
-        return pa.concat_tables(batches)
-
-    def _prepare(self, rows: pa.Table, leaf_rows: int | None = None):
-        """Fix the row order and the random numbers, so that a retried task grows the same trees."""
-        settings = self.settings
-        rows = rows.sort_by("draw")
-        grove, split, cell, depth = (rows[name][0].as_py() for name in (*CELL, "depth"))
-        matrix = to_matrix(rows["features"], np.float32)
-        rules = GrowthRules(
-            random_thresholds=settings.random_thresholds,
-            criterion=settings.criterion,
-            features_per_split=settings.features_per_split or math.isqrt(matrix.shape[1]),
-            max_depth=(settings.max_depth or math.inf) - depth,
-            min_split=settings.min_split,
-            min_leaf=settings.min_leaf,
-            leaf_rows=leaf_rows,
-        )
-        labels = np.searchsorted(self.classes, rows["label"].to_numpy())
-        random = np.random.default_rng([settings.seed, split, grove, cell % (1 << 64)])
-        grower = Grower(matrix, labels, len(self.classes), rules, random)
-        return rows, grower, np.arange(grove, settings.trees, self.groves)
-
-
 def _enclosing(forests: Sequence[RandomForest]) -> RandomForest:
     """The smallest forest that contains all the given ones."""
     depths = [forest.max_depth for forest in forests]

@@ -7,8 +7,7 @@ carried as the real and imaginary part of one number, so that one operation sums
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import dataclass, replace
-from typing import NamedTuple
+from dataclasses import astuple, dataclass, replace
 
 import numpy as np
 
@@ -47,85 +46,74 @@ class BinLayout:
         self.feature = np.repeat(np.arange(len(sizes)), sizes)
         self.ends = np.repeat(np.cumsum(sizes), sizes)
 
-    def bins(self, matrix: np.ndarray) -> np.ndarray:
-        """How many of its feature's edges lie below each value."""
-        per_feature = np.split(self.edges[:-1], self.starts[1:])
-        return np.array(list(map(np.searchsorted, per_feature, matrix.T)), np.uint8).T.copy()
-
-
-class Splits(NamedTuple):
-    """Per open node: its sums, whether it is split, at which slot, and the sums on the right."""
-
-    total: np.ndarray
-    chosen: np.ndarray
-    slot: np.ndarray
-    right: np.ndarray
-
-
-def best_splits(histograms: np.ndarray, layout: BinLayout, rules: BoostingRules) -> Splits:
-    """The most gainful allowed split of every node, from histograms summed over all blocks."""
-    total = histograms[:, -1:]
-    before = histograms.cumsum(axis=1) - histograms
-    right = before.take(layout.ends, axis=1) - before[:, :-1]
-    left = total - right
-
-    def strength(sums: np.ndarray) -> np.ndarray:
-        return sums.real**2 / (sums.imag + rules.l2)
-
-    # Single precision hides the order of summation, so equal gains stay equal and the first wins.
-    gain = (strength(left) + strength(right) - strength(total)).astype(np.float32)
-    gain[np.minimum(left.imag, right.imag) < rules.min_child_weight] = 0
-    best = np.arange(len(gain)), gain.argmax(axis=1)
-    return Splits(total[:, 0], gain[best] > _SMALLEST_GAIN, best[1], right[best])
-
 
 class Booster:
-    """One model in the making. A stage is one tree per output, and grows one level at a time."""
+    """The models of one split in the making, one per variant of the rules.
+
+    A stage has a tree for each variant and output, and all of them grow one level at a time.
+    """
 
-    def __init__(self, rules: BoostingRules, layout: BinLayout, outputs: int) -> None:
-        self.rules, self.layout, self.outputs = rules, layout, outputs
+    def __init__(self, variants: Sequence[BoostingRules], layout: BinLayout, classes: int) -> None:
+        self.variants, self.layout, self.outputs = variants, layout, output_count(classes)
         self.stages: list[Trees] = []
         self._begin_stage()
 
     @property
     def done(self) -> bool:
-        return len(self.stages) >= self.rules.trees
-
-    def extend(self, splits: Splits) -> Trees:
-        """Split the nodes from ``first_open`` on. Gives the stage, which may now be finished."""
-        known = len(self.growing.left)
-        self.growing.value[self.first_open :] = self._values(splits.total)
-        chosen = np.flatnonzero(splits.chosen)
-        right, slot = splits.right[chosen], splits.slot[chosen]
-        children = self._values(np.column_stack([splits.total[chosen] - right, right]).ravel())
-        feature = self.layout.feature[slot]
+        return len(self.stages) >= max(rules.trees for rules in self.variants)
+
+    def extend(self, histograms: np.ndarray) -> None:
+        """Split the nodes from ``first_open`` on, given their histograms summed over all blocks."""
+        rules, total = BoostingRules(*self._open_rules.T[:, :, None]), histograms[:, -1:]
+        before = histograms.cumsum(axis=1) - histograms
+        right = before.take(self.layout.ends, axis=1) - before[:, :-1]
+        left = total - right
+
+        def strength(sums: np.ndarray) -> np.ndarray:
+            return sums.real**2 / (sums.imag + rules.l2)
+
+        def value(sums: np.ndarray) -> np.ndarray:
+            return -rules.learning_rate * sums.real / (sums.imag + rules.l2)
+
+        # Single precision hides the order of summation, so of equal gains the first wins.
+        gain = (strength(left) + strength(right) - strength(total)).astype(np.float32)
+        gain[np.minimum(left.imag, right.imag) < rules.min_child_weight] = 0
+        best = np.arange(len(gain)), gain.argmax(axis=1)
+        # The children that may grow on come last, as the new open nodes.
+        is_split, is_last = gain[best] > _SMALLEST_GAIN, rules.max_depth[:, 0] == self._depth + 1
+        going_on = np.flatnonzero(is_split & ~is_last)
+        split = np.concatenate([np.flatnonzero(is_split & is_last), going_on])
+
+        known, slot = len(self.growing.left), best[1][split]
+        self.growing.value[self.first_open :] = value(total)[:, 0]
+        children = value(np.column_stack([left[best], right[best]]))[split].ravel()
         self.growing = Trees.joined([self.growing, Trees.of_leaves(0, children)])
-        self.growing.connect(
-            self.first_open + chosen,
-            feature,
-            slot - self.layout.starts[feature],
-            known + 2 * np.arange(len(chosen)),
-        )
-        stage, self.first_open, self.depth = self.growing, known, self.depth + 1
-        if self.depth == self.rules.max_depth or not len(chosen):
-            self.stages.append(stage)
+        feature = self.layout.feature[slot]
+        cut, first_child = slot - self.layout.starts[feature], known + 2 * np.arange(len(split))
+        self.growing.connect(self.first_open + split, feature, cut, first_child)
+
+        self._open_rules, self._depth = self._open_rules[going_on.repeat(2)], self._depth + 1
+        self.first_open = len(self.growing.left) - len(self._open_rules)
+        if not len(going_on):
+            self.stages.append(self.growing)
             self._begin_stage()
-        return stage
 
-    def result(self) -> Trees:
-        """All trees, stage after stage, with thresholds on the features instead of their bins."""
+    def results(self) -> list[Trees]:
+        """Each variant's trees, stage after stage, with thresholds on values instead of bins."""
         trees = Trees.joined(self.stages)
         inner, threshold = trees.inner_nodes(), trees.threshold.astype(np.float64)
         slots = self.layout.starts[trees.feature[inner]] + threshold[inner].astype(int)
         threshold[inner] = self.layout.edges[slots]
-        return replace(trees, threshold=threshold)
+        roots = trees.roots.reshape(len(self.stages), len(self.variants), self.outputs)
+        return [
+            replace(trees, threshold=threshold, roots=roots[: rules.trees, number].ravel())
+            for number, rules in enumerate(self.variants)
+        ]
 
     def _begin_stage(self) -> None:
-        self.growing = Trees.of_leaves(self.outputs, np.zeros(self.outputs))
-        self.first_open = self.depth = 0
-
-    def _values(self, sums: np.ndarray) -> np.ndarray:
-        return -self.rules.learning_rate * sums.real / (sums.imag + self.rules.l2)
+        self._open_rules = np.repeat(list(map(astuple, self.variants)), self.outputs, axis=0)
+        self.growing = Trees.of_leaves(len(self._open_rules), np.zeros(len(self._open_rules)))
+        self.first_open = self._depth = 0
 
 
 class Block:
@@ -146,22 +134,24 @@ class Block:
         return sum(stage.value[stage.leaves(self.bins)] for stage in stages)
 
     def gradients(self, scores: np.ndarray) -> np.ndarray:
-        """Gradient and curvature of the log loss, per output and row."""
-        if len(scores) == 1:
+        """Gradient and curvature of the log loss, per tree of a stage and row."""
+        scores = scores.reshape(-1, output_count(len(self.counts)), len(self.bins))
+        if len(self.counts) <= 2:
             chance, seen, damping = 0.5 + 0.5 * np.tanh(0.5 * scores), self.counts[-1:], 1
         else:
-            odds = np.exp(scores - scores.max(axis=0))
-            chance, seen, damping = odds / odds.sum(axis=0), self.counts, 2
+            odds = np.exp(scores - scores.max(axis=1, keepdims=True))
+            chance, seen, damping = odds / odds.sum(axis=1, keepdims=True), self.counts, 2
         expected = self.copies * chance
         sums = np.empty(scores.shape, complex)
         sums.real, sums.imag = expected - seen, damping * expected * (1 - chance)
-        return sums
+        return sums.reshape(-1, len(self.bins))
 
     def histograms(self, gradients: np.ndarray, nodes: np.ndarray, open_nodes: range) -> np.ndarray:
         """Sums per open node and slot. Rows in finished leaves go to a line that is dropped."""
         sums = np.zeros((1 + len(open_nodes), self.width), complex)
         lines = np.maximum(nodes - (open_nodes.start - 1), 0)
-        for values, starts in zip(gradients, lines * self.width):
+        growing = lines.any(axis=1)
+        for values, starts in zip(gradients[growing], lines[growing] * self.width):
             slots = starts[self.entry_row]
             slots += self.entry_slot
             np.add.at(sums.ravel(), slots, values[self.entry_row])

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -12,14 +13,18 @@ from pyspark.sql import functions as F
 
 from foldwise.functions.arrays import sum_each
 from foldwise.models.model_table import apply_model_table
-from foldwise.models.trees.cells import CELL
+from foldwise.models.trees.levels import bag_weights
 from foldwise.models.trees.nodes import Trees
 from foldwise.operators.splits import SPLIT
 from foldwise.runtime.arrow import from_matrix, map_matrices, to_matrix
+from foldwise.runtime.limits import block_capacity
+from foldwise.runtime.scratch import Stored
+from foldwise.runtime.tasks import task_count
 
 # A tree divides this many points among the classes. Whole numbers add up alike in any order.
 _POINTS_PER_TREE = 1 << 14
 _PATHS_AT_ONCE = 1 << 17
+_TREE_BYTES_PER_TASK = 32 << 20
 
 
 @dataclass(frozen=True)
@@ -30,37 +35,33 @@ class Jury:
         trees: Only the trees numbered below this vote.
         max_depth: If positive, the trees are read as if they ended at this depth.
         min_split: They are read as if nodes with fewer rows were leaves.
-        out_of_bag: Only the trees vote whose entry in the row's ``bag`` is 0.
+        out_of_bags_of: If given, only the trees vote whose resample of this share lacks the row.
     """
 
     trees: int
     max_depth: int = 0
     min_split: int = 0
-    out_of_bag: bool = False
+    out_of_bags_of: float | None = None
 
 
 def verdicts(
-    forest: DataFrame,
-    rows: DataFrame,
-    classes: Sequence[int],
-    juries: Sequence[Jury],
-    rows_per_task: int,
+    forest: Stored, rows: DataFrame, classes: Sequence[int], juries: Sequence[Jury]
 ) -> DataFrame:
     """Per split and ``id``, the ``verdicts`` of the juries; the smaller label wins a tie.
 
-    The rows have been sent ``into_groves``. In each cell they meet that cell's trees, and what
-    comes back is how far every class leads the first one, which is then summed over the groves.
+    The forest is divided into panels that fit a task. The rows go to every panel, and what comes
+    back is how far each class leads the first one, which is then summed over the panels.
     """
     rivals = max(len(classes) - 1, 1)
 
     def vote(batches: pa.Table, queries: pa.Table) -> pa.Table:
         matrix = to_matrix(queries["features"], np.float32)
-        bags = to_matrix(queries["bag"], np.int64) if "bag" in queries.column_names else None
+        draws = queries["draw"].to_numpy()
         leads = np.zeros((len(juries), len(matrix), rivals), np.int64)
         for batch in batches.select(["numbers", "trees"]).to_struct_array():
             if len(classes) > 1:
                 trees = Trees.from_bytes(batch["trees"].as_py())
-                _add_leads(leads, trees, batch["numbers"].values.to_numpy(), juries, matrix, bags)
+                _add_leads(leads, trees, batch["numbers"].values.to_numpy(), juries, matrix, draws)
         flat = from_matrix(leads.swapaxes(0, 1).reshape(len(matrix), -1))
         return queries.select([SPLIT, "id"]).append_column("leads", flat)
 
@@ -69,12 +70,19 @@ def verdicts(
         return from_matrix(labels[standings.argmax(axis=2)])
 
     schema = f"{SPLIT} int, id {dict(rows.dtypes)['id']}, leads array<long>"
-    per_cell = apply_model_table(forest, rows, CELL, rows_per_task, vote, schema)
+    extent = F.count_distinct(SPLIT), F.max("batch") + 1, F.max(F.size("gains"))
+    splits, batches, width = forest.frame.agg(*extent).first()
+    tasks = max(task_count(rows.sparkSession), forest.bytes / _TREE_BYTES_PER_TASK)
+    panels = min(batches, math.ceil(tasks / splits))
+    trees = forest.frame.drop("gains").withColumn("panel", F.col("batch") % panels)
+    sent = rows.withColumn("panel", F.explode(F.sequence(F.lit(0), F.lit(panels - 1))))
+    capacity = block_capacity(rows.sparkSession, width)
+    per_panel = apply_model_table(trees, sent, ["panel", SPLIT], capacity, vote, schema)
     total = sum_each("leads", len(juries) * rivals).alias("leads")
     winners = map_matrices(
         rows.sparkSession, decide, "array<int>", {0: np.array(classes)}, F.lit(0), F.col("leads")
     )
-    return per_cell.groupBy(SPLIT, "id").agg(total).select(SPLIT, "id", winners.alias("verdicts"))
+    return per_panel.groupBy(SPLIT, "id").agg(total).select(SPLIT, "id", winners.alias("verdicts"))
 
 
 def _add_leads(
@@ -83,7 +91,7 @@ def _add_leads(
     numbers: np.ndarray,
     juries: Sequence[Jury],
     matrix: np.ndarray,
-    bags: np.ndarray | None,
+    draws: np.ndarray,
 ) -> None:
     """Add one batch of trees, whose ``numbers`` ascend, to ``leads[jury, row, rival class]``."""
     weight = trees.value @ np.ones(trees.value.shape[1])
@@ -106,6 +114,7 @@ def _add_leads(
                 # Of two nodes on one path, the one nearer the root has the smaller number.
                 ends = np.minimum(by_depth[jury.max_depth], by_size[jury.min_split])[:voting]
                 given = points.take(ends, axis=0)
-                if jury.out_of_bag:
-                    given *= (bags[rows, numbers[:voting]].T == 0)[:, :, None]
+                if jury.out_of_bags_of:
+                    bags = bag_weights(draws[rows], numbers[:voting], jury.out_of_bags_of)
+                    given *= (bags == 0)[:, :, None]
                 leads[seat, rows] += given.sum(axis=0)

@@ -2,11 +2,11 @@
 
 from __future__ import annotations
 
+import json
 from collections.abc import Sequence
 from dataclasses import dataclass
 
 import numpy as np
-import pyarrow as pa
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.stat import Summarizer
 from pyspark.sql import Column, DataFrame
@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 
 from foldwise.operators.splits import SPLIT, collect_by_split
 from foldwise.operators.stage import SplitEstimator, SplitModel
-from foldwise.runtime.arrow import from_matrix, map_matrices
 
 
 def array_moments(rows: DataFrame, column: str, keys: Sequence[str]) -> DataFrame:
@@ -80,16 +79,14 @@ class ArrayScalerModel(SplitModel):
     scales: dict[int, tuple[np.ndarray, np.ndarray]]
 
     def transform_splits(self, rows: DataFrame) -> DataFrame:
-        values = F.col(self.scaler.input_col)
-        if self.scaler.scaling == "raw":
-            scaled = values.cast("array<double>")
-        else:
-            scaled = map_matrices(
-                rows.sparkSession, _standardize, "array<double>", self.scales, F.col(SPLIT), values
-            )
+        scaled = F.col(self.scaler.input_col).cast("array<double>")
+        if self.scaler.scaling == "standard":
+            centered = F.zip_with(scaled, self._of_split(0), lambda value, mean: value - mean)
+            scaled = F.zip_with(centered, self._of_split(1), lambda value, divisor: value / divisor)
         return rows.withColumn(self.scaler.output_col, scaled)
 
-
-def _standardize(scale: tuple[np.ndarray, np.ndarray], matrix: np.ndarray) -> pa.Array:
-    mean, divisor = scale
-    return from_matrix((matrix - mean) / divisor)
+    def _of_split(self, part: int) -> Column:
+        """The means or the divisors of each row's split."""
+        listed = {split: scale[part].tolist() for split, scale in self.scales.items()}
+        constants = F.from_json(F.lit(json.dumps(listed)), "map<string, array<double>>")
+        return F.try_element_at(constants, F.col(SPLIT).cast("string"))

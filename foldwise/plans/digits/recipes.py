@@ -6,13 +6,12 @@ from foldwise.models.kernel_svm import KernelSvm
 from foldwise.models.linear import LogisticClassifier
 from foldwise.models.naive_bayes import GaussianNaiveBayes
 from foldwise.models.neighbors import NearestNeighbors
-from foldwise.models.networks.optimizers import Adadelta, Adam
-from foldwise.models.networks.training import NetworkClassifier
+from foldwise.models.networks.training import Perceptron
 from foldwise.models.stacking import Stacking
 from foldwise.models.trees.boosting import BoostedTrees
 from foldwise.models.trees.forest import ExtraTrees, RandomForest
-from foldwise.plans.digits import architectures
-from foldwise.plans.digits.inputs import HOLDOUT_SHARE, ID
+from foldwise.plans.digits.inputs import ID
+from foldwise.sources.schemas import DIGIT_CLASSES
 
 # The base models of the stack, in the order of their labels.
 BASE_MODELS = {
@@ -20,25 +19,18 @@ BASE_MODELS = {
     "boosted_trees": BoostedTrees(trees=30, learning_rate=0.1, max_depth=3),
     "random_forest": RandomForest(trees=30, id_cols=(ID,)),
     "kernel_svm": KernelSvm(cost=1.0),
-    "logistic": LogisticClassifier("l2", cost=1.0),
+    "logistic": LogisticClassifier("l2", "lbfgs", cost=1.0),
     "naive_bayes": GaussianNaiveBayes(),
     "neighbors": NearestNeighbors(neighbors=5, id_cols=(ID,)),
 }
 STACK = Stacking(list(BASE_MODELS.values()), second=ExtraTrees(trees=10), id_cols=(ID,))
 
-PERCEPTRON = NetworkClassifier(
-    architectures.PERCEPTRON, Adadelta(), epochs=100, batch_size=512, seed=777, id_cols=(ID,)
-)
-CONVNET = NetworkClassifier(
-    architectures.CONVNET, Adadelta(), epochs=100, batch_size=512, seed=777, id_cols=(ID,)
-)
-FULL_CONVNET = NetworkClassifier(
-    architectures.FULL_CONVNET,
-    Adam(),
-    epochs=256,
-    batch_size=256,
-    validation_share=HOLDOUT_SHARE,
-    patience=0,
+PERCEPTRON = Perceptron(
+    DIGIT_CLASSES,
+    hidden=(128, 128),
+    dropout=(0.15, 0.25),
+    epochs=100,
+    batch_size=512,
     seed=777,
     id_cols=(ID,),
 )

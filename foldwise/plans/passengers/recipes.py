@@ -58,6 +58,16 @@ def boosted(titles: Stored) -> Recipe:
     return Recipe([*steps.fill_then_bin(titles), rest], _mapper(features), trees)
 
 
+def boosted_on_everything(titles: Stored) -> Recipe:
+    """The boosted model with every feature that the preparation has to offer."""
+    base = boosted(titles)
+    gappy = ["fare", "fare_bin", "age_class", "surname_count"]
+    preparation = [*base.preparation, steps.shared_counts("surname", "ticket"), _fill_rest(gappy)]
+    categories = map(Indicators, ("pclass", "title", "deck", "embarked"))
+    unused = [*categories, "sibsp", "parch", "family_size", "ticket_count", *gappy]
+    return Recipe(preparation, _mapper([*base.mapper.features, *unused]), base.classifier)
+
+
 def extra_trees(titles: Stored) -> Recipe:
     features = [
         Indicators("pclass", two_classes="plain"),

@@ -27,25 +27,24 @@ def passenger_feed_upsert(
 ) -> DataFrame:
     """Merge the feed's new passengers and corrections into the stored table of test passengers.
 
-    The feed is merged in a few batches by time of arrival. A rerun goes on from the latest arrival
-    in the table, so it finishes a stopped run and picks up newer messages.
+    The feed is merged in a few batches by time of arrival. The ids of a batch's messages are noted
+    once it is merged, and a rerun takes all others, however early they claim to have arrived. A
+    batch that was stopped before that is merged again, which changes nothing.
     """
     feed, output = read_table(spark, data_dir, "passenger_feed"), JobOutput(spark, output_dir)
     schema = feed.schema.toDDL()
     passengers = KeyedTable(spark, output.path("passengers"), schema, [ID], MESSAGE_ORDER)
     quarantine = KeyedTable(spark, output.path("quarantine"), schema, ["message_id"])
+    merged = AppendTable(spark, output.path("merged_messages"), "message_id long")
 
-    if passengers.has(0):
-        merged_until = passengers.read().agg(F.max(F.unix_micros("received_at"))).first()[0]
-        if merged_until is not None:
-            feed = feed.where(F.col("received_at") >= F.timestamp_micros(F.lit(merged_until)))
-    else:
-        passengers.upsert(0, union_all([feed.limit(0), read_test(spark, data_dir)]))
-
+    passengers.upsert(0, union_all([feed.limit(0), read_test(spark, data_dir)]))
+    if merged.batches():
+        feed = store(feed.join(merged.read(), "message_id", "left_anti")).frame
     for messages in _by_arrival(feed, FEED_BATCHES):
         quarantine.upsert(quarantine.next_batch(), messages.where(F.col(ID).isNull()).distinct())
         newest = latest_per_key(messages.where(F.col(ID).isNotNull()), [ID], MESSAGE_ORDER)
         passengers.upsert(passengers.next_batch(), newest)
+        merged.append(merged.next_batch(), messages)
     return passengers.read().select(ID, "message_id", *PASSENGER_FIELDS)
 
 

@@ -12,12 +12,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import DataType
 
+from foldwise.runtime.sharing import require_shareable
 from foldwise.runtime.tasks import ship_package
 
-# The C allocator keeps freed blocks for reuse only up to the largest size it has seen freed.
-# One large block spares the tasks that import this module a page fault per temporary array.
-np.empty(31 << 20, np.uint8)
-
 
 def to_matrix(arrays: pa.Array | pa.ChunkedArray, dtype: type = np.float64) -> np.ndarray:
     """One matrix row per array. The arrays must be complete and equally long."""
@@ -49,11 +46,11 @@ def map_matrices(
 ) -> Column:
     """The column ``compute(states[selector], arrays)``, evaluated a batch of rows at a time.
 
-    Rows whose selector has no state give null. The states are broadcast, so they must be model
-    parameters, whose size does not depend on the number of rows. A task loads only those it uses.
+    Rows whose selector has no state give null. The states are model parameters of a checked size.
+    They travel with the function, so Spark frees them together with the plans that use it.
     """
     ship_package(spark)
-    shared = {key: spark.sparkContext.broadcast(state) for key, state in states.items()}
+    require_shareable(spark, states)
     result_type = DataType.fromDDL(returns)
     arrow_type = to_arrow_type(result_type)
 
@@ -63,8 +60,8 @@ def map_matrices(
         for key in np.unique(keys).tolist():
             chosen = keys == key
             own = values if chosen.all() else values.filter(chosen)
-            if key in shared:
-                parts.append(compute(shared[key].value, to_matrix(own)).cast(arrow_type))
+            if key in states:
+                parts.append(compute(states[key], to_matrix(own)).cast(arrow_type))
             else:
                 parts.append(pa.nulls(len(own), arrow_type))
         if len(parts) == 1:

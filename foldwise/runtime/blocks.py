@@ -9,37 +9,35 @@ from __future__ import annotations
 
 import math
 import pickle
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from contextlib import contextmanager
-from operator import add
 from typing import Any
 
-import numpy as np
 import pyarrow as pa
-from pyspark import RDD, Broadcast, SparkContext, StorageLevel
-from pyspark.sql import DataFrame
+from pyspark import RDD, StorageLevel
+from pyspark.sql import DataFrame, SparkSession
 
 from foldwise.runtime.groups import deal_groups
+from foldwise.runtime.scratch import scratch_path
 
-# Vectors are fetched directly up to this many values in total, and otherwise summed in pieces.
-_FETCHED_VALUES = 1 << 23
-_PIECE_VALUES = 1 << 16
 _FAN_IN = 64
+_GENERATIONS_PER_CHECKPOINT = 12
 
 
 @contextmanager
 def cached_blocks(
-    rows: DataFrame, keys: Sequence[str], count: int, build: Callable[[pa.Table], Any]
+    rows: DataFrame, keys: Sequence[str], tasks: int, build: Callable[[pa.Table], Any]
 ) -> Iterator[RDD]:
-    """Keep ``build(group)`` ready for each of about ``count`` groups of bounded size.
+    """Keep ``build(group)`` ready for each group, of bounded size, in about ``tasks`` partitions.
 
-    A block that is lost with its executor is built again from the rows.
+    A partition's blocks come in the order of their keys. One that is lost with its executor is
+    built again from the rows.
     """
 
     def pack(group: pa.Table) -> pa.Table:
         return pa.table({"block": [pickle.dumps(build(group))]})
 
-    packed = deal_groups(rows, keys, count).applyInArrow(pack, "block binary")
+    packed = deal_groups(rows, keys, tasks).applyInArrow(pack, "block binary")
     blocks = packed.rdd.map(lambda row: pickle.loads(row.block))
     try:
         yield blocks.persist(StorageLevel.MEMORY_AND_DISK)
@@ -47,45 +45,45 @@ def cached_blocks(
         blocks.unpersist()
 
 
-@contextmanager
-def shared(context: SparkContext, value: Any) -> Iterator[Broadcast]:
-    """Broadcast model parameters for the length of a pass, and free them afterwards."""
-    handle = context.broadcast(value)
-    try:
-        yield handle
-    finally:
-        handle.destroy()
+class Generations:
+    """Caches a state that each pass derives from the last, and now and then cuts its lineage."""
+
+    def __init__(self, spark: SparkSession) -> None:
+        if not spark.sparkContext.getCheckpointDir():
+            spark.sparkContext.setCheckpointDir(scratch_path(spark, "checkpoints"))
+        self._cached: list[RDD] = []
+        self._count = 0
 
+    def __enter__(self) -> Generations:
+        return self
 
-def summed_by_key(pairs: RDD, keys: int) -> RDD:
-    """Sum the arrays of a few keys. Those of many partitions are first summed in batches."""
-    batches = math.ceil(pairs.getNumPartitions() / _FAN_IN)
+    def __exit__(self, *error: object) -> None:
+        self.keep_latest(0)
 
-    def with_batch(partition: int, own: Iterator[tuple]) -> Iterator[tuple]:
-        return (((key, partition % batches), value) for key, value in own)
+    def add(self, state: RDD) -> RDD:
+        self._cached.append(state.persist(StorageLevel.MEMORY_AND_DISK))
+        if self._count and self._count % _GENERATIONS_PER_CHECKPOINT == 0:
+            state.checkpoint()
+        self._count += 1
+        return state
 
-    if batches > 1:
-        subtotals = pairs.mapPartitionsWithIndex(with_batch).reduceByKey(add, keys * batches)
-        pairs = subtotals.map(lambda pair: (pair[0][0], pair[1]))
-    return pairs.reduceByKey(add, keys)
+    def keep_latest(self, count: int = 1) -> None:
+        """Free the earlier states. Call this once a job has computed the latest."""
+        while len(self._cached) > count:
+            self._cached.pop(0).unpersist()
 
 
-def sum_vectors(vectors: RDD, length: int) -> np.ndarray:
-    """The sum of equally long vectors. However many there are, a bounded amount is fetched."""
+def sum_by_key(pairs: RDD) -> dict:
+    """The sums of the arrays of a few keys. Those of many partitions are added up in a tree."""
 
-    def subtotal(own: Iterator[np.ndarray]) -> Iterator[np.ndarray]:
-        if (total := next(own, None)) is not None:
-            yield sum(own, total)
+    def subtotals(own: Iterable[tuple]) -> list[dict]:
+        sums: dict = {}
+        for key, value in own:
+            sums[key] = sums[key] + value if key in sums else value
+        return [sums]
 
-    def pieces(vector: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
-        return enumerate(np.array_split(vector, piece_count))
+    def both(one: dict, other: dict) -> dict:
+        return subtotals([*one.items(), *other.items()])[0]
 
-    subtotals = vectors.mapPartitions(subtotal)
-    partitions = vectors.getNumPartitions()
-    if partitions == 1 or partitions * length <= _FETCHED_VALUES:
-        return next(subtotal(iter(subtotals.collect())))
-    piece_count = math.ceil(length / _PIECE_VALUES)
-    summed = subtotals.flatMap(pieces).reduceByKey(add, min(piece_count, partitions))
-    by_number = summed.collectAsMap()
-    summed.cleanShuffleDependencies()
-    return np.concatenate([by_number[piece] for piece in range(piece_count)])
+    depth = max(1, math.ceil(math.log(pairs.getNumPartitions(), _FAN_IN)))
+    return pairs.mapPartitions(subtotals).treeReduce(both, depth)

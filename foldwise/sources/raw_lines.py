@@ -29,16 +29,18 @@ def first_lines(lines: DataFrame) -> DataFrame:
 
 
 def file_headers(lines: DataFrame, **facts: Callable[[Column], Column]) -> Stored:
-    """``first_lines`` with each named fact worked out once from the header."""
-    derived = {name: fact(F.col("header")) for name, fact in facts.items()}
-    return store(first_lines(lines).withColumns(derived))
+    """Per file, a digest of its header and each named fact, worked out once from the header."""
+    facts = {"header_digest": lambda header: F.sha2(header, 256), **facts}
+    derived = [fact(F.col("header")).alias(name) for name, fact in facts.items()]
+    return store(first_lines(lines).select("file_name", *derived))
 
 
 def data_lines(lines: DataFrame, headers: Stored) -> DataFrame:
     """Each line once, with its file's facts, unless it is empty or equal to the header."""
     joined = lookup_join(lines.distinct(), headers, ["file_name"])
     text = F.col("line_text")
-    return joined.where((text != "") & (text != F.col("header"))).drop("header")
+    is_data = (text != "") & (F.sha2(text, 256) != F.col("header_digest"))
+    return joined.where(is_data).drop("header_digest")
 
 
 def infer_column_types(lines: DataFrame) -> DataFrame:
@@ -62,7 +64,7 @@ def infer_column_types(lines: DataFrame) -> DataFrame:
         F.count(value).alias("non_null"),
     )
     names = F.posexplode(field_names(F.col("header"))).alias("place", "column_name")
-    columns = headers.frame.select("file_name", names)
+    columns = first_lines(lines).select("file_name", names)
     return columns.join(found, ["file_name", "place"], "left").select(
         "file_name",
         (F.col("place") + 1).alias("column_no"),

@@ -43,6 +43,13 @@ def _schema(**columns: DataType) -> StructType:
 
 _PIXEL_FIELDS = dict.fromkeys(PIXELS, IntegerType())
 _LINES = _schema(file_name=StringType(), line_no=LongType(), line_text=StringType())
+_LAYER_FIELDS = {
+    "layer_no": IntegerType(),
+    "kind": StringType(),
+    "shape": ArrayType(IntegerType()),
+    "weights": ArrayType(FloatType()),
+    "bias": ArrayType(FloatType()),
+}
 
 SCHEMAS = {
     "passengers_train": _schema(
@@ -61,13 +68,8 @@ SCHEMAS = {
     "digits_train": _schema(scan_id=LongType(), label=IntegerType(), **_PIXEL_FIELDS),
     "digits_test": _schema(scan_id=LongType(), **_PIXEL_FIELDS),
     "digit_lines": _LINES,
-    "network_layers": _schema(
-        layer_id=LongType(),
-        network=StringType(),
-        layer_no=IntegerType(),
-        kind=StringType(),
-        shape=ArrayType(IntegerType()),
-        weights=ArrayType(FloatType()),
-        bias=ArrayType(FloatType()),
+    "network_layers": _schema(layer_id=LongType(), network=StringType(), **_LAYER_FIELDS),
+    "network_checkpoints": _schema(
+        run_id=LongType(), epoch=IntegerType(), layer_count=IntegerType(), **_LAYER_FIELDS
     ),
 }

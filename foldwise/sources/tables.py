@@ -9,7 +9,7 @@ from foldwise.functions.arrays import pack
 from foldwise.functions.numeric import nan_to_null
 from foldwise.runtime import files
 from foldwise.runtime.groups import spread
-from foldwise.runtime.scratch import Stored
+from foldwise.runtime.scratch import Stored, measured
 from foldwise.sources.csv_files import read_lines
 from foldwise.sources.schemas import PIXELS, SCHEMAS
 
@@ -32,8 +32,7 @@ def read_raw_lines(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 def read_dictionary(spark: SparkSession, data_dir: str, name: str) -> Stored:
     """A table to look values up in, with the size that decides whether it is broadcast."""
-    entries = read_table(spark, data_dir, name)
-    return Stored(entries, entries.count(), files.size_of(spark, table_path(data_dir, name)))
+    return measured(read_table(spark, data_dir, name))
 
 
 def read_images(spark: SparkSession, data_dir: str, name: str) -> DataFrame:

@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 import numpy as np
 import pytest
 from pyspark.errors import PySparkException
 
+from foldwise.models import neighbors
 from foldwise.models.kernel_svm import KernelSvm
 from foldwise.models.linear import LinearSvm, LogisticClassifier
 from foldwise.models.naive_bayes import GaussianNaiveBayes
@@ -54,6 +57,16 @@ def test_logistic_weights_balance_loss_and_penalty(spark, overlapping, penalty):
         assert pull[weights != 0] == pytest.approx(np.sign(weights[weights != 0]), abs=0.01)
 
 
+def test_both_logistic_solvers_agree_and_say_when_they_stop_short(spark, overlapping, caplog):
+    matrix, labels = overlapping[0] / overlapping[0].std(axis=0), overlapping[1]
+    solvers = [LogisticClassifier(solver=name, tolerance=1e-9) for name in ("newton", "lbfgs")]
+    newton, lbfgs = (solution_of(spark, solver, matrix, labels)[0] for solver in solvers)
+    assert newton == pytest.approx(lbfgs, abs=1e-3) and "converged" not in caplog.text
+    for solver in solvers:
+        solution_of(spark, replace(solver, max_iterations=1), matrix, labels)
+    assert caplog.text.count("has not converged after 1 iterations") == 2
+
+
 def test_the_radial_kernel_separates_rings_with_few_landmarks(spark):
     matrix = np.random.default_rng(1).normal(size=(600, 2))
     labels = (np.linalg.norm(matrix, axis=1) > 1.2).astype(int)
@@ -85,6 +98,23 @@ def test_exact_neighbors_equal_brute_force_despite_ties_and_copies(spark, any_li
     assert values(model.transform(asked), "predicted") == votes
 
 
+def test_the_exact_search_skips_clusters_that_are_too_far_away(spark, tight_limits, monkeypatch):
+    (points, labels), (queries, homes) = blobs(500, 5, seed=11), blobs(100, 5, seed=12)
+    points, queries = points + 20 * np.eye(5, 6)[labels], queries + 20 * np.eye(5, 6)[homes]
+    search, visits = neighbors._search, []
+
+    def counting(searched, asking, count):
+        visits.append(sum(map(len, values(asking.frame, "visits"))))
+        return search(searched, asking, count)
+
+    monkeypatch.setattr(neighbors, "_search", counting)
+    model = NearestNeighbors(5).fit(examples(spark, points, labels))
+    found = values(model.with_nearest(examples(spark, queries, homes)), "nearest")
+    expected = np.argsort(all_distances(queries, points), axis=1)[:, :5]
+    assert [[neighbor.id.id for neighbor in nearest] for nearest in found] == expected.tolist()
+    assert sum(visits) < 0.5 * len(queries) * len(model.clusters[WHOLE].centers)
+
+
 @pytest.mark.parametrize("recall", [1.0, 0.9])
 def test_fewer_points_than_neighbors_are_all_returned(spark, recall):
     rows = examples(spark, *blobs(3, 2, seed=5))

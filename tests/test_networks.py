@@ -2,43 +2,42 @@
 
 from __future__ import annotations
 
+import shutil
 from dataclasses import replace
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from foldwise.models.networks import layers
-from foldwise.models.networks.network import Architecture, Network
-from foldwise.models.networks.optimizers import Adadelta, Adam
+from foldwise.models.networks import dense
+from foldwise.models.networks.network import Network
 from foldwise.models.networks.scoring import load_networks
-from foldwise.models.networks.training import (
-    NetworkClassifier,
-    fit_with_checkpoint,
-    load_checkpoint,
-)
+from foldwise.models.networks.training import Perceptron, fit_with_checkpoint, load_checkpoint
 from foldwise.operators.array_scaler import ArrayScaler
 from foldwise.operators.splits import WHOLE
-from foldwise.plans.digits import architectures, jobs, networks
-from foldwise.runtime.blocks import sum_vectors, summed_by_key
+from foldwise.plans.digits import jobs, networks
+from foldwise.runtime.blocks import sum_by_key
+from foldwise.sources.schemas import PIXELS
 from foldwise.sources.tables import read_table
 from foldwise.streaming.digits import stream_digit_scoring
 from tests.helpers import blobs, csv_rows, examples, read_pandas, share_right, standardized
 
-SMALL = Architecture(
-    6, (layers.Dense(12), layers.Relu(), layers.Dropout(0.1), layers.Dense(3), layers.Softmax())
-)
-LEARNER = NetworkClassifier(SMALL, Adam(0.02), epochs=6, validation_share=0.1)
+LEARNER = Perceptron(3, (48,), (0.1,), epochs=6, batch_size=2, validation_share=0.1)
 
 
 def by_hand(data_dir: str, network: str, table: str) -> np.ndarray:
-    """The probabilities of a saved network, channels first and one filter offset at a time."""
     x = standardized(read_pandas(data_dir, "digits_train"), read_pandas(data_dir, table))
-    saved = read_pandas(data_dir, "network_layers").query("network == @network")
+    return through_layers(x, read_pandas(data_dir, "network_layers").query("network == @network"))
+
+
+def through_layers(x: np.ndarray, saved) -> np.ndarray:
+    """The probabilities of a saved network, channels first and one filter offset at a time."""
     for layer in saved.sort_values("layer_no").to_dict("records"):
         kind, shape, bias = layer["kind"], layer["shape"], layer["bias"].astype(float)
         weights = layer["weights"].astype(float).reshape(shape) if len(bias) else None
-        if kind == "dense":
+        if kind == "scale":
+            x = (x - layer["weights"][:784]) / layer["weights"][784:]
+        elif kind == "dense":
             x = x @ weights.T + bias
         elif kind == "conv":
             side = x.shape[2] - shape[2] + 1
@@ -95,73 +94,61 @@ def test_a_network_with_a_missing_layer_is_refused(spark, small_data, left_out):
         load_networks(saved.where(F.col("layer_no") != left_out), 784, 10)
 
 
-def test_the_digit_networks_have_the_intended_sizes():
-    assert architectures.PERCEPTRON.size == 118_282
-    assert architectures.CONVNET.size == 180_656
-    assert architectures.FULL_CONVNET.size == 25_874_890
-
-
-@pytest.mark.parametrize("normalized", [True, False])
-def test_gradients_equal_finite_differences(normalized):
-    architecture = Architecture(
-        2 * 6 * 7,
-        (
-            layers.Reshape(2, 6, 7),
-            layers.Conv(3, 2, 3),
-            layers.Relu(),
-            layers.BatchNorm() if normalized else layers.Dropout(0.2),
-            layers.Pad(1),
-            layers.Conv(2, 3, 2, he_normal=True),
-            layers.MaxPool(2),
-            layers.Conv(4, 2, 3),
-            layers.Flatten(),
-            layers.Dense(3),
-            layers.Softmax(),
-        ),
-    )
+def test_stopped_runs_score_with_their_last_complete_epoch(spark, small_data, tmp_path):
+    for name in ("network_checkpoints", "digits_test"):
+        shutil.copy(f"{small_data}/{name}.parquet", tmp_path)
+    found = jobs.digit_checkpoint_predictions(spark, str(tmp_path), str(tmp_path)).toPandas()
+    pixels = read_pandas(small_data, "digits_test")[PIXELS].to_numpy(float)
+    saved = read_pandas(small_data, "network_checkpoints")
+    saves = saved.drop_duplicates(["run_id", "epoch", "layer_no"]).groupby(["run_id", "epoch"])
+    last = {run: own for (run, _), own in saves if len(own) == own.layer_count.max()}
+    assert set(found.run_id) == set(last)
+    for run, own in found.sort_values("scan_id").groupby("run_id"):
+        expected = through_layers(pixels, last[run])
+        assert set(own.epoch) == set(last[run].epoch)
+        assert own.probability.tolist() == pytest.approx(expected.max(axis=1), rel=1e-9)
+        written = csv_rows(next(tmp_path.glob(f"*-run{run}-predictions")))
+        numbered = enumerate(expected.argmax(axis=1), 1)
+        assert written == [{"ImageId": str(at), "Label": str(digit)} for at, digit in numbered]
+
+
+def test_gradients_equal_finite_differences():
+    architecture, dropout = dense.dense_architecture(5, (7, 4), 3), (0.2, 0.5)
     random = np.random.default_rng(0)
-    matrix, labels = random.normal(size=(150, 84)), random.integers(3, size=150)
-    weights = np.zeros(architecture.size)
-    architecture.initialize(weights, seed=1)
+    matrix, labels = random.normal(size=(50, 5)), random.integers(3, size=50)
+    weights = random.normal(size=architecture.size)
 
     def loss(vector):
-        draws, total = np.random.default_rng(2), 0
-        for part in [slice(None)] if normalized else [slice(128), slice(128, None)]:
-            x = matrix[part].T
-            for layer, own in zip(architecture.layers, architecture.parameters(vector)):
-                x, _ = layer.forward(x, own, draws)
-            total -= np.log(x[labels[part], np.arange(x.shape[1])]).sum()
-        return total / len(labels)
-
-    found = Network(architecture, weights.copy()).gradient(matrix, labels, np.random.default_rng(2))
-    nudges = 1e-7 * np.eye(len(weights))
-    expected = [(loss(weights + nudge) - loss(weights - nudge)) / 2e-7 for nudge in nudges]
+        draws, x = np.random.default_rng(2), matrix.T
+        for (own, bias), rate in zip(filter(None, architecture.parameters(vector)), (*dropout, 0)):
+            x = own @ x + bias
+            if rate:
+                x = np.maximum(x, 0) * (draws.random(x.shape, np.float32) >= rate) / (1 - rate)
+        return np.mean(np.logaddexp.reduce(x) - x[labels, np.arange(50)])
+
+    network = Network(architecture, weights)
+    found = dense.gradient(network, dropout, matrix, labels, np.random.default_rng(2))
+    nudges = 1e-6 * np.eye(len(weights))
+    expected = [(loss(weights + nudge) - loss(weights - nudge)) / 2e-6 for nudge in nudges]
     assert found == pytest.approx(expected, abs=1e-6)
 
 
-@pytest.mark.parametrize(("optimizer", "size"), [(Adam(), 1e-3), (Adadelta(), 4.4721e-4)])
-def test_the_first_step_has_the_published_size(optimizer, size):
+def test_the_first_step_has_the_published_size():
     state = np.zeros((3, 3))
-    optimizer.update(state, np.array([5.0, -0.5, 0.0]), step=1)
-    assert state[0] == pytest.approx([-size, size, 0], rel=1e-3, abs=1e-12)
-
-
-@pytest.mark.parametrize("length", [5, 3_000_000])
-def test_vectors_are_summed_whole_or_in_pieces(spark, length):
-    vectors = spark.sparkContext.parallelize([1, 2, 3], 4).map(lambda by: by * np.arange(length))
-    assert np.array_equal(sum_vectors(vectors, length), 6 * np.arange(length))
+    dense.adadelta_step(state, np.array([5.0, -0.5, 0.0]))
+    assert state[0] == pytest.approx([-4.4721e-4, 4.4721e-4, 0], rel=1e-3, abs=1e-12)
 
 
-def test_arrays_of_many_partitions_are_summed_in_batches(spark):
+def test_arrays_of_many_partitions_are_summed_in_a_tree(spark):
     pairs = spark.sparkContext.parallelize(range(70), 70).map(lambda at: (at % 2, np.full(2, at)))
-    sums = summed_by_key(pairs, keys=2).mapValues(list).collectAsMap()
+    sums = {key: total.tolist() for key, total in sum_by_key(pairs).items()}
     assert sums == {0: [1190, 1190], 1: [1225, 1225]}
 
 
-@pytest.mark.parametrize("batch_size", [100, 20], ids=["one shard", "four shards"])
-def test_a_resumed_run_ends_like_an_unbroken_one(spark, tmp_path, batch_size):
+@pytest.mark.parametrize("workers", [1, 2])
+def test_a_resumed_run_ends_like_an_unbroken_one(spark, tight_limits, tmp_path, workers):
     rows, scaling = examples(spark, *blobs(400, 3, seed=3)), [ArrayScaler("features")]
-    learner, folder = replace(LEARNER, batch_size=batch_size), str(tmp_path / "stopped")
+    learner, folder = replace(LEARNER, workers=workers), str(tmp_path / "stopped")
     fit_with_checkpoint(scaling, replace(learner, epochs=2), rows, folder)
     assert len(load_checkpoint(spark, folder).stages[-1].history) == 2
 

@@ -3,14 +3,24 @@
 from __future__ import annotations
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from foldwise.plans.digits import classifiers, images
 from foldwise.plans.passengers import evaluation, features, fills, matrices, reports
 
 
 @pytest.fixture
-def plan_of(spark, small_data, capsys):
-    def explain(query) -> str:
+def plan_of(spark, small_data, capsys, monkeypatch):
+    """The plan of a query's result and, ``with_stored``, of every table it writes on the way."""
+    write = DataFrameWriter.parquet
+
+    def explain_and_write(writer: DataFrameWriter, *args, **kwargs) -> None:
+        writer._df.explain("formatted")
+        write(writer, *args, **kwargs)
+
+    def explain(query, with_stored: bool = False) -> str:
+        if with_stored:
+            monkeypatch.setattr(DataFrameWriter, "parquet", explain_and_write)
         query(spark, small_data).explain("formatted")
         return capsys.readouterr().out
 
@@ -35,7 +45,8 @@ def test_preparing_rows_needs_neither_a_shuffle_nor_python(plan_of, query):
     ],
 )
 def test_no_table_is_funneled_into_one_task_or_crossed(plan_of, tight_limits, query):
-    plan = plan_of(query)
+    plan = plan_of(query, with_stored=True)
+    assert plan.count("== Physical Plan ==") > 1
     assert not [word for word in ("SinglePartition", "Cartesian", "NestedLoop") if word in plan]
 
 
@@ -46,6 +57,10 @@ def test_counts_are_broadcast_only_while_they_are_small(plan_of, request):
     assert "SortMergeJoin" in plan and "_salt" in plan
 
 
+def test_pixels_are_scaled_without_python(plan_of):
+    assert "Python" not in plan_of(images.standardize_pixels, with_stored=True)
+
+
 def test_scans_read_only_what_they_need(plan_of):
     assert "ReadSchema: struct<survived:int,sex:string>" in plan_of(reports.survival_counts_by_sex)
     assert "ticket" not in plan_of(fills.impute_fare)

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import shutil
+
 import numpy as np
 import pandas as pd
 import pytest
@@ -12,8 +14,6 @@ from foldwise.plans.passengers import evaluation, jobs, matrices_sql, recipes
 from foldwise.plans.passengers.inputs import ID, read_test, read_train
 from tests.helpers import csv_rows, read_pandas, run_sql, values
 
-slow = pytest.mark.slow
-
 
 def rule_accuracy(train: pd.DataFrame) -> float:
     """The accuracy of assuming that exactly the women survive."""
@@ -26,11 +26,11 @@ def rule_accuracy(train: pd.DataFrame) -> float:
         (jobs.survival_boosted_job, 0.03, ["prepared", "fold_accuracy.csv", "importances.csv"]),
         (jobs.survival_logistic_job, 0.02, ["profile.csv", "dropped_train"]),
         (jobs.survival_linear_svm_job, 0.02, ["features.csv", "coded_train"]),
-        pytest.param(jobs.survival_extra_trees_job, 0.03, ["importances.csv"], marks=slow),
-        pytest.param(jobs.survival_large_forest_job, 0.03, ["fold_accuracy.csv"], marks=slow),
-        pytest.param(jobs.survival_deck_forest_job, 0.03, ["fold_accuracy.csv"], marks=slow),
-        pytest.param(jobs.survival_wide_bin_forest_job, 0.03, ["prepared"], marks=slow),
-        pytest.param(jobs.survival_pooled_forest_job, 0.03, ["dropped_train"], marks=slow),
+        (jobs.survival_extra_trees_job, 0.03, ["importances.csv"]),
+        (jobs.survival_large_forest_job, 0.03, ["fold_accuracy.csv"]),
+        (jobs.survival_deck_forest_job, 0.03, ["fold_accuracy.csv"]),
+        (jobs.survival_wide_bin_forest_job, 0.03, ["prepared"]),
+        (jobs.survival_pooled_forest_job, 0.03, ["dropped_train"]),
     ],
 )
 def test_a_job_beats_the_simple_rule(spark, medium_data, tmp_path, job, lead, outputs):
@@ -127,15 +127,8 @@ def test_the_support_vector_weights_are_optimal(spark, medium_data):
     assert list(solution.values()) == pytest.approx(expected, rel=0.01, abs=1e-5)
 
 
-@pytest.mark.parametrize(
-    ("search", "candidates"),
-    [(evaluation.grid_search_extra_trees, 300), (evaluation.grid_search_boosted, 72)],
-)
-@pytest.mark.parametrize("tables", ["small_data", pytest.param("medium_data", marks=slow)])
-def test_a_search_ranks_all_candidates_and_keeps_the_best(
-    spark, request, tmp_path, tables, search, candidates
-):
-    data_dir = request.getfixturevalue(tables)
+def check_search(spark, data_dir, tmp_path, search, candidates) -> pd.DataFrame:
+    """A search ranks all its candidates and keeps the best. Gives that one's settings."""
     found = search(spark, data_dir, str(tmp_path)).toPandas()
     settings, folds = list(found.columns[:4]), np.stack(found.fold_accuracy)
     assert len(found.drop_duplicates(settings)) == candidates and folds.shape == (candidates, 3)
@@ -147,3 +140,43 @@ def test_a_search_ranks_all_candidates_and_keeps_the_best(
     assert len(csv_rows(tmp_path / "best_candidates.csv")) == (found.score_rank <= 3).sum()
     refitted = load_model(spark, str(tmp_path / "best_model")).stages[-1].settings
     assert [getattr(refitted, name) for name in settings] == found.loc[0, settings].tolist()
+    return found.loc[:0, settings]
+
+
+def test_the_forest_search_ranks_all_candidates(spark, small_data, tmp_path):
+    check_search(spark, small_data, tmp_path, evaluation.grid_search_extra_trees, 300)
+
+
+@pytest.mark.slow
+@pytest.mark.parametrize(
+    ("search", "candidates"),
+    [(evaluation.grid_search_extra_trees, 300), (evaluation.grid_search_boosted, 72)],
+)
+def test_the_searches_on_more_rows(spark, medium_data, tmp_path, search, candidates):
+    check_search(spark, medium_data, tmp_path, search, candidates)
+
+
+def test_the_best_boosted_model_scores_later_without_the_training_table(
+    spark, small_data, tmp_path, monkeypatch
+):
+    best = check_search(spark, small_data, tmp_path, evaluation.grid_search_boosted, 72)
+    monkeypatch.setattr(recipes, "boosted", lambda titles: pytest.fail("trained again"))
+    found = evaluation.survival_best_model_scoring(spark, small_data, str(tmp_path)).toPandas()
+    train = found.merge(best).merge(read_pandas(small_data, "passengers_train"))
+    assert len(train) == (found.source == "train").sum()
+    assert (train.predicted == train.survived).mean() >= rule_accuracy(train) + 0.04
+
+    shutil.copy(f"{small_data}/passengers_test.parquet", tmp_path)
+    alone = jobs.score_passengers(spark, str(tmp_path), str(tmp_path / "best_model"))
+    tested = found[found.source == "test"].sort_values(ID)
+    assert values(alone, "predicted", ID) == tested.predicted.tolist()
+
+
+def test_feature_selection_tells_help_from_harm(spark, medium_data):
+    found = evaluation.survival_feature_selection(spark, medium_data).toPandas()
+    by_name = found.set_index("feature")
+    rule = rule_accuracy(read_pandas(medium_data, "passengers_train"))
+    assert found.change.value_counts().to_dict() == {"add": 12, "drop": 7, "none": 1}
+    assert np.stack(found.fold_accuracy).shape == (20, 10)
+    assert by_name.mean_accuracy["none"] >= rule + 0.03 and by_name.gain["none"] == 0
+    assert by_name.gain["pclass"] > 0 > by_name.gain[["family_type", "fare_per_person"]].max()

@@ -10,9 +10,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from foldwise.models.trees.boosting import BoostedTrees
-from foldwise.models.trees.cells import CELL, into_groves
 from foldwise.models.trees.forest import ExtraTrees, RandomForest
-from foldwise.models.trees.growth import Grower, GrowthRules
+from foldwise.models.trees.levels import bag_weights
 from foldwise.models.trees.nodes import Trees
 from foldwise.models.trees.voting import Jury
 from foldwise.operators.splits import WHOLE, with_split
@@ -21,29 +20,49 @@ from foldwise.runtime.session import session_settings
 from tests.helpers import blobs, examples, share_right, values
 
 
-def stored_trees(model) -> list[tuple[int, Trees, int, int]]:
-    """Number, batch, root and starting depth of every tree piece in a forest's table."""
-    return [
-        (number, trees, root, row.depth)
+def stored_trees(model) -> list[tuple[int, Trees, int]]:
+    """Number, batch and root of every tree in a forest's table."""
+    found = [
+        (number, trees, root)
         for row in model.forest.frame.collect()
         for trees in [Trees.from_bytes(row.trees)]
         for number, root in zip(row.numbers, trees.roots)
     ]
+    return sorted(found, key=lambda tree: tree[0])
+
+
+def outlines(model) -> list[tuple]:
+    """Every tree as nested tuples of class weights, feature, threshold and children."""
+
+    def outline(trees: Trees, node: int) -> tuple:
+        left = trees.left[node]
+        children = [outline(trees, child) for child in (left, left + 1) if left != node]
+        return *trees.value[node].tolist(), trees.feature[node], trees.threshold[node], *children
+
+    return [outline(trees, root) for _, trees, root in stored_trees(model)]
+
+
+def bags_of(forest: RandomForest, rows) -> np.ndarray:
+    draws = np.array(values(rows.select("id", forest.draw()), "draw"))
+    return bag_weights(draws, np.arange(forest.trees), forest.sample_share)
 
 
 @pytest.mark.parametrize("criterion", ["gini", "entropy"])
-def test_every_split_is_the_best_allowed_one(criterion):
+def test_every_split_is_the_best_allowed_one(spark, criterion):
     random = np.random.default_rng(0)
     matrix, labels = random.integers(6, size=(80, 4)) / 2, random.integers(3, size=80)
-    rules = GrowthRules(False, criterion, 4, max_depth=math.inf, min_split=2, min_leaf=3)
-    weights = random.poisson(1, (3, 80))
-    trees = Grower(matrix, labels, 3, rules, random).grow(weights)
+    forest = RandomForest(trees=3, features_per_split=4, criterion=criterion, min_leaf=3)
+    rows = examples(spark, matrix, labels)
+
+    def impurity(counts):
+        shares = counts[counts > 0] / counts.sum()
+        return counts.sum() * shares @ (1 - shares if criterion == "gini" else -np.log(shares))
 
     def cost(weight, right):
         sides = np.array([np.bincount(labels, weight * side, 3) for side in (~right, right)])
-        return rules.impurity(sides.T).sum() if sides.sum(axis=1).min() >= 3 else math.inf
+        return sum(map(impurity, sides)) if sides.sum(axis=1).min() >= 3 else math.inf
 
-    def check(node, weight):
+    def check(trees, node, weight):
         assert trees.value[node].tolist() == np.bincount(labels, weight, 3).tolist()
         best = min(cost(weight, column > value) for column in matrix.T for value in set(column))
         if trees.left[node] == node:
@@ -51,20 +70,19 @@ def test_every_split_is_the_best_allowed_one(criterion):
             return
         right = matrix[:, trees.feature[node]] > trees.threshold[node]
         assert cost(weight, right) == pytest.approx(best)
-        check(trees.left[node], weight * ~right)
-        check(trees.left[node] + 1, weight * right)
+        check(trees, trees.left[node], weight * ~right)
+        check(trees, trees.left[node] + 1, weight * right)
 
-    for root, weight in zip(trees.roots, weights):
-        check(root, weight)
+    for (_, trees, root), weight in zip(stored_trees(forest.fit(rows)), bags_of(forest, rows)):
+        check(trees, root, weight)
 
 
-def test_random_trees_draw_again_until_a_feature_varies():
-    random = np.random.default_rng(0)
-    matrix, labels = np.zeros((60, 30)), random.integers(2, size=60)
-    matrix[:, 17] = 1 + np.arange(60) * np.finfo(np.float32).eps
-    rules = GrowthRules(True, "gini", 2, max_depth=math.inf, min_split=2, min_leaf=1)
-    trees = Grower(matrix, labels, 2, rules, random).grow(np.ones((5, 60)))
-    assert (trees.value[trees.leaves(matrix)].argmax(axis=2) == labels).all()
+def test_random_trees_draw_again_until_a_feature_varies(spark):
+    matrix, labels = np.zeros((12, 30)), np.arange(12) % 2
+    matrix[:, 17] = 1 + np.arange(12) * np.finfo(np.float32).eps
+    model = ExtraTrees(trees=5, features_per_split=2).fit(examples(spark, matrix, labels))
+    for _, trees, _ in stored_trees(model):
+        assert (trees.value[trees.leaves(matrix)].argmax(axis=2) == labels).all()
 
 
 @pytest.mark.parametrize("forest", [RandomForest(trees=16), ExtraTrees(trees=16)])
@@ -76,31 +94,26 @@ def test_forests_predict_held_out_rows(spark, forest, any_limits):
     assert min(importances[:3]) > max(importances[3:]) and importances[-1] == 0
 
 
-@pytest.mark.parametrize("max_depth", [0, 2])
-def test_cells_are_bounded_and_every_tree_sees_every_row(spark, tight_limits, max_depth):
-    matrix, labels = blobs(900, 2, seed=1)
-    matrix[:300] = matrix[0]
-    rows = examples(spark, matrix, labels)
-    model = ExtraTrees(trees=6, groves=3, max_depth=max_depth).fit(rows)
-
-    seen = np.zeros((6, 2))
-    for number, trees, root, depth in stored_trees(model):
-        seen[number] += trees.value[root]
-        assert depth + trees.depths().max() <= (max_depth or math.inf)
-    assert (seen == np.bincount(labels)).all()
-    distinct = with_split(rows.select(model.settings.features("float"), "label").distinct())
-    cells = into_groves(distinct, 3, model.routers).where("not closed").groupBy(*CELL).count()
-    assert model.routers and all(cell["count"] <= 100 for cell in cells.collect())
-    assert None not in values(model.transform(rows), "predicted")
+@pytest.mark.parametrize("kind", [RandomForest, ExtraTrees])
+def test_trees_are_independent_and_the_same_in_one_block_or_many(spark, request, kind):
+    matrix, labels = blobs(600, 2, seed=1)
+    matrix[:200] = matrix[0]
+    forest, rows = kind(trees=40, max_depth=4), examples(spark, matrix, labels)
+    in_one_block = outlines(forest.fit(rows))
+    request.getfixturevalue("tight_limits")
+    assert outlines(forest.fit(rows.repartition(7).sortWithinPartitions(F.desc("id")))) == in_one_block
+    assert len({tree[2:4] for tree in in_one_block}) > 20 and len(set(in_one_block)) == 40
+    bags = bags_of(forest, rows) if forest.resamples else np.ones((40, 600))
+    assert [tree[:2] for tree in in_one_block] == [tuple(np.bincount(labels, bag)) for bag in bags]
 
 
-def test_a_forest_does_not_depend_on_the_partitioning(spark):
-    rows = examples(spark, *blobs(200, 2, seed=2))
-    first, second = (
-        sorted(RandomForest(trees=8).fit(table).forest.frame.select("numbers", "trees").collect())
-        for table in (rows, rows.repartition(7).sortWithinPartitions(F.desc("id")))
-    )
-    assert first == second
+def test_a_label_cannot_affect_the_trees_that_did_not_draw_its_row(spark, tight_limits):
+    matrix, labels = blobs(250, 2, seed=2)
+    forest, flipped = RandomForest(trees=20, max_depth=5), np.append(1 - labels[0], labels[1:])
+    before, after = (outlines(forest.fit(examples(spark, matrix, y))) for y in (labels, flipped))
+    unseen = bags_of(forest, examples(spark, matrix, labels))[:, 0] == 0
+    assert [one == other for one, other in zip(before, after)] == unseen.tolist()
+    assert 0 < unseen.sum() < 20
 
 
 def test_juries_vote_like_the_smaller_forests_inside(spark):
@@ -124,7 +137,7 @@ def test_juries_vote_like_the_smaller_forests_inside(spark):
             assert abs(total) < 1e-3 or verdict == (total > 0)
 
 
-def test_all_candidates_are_served_even_if_they_end_in_the_shared_levels(spark, tight_limits):
+def test_shallow_candidates_are_read_off_the_deep_one(spark, tight_limits):
     rows = with_split(examples(spark, *blobs(400, 2, seed=4)))
     candidates = [{"max_depth": depth} for depth in (1, 0)]
     predicted = ExtraTrees(trees=4).predict_candidates(rows, rows, candidates).toPandas()
@@ -136,7 +149,7 @@ def test_all_candidates_are_served_even_if_they_end_in_the_shared_levels(spark,
 def test_out_of_bag_votes_cannot_recall_noise(spark):
     random = np.random.default_rng(5)
     rows = examples(spark, random.normal(size=(400, 4)), random.integers(2, size=400))
-    judged = RandomForest(trees=50, track_bags=True).fit(rows).with_out_of_bag(rows).toPandas()
+    judged = RandomForest(trees=50).fit(rows).with_out_of_bag(rows).toPandas()
     assert judged.unseen_by.mean() == pytest.approx(50 / math.e, abs=1)
     assert (judged.predicted == judged.label).mean() > 0.98
     assert (judged.oob_predicted == judged.label).mean() < 0.6
