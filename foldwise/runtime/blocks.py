@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from foldwise.runtime.groups import deal_groups
 from foldwise.runtime.scratch import scratch_path
+from foldwise.runtime.tasks import settle_worker
 
 _FAN_IN = 64
 _GENERATIONS_PER_CHECKPOINT = 12
@@ -73,17 +74,25 @@ class Generations:
             self._cached.pop(0).unpersist()
 
 
-def sum_by_key(pairs: RDD) -> dict:
-    """The sums of the arrays of a few keys. Those of many partitions are added up in a tree."""
+def short_pass(items: RDD) -> RDD:
+    """The same items, read by workers that are ready for very many short tasks."""
 
-    def subtotals(own: Iterable[tuple]) -> list[dict]:
-        sums: dict = {}
-        for key, value in own:
-            sums[key] = sums[key] + value if key in sums else value
-        return [sums]
+    def settled(own: Iterator) -> Iterator:
+        settle_worker()
+        return own
 
-    def both(one: dict, other: dict) -> dict:
-        return subtotals([*one.items(), *other.items()])[0]
+    return items.mapPartitions(settled, preservesPartitioning=True)
 
+
+def sum_by_key(pairs: RDD) -> dict:
+    """The sums of the arrays of a few keys. Those of many partitions are added up in a tree."""
     depth = max(1, math.ceil(math.log(pairs.getNumPartitions(), _FAN_IN)))
-    return pairs.mapPartitions(subtotals).treeReduce(both, depth)
+    subtotals = short_pass(pairs).mapPartitions(lambda own: [_sums(own)])
+    return subtotals.treeReduce(lambda one, other: _sums([*one.items(), *other.items()]), depth)
+
+
+def _sums(pairs: Iterable[tuple]) -> dict:
+    sums: dict = {}
+    for key, value in pairs:
+        sums[key] = sums[key] + value if key in sums else value
+    return sums

@@ -17,6 +17,8 @@ DEFAULT_SETTINGS = {
     "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording the Python call site of every column expression dominates building wide plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Training runs thousands of short Python tasks, each of which would wait on TCP for a while.
+    "spark.python.unix.domain.socket.enabled": "true",
 }
 
 

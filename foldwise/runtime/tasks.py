@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import gc
 import threading
 import zipfile
 from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
+from functools import cache
 from importlib import resources
 from importlib.resources.abc import Traversable
 from typing import TypeVar
@@ -55,6 +57,17 @@ def task_count(spark: SparkSession) -> int:
     return spark.sparkContext.defaultParallelism
 
 
+@cache
+def settle_worker() -> None:
+    """Leave what this Python worker has loaded so far out of its later garbage collections.
+
+    PySpark collects after every task, and going through all imported libraries each time takes far
+    longer than a short task itself.
+    """
+    gc.collect()
+    gc.freeze()
+
+
 def _add_sources(archive: zipfile.ZipFile, folder: Traversable, prefix: str) -> None:
     for entry in folder.iterdir():
         if entry.is_dir():
