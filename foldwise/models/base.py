@@ -33,8 +33,9 @@ class TrainingShape:
 
 
 def training_shapes(examples: DataFrame) -> dict[int, TrainingShape]:
-    """The shape of each split of a table with ``features`` and ``label``."""
-    per_class = examples.groupBy(SPLIT, "label").agg(F.count("*"), F.max(F.size("features")))
+    """The shape of each split of a table with ``label``, and ``features`` or their ``bins``."""
+    slots = F.size("features") if "features" in examples.columns else F.length("bins")
+    per_class = examples.groupBy(SPLIT, "label").agg(F.count("*"), F.max(slots))
     found = per_class.take(MOST_CLASSES + 1)
     if len(found) > MOST_CLASSES or any(row["label"] is None for row in found):
         raise ValueError("labels must be a limited set of integers, without nulls")

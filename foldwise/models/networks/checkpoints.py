@@ -42,5 +42,6 @@ def score_with_saves(saves: DataFrame, rows: DataFrame, inputs: int, outputs: in
 
     runs = F.lit([run for (run,) in saves.select("run_id").distinct().collect()])
     per_run = rows.select("id", "features", F.explode(runs.cast("array<long>")).alias("run_id"))
-    schema = f"run_id long, id {dict(rows.dtypes)['id']}, epoch int, predicted int, probability double"
-    return apply_model_table(saves, per_run, ["run_id"], block_capacity(spark, inputs), score, schema)
+    id_type, capacity = dict(rows.dtypes)["id"], block_capacity(spark, inputs)
+    schema = f"run_id long, id {id_type}, epoch int, predicted int, probability double"
+    return apply_model_table(saves, per_run, ["run_id"], capacity, score, schema)

@@ -47,7 +47,7 @@ class NewtonSolver:
     tolerance: float
 
     def solve(self, examples: DataFrame, width: int) -> tuple[np.ndarray, bool]:
-        """The weights and then the intercept for a ``label`` of 0 or 1, and whether it converged."""
+        """The weights and intercept for a ``label`` of 0 or 1, and whether they converged."""
         if width > MOST_NEWTON_FEATURES:
             raise ValueError(f"this loss supports at most {MOST_NEWTON_FEATURES} features")
         best, step, lowest = np.zeros(width + 1), np.zeros(width + 1), math.inf

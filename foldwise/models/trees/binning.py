@@ -1,14 +1,16 @@
-"""The values at which trees may split each feature."""
+"""The values at which trees may split each feature, and rows reduced to a byte per feature."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from foldwise.operators.splits import SPLIT
+from foldwise.runtime.arrow import map_matrices
 
 # A bin number fits one byte.
 MOST_EDGES = 255
@@ -29,6 +31,18 @@ def feature_edges(examples: DataFrame, count: int) -> dict[int, list[np.ndarray]
     return edges
 
 
-def binned(edges: Sequence[np.ndarray], matrix: np.ndarray) -> np.ndarray:
-    """How many of its feature's edges lie below each value."""
-    return np.array(list(map(np.searchsorted, edges, matrix.T)), np.uint8).T.copy()
+def with_bins(examples: DataFrame, edges: dict[int, list[np.ndarray]]) -> DataFrame:
+    """Replace ``features`` by ``bins``: how many of its feature's edges lie below each value."""
+    spark = examples.sparkSession
+    bins = map_matrices(spark, _binned, "binary", edges, F.col(SPLIT), F.col("features"))
+    return examples.withColumn("bins", bins).drop("features")
+
+
+def bin_matrix(bins: pa.Array | pa.ChunkedArray) -> np.ndarray:
+    """One matrix row per value of a ``bins`` column."""
+    return np.frombuffer(b"".join(bins.to_pylist()), np.uint8).reshape(len(bins), -1)
+
+
+def _binned(edges: Sequence[np.ndarray], matrix: np.ndarray) -> pa.Array:
+    by_feature = np.array(list(map(np.searchsorted, edges, matrix.T)), np.uint8)
+    return pa.array([row.tobytes() for row in by_feature.T], pa.binary())

@@ -16,10 +16,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from foldwise.models.base import Candidates, Classifier, training_shapes
-from foldwise.models.trees.binning import MOST_EDGES, binned, feature_edges
+from foldwise.models.base import Candidates, Classifier, TrainingShape, training_shapes
+from foldwise.models.trees.binning import MOST_EDGES, feature_edges, with_bins
 from foldwise.models.trees.boosting_passes import boost
-from foldwise.models.trees.gradient_steps import BinLayout, BoostingRules, output_count
+from foldwise.models.trees.gradient_steps import BinLayout, Booster, BoostingRules, output_count
 from foldwise.models.trees.nodes import Trees
 from foldwise.operators.splits import SPLIT, WHOLE
 from foldwise.operators.stage import SplitModel
@@ -86,20 +86,19 @@ class BoostedTrees(Classifier):
     def _fit_variants(
         self, rows: DataFrame, variants: Sequence[BoostingRules]
     ) -> dict[int, list[Ensemble]]:
-        spark = rows.sparkSession
         examples = self.examples(rows)
         edges = feature_edges(examples, self.max_bins)
         layouts = {split: BinLayout(own) for split, own in edges.items()}
-        bins = map_matrices(spark, _bin, "array<short>", edges, F.col(SPLIT), F.col("features"))
-        alike = examples.withColumn("features", bins).groupBy(SPLIT, "features", "label")
         with temporary_tables():
-            counts = store(alike.count()).frame
+            counts = store(with_bins(examples, edges).groupBy(SPLIT, "bins", "label").count()).frame
             shapes = training_shapes(counts)
             boosters = boost(counts, shapes, layouts, variants)
-        return {
-            split: [Ensemble(np.array(own.classes), own.width, t) for t in boosters[split].results()]
-            for split, own in shapes.items()
-        }
+
+        def ensembles(shape: TrainingShape, booster: Booster) -> list[Ensemble]:
+            classes = np.array(shape.classes)
+            return [Ensemble(classes, shape.width, trees) for trees in booster.results()]
+
+        return {split: ensembles(shape, boosters[split]) for split, shape in shapes.items()}
 
 
 @dataclass(frozen=True)
@@ -144,7 +143,3 @@ class BoostedTreesModel(SplitModel):
         ensemble = self.ensembles[WHOLE]
         used = ensemble.trees.feature[ensemble.trees.inner_nodes()]
         return np.bincount(used, minlength=ensemble.width).tolist()
-
-
-def _bin(edges: Sequence[np.ndarray], matrix: np.ndarray) -> pa.Array:
-    return from_matrix(binned(edges, matrix))

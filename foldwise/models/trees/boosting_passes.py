@@ -19,9 +19,9 @@ from pyspark.sql import functions as F
 
 from foldwise.functions.numeric import hash_bucket
 from foldwise.models.base import TrainingShape
+from foldwise.models.trees.binning import bin_matrix
 from foldwise.models.trees.gradient_steps import BinLayout, Block, Booster, BoostingRules
 from foldwise.operators.splits import SPLIT
-from foldwise.runtime.arrow import to_matrix
 from foldwise.runtime.blocks import Generations, cached_blocks, sum_by_key
 from foldwise.runtime.limits import block_capacity
 from foldwise.runtime.sharing import shared
@@ -40,12 +40,12 @@ def boost(
     layouts: dict[int, BinLayout],
     variants: Sequence[BoostingRules],
 ) -> dict[int, Booster]:
-    """Each split's finished booster, from the ``count`` per binned ``features`` and ``label``."""
+    """Each split's finished booster, from the ``count`` per ``bins`` and ``label``."""
     spark = counts.sparkSession
     fill = [shape.rows / block_capacity(spark, shape.width) for shape in shapes.values()]
     blocks = math.ceil(max(fill, default=1))
     tasks = min(blocks * len(shapes), max(task_count(spark), math.ceil(sum(fill))))
-    numbered = counts.withColumn("block", F.col(SPLIT) * blocks + hash_bucket(blocks, "features"))
+    numbered = counts.withColumn("block", F.col(SPLIT) * blocks + hash_bucket(blocks, "bins"))
     boosters = {
         split: Booster(variants, layouts[split], len(shape.classes))
         for split, shape in shapes.items()
@@ -77,7 +77,7 @@ def _block(problem: Broadcast, rows: pa.Table) -> _Scored:
     """Gather the counts of each combination of bins, in an order that a retry repeats."""
     split = rows[SPLIT][0].as_py()
     shape, layout = (by_split[split] for by_split in problem.value)
-    as_bytes = to_matrix(rows["features"], np.uint8).view(f"V{shape.width}").ravel()
+    as_bytes = bin_matrix(rows["bins"]).view(f"V{shape.width}").ravel()
     distinct, row = np.unique(as_bytes, return_inverse=True)
     counts = np.zeros((len(shape.classes), len(distinct)))
     counts[np.searchsorted(shape.classes, rows["label"]), row] = rows["count"]
@@ -90,7 +90,7 @@ def _rescored(finished: Broadcast, item: _Scored) -> _Scored:
 
 
 def _histograms(news: dict[int, tuple], item: _Scored) -> Iterator[tuple[int, np.ndarray]]:
-    """``news`` has each split's stages since the last refresh, growing stage and first open node."""
+    """``news`` has per split the stages since the refresh, the growing one and its open nodes."""
     split, block, scores = item
     if split in news:
         recent, growing, first_open = news[split]

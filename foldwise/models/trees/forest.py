@@ -20,8 +20,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from foldwise.models.base import Candidates, Classifier, training_shapes
-from foldwise.models.trees.binning import MOST_EDGES, feature_edges
-from foldwise.models.trees.histograms import SplitRules
+from foldwise.models.trees.binning import MOST_EDGES, feature_edges, with_bins
+from foldwise.models.trees.histograms import MOST_WEIGHT, SplitRules
 from foldwise.models.trees.levels import Growth, bag_weights
 from foldwise.models.trees.voting import Jury, verdicts
 from foldwise.operators.splits import SPLIT, WHOLE
@@ -70,15 +70,17 @@ class RandomForest(Classifier):
     def fit_splits(self, rows: DataFrame) -> ForestModel:
         with temporary_tables() as scope:
             examples = store(self.examples(rows, self.draw(), kind="float")).frame
-            shapes = training_shapes(examples)
-            if not shapes:
+            edges = feature_edges(examples, self.max_bins)
+            if not edges:
                 raise ValueError("a forest needs rows to learn from")
+            binned = store(self._with_copies(with_bins(examples, edges))).frame
+            shapes = training_shapes(binned)
             classes = sorted({label for shape in shapes.values() for label in shape.classes})
             rules = {split: self._rules(own.width, len(classes)) for split, own in shapes.items()}
             most_rows = max(shape.rows for shape in shapes.values())
             share = self.sample_share if self.resamples else None
             growth = Growth(rules, classes, most_rows, self.trees, share, self.seed)
-            forest = scope.keep(growth.run(examples, feature_edges(examples, self.max_bins)))
+            forest = scope.keep(growth.run(binned, edges))
         return ForestModel(self, classes, forest)
 
     def predict_candidates(
@@ -107,6 +109,10 @@ class RandomForest(Classifier):
         """The number from which every tree works out how often it draws the row."""
         return F.xxhash64(F.lit(self.seed), *self.id_cols).alias("draw")
 
+    def _with_copies(self, binned: DataFrame) -> DataFrame:
+        """Each row has resamples of its own, so it stands only for itself."""
+        return binned.withColumn("copies", F.lit(1))
+
     def _rules(self, width: int, classes: int) -> SplitRules:
         return SplitRules(
             width,
@@ -127,6 +133,14 @@ class ExtraTrees(RandomForest):
     resamples: ClassVar[bool] = False
     random_thresholds: ClassVar[bool] = True
 
+    def _with_copies(self, binned: DataFrame) -> DataFrame:
+        """Equal rows are merged, so with few features the passes hardly grow with the table."""
+        merged = binned.groupBy(SPLIT, "bins", "label").count()
+        left = F.explode(F.sequence("count", F.lit(1), F.lit(-MOST_WEIGHT)))
+        pieces = merged.withColumn("left", left)
+        draw, copies = F.xxhash64("bins", "label", "left"), F.least("left", F.lit(MOST_WEIGHT))
+        return pieces.select(SPLIT, "bins", "label", draw.alias("draw"), copies.alias("copies"))
+
 
 @dataclass
 class ForestModel(SplitModel):

@@ -16,8 +16,11 @@ import numpy as np
 from foldwise.functions.hashing import scramble
 from foldwise.models.trees.binning import MOST_EDGES
 
-# A tree draws a row fewer than 2 to the power of this many times.
-WEIGHT_BITS = 4
+# A row of a block stands for at most this many rows of the table.
+_WEIGHT_BITS = 15
+MOST_WEIGHT = (1 << _WEIGHT_BITS) - 1
+
+_BIN_BITS = 8
 
 # Nodes read their features off one of this many shuffled orders, from a random place on.
 _FEATURE_ORDERS = 128
@@ -120,21 +123,23 @@ class SplitRules:
         filled = np.flatnonzero(found != 0)
 
         # Each entry's weight rides below its cell, so that one plain sort gathers equal cells.
-        below_bin = self.class_bits + WEIGHT_BITS
-        of_row = (owners - np.arange(len(rows))) * tries << 8 + below_bin
-        of_row += labels << WEIGHT_BITS | nodes.weights
-        entries = np.sort(of_row[filled // tries] + ((filled << 8 | found[filled]) << below_bin))
-        cells = entries >> WEIGHT_BITS
+        below_bin = self.class_bits + _WEIGHT_BITS
+        of_row = ((owners - np.arange(len(rows))) * tries) << (_BIN_BITS + below_bin)
+        of_row += (labels << _WEIGHT_BITS) | nodes.weights
+        of_value = ((filled << _BIN_BITS) | found[filled]) << below_bin
+        entries = np.sort(of_row[filled // tries] + of_value)
+        cells = entries >> _WEIGHT_BITS
         first = np.flatnonzero(_begins_run(cells))
-        weights = np.add.reduceat(entries & (1 << WEIGHT_BITS) - 1, first)
+        weights = np.add.reduceat(entries & MOST_WEIGHT, first)
         packed = map(narrowed, (totals, cells[first], weights))
         return Histograms(nodes.keys, nodes.depths, *packed)
 
     def choose(self, parts: Sequence[Histograms], stuck: bool) -> Choices:
         """The best allowed split of every node, from the histograms of all blocks that reach it."""
         tries = self.width if stuck else self.tries
-        keys, depths, totals, cells, weights = Histograms.summed(parts, tries << 8 + self.class_bits)
-        labels, slots = cells & (1 << self.class_bits) - 1, cells >> self.class_bits
+        cells_per_node = tries << (_BIN_BITS + self.class_bits)
+        keys, depths, totals, cells, weights = Histograms.summed(parts, cells_per_node)
+        slots, labels = _unpacked(cells, self.class_bits)
         if self.random_thresholds:
             trial, cut, right = self._random_cuts(keys, totals, tries, slots, labels, weights)
         else:
@@ -162,9 +167,10 @@ class SplitRules:
 
     def _random_cuts(self, keys, totals, tries, slots, labels, weights) -> tuple[np.ndarray, ...]:
         """One cut per trial, uniform between its lowest and its highest bin."""
-        bins, begins = slots & 255, _begins_run(slots >> 8)
+        trials, bins = _unpacked(slots, _BIN_BITS)
+        begins = _begins_run(trials)
         first, own = np.flatnonzero(begins), np.cumsum(begins) - 1
-        trial = slots[first] >> 8
+        trial = trials[first]
         has_blanks = np.add.reduceat(weights, first) < totals.sum(axis=1)[trial // tries]
         low, high = np.where(has_blanks, 0, bins[first]), bins[np.roll(begins, -1)]
         draw = scramble(keys[trial // tries] ^ scramble((trial % tries + 1).astype(np.uint64)))
@@ -174,7 +180,7 @@ class SplitRules:
     def _all_cuts(self, slots, labels, weights) -> tuple[np.ndarray, ...]:
         """A cut halfway below every filled bin."""
         begins = _begins_run(slots)
-        trial, bins = slots[begins] >> 8, slots[begins] & 255
+        trial, bins = _unpacked(slots[begins], _BIN_BITS)
         counts = self._per_class(labels, np.cumsum(begins) - 1, weights, len(trial))
         is_first, running = _begins_run(trial), counts.cumsum(axis=1)
         last = np.flatnonzero(np.roll(is_first, -1))[np.cumsum(is_first) - 1]
@@ -221,6 +227,10 @@ def narrowed(counts: np.ndarray) -> np.ndarray:
     return counts.astype(np.min_scalar_type(-int(counts.max(initial=0)) - 1))
 
 
+def _unpacked(numbers: np.ndarray, low_bits: int) -> tuple[np.ndarray, np.ndarray]:
+    return numbers >> low_bits, numbers & ((1 << low_bits) - 1)
+
+
 def _begins_run(values: np.ndarray) -> np.ndarray:
     begins = np.ones(len(values), bool)
     begins[1:] = values[1:] != values[:-1]

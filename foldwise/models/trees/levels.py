@@ -10,19 +10,17 @@ from __future__ import annotations
 import math
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass, replace
-from functools import partial
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from pyspark import RDD, Broadcast, StorageLevel
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from foldwise.functions.hashing import scramble
 from foldwise.functions.numeric import hash_bucket
-from foldwise.models.trees.binning import MOST_EDGES, binned
+from foldwise.models.trees.binning import MOST_EDGES, bin_matrix
 from foldwise.models.trees.histograms import (
-    WEIGHT_BITS,
     Choices,
     Frontier,
     Histograms,
@@ -33,8 +31,7 @@ from foldwise.models.trees.histograms import (
 )
 from foldwise.models.trees.nodes import Trees
 from foldwise.operators.splits import SPLIT
-from foldwise.runtime.arrow import to_matrix
-from foldwise.runtime.blocks import Generations, cached_blocks
+from foldwise.runtime.blocks import Generations, cached_blocks, short_pass
 from foldwise.runtime.limits import block_capacity
 from foldwise.runtime.scratch import Stored, store
 from foldwise.runtime.sharing import shared
@@ -46,6 +43,9 @@ _VALUES_AT_ONCE = 1 << 21
 # Passes per Spark job. The blocks of all passes of a job are cached until it ends.
 _PASSES_AT_ONCE = 3
 
+# A resample holds a row more often than this with a chance below 1e-13.
+_MOST_DRAWS = 15
+
 _SCHEMA = f"{SPLIT} int, batch int, numbers array<long>, gains array<double>, trees binary"
 
 
@@ -53,7 +53,7 @@ def bag_weights(draws: np.ndarray, numbers: np.ndarray, share: float | None) ->
     """How often each tree draws each row: a Poisson number fixed by both, or else once."""
     if share is None:
         return np.ones((len(numbers), len(draws)), np.int8)
-    chances = [math.exp(-share) * share**n / math.factorial(n) for n in range(2**WEIGHT_BITS - 1)]
+    chances = [math.exp(-share) * share**n / math.factorial(n) for n in range(_MOST_DRAWS)]
     tickets = scramble(draws.view(np.uint64) + scramble(numbers.astype(np.uint64))[:, None])
     return np.searchsorted(np.cumsum(chances), tickets / 2.0**64).astype(np.int8)
 
@@ -82,9 +82,18 @@ class _Lane:
     frontiers: dict[int, dict[int, Frontier]]
 
 
+class _Block(NamedTuple):
+    number: int
+    empty_lane: _Lane
+    draws: np.ndarray
+    copies: np.ndarray
+
+
 @dataclass(frozen=True)
 class Growth:
-    """One forest of ``trees`` per split, from rows with ``features``, ``label`` and a ``draw``.
+    """One forest of ``trees`` per split, grown from a table of binned rows.
+
+    Those have ``bins``, a ``label``, a ``draw`` and the number of ``copies`` that they stand for.
 
     Attributes:
         rows: The number of rows in the largest split.
@@ -109,10 +118,10 @@ class Growth:
         tasks = plan.blocks * len(self.rules) * plan.lanes
         with (
             shared(spark, edges) as known,
-            cached_blocks(numbered, ["block", SPLIT], tasks, partial(plan._block, known)) as blocks,
+            cached_blocks(numbered, ["block", SPLIT], tasks, plan._block) as blocks,
             Generations(spark) as generations,
         ):
-            levels = plan._passes(generations, blocks.flatMap(plan._copies), tasks)
+            levels = plan._passes(generations, blocks.flatMap(plan._in_lanes), tasks)
             chosen = spark.sparkContext.union(levels).coalesce(tasks).keys().groupByKey(tasks)
             grown = chosen.map(lambda item: plan._assembled(*item[0], item[1], known.value))
             forest = store(spark.createDataFrame(grown, _SCHEMA))
@@ -129,28 +138,30 @@ class Growth:
         even_batches = min(self.trees, math.ceil(batches / lanes) * lanes)
         return replace(self, blocks=blocks, lanes=lanes, batches=even_batches)
 
-    def _passes(self, generations: Generations, copies: RDD, tasks: int) -> list[RDD]:
+    def _passes(self, generations: Generations, blocks: RDD, tasks: int) -> list[RDD]:
         """Grow until no node is open. Gives, per pass, the choices and the answers to the lanes."""
-        lanes, levels = generations.add(copies.partitionBy(tasks).mapValues(self._planted)), []
+        lanes, levels = generations.add(blocks.partitionBy(tasks).mapValues(self._planted)), []
         while True:
             for _ in range(_PASSES_AT_ONCE):
-                decided = lanes.flatMap(self._histograms).groupByKey(tasks).map(self._decide)
+                counted = short_pass(lanes).flatMap(self._histograms)
+                decided = short_pass(counted.groupByKey(tasks)).map(self._decide)
                 levels.append(decided.persist(StorageLevel.MEMORY_AND_DISK))
                 answers = decided.flatMap(lambda item: item[1]).partitionBy(tasks)
-                lanes = generations.add(lanes.cogroup(answers, tasks).mapValues(self._advanced))
+                told = short_pass(lanes.cogroup(answers, tasks))
+                lanes = generations.add(told.mapValues(self._advanced))
             if not lanes.filter(lambda item: any(item[1].frontiers.values())).count():
                 return levels
             generations.keep_latest()
 
-    def _block(self, edges: Broadcast, rows: pa.Table) -> tuple:
+    def _block(self, rows: pa.Table) -> _Block:
         split, block = rows[SPLIT][0].as_py(), rows["block"][0].as_py()
-        bins = binned(edges.value[split], to_matrix(rows["features"], np.float32))
-        lane = _Lane(split, bins, np.searchsorted(self.classes, rows["label"]), {})
-        return list(self.rules).index(split) * self.blocks + block, lane, rows["draw"].to_numpy()
+        number = list(self.rules).index(split) * self.blocks + block
+        bins, labels = bin_matrix(rows["bins"]), np.searchsorted(self.classes, rows["label"])
+        draws, copies = rows["draw"].to_numpy(), narrowed(rows["copies"].to_numpy())
+        return _Block(number, _Lane(split, bins, labels, {}), draws, copies)
 
-    def _copies(self, block: tuple) -> list[tuple[int, tuple]]:
-        number, lane, draws = block
-        return [(number * self.lanes + own, (own, lane, draws)) for own in range(self.lanes)]
+    def _in_lanes(self, block: _Block) -> list[tuple[int, tuple[int, _Block]]]:
+        return [(block.number * self.lanes + own, (own, block)) for own in range(self.lanes)]
 
     def _roots(self, split: int, batch: int) -> tuple[np.ndarray, np.ndarray]:
         """The numbers of a batch's trees and the keys of their roots."""
@@ -158,11 +169,13 @@ class Growth:
         forest = np.random.SeedSequence([self.seed, split]).generate_state(1, np.uint64)
         return numbers, scramble(forest + numbers.astype(np.uint64))
 
-    def _planted(self, copy: tuple[int, _Lane, np.ndarray]) -> _Lane:
-        (own, lane, draws), frontiers = copy, {}
+    def _planted(self, placed: tuple[int, _Block]) -> _Lane:
+        """The lane with all rows in the roots of its share of the batches."""
+        own, block = placed
+        lane, frontiers = block.empty_lane, {}
         for batch in range(own, self.batches, self.lanes):
             numbers, keys = self._roots(lane.split, batch)
-            weights = bag_weights(draws, numbers, self.share)
+            weights = bag_weights(block.draws, numbers, self.share) * block.copies
             tree, rows = np.nonzero(weights)
             sizes, depths = np.bincount(tree, minlength=len(keys)), np.zeros(len(keys), np.int16)
             roots = Frontier(keys, depths, sizes, narrowed(rows), weights[tree, rows])

@@ -101,12 +101,20 @@ def test_trees_are_independent_and_the_same_in_one_block_or_many(spark, request,
     forest, rows = kind(trees=40, max_depth=4), examples(spark, matrix, labels)
     in_one_block = outlines(forest.fit(rows))
     request.getfixturevalue("tight_limits")
-    assert outlines(forest.fit(rows.repartition(7).sortWithinPartitions(F.desc("id")))) == in_one_block
+    reordered = rows.repartition(7).sortWithinPartitions(F.desc("id"))
+    assert outlines(forest.fit(reordered)) == in_one_block
     assert len({tree[2:4] for tree in in_one_block}) > 20 and len(set(in_one_block)) == 40
     bags = bags_of(forest, rows) if forest.resamples else np.ones((40, 600))
     assert [tree[:2] for tree in in_one_block] == [tuple(np.bincount(labels, bag)) for bag in bags]
 
 
+def test_merged_rows_keep_their_whole_weight(spark):
+    label = (F.col("id") % 10 == 0).cast("int")
+    rows = spark.range(100_000).withColumns({"features": F.array(label), "label": label})
+    (tree,) = outlines(ExtraTrees(trees=1).fit(rows))
+    assert [tree[:2], tree[4][:2], tree[5][:2]] == [(90_000, 10_000), (90_000, 0), (0, 10_000)]
+
+
 def test_a_label_cannot_affect_the_trees_that_did_not_draw_its_row(spark, tight_limits):
     matrix, labels = blobs(250, 2, seed=2)
     forest, flipped = RandomForest(trees=20, max_depth=5), np.append(1 - labels[0], labels[1:])
