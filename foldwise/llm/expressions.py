@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+import json
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -15,6 +16,11 @@ def or_empty(text: Column | str) -> Column:
     return F.coalesce(text, F.lit(""))
 
 
+def constant(value: object, kind: str) -> Column:
+    """Nested lists and dictionaries as one literal of the type ``kind``."""
+    return F.from_json(F.lit(json.dumps(value)), kind)
+
+
 def matches_of(text: Column, pattern: str) -> Column:
     """The leftmost, non-overlapping matches of a pattern."""
     return F.regexp_extract_all(text, F.lit(pattern), 0)
@@ -33,10 +39,16 @@ def bind(value: Column, body: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), lambda bound: body(bound))[0]
 
 
-def successors(items: Column, combine: Callable[[Column, Column], Column]) -> Column:
-    """``combine`` of each element and the next one, so one value fewer than there are elements."""
-    pairs = F.greatest(F.size(items) - 1, F.lit(0))
-    return F.zip_with(F.slice(items, 1, pairs), F.slice(items, 2, pairs), combine)
+def successors(
+    items: Column, combine: Callable[[Column, Column], Column], distance: int = 1
+) -> Column:
+    """``combine`` of each element and the one ``distance`` places on, as far as there is one."""
+
+    def paired(own: Column) -> Column:
+        pairs = F.greatest(F.size(own) - distance, F.lit(0))
+        return F.zip_with(F.slice(own, 1, pairs), F.slice(own, 1 + distance, pairs), combine)
+
+    return bind(items, paired)
 
 
 def running(numbers: Column, combine: Callable[[Column, Column], Column]) -> Column:
@@ -62,3 +74,10 @@ def unused_name(rows: DataFrame, stem: str) -> str:
     while name in taken:
         name += "_"
     return name
+
+
+def with_fields(rows: DataFrame, struct: Column, names: Sequence[str]) -> DataFrame:
+    """Add, or replace, a column for each of these fields of a struct, which is computed once."""
+    whole = unused_name(rows, "fields")
+    fields = {name: F.col(whole)[name] for name in names}
+    return rows.withColumn(whole, struct).withColumns(fields).drop(whole)

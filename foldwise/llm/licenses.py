@@ -1,34 +1,27 @@
 """Finding licence texts and notices by the Dice coefficient of their word bigrams.
 
 A notice is a small part of its document, so the whole text and each of its paragraphs, lines and
-sentences are compared with the templates. These are constants of the plan: the scan is one native
-expression per row, without a join or a shuffle.
+sentences are compared with the templates. Size bounds prune the templates twice, without losing a
+match: by what the whole text could share with them, which spares most texts from being cut into
+parts at all, and then by the size of each part. The templates are constants of the plan, so the
+scan is one native expression per row, without a join or a shuffle.
 """
 
 from __future__ import annotations
 
-import json
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from foldwise.llm.expressions import bind, matches_of, or_empty, successors
+from foldwise.llm.expressions import bind, constant, matches_of, or_empty, successors
 from foldwise.llm.license_templates import TEMPLATES
 
 # What separates paragraphs, lines and sentences.
 _BREAKS = (r"\n[^\p{L}\p{N}\n]*+\n", r"\n", r"[.!?]\s")
 
 
-def bigrams_of(text: Column) -> Column:
-    """Distinct pairs of adjacent words, whatever their case, punctuation and British spelling."""
-    normal = F.replace(F.lower(text), F.lit("licence"), F.lit("license"))
-    return bind(
-        matches_of(normal, r"[\p{L}\p{N}]+"),
-        lambda words: F.array_distinct(successors(words, lambda a, b: F.concat_ws(" ", a, b))),
-    )
-
-
 def with_licenses(
     documents: DataFrame,
     text_col: str = "text",
@@ -40,45 +33,92 @@ def with_licenses(
     ``templates`` pairs licence names with wordings. Each part of a text counts for the template it
     is most like, if their coefficient reaches ``least_percent``. A licence is listed once, with its
     best coefficient, and ties go to the name that sorts first. Null and empty texts list nothing,
-    and repeated rows are each scanned.
+    repeated rows are each scanned, and an empty table stays empty.
     """
     if not 0 < least_percent <= 100:
         raise ValueError("least_percent must lie between 1 and 100")
-    known, vocabulary = _compiled(documents.sparkSession, templates)
-    text = or_empty(text_col)
-    parts = F.array_distinct(F.concat(F.array(text), *[F.split(text, at) for at in _BREAKS]))
+    scanner = _Scanner.of(documents.sparkSession, templates, least_percent)
+    return documents.withColumn("licenses", bind(scanner.matches(or_empty(text_col)), _once_each))
+
+
+def bigrams_of(text: Column) -> Column:
+    """The pairs of adjacent words, whatever their case, punctuation and British spelling."""
+    normal = F.regexp_replace(F.lower(text), "licence", "license")
+    words = matches_of(normal, r"[\p{L}\p{N}]+")
+    return successors(words, lambda one, two: F.concat_ws(" ", one, two))
+
+
+@dataclass(frozen=True)
+class _Scanner:
+    """The ``templates``, each a ``license`` with its distinct ``bigrams``, and their union."""
+
+    templates: Column
+    vocabulary: list[str]
+    least_percent: int
 
-    def best_match(bigrams: Column) -> Column:
-        familiar = F.filter(bigrams, lambda bigram: bigram.isin(vocabulary))
-        size = F.size(bigrams)
-        return bind(familiar, lambda own: _best_template(known, own, size, least_percent))
+    @classmethod
+    def of(
+        cls, spark: SparkSession, templates: Sequence[tuple[str, str]], least_percent: int
+    ) -> _Scanner:
+        """Spark splits the wordings, so that they are normalized just as the texts are."""
+        wordings = constant([wording for _, wording in templates], "array<string>")
+        split = F.transform(wordings, lambda wording: F.array_distinct(bigrams_of(wording)))
+        bigrams = spark.range(1, numPartitions=1).select(split).first()[0]
+        entries = [{"license": name, "bigrams": own} for (name, _), own in zip(templates, bigrams)]
+        known = constant(entries, "array<struct<license: string, bigrams: array<string>>>")
+        return cls(known, sorted(set().union(*bigrams)), least_percent)
 
-    found = F.transform(parts, lambda part: bind(bigrams_of(part), best_match))
-    return documents.withColumn("licenses", bind(F.sort_array(F.array_compact(found)), _once_each))
+    def matches(self, text: Column) -> Column:
+        """``(minus_dice, license)`` for each part that is like a template, in ascending order."""
 
+        def search_parts(candidates: Column) -> Column:
+            parts = F.concat(F.array(text), *[F.split(text, at) for at in _BREAKS])
+            best = F.transform(F.array_distinct(parts), lambda part: self._best(candidates, part))
+            found = F.sort_array(F.array_compact(best))
+            return F.when(F.size(candidates) > 0, found).otherwise(F.array())
 
-def _best_template(templates: Column, familiar: Column, size: Column, least_percent: int) -> Column:
-    """For a part with ``size`` bigrams, of which ``familiar`` occur in some template."""
+        return bind(bind(self._familiar(bigrams_of(text)), self._candidates), search_parts)
 
-    def reaches(shared: Column, template: Column) -> Column:
-        both = (size + F.size(template.bigrams)).cast("long")
-        return 200 * shared.cast("long") >= least_percent * both
+    def _familiar(self, bigrams: Column) -> Column:
+        """The distinct bigrams that some template has too."""
+        return F.array_distinct(F.filter(bigrams, lambda bigram: bigram.isin(self.vocabulary)))
 
-    def within_size_bounds(template: Column) -> Column:
-        return reaches(F.least(F.size(familiar), F.size(template.bigrams)), template)
+    def _candidates(self, familiar: Column) -> Column:
+        """The templates that a part would match if it held only what the text shares with them."""
 
-    def match(template: Column) -> Column:
-        def result(shared: Column) -> Column:
-            dice = 2 * shared / (size + F.size(template.bigrams))
-            ranked = F.struct((-dice).alias("minus_dice"), template.license.alias("license"))
-            return F.when(reaches(shared, template), ranked)
+        def suffices(shared: Column, template: Column) -> Column:
+            return bind(shared, lambda count: self._reaches(count, count, template))
 
-        return bind(F.size(F.array_intersect(familiar, template.bigrams)), result)
+        def is_possible(template: Column) -> Column:
+            shared = F.size(F.array_intersect(familiar, template.bigrams))
+            return suffices(F.size(familiar), template) & suffices(shared, template)
 
-    # Even a template made of just the familiar bigrams would fall short for most parts.
-    possible = 200.0 * F.size(familiar) >= float(least_percent) * (size + F.size(familiar))
-    best = F.array_min(F.transform(F.filter(templates, within_size_bounds), match))
-    return F.when(possible & (size > 0), best)
+        return F.filter(self.templates, is_possible)
+
+    def _best(self, candidates: Column, part: Column) -> Column:
+        def best_for(bigrams: Column) -> Column:
+            size = F.size(bigrams)
+
+            def has_similar_size(template: Column) -> Column:
+                return self._reaches(F.least(size, F.size(template.bigrams)), size, template)
+
+            def match(template: Column) -> Column:
+                shared = F.size(F.array_intersect(bigrams, template.bigrams))
+                return bind(shared, lambda count: self._ranked(count, size, template))
+
+            return F.array_min(F.transform(F.filter(candidates, has_similar_size), match))
+
+        return bind(F.array_distinct(bigrams_of(part)), best_for)
+
+    def _ranked(self, shared: Column, size: Column, template: Column) -> Column:
+        dice = 2 * shared / (size + F.size(template.bigrams))
+        ranked = F.struct((-dice).alias("minus_dice"), template.license.alias("license"))
+        return F.when(self._reaches(shared, size, template), ranked)
+
+    def _reaches(self, shared: Column, size: Column, template: Column) -> Column:
+        """Whether a part of ``size`` bigrams, ``shared`` of them with the template, matches it."""
+        both = size.cast("long") + F.size(template.bigrams)
+        return (shared > 0) & (200 * shared.cast("long") >= self.least_percent * both)
 
 
 def _once_each(ranked: Column) -> Column:
@@ -87,14 +127,3 @@ def _once_each(ranked: Column) -> Column:
         return F.struct(name.alias("license"), (-first.minus_dice).alias("dice"))
 
     return F.transform(F.array_distinct(ranked.license), best_of)
-
-
-def _compiled(
-    spark: SparkSession, templates: Sequence[tuple[str, str]]
-) -> tuple[Column, list[str]]:
-    """The templates' bigrams as one constant, and their union, made just as those of the texts."""
-    wordings = F.from_json(F.lit(json.dumps([text for _, text in templates])), "array<string>")
-    bigrams = spark.range(0, 1, 1, 1).select(F.transform(wordings, bigrams_of)).first()[0]
-    entries = [{"license": name, "bigrams": own} for (name, _), own in zip(templates, bigrams)]
-    kind = "array<struct<license: string, bigrams: array<string>>>"
-    return F.from_json(F.lit(json.dumps(entries)), kind), sorted(set().union(*bigrams))

@@ -6,13 +6,11 @@ In a format, ``#`` stands for a digit, ``%`` for a hexadecimal digit, ``~`` for
 
 from __future__ import annotations
 
-import json
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from foldwise.functions.numeric import hash_bucket
-from foldwise.llm.expressions import matches_of
+from foldwise.llm.expressions import constant, matches_of
 
 _DIGITS, _LETTERS = "0123456789", "abcdefghijklmnopqrstuvwxyz"
 _ALPHABETS = {
@@ -91,8 +89,8 @@ def synthetic_examples(spark: SparkSession, count: int = 12_000, seed: int = 0)
         signs = matches_of(pick(options, F.lit(purpose)), "(?s).")
         return F.array_join(F.transform(signs, draw), "").alias(purpose)
 
-    alphabets = _constant({k: list(v) for k, v in _ALPHABETS.items()}, "map<string, array<string>>")
-    cases = _constant(
+    alphabets = constant({k: list(v) for k, v in _ALPHABETS.items()}, "map<string, array<string>>")
+    cases = constant(
         [dict(zip(("kind", "leads", "formats"), case)) for case in _CASES],
         "array<struct<kind: string, leads: array<string>, formats: array<string>>>",
     )
@@ -101,7 +99,7 @@ def synthetic_examples(spark: SparkSession, count: int = 12_000, seed: int = 0)
         case.kind.alias("kind"),
         filled(case.leads, "lead"),
         filled(case.formats, "value"),
-        filled(_constant(_ENDINGS, "array<string>"), "ending"),
+        filled(constant(_ENDINGS, "array<string>"), "ending"),
     )
     end = F.length("lead") + F.length("value")
     span = F.struct("kind", F.length("lead").alias("start"), end.alias("end"))
@@ -110,7 +108,3 @@ def synthetic_examples(spark: SparkSession, count: int = 12_000, seed: int = 0)
         F.concat("lead", "value", closing_quote, "ending").alias("text"),
         F.filter(F.array(span), lambda own: own.kind.isNotNull()).alias("spans"),
     )
-
-
-def _constant(value: object, kind: str) -> Column:
-    return F.from_json(F.lit(json.dumps(value)), kind)
