@@ -10,13 +10,20 @@ from __future__ import annotations
 import logging
 import time
 from collections.abc import Callable, Mapping, Sequence
-from dataclasses import dataclass
-from functools import reduce
+from dataclasses import dataclass, field, replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from foldwise.llm.expressions import SPACE, WORD, bind, or_empty, successors, words_of
+from foldwise.llm.expressions import (
+    WORD,
+    bind,
+    matches_of,
+    or_empty,
+    successors,
+    with_fields,
+    words_of,
+)
 from foldwise.runtime.scratch import store, temporary_tables
 
 log = logging.getLogger(__name__)
@@ -27,37 +34,60 @@ WINDOW_WORDS = 8
 _LEAST_SECONDS = 0.005
 
 
+@dataclass(frozen=True)
+class Measures:
+    """What a rule may ask about one text: ``MEASURES`` by name, each computed only if asked for.
+
+    Nearly all of them need the ``words``, so those are split once for the whole cascade.
+    """
+
+    text: Column
+    words: Column
+    known: Mapping[str, Column] = field(default_factory=dict)
+
+    def __getitem__(self, name: str) -> Column:
+        return self.known[name] if name in self.known else MEASURES[name](self).cast("long")
+
+    @property
+    def lines(self) -> Column:
+        """The lines that hold a word."""
+        return F.filter(F.split(self.text, "\n"), lambda line: line.rlike(WORD))
+
+
 def _characters(text: Column, character_class: str) -> Column:
-    return F.length(text) - F.length(F.regexp_replace(text, f"{character_class}+", ""))
+    return F.length(F.array_join(matches_of(text, f"{character_class}+"), ""))
 
 
-def _duplicate_lines(text: Column) -> Column:
-    """Lines that hold a word and equal an earlier line."""
-    lines = F.filter(F.split(text, "\n"), lambda line: line.rlike(WORD))
-    return bind(lines, lambda own: F.size(own) - F.size(F.array_distinct(own)))
+def _duplicates(items: Column) -> Column:
+    """Elements that equal an earlier one."""
+    return bind(items, lambda own: F.size(own) - F.size(F.array_distinct(own)))
 
 
-def _echoed_words(text: Column) -> Column:
-    """Words that equal the word before them."""
-    echoes = bind(words_of(text), lambda words: successors(words, lambda one, two: one == two))
-    return F.size(F.array_remove(echoes, False))
+def _echoes(items: Column) -> Column:
+    """Elements that equal the one just before them."""
+    return F.size(F.array_remove(successors(items, lambda one, two: one == two), False))
 
 
-def _repeated_words(text: Column) -> Column:
+def _repeated_words(words: Column) -> Column:
     """Words inside any window of ``WINDOW_WORDS`` that the text holds twice or more."""
+    # Distinct hashes prove distinct windows, which spares most texts the exact comparison.
+    may_repeat = _duplicates(_window_hashes(words)) > 0
+    return F.when(may_repeat, bind(_repeated_starts(words), _covered_words)).otherwise(0)
 
-    def count(words: Column) -> Column:
-        starts = F.sequence(F.lit(1), F.size(words) - (WINDOW_WORDS - 1))
-        hashes = F.transform(starts, lambda start: F.xxhash64(F.slice(words, start, WINDOW_WORDS)))
-        # Distinct hashes prove distinct windows, which spares most texts the exact comparison.
-        none_repeats = F.size(F.array_distinct(hashes)) == F.size(words) - (WINDOW_WORDS - 1)
-        exact = bind(_repeated_starts(words, starts), _covered_words)
-        return F.when((F.size(words) <= WINDOW_WORDS) | none_repeats, 0).otherwise(exact)
 
-    return bind(words_of(text), count)
+def _window_hashes(words: Column) -> Column:
+    """A hash of every window, built up from those of pairs and then of ever longer stretches."""
+    hashes, covered = words, 1
+    while covered < WINDOW_WORDS:
+        step = min(covered, WINDOW_WORDS - covered)
+        hashes = successors(hashes, lambda one, two: F.xxhash64(one, two), step)
+        covered += step
+    return hashes
 
 
-def _repeated_starts(words: Column, starts: Column) -> Column:
+def _repeated_starts(words: Column) -> Column:
+    """Where the windows begin that the text holds more than once, in ascending order."""
+
     def window(start: Column) -> Column:
         passage = F.array_join(F.slice(words, start, WINDOW_WORDS), " ")
         return F.struct(passage.alias("passage"), start.alias("start"))
@@ -65,7 +95,8 @@ def _repeated_starts(words: Column, starts: Column) -> Column:
     def both_if_equal(one: Column, two: Column) -> Column:
         return F.when(one.passage == two.passage, F.array(one.start, two.start))
 
-    equal = bind(F.sort_array(F.transform(starts, window)), lambda w: successors(w, both_if_equal))
+    windows = F.transform(F.sequence(F.lit(1), F.size(words) - (WINDOW_WORDS - 1)), window)
+    equal = successors(F.sort_array(windows), both_if_equal)
     return F.sort_array(F.flatten(F.array_compact(equal)))
 
 
@@ -75,24 +106,25 @@ def _covered_words(starts: Column) -> Column:
     return F.when(F.size(starts) > 0, covered).otherwise(0)
 
 
-MEASURES: Mapping[str, Callable[[Column], Column]] = {
-    "n_words": lambda text: F.size(words_of(text)),
-    "word_chars": lambda text: F.length(F.regexp_replace(text, SPACE, "")),
-    "n_symbols": lambda text: _characters(text, r"[#*$%&|<>]"),
-    "n_capitals": lambda text: _characters(text, r"\p{Lu}"),
-    "n_dup_lines": _duplicate_lines,
-    "n_lines": lambda text: F.regexp_count(text, F.lit(f"{WORD}[^\\n]*")),
-    "n_echoed_words": _echoed_words,
-    "n_repeat_words": _repeated_words,
+MEASURES: Mapping[str, Callable[[Measures], Column]] = {
+    "n_chars": lambda of: F.length(of.text),
+    "n_words": lambda of: F.size(of.words),
+    "word_chars": lambda of: F.length(F.array_join(of.words, "")),
+    "n_symbols": lambda of: _characters(of.text, r"[#*$%&|<>]"),
+    "n_capitals": lambda of: _characters(of.text, r"\p{Lu}"),
+    "n_lines": lambda of: F.size(of.lines),
+    "n_dup_lines": lambda of: _duplicates(of.lines),
+    "n_echoed_words": lambda of: _echoes(of.words),
+    "n_repeat_words": lambda of: _repeated_words(of.words),
 }
 
 
 @dataclass(frozen=True)
 class Rule:
-    """``rejects`` gets the ``MEASURES`` and the ``"text"`` by name. A null verdict keeps it."""
+    """A named test of a text's ``Measures``. A null verdict keeps the text."""
 
     name: str
-    rejects: Callable[[Mapping[str, Column]], Column]
+    rejects: Callable[[Measures], Column]
 
 
 def _outside(value: Column, low: float, high: float) -> Column:
@@ -107,19 +139,13 @@ RULES = (
     TOO_SHORT,
     REPETITIVE,
     Rule("symbols", lambda of: 10 * of["n_symbols"] > of["n_words"]),
-    Rule("shouting", lambda of: 5 * of["n_capitals"] > 2 * F.length(of["text"]).cast("long")),
+    Rule("shouting", lambda of: 5 * of["n_capitals"] > 2 * of["n_chars"]),
     Rule("stutter", lambda of: 100 * of["n_echoed_words"] > 30 * of["n_words"]),
     Rule("repeated_lines", lambda of: 2 * of["n_dup_lines"] > of["n_lines"]),
     Rule("word_length", lambda of: _outside(F.try_divide(of["word_chars"], of["n_words"]), 2, 12)),
 )
 
 
-def measures_of(text_col: str) -> dict[str, Column]:
-    """What a rule may ask about a text. Only what it does ask for is computed."""
-    text = or_empty(text_col)
-    return {"text": text} | {name: measure(text).cast("long") for name, measure in MEASURES.items()}
-
-
 def plan_cascade(
     documents: DataFrame,
     rules: Sequence[Rule] = RULES,
@@ -127,15 +153,18 @@ def plan_cascade(
     sample_rows: int = 2_000,
 ) -> list[Rule]:
     """The rules in the order in which they should run, judged on about ``sample_rows`` texts."""
-    measures = measures_of(text_col)
-    verdicts = [rule.rejects(measures).eqNullSafe(True) for rule in rules]
+
+    def all_verdicts(of: Measures) -> Column:
+        return F.array(*[rule.rejects(of).eqNullSafe(True) for rule in rules])
+
     fraction = min(1.0, sample_rows / max(documents.count(), 1))
     with temporary_tables():
         sample = store(documents.select(text_col).sample(fraction, seed=0).repartition(1)).frame
-        outcomes = sample.select(F.array(*verdicts).alias("verdicts")).groupBy("verdicts").count()
-        counts = {tuple(verdict): count for verdict, count in outcomes.collect()}
-        reading = _seconds(sample, F.octet_length(text_col) > 0)
-        costs = [max(_seconds(sample, verdict) - reading, _LEAST_SECONDS) for verdict in verdicts]
+        outcomes = sample.select(_measuring(text_col, all_verdicts).alias("verdicts"))
+        counts = {tuple(key): n for key, n in outcomes.groupBy("verdicts").count().collect()}
+        splitting = _seconds(sample, _measuring(text_col, MEASURES["n_words"]))
+        timings = [_seconds(sample, _measuring(text_col, rule.rejects)) for rule in rules]
+    costs = [max(seconds - splitting, _LEAST_SECONDS) for seconds in timings]
     order = order_by_yield(counts, costs)
     log.info("quality cascade: %s", ", ".join(f"{rules[i].name} {costs[i]:.3f} s" for i in order))
     return [rules[index] for index in order]
@@ -170,25 +199,34 @@ def with_quality(
     ``rejected_by`` names the first rule of the cascade that rejects the text. A null text counts as
     empty, repeated rows are each judged, and columns with the names of the new ones are replaced.
     """
-    measures = measures_of(text_col)
-    reported = documents.withColumns({name: measures[name] for name in report})
-    first = _first_rejection(cascade, measures | {name: F.col(name) for name in report})
-    return reported.withColumn("rejected_by", first).withColumn("kept", F.isnull("rejected_by"))
+
+    def judge(of: Measures) -> Column:
+        def with_verdict(reported: Column) -> Column:
+            informed = replace(of, known={name: reported[name] for name in report})
+            return reported.withField("rejected_by", _first_rejection(cascade, informed))
+
+        return bind(F.struct(*[of[name].alias(name) for name in report]), with_verdict)
+
+    judged = with_fields(documents, _measuring(text_col, judge), [*report, "rejected_by"])
+    return judged.withColumn("kept", F.isnull("rejected_by"))
 
 
 def drop_low_quality(
     documents: DataFrame, cascade: Sequence[Rule], text_col: str = "text"
 ) -> DataFrame:
     """The rows that no rule rejects, with their columns unchanged."""
-    return documents.where(_first_rejection(cascade, measures_of(text_col)).isNull())
+    return documents.where(_measuring(text_col, lambda of: _first_rejection(cascade, of).isNull()))
+
+
+def _measuring(text_col: str, compute: Callable[[Measures], Column]) -> Column:
+    text = or_empty(text_col)
+    return bind(words_of(text), lambda words: compute(Measures(text, words)))
 
 
-def _first_rejection(cascade: Sequence[Rule], measures: Mapping[str, Column]) -> Column:
-    return reduce(
-        lambda cases, rule: cases.when(rule.rejects(measures), rule.name),
-        cascade,
-        F.when(F.lit(False), ""),
-    )
+def _first_rejection(cascade: Sequence[Rule], of: Measures) -> Column:
+    """``coalesce`` evaluates its arguments in order, and none after the first that has a value."""
+    names = [F.when(rule.rejects(of), rule.name) for rule in cascade]
+    return F.coalesce(*names, F.lit(None).cast("string"))
 
 
 def _seconds(sample: DataFrame, verdict: Column) -> float:

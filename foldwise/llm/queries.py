@@ -44,8 +44,7 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     documents = read_corpus_table(spark, data_dir, "documents").select("doc_id", "text")
     report = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
     judged = quality.with_quality(documents, quality.plan_cascade(documents), report=report)
-    measures = {name: F.col(name) for name in report}
-    base_failed = quality.TOO_SHORT.rejects(measures) | quality.REPETITIVE.rejects(measures)
+    base_failed = quality.TOO_SHORT.rejects(judged) | quality.REPETITIVE.rejects(judged)
     return judged.select("doc_id", *report, base_failed.alias("base_failed"), "kept")
 
 
