@@ -30,6 +30,9 @@ from foldwise.operators.tables import union_all
 from foldwise.runtime.scratch import Stored, store, temporary_tables
 from foldwise.runtime.tasks import in_parallel
 
+# As ``features_per_split``, this lets every split choose among all features.
+ALL_FEATURES = 2**31 - 1
+
 
 @dataclass
 class RandomForest(Classifier):
@@ -97,10 +100,12 @@ class RandomForest(Classifier):
             families[family][number] = forest
 
         def predict_family(family: dict[int, RandomForest]) -> DataFrame:
-            model = _enclosing(list(family.values())).fit(training)
             juries = [Jury(each.trees, each.max_depth, each.min_split) for each in family.values()]
             with_label = F.struct(*self.id_cols, self.label_col)
-            answers = model.verdicts(held_out, juries, with_label).select("*", "id.*")
+            with temporary_tables() as scope:
+                model = _enclosing(list(family.values())).fit(training)
+                judged = scope.keep(store(model.verdicts(held_out, juries, with_label)))
+            answers = judged.frame.select("*", "id.*")
             return self.per_candidate(answers, F.col("verdicts"), list(family))
 
         return union_all(in_parallel(training.sparkSession, predict_family, families.values()))

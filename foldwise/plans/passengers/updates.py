@@ -13,7 +13,7 @@ from foldwise.operators.lookup import without_known
 from foldwise.operators.tables import latest_per_key, union_all
 from foldwise.plans.passengers.inputs import ID, read_test, read_train
 from foldwise.plans.passengers.preparation import SURNAME
-from foldwise.runtime.scratch import store
+from foldwise.runtime.scratch import store, temporary_tables
 from foldwise.sources.batches import AppendTable, KeyedTable
 from foldwise.sources.outputs import JobOutput
 from foldwise.sources.schemas import MESSAGE_ORDER, PASSENGER_FIELDS
@@ -81,6 +81,7 @@ class SurnameCounts:
             counts._add_up(table.next_batch())
         return counts
 
+    @temporary_tables()
     def merge(self, passengers: DataFrame) -> None:
         """Count each passenger outside training once for every surname they show up with."""
         batch = self.table.next_batch()

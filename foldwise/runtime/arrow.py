@@ -13,7 +13,7 @@ from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import DataType
 
 from foldwise.runtime.sharing import require_shareable
-from foldwise.runtime.tasks import ship_package
+from foldwise.runtime.tasks import settle_worker, ship_package
 
 
 def to_matrix(arrays: pa.Array | pa.ChunkedArray, dtype: type = np.float64) -> np.ndarray:
@@ -55,6 +55,7 @@ def map_matrices(
     arrow_type = to_arrow_type(result_type)
 
     def evaluate(selectors: pa.Array, values: pa.Array) -> pa.Array:
+        settle_worker()
         keys = selectors.to_numpy()
         parts = []
         for key in np.unique(keys).tolist():

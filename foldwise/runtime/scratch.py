@@ -9,10 +9,11 @@ from __future__ import annotations
 import tempfile
 import threading
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 from dataclasses import dataclass, replace
+from functools import wraps
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -95,7 +96,7 @@ class Scope:
 
 @contextmanager
 def temporary_tables() -> Iterator[Scope]:
-    """Free the scratch tables that this thread stores inside the block when the block ends."""
+    """Free the scratch tables that are stored inside the block when the block ends."""
     scope = Scope(_scope.get())
     _scope.set(scope)
     try:
@@ -106,6 +107,17 @@ def temporary_tables() -> Iterator[Scope]:
             table.release()
 
 
+def frees_its_scratch(job: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+    """Make a job store its result, and free all other scratch tables that it made on the way."""
+
+    @wraps(job)
+    def run(*arguments: object, **settings: object) -> DataFrame:
+        with temporary_tables() as scope:
+            return scope.keep(store(job(*arguments, **settings))).frame
+
+    return run
+
+
 def shared_root(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``. Only a local session may do without it."""
     context = spark.sparkContext

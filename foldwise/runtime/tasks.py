@@ -7,6 +7,7 @@ import threading
 import zipfile
 from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 from functools import cache
 from importlib import resources
 from importlib.resources.abc import Traversable
@@ -48,7 +49,10 @@ def in_parallel(
 ) -> list[Result]:
     """Call ``work`` for every item from its own thread, so that their Spark jobs overlap."""
     with ThreadPoolExecutor(at_most) as pool:
-        pending = [pool.submit(inheritable_thread_target(spark)(work), item) for item in items]
+        pending = [
+            pool.submit(copy_context().run, inheritable_thread_target(spark)(work), item)
+            for item in items
+        ]
         return [future.result() for future in pending]
 
 

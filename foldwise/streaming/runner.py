@@ -14,6 +14,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from foldwise.functions.numeric import nan_to_null
 from foldwise.runtime import files
 from foldwise.runtime.limits import STREAM_BATCH_BYTES
+from foldwise.runtime.scratch import temporary_tables
 from foldwise.runtime.session import session_settings
 from foldwise.sources.batches import AppendTable
 from foldwise.sources.outputs import JobOutput
@@ -64,13 +65,14 @@ def once_per_batch(table: AppendTable, handle: BatchHandler) -> BatchHandler:
     """Wrap a batch handler whose last step writes that batch of ``table``.
 
     A batch that is replayed after a stop is not handled twice. It is still run to its end, since
-    a stateful stream must rebuild its state from it.
+    a stateful stream must rebuild its state from it. A batch's scratch tables end with it.
     """
 
     def guarded(rows: DataFrame, batch: int) -> None:
         if table.has(batch):
             rows.write.format("noop").mode("append").save()
         else:
-            handle(rows, batch)
+            with temporary_tables():
+                handle(rows, batch)
 
     return guarded

@@ -9,9 +9,10 @@ from pyspark.sql import functions as F
 from foldwise.runtime import files
 from foldwise.runtime.arrow import map_matrices
 from foldwise.runtime.limits import BROADCAST_BYTES, MODEL_BYTES
-from foldwise.runtime.scratch import store, temporary_tables
+from foldwise.runtime.scratch import frees_its_scratch, store, temporary_tables
 from foldwise.runtime.session import session_settings
 from foldwise.runtime.sharing import share
+from foldwise.runtime.tasks import in_parallel
 from foldwise.sources.raw_lines import file_headers, first_lines
 from foldwise.sources.schemas import PIXELS
 
@@ -49,3 +50,15 @@ def test_only_unkept_scratch_tables_are_freed(spark, tmp_path):
             named = store(spark.range(3), str(tmp_path / "named"))
         assert not files.exists(spark, spent.scratch_folder) and result.frame.count() == 2
     assert not files.exists(spark, result.scratch_folder) and named.frame.count() == 3
+
+
+def test_a_job_leaves_only_its_result_whichever_threads_it_used(spark):
+    made = []
+
+    @frees_its_scratch
+    def job():
+        made.extend(in_parallel(spark, lambda rows: store(spark.range(rows)), [2, 3]))
+        return made[0].frame.union(made[1].frame)
+
+    assert job().count() == 5
+    assert not any(files.exists(spark, table.scratch_folder) for table in made)

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import itertools
+import math
 import shutil
 
 import numpy as np
@@ -147,6 +149,17 @@ def test_the_forest_search_ranks_all_candidates(spark, small_data, tmp_path):
     check_search(spark, small_data, tmp_path, evaluation.grid_search_extra_trees, 300)
 
 
+def test_the_random_forest_search_names_its_settings(spark, small_data):
+    assert math.prod(map(len, evaluation.RANDOM_FOREST_GRID.values())) == 8064
+    corner = {name: own[:2] for name, own in evaluation.RANDOM_FOREST_GRID.items()}
+    corner["sample_share"] = [0.3]
+    found = evaluation.grid_search_random_forest(spark, small_data, grid=corner).toPandas()
+    settings = ["features_per_split", "max_depth", "resample_percent", "trees"]
+    means = found.set_index(settings).mean_accuracy.sort_index()
+    assert means.index.tolist() == list(itertools.product([0, 1], [-1, 1], [30], [10, 40]))
+    assert means[0, 1].mean() > means[1, 1].mean()
+
+
 @pytest.mark.slow
 @pytest.mark.parametrize(
     ("search", "candidates"),
