@@ -5,17 +5,23 @@ from __future__ import annotations
 import argparse
 import inspect
 import logging
-from collections.abc import Sequence
+from collections.abc import Callable, Mapping, Sequence
+
+from pyspark.sql import DataFrame
 
 from foldwise.plans.catalog import DEFAULT_JOB, all_jobs
 from foldwise.runtime.session import build_session
 from foldwise.sources.outputs import JobOutput
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
-    jobs = all_jobs()
+def main(
+    arguments: Sequence[str] | None = None,
+    jobs: Mapping[str, Callable[..., DataFrame]] | None = None,
+) -> None:
+    """Run one of the passenger and digit jobs, or else of ``jobs``, whose first is the default."""
+    jobs, default = (jobs, next(iter(jobs))) if jobs else (all_jobs(), DEFAULT_JOB)
     parser = argparse.ArgumentParser(prog="foldwise", description="Run a query or job on Spark.")
-    parser.add_argument("job", nargs="?", default=DEFAULT_JOB, choices=jobs, metavar="JOB")
+    parser.add_argument("job", nargs="?", default=default, choices=jobs, metavar="JOB")
     parser.add_argument("--input", help="folder of the input tables")
     parser.add_argument("--output", help="folder for the result and all else that the job writes")
     parser.add_argument("--model", help="folder of a saved model, for the jobs that only score")
