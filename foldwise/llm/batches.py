@@ -58,13 +58,6 @@ class Words:
         return cls(coded.dictionary, coded.indices.to_numpy(), owners.to_numpy())
 
 
-def scramble(values: np.ndarray) -> np.ndarray:
-    """A one-to-one mixing of unsigned 64-bit integers, with the constants of SplitMix64."""
-    values = (values ^ (values >> 30)) * 0xBF58476D1CE4E5B9
-    values = (values ^ (values >> 27)) * 0x94D049BB133111EB
-    return values ^ (values >> 31)
-
-
 def offsets_of(lengths: np.ndarray) -> np.ndarray:
     """Where consecutive runs of these lengths begin, and where the last one ends."""
     return np.concatenate([[0], np.cumsum(lengths, dtype=np.int64)])

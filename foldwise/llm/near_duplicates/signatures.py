@@ -10,7 +10,8 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
 
-from foldwise.llm.batches import Words, offsets_of, scramble
+from foldwise.functions.hashing import scramble
+from foldwise.llm.batches import Words, offsets_of
 
 PARITY_WORDS = 16
 

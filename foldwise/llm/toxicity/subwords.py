@@ -8,7 +8,8 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from foldwise.llm.batches import Words, offsets_of, scramble, slices
+from foldwise.functions.hashing import scramble
+from foldwise.llm.batches import Words, offsets_of, slices
 
 # Punctuation and symbols around a word. Those inside it stay, as they may stand in for letters.
 _SURROUNDING = r"^[^\pL\pN]+|[^\pL\pN\pM]+$"
