@@ -1,14 +1,22 @@
 """From raw documents to packed training sequences.
 
+Run it with ``python corpus_pipeline.py --input FOLDER --output FOLDER``.
+
 Each stage takes ``(spark, docs, sf_dir)`` and works on all that the one before it kept. ``sf_dir``
-is the folder of the input tables. All stages but the last give the columns that they were given.
+is the folder of the input tables. Every stage reads texts whole, however long they are, and gives
+no rows for an empty table. All but the last give back the columns that they were given; those that
+a stage does not mention pass through it unread, whatever their names, types and nulls.
 """
 
 from __future__ import annotations
 
+import uuid
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from foldwise.__main__ import main
 from foldwise.llm.near_duplicates.groups import NearDuplicates
 from foldwise.llm.packing import pack_documents
 from foldwise.llm.personal_data.redaction import redact
@@ -16,26 +24,41 @@ from foldwise.llm.personal_data.selector import default_selector
 from foldwise.llm.quality import drop_low_quality, plan_cascade
 from foldwise.llm.tables import read_corpus_table, toxicity_model
 from foldwise.llm.toxicity.classifier import drop_toxic
+from foldwise.runtime import files
 from foldwise.runtime.scratch import store, temporary_tables
 
+Stage = Callable[[SparkSession, DataFrame, str], DataFrame]
+
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop what a quality rule rejects, null and empty texts included."""
+    """Drop what a quality rule rejects, null and empty texts included.
+
+    Only the ``text`` counts, so repeated rows all stay or all go.
+    """
     return drop_low_quality(docs, plan_cascade(docs))
 
 
 def filter_toxicity(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop what the model of the folder's labels calls toxic. A null text counts as empty."""
+    """Drop what scores 0.5 or more under the model of the folder's labelled documents.
+
+    Only the ``text`` counts, a null one as empty, so repeated rows all stay or all go.
+    """
     return drop_toxic(docs, toxicity_model(spark, sf_dir))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the smallest id of each group of near copies. Texts without words all stay."""
+    """Keep the smallest ``doc_id`` of each group of near copies, and one of each repeated row.
+
+    Texts that are null or have no words, and rows without an id, are copies of nothing and stay.
+    """
     return NearDuplicates(shingle_words=5, least_percent=80).drop(docs)
 
 
 def redact_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace personal data by markers and bring ``n_chars`` up to date. Null texts stay null."""
+    """Replace personal data in ``text`` by markers, and bring ``n_chars`` up to date.
+
+    Every row stays, repeated ones too. A null text stays null and keeps its ``n_chars``.
+    """
     redacted = redact(docs, default_selector(spark))
     if "n_chars" not in docs.columns:
         return redacted
@@ -44,11 +67,15 @@ def redact_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """A row per piece of text with its place in a sequence. A text without words gets no place."""
+    """A row per piece of ``text``, with its ``doc_id`` and its place in a sequence.
+
+    Repeated rows and rows without an id are packed like any other, and pieces of equal length go by
+    their hashes. A text that is null or has no words is one piece without a place.
+    """
     return pack_documents(docs, with_texts=True)
 
 
-STAGES = [
+STAGES: list[tuple[str, Stage]] = [
     ("quality", filter_quality),
     ("toxicity", filter_toxicity),
     ("near_duplicates", drop_near_duplicates),
@@ -57,17 +84,27 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
+def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> DataFrame:
     """Filter, deduplicate, redact and pack all documents.
 
-    Each stage's result is written as Parquet to the shared checkpoint folder and read again, and
-    is freed as soon as the next one is complete.
+    Each stage's result is written as Parquet and read again. Under ``output_dir`` the results stay,
+    and a rerun goes on after the last complete one. Otherwise they lie in the shared checkpoint
+    folder, and each is freed as soon as the next one is complete.
     """
     docs, previous = read_corpus_table(spark, sf_dir, "documents"), None
-    for _, stage in STAGES:
+    for name, stage in STAGES:
+        if output_dir and (complete := files.committed_folders(spark, output_dir, f"{name}-")):
+            docs = spark.read.parquet(files.join(output_dir, complete[0]))
+            continue
+        # Every attempt has a folder of its own, so that none has to clear up after a stopped one.
+        path = files.join(output_dir, f"{name}-{uuid.uuid4().hex[:8]}") if output_dir else None
         with temporary_tables() as scope:
-            written = scope.keep(store(stage(spark, docs, sf_dir)))
+            written = scope.keep(store(stage(spark, docs, sf_dir), path))
         if previous:
             previous.release()
         docs, previous = written.frame, written
     return docs
+
+
+if __name__ == "__main__":
+    main(jobs={"pipeline": run})
