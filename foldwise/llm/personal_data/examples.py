@@ -6,6 +6,8 @@ In a format, ``#`` stands for a digit, ``%`` for a hexadecimal digit, ``~`` for
 
 from __future__ import annotations
 
+from typing import NamedTuple
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -27,52 +29,79 @@ _ENDINGS = ["", ".", " ~~~~ ~~", ", ~~~", ".\n~~~", "\n~~~~", ". ~~~", " ~~ ~~~~
 _CARDS = ["#" * 16, "#### #### #### ####", "####-####-####-####", "3### ###### #####"]
 _DIGESTS = ["%" * 18, "%" * 32, "%" * 40, "%" * 64]
 
-# The kind of personal data (none for a look-alike), what may lead up to it, and its formats.
+_NUMBERS_BEFORE = ["~~~ ", "~~ 20## ", "~~~ #.#.##.### "]
+_NUMBERS_AFTER = [" ~~~", " ## ~~~", " 1##.#.##.# ~~", " 1#/2# ~~"]
+
+
+class _Case(NamedTuple):
+    """A kind of personal data, or none for a look-alike, with its formats and surroundings."""
+
+    kind: str | None
+    leads: list[str]
+    formats: list[str]
+    endings: list[str] = _ENDINGS
+
+
 _CASES = [
-    (
+    _Case(
         "email",
         [*_PROSE, "contact ", "write to ", "email: "],
         ["~~~~ [at] ~~~~~ [dot] com", "~~~.~~~~(at)~~~~.org", "~~~~## at ~~~~~ dot net"],
     ),
-    ("ip", [*_PROSE, "host ", "client IP "], [":".join(["%%%%"] * 8), "2001:%%%::%%%%:%%"]),
-    ("card", [*_PROSE, "card number ", "Visa ", "paid by card: "], _CARDS),
-    ("card", _PROSE, _CARDS[:1]),
-    (
+    _Case("ip", [*_PROSE, "host ", "client IP "], [":".join(["%%%%"] * 8), "2001:%%%::%%%%:%%"]),
+    _Case("card", [*_PROSE, "card number ", "Visa ", "paid by card: "], _CARDS),
+    _Case("card", _PROSE, _CARDS[:1]),
+    _Case("card", _NUMBERS_BEFORE, _CARDS[:1], _NUMBERS_AFTER),
+    _Case("phone", _NUMBERS_BEFORE, ["+# (###) ###-####", "(###) ###-####"], _NUMBERS_AFTER),
+    _Case(
         "phone",
         [*_PROSE, "call ", "Tel. ", "phone: "],
         ["(###) ###-####", "###-###-####", "###.###.####", "0# ## ## ## ##", "0## #### ####"],
     ),
-    ("phone", _PROSE, ["+# (###) ###-####", "+## ## #######", "+## ### ####"]),
-    ("phone", ["call me on ", "phone: ", "Fax ", "mobile "], ["#" * 10, "###-####", "0### ######"]),
-    ("national_id", [*_PROSE, "SSN "], ["###-##-####"]),
-    ("national_id", ["SSN: ", "social security number "], ["#" * 9, "### ## ####"]),
-    (
+    _Case("phone", _PROSE, ["+# (###) ###-####", "+## ## #######", "+## ### ####"]),
+    _Case(
+        "phone",
+        ["call me on ", "phone: ", "Fax ", "mobile "],
+        ["#" * 10, "###-####", "0### ######"],
+    ),
+    _Case("national_id", [*_PROSE, "SSN "], ["###-##-####"]),
+    _Case("national_id", ["SSN: ", "social security number "], ["#" * 9, "### ## ####"]),
+    _Case(
         "iban",
         [*_PROSE, "IBAN ", "account: "],
         ["DE" + "#" * 20, "FR## #### #### #### #### #### ###", "GB## ^^^^ #### #### #### ##"],
     ),
-    (
+    _Case(
         "secret",
         ['token = "', "api_key: ", "secret='", "password=", "Bearer ", "ACCESS_KEY="],
         [*_DIGESTS, "#" + "*" * 23, "*" * 39 + "#"],
     ),
-    ("secret", ["password: ", "pwd=", 'passwd = "'], ["~~~~~~##", "*" * 10, "%" * 12]),
-    (
+    _Case("secret", ["password: ", "pwd=", 'passwd = "'], ["~~~~~~##", "*" * 10, "%" * 12]),
+    _Case(
         "secret",
         _PROSE,
         ["AKIA#" + "^" * 15, "ghp_#" + "*" * 35, "sk-#" + "*" * 31, "sk_live_" + "%" * 24],
     ),
-    (None, ["order ", "invoice no. ", "tracking number: ", "serial "], _CARDS),
-    (None, ["order ", "part no. ", "SKU: ", "invoice "], ["###-###-####", "###-##-####"]),
-    (None, [*_PROSE, "ISBN "], ["978-#-###-#####-#", "978" + "#" * 10, "#-###-#####-#"]),
-    (None, _PROSE, ["#" * 7, "#" * 9, "#" * 10, "#" * 12, "#" * 24, "#." + "#" * 16]),
-    (None, _PROSE, ["20##-0#-1#", "1#.0#.19##", "19##-20##", "# ### ###", "###.###.###"]),
-    (None, _PROSE, ["1#:##:##", "20##-0#-1# 1#:##:##", ":".join(["%%"] * 6), "## ## ## ##"]),
-    (None, [*_PROSE, "version ", "build "], ["#.##.####", "##.#.#####.###", "v#.#-~~~~-20######"]),
-    (None, [*_PROSE, "commit ", "sha256: ", "checksum="], _DIGESTS),
-    (None, _PROSE, ["%%%%%%%%-%%%%-%%%%-%%%%-" + "%" * 12, "~~~~~~_~~~~~_20##_~~~"]),
-    (None, ["Note: ", "name=", 'title = "', "~~~~~: ", "width: "], ["~" * 7, "~" * 12, "####px"]),
-    (None, _PROSE, ["available at ~~~~~~.com", "look at ~~~~.~~~", "hosted at www.~~~~~.org"]),
+    _Case(None, ["order ", "invoice no. ", "tracking number: ", "serial "], _CARDS),
+    _Case(None, ["order ", "part no. ", "SKU: ", "invoice "], ["###-###-####", "###-##-####"]),
+    _Case(None, _NUMBERS_BEFORE, [" ".join(["####"] * 6), "## ### ## #"], _NUMBERS_AFTER),
+    _Case(None, [*_PROSE, "ISBN "], ["978-#-###-#####-#", "978" + "#" * 10, "#-###-#####-#"]),
+    _Case(None, _PROSE, ["#" * 7, "#" * 9, "#" * 10, "#" * 12, "#" * 24, "#." + "#" * 16]),
+    _Case(None, _PROSE, ["20##-0#-1#", "1#.0#.19##", "19##-20##", "# ### ###", "###.###.###"]),
+    _Case(None, _PROSE, ["1#:##:##", "20##-0#-1# 1#:##:##", ":".join(["%%"] * 6), "## ## ## ##"]),
+    _Case(
+        None,
+        [*_PROSE, "version ", "build "],
+        ["#.##.####", "##.#.#####.###", "v#.#-~~~~-20######"],
+    ),
+    _Case(None, [*_PROSE, "commit ", "sha256: ", "checksum="], _DIGESTS),
+    _Case(None, _PROSE, ["%%%%%%%%-%%%%-%%%%-%%%%-" + "%" * 12, "~~~~~~_~~~~~_20##_~~~"]),
+    _Case(
+        None,
+        ["Note: ", "name=", 'title = "', "~~~~~: ", "width: "],
+        ["~" * 7, "~" * 12, "####px"],
+    ),
+    _Case(None, _PROSE, ["available at ~~~~~~.com", "look at ~~~~.~~~", "hosted at www.~~~~~.org"]),
 ]
 
 
@@ -90,16 +119,14 @@ def synthetic_examples(spark: SparkSession, count: int = 12_000, seed: int = 0)
         return F.array_join(F.transform(signs, draw), "").alias(purpose)
 
     alphabets = constant({k: list(v) for k, v in _ALPHABETS.items()}, "map<string, array<string>>")
-    cases = constant(
-        [dict(zip(("kind", "leads", "formats"), case)) for case in _CASES],
-        "array<struct<kind: string, leads: array<string>, formats: array<string>>>",
-    )
+    lists = ", ".join(f"{name}: array<string>" for name in _Case._fields[1:])
+    cases = constant([case._asdict() for case in _CASES], f"array<struct<kind: string, {lists}>>")
     case = pick(cases, F.lit("case"))
     parts = spark.range(count, numPartitions=4).select(
         case.kind.alias("kind"),
         filled(case.leads, "lead"),
         filled(case.formats, "value"),
-        filled(constant(_ENDINGS, "array<string>"), "ending"),
+        filled(case.endings, "ending"),
     )
     end = F.length("lead") + F.length("value")
     span = F.struct("kind", F.length("lead").alias("start"), end.alias("end"))

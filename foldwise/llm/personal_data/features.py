@@ -58,8 +58,9 @@ def features_of(span: Column) -> dict[str, Column]:
         "own_cue": F.greatest(*own_cues),
         "harmless_cue": before.rlike(_just_before(_HARMLESS_CUES)),
         "is_assigned": before.rlike(r"""[=:] ?["']?\z"""),
-        "is_fragment": before.rlike(r"(?:[\p{L}\p{N}][.-]?|[0-9]\)? |[/+(])\z")
-        | span.after.rlike(r"^(?:-?[\p{L}\p{N}]|[ .:][0-9])"),
+        "is_fragment": before.rlike(r"(?:[\p{L}\p{N}][.-]?|[/+(])\z")
+        | span.after.rlike(r"^(?:-?[\p{L}\p{N}]|[.:][0-9])"),
+        "has_number_beside": before.rlike(r"[0-9]\)? \z") | span.after.rlike("^ [0-9]"),
     }
 
 

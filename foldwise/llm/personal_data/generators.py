@@ -108,7 +108,9 @@ GENEROUS = (
     Generator("ip", r"(?<![\w:])(?:[0-9A-Fa-f]{0,4}:){2,7}[0-9A-Fa-f]{1,4}", needs=[":"]),
     Generator("card", r"(?<!\d)\d{4}(?:(?:[ .-]?\d{4}){3}|[ .-]?\d{6}[ .-]?\d{4,5})(?!\d)"),
     Generator("phone", r"(?<!\d)[+(\d](?:[ ().-]{0,2}\d){6,15}(?!\d)"),
-    Generator("phone", r"(?<!\d)(?:\(\d{3}\)|\d{3})[ .-]?\d{3}[ .-]?\d{4}(?!\d)"),
+    Generator(
+        "phone", r"(?<!\d)(?:\+\d{1,3}[ .-])?(?:\(\d{3}\)|\d{3})[ .-]?\d{3}[ .-]?\d{4}(?!\d)"
+    ),
     Generator("national_id", r"(?<!\d)\d{3}[ -]?\d{2}[ -]?\d{4}(?!\d)"),
     Generator("iban", r"[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]{4}){2}(?: ?[0-9]{4}){0,5}(?: ?[0-9]{1,3})?"),
     Generator("secret", r"(?<![\w-])(?=[\w-]{16})[A-Za-z_-]*+[0-9][\w-]*+"),

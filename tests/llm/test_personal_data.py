@@ -18,6 +18,7 @@ from foldwise.llm.personal_data.selector import (
     default_selector,
     fit_selector,
 )
+from foldwise.operators.persistence import load_model, save_model
 from tests.helpers import values
 from tests.llm.corpus import (
     ODD_TEXTS,
@@ -107,6 +108,26 @@ def test_format_and_context_decide_what_is_redacted(spark, selector):
     assert_native_without_shuffle(redacted)
 
 
+def test_the_corpus_loses_its_personal_data_and_nothing_else(spark, selector, medium_data):
+    telling = re.compile(r"@\w|\d{16}|\d{3}-\d{4}|(\d+\.){3}\d|[0-9a-f]{40}")
+    texts = [row["text"] for row in rows_of(medium_data, "documents")]
+    redacted = values(redact(documents(spark, texts), selector), "text", "doc_id")
+    assert [found[0] for found in map(telling.search, redacted) if found] == []
+    assert all(after == text or telling.search(text) for text, after in zip(texts, redacted))
+
+
+def test_values_that_stand_side_by_side_all_go(spark, selector):
+    alone = ["4111111111111112", "+1 (202) 555-0100", "10.0.0.1", "ann7@example.org"]
+    texts = [f"and {one} {two} then" for one in alone for two in alone]
+    redacted = values(redact(documents(spark, texts), selector), "text", "doc_id")
+    assert [text for text in redacted if re.search(r"\d", text)] == []
+
+
+def test_a_saved_selector_is_the_same_again(spark, selector, tmp_path):
+    save_model(spark, selector, str(tmp_path))
+    assert load_model(spark, str(tmp_path)) == selector
+
+
 def test_long_runs_and_very_many_spans(spark, selector):
     texts = ["7" * 60_000, "a" * 200_000 + "@", "a@b" + ".c" * 50_000, "é 10.0.0.1 " * 20_000]
     redacted = values(redact(documents(spark, texts), selector), "text", "doc_id")

@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import pyarrow as pa
+import pytest
+from pyspark.errors import PySparkException
 
 import corpus_pipeline
 from foldwise.runtime.scratch import store
@@ -41,3 +43,18 @@ def test_stages_keep_their_columns_on_odd_rows(spark, tmp_path):
 
 def test_an_empty_corpus_gives_no_pieces(spark, tmp_path):
     assert corpus_pipeline.run(spark, corpus_folder(tmp_path, [])).collect() == []
+
+
+def test_a_rerun_goes_on_after_the_last_complete_stage(spark, tmp_path, monkeypatch):
+    def run(first: str, second: str):
+        stages = [
+            ("first", lambda _spark, docs, _folder: docs.where(first)),
+            ("second", lambda _spark, docs, _folder: docs.where(second)),
+        ]
+        monkeypatch.setattr(corpus_pipeline, "STAGES", stages)
+        return corpus_pipeline.run(spark, folder, str(tmp_path / "stages"))
+
+    folder, stop = corpus_folder(tmp_path, TEXTS), "raise_error('stopped') IS NULL"
+    with pytest.raises(PySparkException, match="stopped"):
+        run("doc_id < 10", stop)
+    assert run(stop, "doc_id >= 3").count() == 7
