@@ -6,7 +6,6 @@ to the ``tokenizers`` library, since the ids depend on the very Unicode tables i
 
 from __future__ import annotations
 
-import heapq
 import itertools
 import json
 import os
@@ -14,6 +13,8 @@ import re
 import struct
 from collections.abc import Callable, Iterable, Mapping
 from functools import cached_property
+from heapq import heapify, heappop, heappush
+from typing import AnyStr
 
 import numpy as np
 import pyarrow as pa
@@ -23,46 +24,54 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from foldwise.llm.batches import as_lists, map_slices
-from foldwise.llm.expressions import unused_name
+from foldwise.llm.expressions import with_fields
 from foldwise.runtime.sharing import share
 
-# A worker remembers the ids of this many words, each of at most this many bytes.
-_REMEMBERED_WORDS = 600_000
-_REMEMBERED_BYTES = 48
+# A worker remembers the ids of this many words and as many pieces of words, if they are short.
+_REMEMBERED = 600_000
+_LONGEST_REMEMBERED = 48
 
 # A word with the white space before it. Four separators are space to Python but not to Unicode.
 _SPACED_WORD = re.compile(r"[^\S\x1c-\x1f]*+[\S\x1c-\x1f]+|\s+")
 
 _GONE = -1
+_ID_BITS = 32
+_ID_MASK = (1 << _ID_BITS) - 1
 
 
-def merge_symbols(
-    symbols: list[int], merges: Mapping[tuple[int, int], tuple[int, int]]
-) -> list[int]:
-    """Apply ``merges``, which give a pair's rank and result: lowest rank first, then leftmost.
+def merge_table(merges: Iterable[tuple[int, int, int]]) -> dict[int, int]:
+    """From ``(left, right, merged)`` ids by rank: each pair's rank and result, both packed."""
+    return {
+        left << _ID_BITS | right: rank << _ID_BITS | merged
+        for rank, (left, right, merged) in enumerate(merges, 1)
+    }
+
+
+def merge_symbols(symbols: list[int], merges: Mapping[int, int]) -> list[int]:
+    """Apply a ``merge_table``: the lowest rank first, and of equal ones the leftmost.
 
     The symbols form a doubly linked list and their pairs wait in a priority queue. An entry whose
     pair has changed meanwhile is skipped when it comes up, so n symbols take n log n steps.
     """
-    find, push, pop = merges.get, heapq.heappush, heapq.heappop
-    queue = [(m, at) for at, m in enumerate(map(find, itertools.pairwise(symbols))) if m]
-    heapq.heapify(queue)
+    find, pairs = merges.get, enumerate(itertools.pairwise(symbols))
+    queue = [(merge, at) for at, (one, two) in pairs if (merge := find(one << _ID_BITS | two))]
+    heapify(queue)
     # The end marker also stands before the first symbol, at place -1.
     symbols = [*symbols, _GONE]
-    before, after = list(range(-1, len(symbols))), list(range(1, len(symbols) + 1))
+    before, after = [*range(-1, len(symbols))], [*range(1, len(symbols) + 1)]
     while queue:
-        (_, merged), left = pop(queue)
+        merge, left = heappop(queue)
         right = after[left]
-        current = find((symbols[left], symbols[right]))
-        if not current or current[1] != merged:
+        if find(symbols[left] << _ID_BITS | symbols[right]) != merge:
             continue
-        symbols[left], symbols[right] = merged, _GONE
+        symbols[left] = merged = merge & _ID_MASK
+        symbols[right] = _GONE
         after[left] = following = after[right]
         before[following] = left
-        if merge := find((symbols[before[left]], merged)):
-            push(queue, (merge, before[left]))
-        if merge := find((merged, symbols[following])):
-            push(queue, (merge, left))
+        if merge := find(symbols[before[left]] << _ID_BITS | merged):
+            heappush(queue, (merge, before[left]))
+        if merge := find(merged << _ID_BITS | symbols[following]):
+            heappush(queue, (merge, left))
     return [symbol for symbol in symbols if symbol != _GONE]
 
 
@@ -82,7 +91,7 @@ class BytePairCodec:
         self._decodes_bytes = definition["decoder"] is not None
         pairs = (pair.split(" ") if isinstance(pair, str) else pair for pair in model["merges"])
         ids = self._vocabulary
-        self._merges = {(ids[a], ids[b]): (rank, ids[a + b]) for rank, (a, b) in enumerate(pairs)}
+        self._merges = merge_table((ids[one], ids[two], ids[one + two]) for one, two in pairs)
         self._rules = {name: definition[name] for name in ("normalizer", "pre_tokenizer")}
 
     @classmethod
@@ -112,6 +121,11 @@ class BytePairCodec:
     def _known_words(self) -> _BoundedCache:
         return _BoundedCache(self._encode_word)
 
+    @cached_property
+    def _known_pieces(self) -> _BoundedCache:
+        """Words that differ in case or punctuation share their pieces, and so their merges."""
+        return _BoundedCache(self._encode_piece)
+
     @cached_property
     def _word_splitter(self) -> Callable[[bytes], Iterable[bytes]]:
         if not self._encode_word(b" \t\n\v\f\r"):
@@ -144,15 +158,17 @@ class BytePairCodec:
         )
 
     def _encode_word(self, word: bytes) -> bytes:
-        ids, find = [], self._vocabulary.get
+        packed = []
         for part in self._special_splitter(word.decode(errors="replace")):
             if part in self._special:
-                ids.append(self._special[part])
-                continue
-            for piece, _ in self._piece_splitter(part):
-                letters = map(find, (*piece[:-1], piece[-1] + self._word_end))
-                ids += merge_symbols([one for one in letters if one is not None], self._merges)
-        return struct.pack(f"<{len(ids)}I", *ids)
+                packed.append(_packed([self._special[part]]))
+            else:
+                packed += [self._known_pieces[piece] for piece, _ in self._piece_splitter(part)]
+        return b"".join(packed)
+
+    def _encode_piece(self, piece: str) -> bytes:
+        letters = map(self._vocabulary.get, (*piece[:-1], piece[-1] + self._word_end))
+        return _packed(merge_symbols([one for one in letters if one is not None], self._merges))
 
 
 def with_token_ids(
@@ -185,23 +201,25 @@ def with_encoding_and_decoding(
         fields = [pa.array(packed, pa.binary()), own.decode(_unpacked(packed))]
         return pa.StructArray.from_arrays(fields, ["packed_ids", "decoded"])
 
-    made = unused_name(rows, "coded")
     coded = _mapped(rows, codec, both, "packed_ids binary, decoded string")(text_col)
-    fields = {name: F.col(made)[name] for name in ("packed_ids", "decoded")}
-    return rows.withColumn(made, coded).withColumns(fields).drop(made)
+    return with_fields(rows, coded, ["packed_ids", "decoded"])
 
 
 class _BoundedCache(dict):
-    """Computes a missing value on demand, and starts afresh when it is full."""
+    """Computes a missing value on demand.
 
-    def __init__(self, compute: Callable[[bytes], bytes]) -> None:
+    When it is full, it forgets its newer half: frequent words are among the first to turn up.
+    """
+
+    def __init__(self, compute: Callable[[AnyStr], bytes]) -> None:
         self._compute = compute
 
-    def __missing__(self, key: bytes) -> bytes:
+    def __missing__(self, key: AnyStr) -> bytes:
         value = self._compute(key)
-        if len(self) >= _REMEMBERED_WORDS:
-            self.clear()
-        if len(key) <= _REMEMBERED_BYTES:
+        if len(self) >= _REMEMBERED:
+            for _ in range(_REMEMBERED // 2):
+                self.popitem()
+        if len(key) <= _LONGEST_REMEMBERED:
             self[key] = value
         return value
 
@@ -217,6 +235,10 @@ def _mapped(
     return lambda name: map_slices(spark, lambda v: compute(handle.value, v), returns, F.col(name))
 
 
+def _packed(ids: list[int]) -> bytes:
+    return struct.pack(f"<{len(ids)}I", *ids)
+
+
 def _unpacked(packed: list[bytes]) -> pa.ListArray:
     lengths = np.fromiter(map(len, packed), np.int64) // 4
     return as_lists(np.frombuffer(b"".join(packed), "<i4"), lengths)

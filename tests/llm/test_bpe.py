@@ -16,8 +16,14 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from foldwise.llm import queries
-from foldwise.llm.bpe import BytePairCodec, merge_symbols, with_decoded_text, with_token_ids
+from foldwise.llm import bpe, queries
+from foldwise.llm.bpe import (
+    BytePairCodec,
+    merge_symbols,
+    merge_table,
+    with_decoded_text,
+    with_token_ids,
+)
 from tests.helpers import values
 from tests.llm.corpus import ODD_TEXTS, documents, documents_table, prose, rows_of, write_tables
 
@@ -47,7 +53,8 @@ def test_the_queue_merges_as_a_repeated_search_does(symbols):
     while found := [(merges[p], at) for at, p in enumerate(zip(plain, plain[1:])) if p in merges]:
         (_, merged), at = min(found)
         plain[at : at + 2] = [merged]
-    assert merge_symbols(symbols, merges) == plain
+    table = merge_table((*pair, merged) for pair, (_, merged) in merges.items())
+    assert merge_symbols(symbols, table) == plain
 
 
 @settings(max_examples=300, deadline=None)
@@ -62,6 +69,11 @@ def test_all_scripts_and_a_very_long_word(both):
     assert_same_ids(both, prose(20_000, 0).replace(" ", ""))
 
 
+def test_forgetting_words_changes_no_ids(both, monkeypatch):
+    monkeypatch.setattr(bpe, "_REMEMBERED", 50)
+    assert_same_ids(both, f"{prose(3000, 1)}, {prose(3000, 1).title()}.")
+
+
 @settings(deadline=None)
 @given(st.lists(st.integers(0, 300) | st.integers(49_000, 51_000), max_size=9))
 def test_any_ids_get_the_text_of_the_library(both, ids):
