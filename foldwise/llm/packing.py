@@ -121,10 +121,11 @@ def pack_documents(
     columns = [F.col("key.id").alias(id_col), *PLACEMENT]
     if not with_texts:
         return placed.select(*columns)
-    texts = documents.select(key, F.col(text_col).alias("text")).dropDuplicates(["key"])
-    cut = F.posexplode(_cut(F.col("text"), max(costs)))
-    parts = texts.select("key", cut.alias("piece", "text"))
-    return placed.join(parts, ["key", "piece"]).select(*columns, F.col("text").alias(text_col))
+    # Removing copies and joining go by the same key, so the texts are shuffled only once.
+    same_key = key.cast(placed.schema["key"].dataType).alias("key")
+    texts = documents.select(same_key, F.col(text_col).alias("text")).dropDuplicates(["key"])
+    parts = texts.select("key", _cut(F.col("text"), max(costs)).alias("parts"))
+    return placed.join(parts, "key").select(*columns, F.get("parts", "piece").alias(text_col))
 
 
 def _pieces(items: DataFrame, longest: int) -> DataFrame:

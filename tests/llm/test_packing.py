@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from foldwise.llm import queries
 from foldwise.llm.packing import SEQUENCE_COSTS, best_fit, pack, pack_documents
-from tests.llm.corpus import ODD_TEXTS, documents, prose, rows_of, words_in
+from tests.llm.corpus import ODD_TEXTS, documents, documents_table, prose, rows_of, words_in
 
 COSTS = {8: 10.0, 16: 17.0, 32: 40.0}
 
@@ -82,6 +82,12 @@ def test_the_pieces_of_odd_documents_make_up_their_texts(spark):
     assert pack_documents(documents(spark, []), with_texts=True).collect() == []
 
 
+def test_texts_are_shuffled_only_once(spark, tight_limits):
+    rows = spark.createDataFrame(documents_table(["a b", "c"]))
+    plan = pack_documents(rows, with_texts=True)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange") == 2, plan
+
+
 def test_the_query_places_every_word(spark, medium_data):
     pieces = queries.packed_sequences(spark, medium_data).collect()
     placed = defaultdict(int)
