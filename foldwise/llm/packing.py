@@ -128,6 +128,18 @@ def pack_documents(
     return placed.join(parts, "key").select(*columns, F.get("parts", "piece").alias(text_col))
 
 
+def as_sequences(pieces: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """One row per sequence of packed texts, with its ``n_tokens`` and its ``pieces`` in order.
+
+    A sequence has no more pieces than tokens, so its capacity bounds what one row holds.
+    """
+    piece = F.struct("offset", "n_tokens", id_col, text_col)
+    placed = pieces.where("sequence_id IS NOT NULL").groupBy("sequence_id", "capacity")
+    return placed.agg(
+        F.sum("n_tokens").alias("n_tokens"), F.sort_array(F.collect_list(piece)).alias("pieces")
+    )
+
+
 def _pieces(items: DataFrame, longest: int) -> DataFrame:
     length = F.greatest(F.col("length").cast("long"), F.lit(0)).alias("length")
     last_piece = quotient(F.greatest(F.col("length") - 1, F.lit(0)), longest).cast("int")

@@ -11,7 +11,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from foldwise.llm import queries
-from foldwise.llm.packing import SEQUENCE_COSTS, best_fit, pack, pack_documents
+from foldwise.llm.packing import SEQUENCE_COSTS, as_sequences, best_fit, pack, pack_documents
 from tests.llm.corpus import ODD_TEXTS, documents, documents_table, prose, rows_of, words_in
 
 COSTS = {8: 10.0, 16: 17.0, 32: 40.0}
@@ -82,6 +82,11 @@ def test_the_pieces_of_odd_documents_make_up_their_texts(spark):
     assert pack_documents(documents(spark, []), with_texts=True).collect() == []
 
 
+def test_sequences_list_their_pieces_in_order(spark):
+    pieces = pack_documents(documents(spark, ["a", None, "b c"]), COSTS, with_texts=True)
+    assert as_sequences(pieces).collect() == [(0, 8, 3, [(0, 2, 2, "b c"), (2, 1, 0, "a")])]
+
+
 def test_texts_are_shuffled_only_once(spark, tight_limits):
     rows = spark.createDataFrame(documents_table(["a b", "c"]))
     plan = pack_documents(rows, with_texts=True)._jdf.queryExecution().executedPlan().toString()
