@@ -5,11 +5,13 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from foldwise.llm.expressions import bind, or_empty, running, unused_name
+from foldwise.llm.expressions import bind, matches_of, or_empty, running, unused_name
 from foldwise.llm.personal_data.features import feature_array
 from foldwise.llm.personal_data.generators import GENEROUS, KINDS, STRICT, propose
 from foldwise.llm.personal_data.selector import SpanSelector
 
+_BLOCK_LENGTH = 256
+
 
 def with_personal_spans(
     documents: DataFrame, selector: SpanSelector, text_col: str = "text", output_col: str = "spans"
@@ -18,7 +20,7 @@ def with_personal_spans(
 
     Offsets count code points from 0, and the end is exclusive. Every strict match is listed. So is
     every proposal that the selector accepts, unless it lies within another listed span. Null and
-    empty texts have no spans, and repeated rows are each searched.
+    empty texts have no spans, long ones are searched whole, and repeated rows are each searched.
     """
     text, proposed = or_empty(text_col), unused_name(documents, "proposed")
     described = F.transform(
@@ -75,19 +77,22 @@ def _reach_before(spans: Column) -> Column:
 
 
 def _replaced(text: Column, spans: Column) -> Column:
-    """The text is cut as an array, in which a code point is found without reading up to it."""
+    """The text is cut into blocks, so that a code point is found without reading all before it."""
 
     def join(known: Column) -> Column:
-        def part(start: Column, end: Column) -> Column:
-            return F.array_join(F.slice(known.letters, start + 1, end - start), "")
-
         def up_to(span: Column, at: Column) -> Column:
-            reach = F.get(known.reach, at)
-            marker = F.format_string("[%s]", F.upper(span.kind))
-            return F.when(span.start >= reach, F.concat(part(reach, span.start), marker))
+            reach, marker = F.get(known.reach, at), F.format_string("[%s]", F.upper(span.kind))
+            gap = _between(known.blocks, reach, span.start)
+            return F.when(span.start >= reach, F.concat(gap, marker))
 
-        rest = part(F.element_at(known.reach, -1), F.length(text))
+        rest = _between(known.blocks, F.element_at(known.reach, -1), F.length(text))
         return F.concat(F.array_join(F.transform(spans, up_to), ""), rest)
 
-    letters = F.split(text, "").alias("letters")
-    return bind(F.struct(letters, _reach_before(spans).alias("reach")), join)
+    blocks = matches_of(text, f"(?s).{{1,{_BLOCK_LENGTH}}}+").alias("blocks")
+    return bind(F.struct(blocks, _reach_before(spans).alias("reach")), join)
+
+
+def _between(blocks: Column, start: Column, end: Column) -> Column:
+    first, last = (F.floor(place / _BLOCK_LENGTH).cast("int") for place in (start, end))
+    around = F.array_join(F.slice(blocks, first + 1, last - first + 1), "")
+    return F.substring(around, start % _BLOCK_LENGTH + 1, end - start)
