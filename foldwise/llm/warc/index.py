@@ -1,35 +1,27 @@
 """One index of all captures, ordered by URL key and time, made by an external merge.
 
-Each task sorts its captures in bounded runs and cuts the runs at common splitters. The pieces of
-one key range meet in one task, which merges them with a loser tree. Splitters are whole sort keys,
-so a URL with very many captures spans several ranges, and its history is stitched afterwards.
+Each task sorts its own captures into a run, and Spark cuts all runs at the same keys. The pieces of
+one key range meet in one task, which merges them with a loser tree. Ranges end at whole sort keys,
+so a URL with very many captures spans several of them, and its history is stitched afterwards.
 """
 
 from __future__ import annotations
 
-import bisect
 import itertools
 import math
 from collections.abc import Iterator, Sequence
-from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from foldwise.llm.batches import slices
 from foldwise.llm.expressions import bind, or_empty
 from foldwise.llm.warc.archives import CAPTURES
 from foldwise.llm.warc.loser_tree import merge_runs
-from foldwise.operators.ordering import BEFORE, positions
-from foldwise.runtime.groups import deal_groups
-from foldwise.runtime.scratch import Stored, store, temporary_tables
-from foldwise.runtime.sharing import shared
-
-_SAMPLES_PER_RANGE = 32
+from foldwise.runtime.scratch import frees_its_scratch, store
+from foldwise.runtime.tasks import ship_package, task_count
 
 # Scheme and user; then the groups host, port, path and query.
 _URL_PARTS = (
@@ -59,31 +51,37 @@ def url_key(url: Column | str) -> Column:
     return bind(F.lower(or_empty(url)), rearranged)
 
 
+@frees_its_scratch
 def capture_index(captures: DataFrame, range_rows: int = 25_000) -> DataFrame:
     """The columns ``CAPTURES`` with ``url_key``, ``position``, ``capture_no`` and ``changed``.
 
     ``position`` counts from 0 in the order of URL key and time, with ties settled by capture id,
     file and offset, and nulls first. ``capture_no`` counts from 1 within a URL key, and ``changed``
     tells whether the payload differs from the capture before; a first capture counts as changed.
-    Repeated rows each get a position, and further columns are left out. A task merges about
-    ``range_rows`` captures.
+    Repeated rows each get a position, further columns are left out, and an empty table gives an
+    empty index. A task merges about ``range_rows`` captures or fewer.
     """
     spark = captures.sparkSession
+    ship_package(spark)
     keyed = captures.select(*CAPTURES.names, url_key("url").alias("url_key"))
-    with temporary_tables() as scope:
-        entries = store(keyed.withColumn("sort_key", _sort_key()))
-        splitters = _splitters(entries, range_rows)
-        added = StructType.fromDDL("range int, place long, capture_no long, changed boolean")
-        schema = StructType([*keyed.schema.toNullable(), *added])
-        with shared(spark, splitters) as handle:
-            pieces = entries.frame.mapInArrow(partial(_run_pieces, handle), "range int, run binary")
-            ranges = deal_groups(pieces, ["range"], len(splitters) + 1)
-            merged = store(ranges.applyInArrow(_merge_range, schema))
-        return scope.keep(store(_stitched(merged.frame, keyed.columns))).frame
+    runs = store(_sorted_runs(keyed))
+    ranges = max(task_count(spark), math.ceil(runs.rows / range_rows))
+    pieces = runs.frame.repartitionByRange(ranges, "sort_key", "counter")
+
+    added = StructType.fromDDL("place long, capture_no long, changed boolean")
+    merged = pieces.mapInArrow(_merge_range, StructType([*keyed.schema.toNullable(), *added]))
+    return _stitched(store(merged.withColumn("range", F.spark_partition_id())).frame, keyed.columns)
+
+
+def _sorted_runs(captures: DataFrame) -> DataFrame:
+    """Add ``sort_key``, the number of the ``run`` and a ``counter`` that rises through all runs."""
+    runs = captures.withColumn("sort_key", _sort_key()).sortWithinPartitions("sort_key")
+    numbers = {"run": F.spark_partition_id(), "counter": F.monotonically_increasing_id()}
+    return runs.withColumns(numbers)
 
 
 def _sort_key() -> Column:
-    """Bytes that compare as the captures do, and differ for any two rows."""
+    """Bytes that compare as the captures do."""
 
     def ordered(number: Column) -> Column:
         lowest = F.lit(-(1 << 63))
@@ -95,53 +93,32 @@ def _sort_key() -> Column:
         ordered(F.col("capture_id")),
         F.substring_index(or_empty("file"), "/", -1),
         ordered(F.col("offset")),
-        ordered(F.monotonically_increasing_id()),
     ]
     return F.concat_ws("\0", *fields).cast("binary")
 
 
-def _splitters(entries: Stored, range_rows: int) -> list[bytes]:
-    """One sort key for each further range. A sample decides only how even the ranges are."""
-    if entries.rows <= range_rows:
-        return []
-    fraction = min(1.0, _SAMPLES_PER_RANGE / range_rows)
-    step = math.ceil(fraction * range_rows)
-    sample = positions(entries.frame.select("sort_key").sample(fraction, seed=0), ["sort_key"])
-    chosen = sample.frame.where((F.col(BEFORE) + 1) % step == 0)
-    return sorted(bytes(row.sort_key) for row in chosen.collect())
-
-
-def _run_pieces(
-    splitters: Broadcast, batches: Iterator[pa.RecordBatch]
-) -> Iterator[pa.RecordBatch]:
-    range_of = partial(bisect.bisect_left, splitters.value)
-    for batch in itertools.chain.from_iterable(map(slices, batches)):
-        run, start = batch.sort_by("sort_key"), 0
-        for number, keys in itertools.groupby(run["sort_key"].to_pylist(), range_of):
-            piece, packed = run.slice(start, len(list(keys))), pa.BufferOutputStream()
-            with pa.ipc.new_stream(packed, run.schema) as writer:
-                writer.write_batch(piece)
-            start += len(piece)
-            columns = {"range": np.int32([number]), "run": [packed.getvalue().to_pybytes()]}
-            yield pa.record_batch(columns)
-
-
-def _merge_range(pieces: pa.Table) -> pa.Table:
-    runs = [pa.ipc.open_stream(run.as_buffer()).read_all() for run in pieces["run"]]
-    starts = itertools.accumulate(map(len, runs), initial=0)
-    keyed = [zip(run["sort_key"].to_pylist(), itertools.count(at)) for run, at in zip(runs, starts)]
-    merged = pa.concat_tables(runs).take([row for _, row in merge_runs(keyed)])
+def _merge_range(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    if not (arrived := list(batches)):
+        return
+    # A shuffle promises no order, so the counter puts each piece together again.
+    rows = pa.Table.from_batches(arrived).sort_by("counter")
+    entries = list(zip(rows["sort_key"].to_pylist(), itertools.count()))
+    _, starts = np.unique(rows["run"].to_numpy(), return_index=True)
+    pieces = [entries[start:end] for start, end in itertools.pairwise([*starts, len(entries)])]
+    merged = rows.take([row for _, row in merge_runs(pieces)])
+    yield from _with_histories(merged.drop_columns(["sort_key", "run", "counter"])).to_batches()
+
 
+def _with_histories(merged: pa.Table) -> pa.Table:
+    """Add ``place``, ``capture_no`` and ``changed`` as far as this range alone can tell them."""
     urls, digests = merged["url_key"].to_numpy(), merged["payload_digest"].to_numpy()
     place, is_first = np.arange(len(merged)), np.append(True, urls[1:] != urls[:-1])
-    columns = {name: merged[name] for name in merged.column_names if name != "sort_key"}
     history = {
-        "range": np.full(len(merged), pieces["range"][0].as_py(), np.int32),
         "place": place,
         "capture_no": place - np.maximum.accumulate(place * is_first) + 1,
         "changed": is_first | np.append(True, digests[1:] != digests[:-1]),
     }
-    return pa.table(columns | history)
+    return pa.table(dict(zip(merged.column_names, merged.columns)) | history)
 
 
 def _stitched(merged: DataFrame, columns: Sequence[str]) -> DataFrame:
