@@ -1,7 +1,6 @@
 """Byte-pair encoding and decoding with a vocabulary in the ``tokenizer.json`` format.
 
-Merging and decoding are done here. The file's rules for normalizing and splitting a word are left
-to the ``tokenizers`` library, since the ids depend on the very Unicode tables it was built with.
+Texts are encoded where they lie, without a shuffle. Only the vocabulary is sent to the workers.
 """
 
 from __future__ import annotations
@@ -11,7 +10,7 @@ import json
 import os
 import re
 import struct
-from collections.abc import Callable, Iterable, Mapping
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from functools import cached_property
 from heapq import heapify, heappop, heappush
 from typing import AnyStr
@@ -21,9 +20,9 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
 
 from foldwise.llm.batches import as_lists, map_slices
+from foldwise.llm.bpe_pieces import PieceSplitter, byte_alphabet
 from foldwise.llm.expressions import with_fields
 from foldwise.runtime.sharing import share
 
@@ -35,43 +34,45 @@ _LONGEST_REMEMBERED = 48
 _SPACED_WORD = re.compile(r"[^\S\x1c-\x1f]*+[\S\x1c-\x1f]+|\s+")
 
 _GONE = -1
-_ID_BITS = 32
-_ID_MASK = (1 << _ID_BITS) - 1
 
+# Per left symbol, the rank and the result of its merge with each right symbol.
+MergeTable = Sequence[Mapping[int, tuple[int, int]]]
 
-def merge_table(merges: Iterable[tuple[int, int, int]]) -> dict[int, int]:
-    """From ``(left, right, merged)`` ids by rank: each pair's rank and result, both packed."""
-    return {
-        left << _ID_BITS | right: rank << _ID_BITS | merged
-        for rank, (left, right, merged) in enumerate(merges, 1)
-    }
 
+def merge_table(merges: Iterable[tuple[int, int, int]], symbols: int) -> MergeTable:
+    """From ``(left, right, merged)`` by rank. The entry after all ``symbols`` is for one gone."""
+    table: list[dict] = [{} for _ in range(symbols + 1)]
+    for rank, (left, right, merged) in enumerate(merges):
+        table[left][right] = (rank, merged)
+    return table
 
-def merge_symbols(symbols: list[int], merges: Mapping[int, int]) -> list[int]:
-    """Apply a ``merge_table``: the lowest rank first, and of equal ones the leftmost.
+
+def merge_symbols(symbols: list[int], merges: MergeTable) -> list[int]:
+    """Apply all merges: the lowest rank first, and of equal ones the leftmost.
 
     The symbols form a doubly linked list and their pairs wait in a priority queue. An entry whose
     pair has changed meanwhile is skipped when it comes up, so n symbols take n log n steps.
     """
-    find, pairs = merges.get, enumerate(itertools.pairwise(symbols))
-    queue = [(merge, at) for at, (one, two) in pairs if (merge := find(one << _ID_BITS | two))]
+    pairs = enumerate(itertools.pairwise(symbols))
+    queue = [(merge[0], at, merge) for at, (one, two) in pairs if (merge := merges[one].get(two))]
     heapify(queue)
     # The end marker also stands before the first symbol, at place -1.
     symbols = [*symbols, _GONE]
-    before, after = [*range(-1, len(symbols))], [*range(1, len(symbols) + 1)]
+    before = list(range(-1, len(symbols) + 1))
+    after = before[2:]
     while queue:
-        merge, left = heappop(queue)
+        _, left, merge = heappop(queue)
         right = after[left]
-        if find(symbols[left] << _ID_BITS | symbols[right]) != merge:
+        if merges[symbols[left]].get(symbols[right]) is not merge:
             continue
-        symbols[left] = merged = merge & _ID_MASK
+        symbols[left] = merged = merge[1]
         symbols[right] = _GONE
-        after[left] = following = after[right]
-        before[following] = left
-        if merge := find(symbols[before[left]] << _ID_BITS | merged):
-            heappush(queue, (merge, before[left]))
-        if merge := find(merged << _ID_BITS | symbols[following]):
-            heappush(queue, (merge, left))
+        preceding, following = before[left], after[right]
+        after[left], before[following] = following, left
+        if merge := merges[symbols[preceding]].get(merged):
+            heappush(queue, (merge[0], preceding, merge))
+        if merge := merges[merged].get(symbols[following]):
+            heappush(queue, (merge[0], left, merge))
     return [symbol for symbol in symbols if symbol != _GONE]
 
 
@@ -86,12 +87,16 @@ class BytePairCodec:
         model, added = definition["model"], definition["added_tokens"]
         _require_supported(definition)
         self._vocabulary: dict[str, int] = model["vocab"]
-        self._word_end: str = model.get("end_of_word_suffix") or ""
+        signs = sorted(byte_alphabet(), key=byte_alphabet().get)
+        word_end = model.get("end_of_word_suffix") or ""
+        self._byte_ids = [self._vocabulary[sign] for sign in signs]
+        self._last_byte_ids = [self._vocabulary[sign + word_end] for sign in signs]
         self._special = {token["content"]: token["id"] for token in added}
         self._decodes_bytes = definition["decoder"] is not None
         pairs = (pair.split(" ") if isinstance(pair, str) else pair for pair in model["merges"])
         ids = self._vocabulary
-        self._merges = merge_table((ids[one], ids[two], ids[one + two]) for one, two in pairs)
+        by_rank = ((ids[one], ids[two], ids[one + two]) for one, two in pairs)
+        self._merges = merge_table(by_rank, max(ids.values()) + 1)
         self._rules = {name: definition[name] for name in ("normalizer", "pre_tokenizer")}
 
     @classmethod
@@ -138,12 +143,8 @@ class BytePairCodec:
         return re.compile(f"({'|'.join(map(re.escape, longest_first)) or '(?!)'})").split
 
     @cached_property
-    def _piece_splitter(self) -> Callable[[str], list[tuple[str, tuple[int, int]]]]:
-        no_model = {"model": {"type": "BPE", "vocab": {}, "merges": []}}
-        rules = Tokenizer.from_str(json.dumps(self._rules | no_model))
-        normalize = rules.normalizer.normalize_str if self._rules["normalizer"] else str
-        split = rules.pre_tokenizer.pre_tokenize_str
-        return lambda word: split(normalize(word))
+    def _piece_splitter(self) -> PieceSplitter:
+        return PieceSplitter(self._rules)
 
     @cached_property
     def _strings(self) -> pa.Array:
@@ -152,7 +153,7 @@ class BytePairCodec:
         tokens = [by_id.get(number, "") for number in range(max(by_id) + 1)]
         if not self._decodes_bytes:
             return pa.array(tokens)
-        byte_of = _byte_alphabet()
+        byte_of = byte_alphabet()
         return pa.array(
             [t.encode() if t in self._special else bytes(map(byte_of.get, t)) for t in tokens]
         )
@@ -162,13 +163,14 @@ class BytePairCodec:
         for part in self._special_splitter(word.decode(errors="replace")):
             if part in self._special:
                 packed.append(_packed([self._special[part]]))
-            else:
-                packed += [self._known_pieces[piece] for piece, _ in self._piece_splitter(part)]
+            elif part:
+                packed += map(self._known_pieces.__getitem__, self._piece_splitter(part))
         return b"".join(packed)
 
-    def _encode_piece(self, piece: str) -> bytes:
-        letters = map(self._vocabulary.get, (*piece[:-1], piece[-1] + self._word_end))
-        return _packed(merge_symbols([one for one in letters if one is not None], self._merges))
+    def _encode_piece(self, piece: bytes) -> bytes:
+        symbols = list(map(self._byte_ids.__getitem__, piece))
+        symbols[-1] = self._last_byte_ids[piece[-1]]
+        return _packed(merge_symbols(symbols, self._merges))
 
 
 def with_token_ids(
@@ -244,13 +246,6 @@ def _unpacked(packed: list[bytes]) -> pa.ListArray:
     return as_lists(np.frombuffer(b"".join(packed), "<i4"), lengths)
 
 
-def _byte_alphabet() -> dict[str, int]:
-    """Byte-level vocabularies write a visible byte as itself, and the others from U+0100 on."""
-    visible = [byte for byte in range(33, 256) if chr(byte).isprintable()]
-    hidden = sorted(set(range(256)) - set(visible))
-    return {chr(b): b for b in visible} | {chr(256 + at): b for at, b in enumerate(hidden)}
-
-
 def _require_supported(definition: Mapping) -> None:
     model, decoder = definition["model"], definition["decoder"]
     options = "dropout unk_token continuing_subword_prefix byte_fallback ignore_merges".split()

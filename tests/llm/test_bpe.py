@@ -53,7 +53,7 @@ def test_the_queue_merges_as_a_repeated_search_does(symbols):
     while found := [(merges[p], at) for at, p in enumerate(zip(plain, plain[1:])) if p in merges]:
         (_, merged), at = min(found)
         plain[at : at + 2] = [merged]
-    table = merge_table((*pair, merged) for pair, (_, merged) in merges.items())
+    table = merge_table([(*pair, merged) for pair, (_, merged) in merges.items()], 3 + len(pairs))
     assert merge_symbols(symbols, table) == plain
 
 
@@ -69,6 +69,17 @@ def test_all_scripts_and_a_very_long_word(both):
     assert_same_ids(both, prose(20_000, 0).replace(" ", ""))
 
 
+def test_every_character_of_the_basic_plane_in_several_surroundings(both):
+    signs = map(chr, [*range(0xD800), *range(0xE000, 0x10000)])
+    assert_same_ids(both, " ".join(f"A{sign}1{sign}!{sign}\u0301\u0323" for sign in signs))
+
+
+def test_rules_that_only_the_library_knows():
+    definition = json.loads(path_of(queries.VOCABULARY).read_bytes())
+    definition["normalizer"] = {"type": "NFKD"}
+    assert_same_ids((BytePairCodec(definition), Tokenizer.from_str(json.dumps(definition))), "Éﬁ ½")
+
+
 def test_forgetting_words_changes_no_ids(both, monkeypatch):
     monkeypatch.setattr(bpe, "_REMEMBERED", 50)
     assert_same_ids(both, f"{prose(3000, 1)}, {prose(3000, 1).title()}.")
