@@ -1,10 +1,11 @@
 """Finding licence texts and notices by the Dice coefficient of their word bigrams.
 
 A notice is a small part of its document, so the whole text and each of its paragraphs, lines and
-sentences are compared with the templates. Size bounds prune the templates twice, without losing a
-match: by what the whole text could share with them, which spares most texts from being cut into
-parts at all, and then by the size of each part. The templates are constants of the plan, so the
-scan is one native expression per row, without a join or a shuffle.
+sentences are compared with the templates, and so are the runs of consecutive lines and sentences,
+which may cross paragraphs. Size bounds prune the templates twice, without losing a match: by what
+the whole text could share with them, which spares most texts from being cut into parts at all, and
+then by the size of each part or run. The templates are constants of the plan, so the scan is one
+native expression per row, without a join or a shuffle.
 """
 
 from __future__ import annotations
@@ -21,6 +22,14 @@ from foldwise.llm.license_templates import TEMPLATES
 # What separates paragraphs, lines and sentences.
 _BREAKS = (r"\n[^\p{L}\p{N}\n]*+\n", r"\n", r"[.!?]\s")
 
+# The runs that may yet grow into a match, and those that match. Pieces are counted from 0.
+_SWEEP = """struct<
+    open: array<struct<first: int, bigrams: array<string>>>,
+    found: array<struct<
+        minus_surplus: bigint, pieces: int, license: string, first: int, minus_dice: double
+    >>
+>"""
+
 
 def with_licenses(
     documents: DataFrame,
@@ -31,9 +40,11 @@ def with_licenses(
     """Add, or replace, ``licenses``: an array of ``(license, dice)``, the best match first.
 
     ``templates`` pairs licence names with wordings. Each part of a text counts for the template it
-    is most like, if their coefficient reaches ``least_percent``. A licence is listed once, with its
-    best coefficient, and ties go to the name that sorts first. Null and empty texts list nothing,
-    repeated rows are each scanned, and an empty table stays empty.
+    is most like, if their coefficient reaches ``least_percent``. Of matching runs that overlap, the
+    one with the most shared bigrams to spare counts, so that a fragment of one licence does not
+    pass for a related one. A licence is listed once, with its best coefficient, and ties go to the
+    name that sorts first. Null and empty texts list nothing, repeated rows are each scanned, and an
+    empty table stays empty.
     """
     if not 0 < least_percent <= 100:
         raise ValueError("least_percent must lie between 1 and 100")
@@ -43,9 +54,30 @@ def with_licenses(
 
 def bigrams_of(text: Column) -> Column:
     """The pairs of adjacent words, whatever their case, punctuation and British spelling."""
-    normal = F.regexp_replace(F.lower(text), "licence", "license")
-    words = matches_of(normal, r"[\p{L}\p{N}]+")
-    return successors(words, lambda one, two: F.concat_ws(" ", one, two))
+    return successors(_words(text), _pair)
+
+
+def _words(text: Column) -> Column:
+    return matches_of(F.regexp_replace(F.lower(text), "licence", "license"), r"[\p{L}\p{N}]+")
+
+
+def _pair(one: Column, two: Column) -> Column:
+    return F.concat_ws(" ", one, two)
+
+
+def _pieces(text: Column) -> Column:
+    """What lies between any two breaks: its ``bigrams``, and the ``joint`` to the piece before."""
+
+    def described(pieces: Column) -> Column:
+        def piece(words: Column, at: Column) -> Column:
+            joint = _pair(F.element_at(F.get(pieces, at - 1), -1), words[0])
+            bigrams = F.array_distinct(successors(words, _pair))
+            return F.struct(at.alias("at"), joint.alias("joint"), bigrams.alias("bigrams"))
+
+        return F.transform(pieces, piece)
+
+    worded = F.transform(F.split(text, "|".join(_BREAKS)), _words)
+    return bind(F.filter(worded, lambda words: F.size(words) > 0), described)
 
 
 @dataclass(frozen=True)
@@ -69,12 +101,12 @@ class _Scanner:
         return cls(known, sorted(set().union(*bigrams)), least_percent)
 
     def matches(self, text: Column) -> Column:
-        """``(minus_dice, license)`` for each part that is like a template, in ascending order."""
+        """``(minus_dice, license)`` for the parts and runs that count, in ascending order."""
 
         def search_parts(candidates: Column) -> Column:
             parts = F.concat(F.array(text), *[F.split(text, at) for at in _BREAKS])
             best = F.transform(F.array_distinct(parts), lambda part: self._best(candidates, part))
-            found = F.sort_array(F.array_compact(best))
+            found = F.sort_array(F.concat(F.array_compact(best), self._runs(candidates, text)))
             return F.when(F.size(candidates) > 0, found).otherwise(F.array())
 
         return bind(bind(self._familiar(bigrams_of(text)), self._candidates), search_parts)
@@ -99,26 +131,117 @@ class _Scanner:
         def best_for(bigrams: Column) -> Column:
             size = F.size(bigrams)
 
-            def has_similar_size(template: Column) -> Column:
-                return self._reaches(F.least(size, F.size(template.bigrams)), size, template)
-
             def match(template: Column) -> Column:
                 shared = F.size(F.array_intersect(bigrams, template.bigrams))
                 return bind(shared, lambda count: self._ranked(count, size, template))
 
-            return F.array_min(F.transform(F.filter(candidates, has_similar_size), match))
+            return F.array_min(F.transform(self._of_similar_size(candidates, size), match))
 
         return bind(F.array_distinct(bigrams_of(part)), best_for)
 
+    def _runs(self, candidates: Column, text: Column) -> Column:
+        """One sweep over the pieces, in which a run stays open as long as it could still match."""
+
+        def advance(sweep: Column, piece: Column) -> Column:
+            def record(runs: Column) -> Column:
+                ending = F.transform(runs, lambda run: self._strongest(candidates, run, piece.at))
+                found = F.concat(sweep.found, F.array_compact(ending))
+                return F.struct(runs.alias("open"), found.alias("found"))
+
+            return bind(self._extended(candidates, sweep.open, piece), record)
+
+        start = constant({"open": [], "found": []}, _SWEEP)
+        return bind(F.aggregate(_pieces(text), start, advance).found, _without_overlaps)
+
+    def _extended(self, candidates: Column, runs: Column, piece: Column) -> Column:
+        """The runs that end with ``piece``, the longest first."""
+
+        def longer(run: Column) -> Column:
+            added = F.array_append(piece.bigrams, piece.joint)
+            return run.withField("bigrams", F.array_union(run.bigrams, added))
+
+        def shortest_of_equals(own: Column) -> Column:
+            # Each run holds the next, so equal sizes mean equal bigrams, as with repeated lines.
+            return F.filter(
+                own,
+                lambda run, at: ~F.size(run.bigrams).eqNullSafe(F.size(F.get(own, at + 1).bigrams)),
+            )
+
+        carried = F.filter(F.transform(runs, longer), lambda run: self._may_grow(candidates, run))
+        alone = F.struct(piece.at.alias("first"), piece.bigrams.alias("bigrams"))
+        return bind(F.concat(carried, F.array(alone)), shortest_of_equals)
+
+    def _may_grow(self, candidates: Column, run: Column) -> Column:
+        """Whether the run has begun a template, and would match it if all the rest followed."""
+
+        def may_match(template: Column) -> Column:
+            size, whole = F.size(run.bigrams), F.size(template.bigrams)
+
+            def completes(shared: Column) -> Column:
+                return (shared > 0) & self._reaches(whole, size + whole - shared, template)
+
+            shared = F.size(F.array_intersect(run.bigrams, template.bigrams))
+            return self._reaches(whole, size, template) & bind(shared, completes)
+
+        return F.exists(candidates, may_match)
+
+    def _strongest(self, candidates: Column, run: Column, last: Column) -> Column:
+        """The run's match with the largest surplus, or null."""
+        size = F.size(run.bigrams)
+
+        def match(template: Column) -> Column:
+            def placed(shared: Column) -> Column:
+                found = F.struct(
+                    (-self._surplus(shared, size, template)).alias("minus_surplus"),
+                    (last - run.first + 1).alias("pieces"),
+                    template.license.alias("license"),
+                    run.first.alias("first"),
+                    (-_dice(shared, size, template)).alias("minus_dice"),
+                )
+                return F.when(self._reaches(shared, size, template), found)
+
+            return bind(F.size(F.array_intersect(run.bigrams, template.bigrams)), placed)
+
+        return F.array_min(F.transform(self._of_similar_size(candidates, size), match))
+
+    def _of_similar_size(self, candidates: Column, size: Column) -> Column:
+        def has_similar_size(template: Column) -> Column:
+            return self._reaches(F.least(size, F.size(template.bigrams)), size, template)
+
+        return F.filter(candidates, has_similar_size)
+
     def _ranked(self, shared: Column, size: Column, template: Column) -> Column:
-        dice = 2 * shared / (size + F.size(template.bigrams))
+        dice = _dice(shared, size, template)
         ranked = F.struct((-dice).alias("minus_dice"), template.license.alias("license"))
         return F.when(self._reaches(shared, size, template), ranked)
 
     def _reaches(self, shared: Column, size: Column, template: Column) -> Column:
         """Whether a part of ``size`` bigrams, ``shared`` of them with the template, matches it."""
+        return (shared > 0) & (self._surplus(shared, size, template) >= 0)
+
+    def _surplus(self, shared: Column, size: Column, template: Column) -> Column:
+        """200 times the number of shared bigrams beyond those that a match needs."""
         both = size.cast("long") + F.size(template.bigrams)
-        return (shared > 0) & (200 * shared.cast("long") >= self.least_percent * both)
+        return 200 * shared.cast("long") - self.least_percent * both
+
+
+def _dice(shared: Column, size: Column, template: Column) -> Column:
+    return 2 * shared / (size + F.size(template.bigrams))
+
+
+def _without_overlaps(found: Column) -> Column:
+    """``(minus_dice, license)`` of the strongest run, the strongest beside that one, and so on."""
+
+    def take(taken: Column, run: Column) -> Column:
+        def overlaps(other: Column) -> Column:
+            return (run.first < other.first + other.pieces) & (other.first < run.first + run.pieces)
+
+        return F.when(F.exists(taken, overlaps), taken).otherwise(F.concat(taken, F.array(run)))
+
+    def ranked(run: Column) -> Column:
+        return F.struct(run.minus_dice.alias("minus_dice"), run.license.alias("license"))
+
+    return F.transform(F.aggregate(F.sort_array(found), F.slice(found, 1, 0), take), ranked)
 
 
 def _once_each(ranked: Column) -> Column:

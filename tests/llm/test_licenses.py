@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import itertools
 import random
+import textwrap
 
 import regex
 from pyspark.sql import functions as F
@@ -22,9 +24,27 @@ def bigrams(text: str) -> set:
 KNOWN = [(name, bigrams(wording)) for name, wording in TEMPLATES]
 
 
+def matching_runs(text: str) -> list[tuple[float, str]]:
+    pieces = regex.split(r"\n|[.!?][ \t-\r]", text)
+    pieces = [piece for piece in pieces if regex.search(r"[\p{L}\p{N}]", piece)]
+    runs = []
+    for first, end in itertools.combinations(range(len(pieces) + 1), 2):
+        own = bigrams(" ".join(pieces[first:end]))
+        for name, known in KNOWN:
+            shared, both = len(own & known), len(own) + len(known)
+            if 5 * shared >= 2 * both:
+                runs.append((2 * both - 5 * shared, end - first, name, first, -2 * shared / both))
+    taken, found = set(), []
+    for _, length, name, first, minus_dice in sorted(runs):
+        if taken.isdisjoint(range(first, first + length)):
+            taken.update(range(first, first + length))
+            found.append((minus_dice, name))
+    return found
+
+
 def brute_force(text: str | None) -> list[tuple[str, float]]:
     breaks = (r"(?!)", r"\n[^\p{L}\p{N}\n]*\n", r"\n", r"[.!?][ \t-\r]")
-    found = []
+    found = matching_runs(text or "")
     for part in {part for pattern in breaks for part in regex.split(pattern, text or "")}:
         own = bigrams(part)
         found.append(min((-2 * len(own & t) / (len(own) + len(t)), name) for name, t in KNOWN))
@@ -42,11 +62,39 @@ def test_pruning_loses_no_match(spark):
         for loss in (0.05, 0.2)
     ]
     texts = [*ODD_TEXTS, *[f"{prose(30, 0)}\n\n{text}\n\n{prose(30, 1)}" for text in worn], *worn]
+    texts += [textwrap.fill(" ".join(draw.sample(worn[:60], 3)), 60) for _ in range(30)]
     found = with_licenses(documents(spark, texts))
     assert values(found, "licenses", "doc_id") == list(map(brute_force, texts))
     assert_native_without_shuffle(found)
 
 
+def test_every_template_is_found_verbatim_inside_a_long_text(spark):
+    around = textwrap.fill(prose(300, 0), 70)
+    names, texts = [], []
+    for name, wording in TEMPLATES:
+        commented = textwrap.indent(textwrap.fill(wording, 40, break_long_words=False), " * ")
+        names += [name] * 3
+        texts += [f"{around}\n\n{wording}\n\n{around}", f"{around}\n{commented}\n{around}"]
+        texts.append(" ".join(f"{around}. {wording}. {around}".split()))
+    found = values(with_licenses(documents(spark, texts)), "licenses", "doc_id")
+    assert [name for name, own in zip(names, found, strict=True) if (name, 1.0) not in own] == []
+
+
+def test_runs_within_and_across_licences_name_no_other(spark):
+    full_texts = dict(reversed(TEMPLATES))
+    two, three, gnu = (full_texts[name] for name in ("BSD-2-Clause", "BSD-3-Clause", "GPL-3.0"))
+    expected = {
+        three + three: ["BSD-3-Clause"],
+        two + three: ["BSD-2-Clause", "BSD-3-Clause"],
+        textwrap.fill(gnu, 30): ["GPL-3.0"],
+        # Made up for the test: a licence with very many equal lines between its paragraphs.
+        two.replace("\n\n", "\nbr" * 500 + "\n"): ["BSD-2-Clause"],
+    }
+    texts = [f"{prose(300, 0)}\n{text}\n{prose(300, 1)}" for text in expected]
+    found = values(with_licenses(documents(spark, texts)), "licenses", "doc_id")
+    assert [[match.license for match in own] for own in found] == list(expected.values())
+
+
 def test_texts_headers_and_notices_are_named(spark):
     commented = "\n".join(f"# {line}" for line in APACHE_HEADER.split("\n"))
     expected = {
