@@ -96,14 +96,16 @@ STRICT = (
     Generator("phone", r"\+[0-9][\x20().0-9-]+[0-9]", _is_phone, needs=["+"]),
 )
 
-_AT = r"(?: ?[\[(]at[\])] ?| at )"
-_DOT = r"(?: ?[\[(]dot[\])] ?| dot |\.)"
+_SPELLED_DOT = r"(?: ?[\[(]dot[\])] ?| dot )"
+_DOT = rf"(?:{_SPELLED_DOT}|\.)"
+# A bare "at" is ordinary prose unless the domain spells out a dot.
+_AT = rf"(?: ?[\[(]at[\])] ?| at (?=[\w-]++(?:\.[\w-]++)*+{_SPELLED_DOT}[\w-]))"
 
 GENEROUS = (
     Generator(
         "email",
-        rf"(?<![\w.+-])[\w.+-]{{1,64}}+{_AT}[\w-]++(?:{_DOT}[\w-]++){{1,4}}",
-        needs=["[at]", "(at)", " dot "],
+        rf"(?<![\w.+-])[\w.+-]{{1,64}}+{_AT}[\w-]++(?:{_DOT}[\w-]++)++",
+        needs=["at]", "at)", "dot]", "dot)", " dot "],
     ),
     Generator("ip", r"(?<![\w:])(?:[0-9A-Fa-f]{0,4}:){2,7}[0-9A-Fa-f]{1,4}", needs=[":"]),
     Generator("card", r"(?<!\d)\d{4}(?:(?:[ .-]?\d{4}){3}|[ .-]?\d{6}[ .-]?\d{4,5})(?!\d)"),

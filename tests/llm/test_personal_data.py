@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from foldwise.llm import queries
 from foldwise.llm.personal_data.examples import synthetic_examples
+from foldwise.llm.personal_data.generators import GENEROUS, propose
 from foldwise.llm.personal_data.redaction import redact, with_personal_spans
 from foldwise.llm.personal_data.selector import (
     calibrated_thresholds,
@@ -108,6 +109,24 @@ def test_format_and_context_decide_what_is_redacted(spark, selector):
     assert_native_without_shuffle(redacted)
 
 
+def test_any_spelled_out_sign_makes_an_address(spark, selector):
+    addresses = ["ann at example [dot] org", "ann at example(dot)org", "ann[at)example.org"]
+    addresses.append("ann at one.two.three.four.example [dot] org")
+    clean = "Look at example.org for the dot product"
+    texts = [*[f"Write to {address} soon" for address in addresses], clean]
+    redacted = values(redact(documents(spark, texts), selector), "text", "doc_id")
+    assert redacted == [*["Write to [EMAIL] soon"] * len(addresses), clean]
+
+
+def test_skipping_texts_loses_no_proposal(spark):
+    draw = random.Random(0)
+    signs = [" at ", "[at]", "(at]", " [dot] ", "(dot)", "[dot)", " dot ", ".", " "]
+    texts = ["ab".join(["", *draw.choices(signs, k=3), ""]) for _ in range(500)]
+    text = F.col("text")
+    unguarded = F.concat(*[generator.spans(text) for generator in GENEROUS])
+    assert documents(spark, texts).where(propose(text, GENEROUS) != unguarded).count() == 0
+
+
 def test_the_corpus_loses_its_personal_data_and_nothing_else(spark, selector, medium_data):
     telling = re.compile(r"@\w|\d{16}|\d{3}-\d{4}|(\d+\.){3}\d|[0-9a-f]{40}")
     texts = [row["text"] for row in rows_of(medium_data, "documents")]
