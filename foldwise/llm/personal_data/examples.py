@@ -28,6 +28,10 @@ _ENDINGS = ["", ".", " ~~~~ ~~", ", ~~~", ".\n~~~", "\n~~~~", ". ~~~", " ~~ ~~~~
 
 _CARDS = ["#" * 16, "#### #### #### ####", "####-####-####-####", "3### ###### #####"]
 _DIGESTS = ["%" * 18, "%" * 32, "%" * 40, "%" * 64]
+_ENCODED_KEYS = [
+    ".".join(["eyJ" + "*" * 33, "*" * 180, "*" * 20 + "-" + "*" * 22]),
+    "*" * 30 + "+" + "*" * 25 + "/" + "*" * 31,
+]
 
 _NUMBERS_BEFORE = ["~~~ ", "~~ 20## ", "~~~ #.#.##.### "]
 _NUMBERS_AFTER = [" ~~~", " ## ~~~", " 1##.#.##.# ~~", " 1#/2# ~~"]
@@ -76,6 +80,7 @@ _CASES = [
         ['token = "', "api_key: ", "secret='", "password=", "Bearer ", "ACCESS_KEY="],
         [*_DIGESTS, "#" + "*" * 23, "*" * 39 + "#"],
     ),
+    _Case("secret", ["token=", 'token = "', "api_key: ", "secret='"], _ENCODED_KEYS),
     _Case("secret", ["password: ", "pwd=", 'passwd = "'], ["~~~~~~##", "*" * 10, "%" * 12]),
     _Case(
         "secret",
@@ -94,6 +99,7 @@ _CASES = [
         [*_PROSE, "version ", "build "],
         ["#.##.####", "##.#.#####.###", "v#.#-~~~~-20######"],
     ),
+    _Case(None, ["sha: ", "checksum=", "path=", "~~~~~: "], [_ENCODED_KEYS[1], "~~~~/~~~#." * 24]),
     _Case(None, [*_PROSE, "commit ", "sha256: ", "checksum="], _DIGESTS),
     _Case(None, _PROSE, ["%%%%%%%%-%%%%-%%%%-%%%%-" + "%" * 12, "~~~~~~_~~~~~_20##_~~~"]),
     _Case(

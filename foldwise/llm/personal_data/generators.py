@@ -116,7 +116,7 @@ GENEROUS = (
     Generator("national_id", r"(?<!\d)\d{3}[ -]?\d{2}[ -]?\d{4}(?!\d)"),
     Generator("iban", r"[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]{4}){2}(?: ?[0-9]{4}){0,5}(?: ?[0-9]{1,3})?"),
     Generator("secret", r"(?<![\w-])(?=[\w-]{16})[A-Za-z_-]*+[0-9][\w-]*+"),
-    Generator("secret", r"""(?<=[=:] ?["']?)[^\s"'=:,;]{5,200}[\w!]""", needs=["=", ":"]),
+    Generator("secret", r"""(?<=[=:] ?["']?)[^\s"'=:,;]{5,}[\w!]""", needs=["=", ":"]),
 )
 
 KINDS = tuple(dict.fromkeys(generator.kind for generator in (*STRICT, *GENEROUS)))

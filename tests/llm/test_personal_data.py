@@ -5,6 +5,7 @@ from __future__ import annotations
 import hashlib
 import random
 import re
+import string
 
 import pyarrow as pa
 import pytest
@@ -127,6 +128,21 @@ def test_skipping_texts_loses_no_proposal(spark):
     assert documents(spark, texts).where(propose(text, GENEROUS) != unguarded).count() == 0
 
 
+def test_long_assigned_secrets_go_whole(spark, selector):
+    def run(length: int) -> str:
+        return "".join(draw.choices(string.ascii_letters + string.digits, k=length))
+
+    # The tokens are made up for the test.
+    draw, lengths = random.Random(0), (150, 400, 50_000)
+    tokens = [f"eyJ{run(33)}.{run(length)}.{run(43)}" for length in lengths]
+    tokens += [f"{run(length)}+{run(9)}/{run(70)}+{run(5)}" for length in lengths]
+    forms = ["use token={}. Then", 'api_key: "{}" then']
+    texts = [form.format(token) for token in tokens for form in forms]
+    clean = f"See https://example.org/{prose(90, 0).replace(' ', '/')}.html for more"
+    redacted = values(redact(documents(spark, [*texts, clean]), selector), "text", "doc_id")
+    assert redacted == [*[form.format("[SECRET]") for form in forms] * len(tokens), clean]
+
+
 def test_the_corpus_loses_its_personal_data_and_nothing_else(spark, selector, medium_data):
     telling = re.compile(r"@\w|\d{16}|\d{3}-\d{4}|(\d+\.){3}\d|[0-9a-f]{40}")
     texts = [row["text"] for row in rows_of(medium_data, "documents")]
