@@ -2,12 +2,16 @@
 
 from __future__ import annotations
 
+import numpy as np
 import pytest
 
+from foldwise.models.trees import levels
+from foldwise.models.trees.forest import ExtraTrees, RandomForest
 from foldwise.operators.validation import with_folds, with_holdout
 from foldwise.plans.digits.inputs import ID, LABEL, read_train
 from foldwise.runtime.limits import BROADCAST_BYTES
 from foldwise.runtime.session import session_settings
+from tests.test_trees import outlines
 
 
 @pytest.fixture
@@ -24,3 +28,32 @@ def test_images_are_not_broadcast_to_get_their_holdout_or_fold(
     with_holdout(images, 0.1, [ID]).explain()
     with_folds(images, 3, [LABEL], [ID]).explain()
     assert "Broadcast" not in capsys.readouterr().out
+
+
+@pytest.mark.parametrize("kind", [RandomForest, ExtraTrees])
+def test_a_forest_grown_in_waves_has_the_same_trees(spark, request, monkeypatch, kind):
+    random = np.random.default_rng(0)
+    matrix = random.integers(30, size=(600, 4)) * (random.random((600, 4)) < [1, 1, 0.5, 0])
+    forest, rows = kind(trees=4), examples(spark, matrix, random.integers(3, size=600))
+    at_once = outlines(forest.fit(rows))
+
+    request.getfixturevalue("tight_limits")
+    monkeypatch.setattr(levels, "_VALUES_AT_ONCE", 1200)
+    monkeypatch.setattr(levels, "_VALUES_PER_WAVE", 400)
+    model = forest.fit(rows)
+    assert model.forest.rows == 4 and outlines(model) == at_once
+
+
+def test_deep_trees_take_no_more_jobs_than_shallow_ones(spark):
+    random = np.random.default_rng(1)
+    rows = examples(spark, random.normal(size=(400, 3)), random.integers(2, size=400))
+
+    def jobs(depth: int) -> int:
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", f"depth {depth}")
+        try:
+            RandomForest(trees=2, max_depth=depth).fit(rows)
+        finally:
+            spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+        return len(spark.sparkContext.statusTracker().getJobIdsForGroup(f"depth {depth}"))
+
+    assert jobs(0) == jobs(2)
