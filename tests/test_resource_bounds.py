@@ -4,9 +4,12 @@ from __future__ import annotations
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from foldwise.models.trees import levels
 from foldwise.models.trees.forest import ExtraTrees, RandomForest
+from foldwise.operators.frequency import FrequencyEncoder
+from foldwise.operators.splits import SPLIT
 from foldwise.operators.validation import with_folds, with_holdout
 from foldwise.plans.digits.inputs import ID, LABEL, read_train
 from foldwise.runtime.limits import BROADCAST_BYTES
@@ -57,3 +60,11 @@ def test_deep_trees_take_no_more_jobs_than_shallow_ones(spark):
         return len(spark.sparkContext.statusTracker().getJobIdsForGroup(f"depth {depth}"))
 
     assert jobs(0) == jobs(2)
+
+
+def test_large_counts_and_known_ids_are_not_broadcast(spark, large_tables, capsys):
+    rows = spark.range(200).withColumn("ticket", F.col("id") % 70)
+    model = FrequencyEncoder({"ticket": "count"}, "id").fit(rows.where("id < 150"))
+    model.transform(rows).explain()
+    model._mark_newcomers(rows.withColumn(SPLIT, F.lit(0))).explain()
+    assert "Broadcast" not in capsys.readouterr().out
