@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from foldwise.models.trees import levels
+from foldwise.models.trees import levels, voting
 from foldwise.models.trees.forest import ExtraTrees, RandomForest
 from foldwise.operators.frequency import FrequencyEncoder
 from foldwise.operators.splits import SPLIT
@@ -14,6 +14,7 @@ from foldwise.operators.validation import with_folds, with_holdout
 from foldwise.plans.digits.inputs import ID, LABEL, read_train
 from foldwise.runtime.limits import BROADCAST_BYTES
 from foldwise.runtime.session import session_settings
+from tests.helpers import blobs, examples
 from tests.test_trees import outlines
 
 
@@ -68,3 +69,15 @@ def test_large_counts_and_known_ids_are_not_broadcast(spark, large_tables, capsy
     model.transform(rows).explain()
     model._mark_newcomers(rows.withColumn(SPLIT, F.lit(0))).explain()
     assert "Broadcast" not in capsys.readouterr().out
+
+
+def test_rows_reach_the_trees_in_parcels(spark, monkeypatch):
+    rows, sent, apply = examples(spark, *blobs(500, 2, seed=0)), [], voting.apply_model_table
+
+    def counting(trees, asking, *rest):
+        sent.append(asking.groupBy("panel").count().agg(F.max("count")).first()[0])
+        return apply(trees, asking, *rest)
+
+    monkeypatch.setattr(voting, "apply_model_table", counting)
+    predicted = ExtraTrees(trees=8).fit(rows).transform(rows.union(rows))
+    assert predicted.where("predicted = label").count() == 1000 and sent[0] <= 6
