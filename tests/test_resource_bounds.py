@@ -11,6 +11,7 @@ from foldwise.models.trees.forest import ExtraTrees, RandomForest
 from foldwise.operators.frequency import FrequencyEncoder
 from foldwise.operators.splits import SPLIT
 from foldwise.operators.validation import with_folds, with_holdout
+from foldwise.plans.digits.images import digit_image_grids
 from foldwise.plans.digits.inputs import ID, LABEL, read_train
 from foldwise.runtime.limits import BROADCAST_BYTES
 from foldwise.runtime.session import session_settings
@@ -81,3 +82,8 @@ def test_rows_reach_the_trees_in_parcels(spark, monkeypatch):
     monkeypatch.setattr(voting, "apply_model_table", counting)
     predicted = ExtraTrees(trees=8).fit(rows).transform(rows.union(rows))
     assert predicted.where("predicted = label").count() == 1000 and sent[0] <= 6
+
+
+def test_images_are_not_broadcast_to_get_their_numbers(spark, small_data, large_tables, capsys):
+    digit_image_grids(spark, small_data).explain()
+    assert "Broadcast" not in capsys.readouterr().out
