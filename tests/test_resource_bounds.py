@@ -6,6 +6,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from foldwise.models.linear import LogisticClassifier
 from foldwise.models.trees import levels, voting
 from foldwise.models.trees.forest import ExtraTrees, RandomForest
 from foldwise.operators.frequency import FrequencyEncoder
@@ -15,6 +16,7 @@ from foldwise.plans.digits.images import digit_image_grids
 from foldwise.plans.digits.inputs import ID, LABEL, read_train
 from foldwise.runtime.limits import BROADCAST_BYTES
 from foldwise.runtime.session import session_settings
+from foldwise.runtime.tasks import task_count
 from tests.helpers import blobs, examples
 from tests.test_trees import outlines
 
@@ -87,3 +89,18 @@ def test_rows_reach_the_trees_in_parcels(spark, monkeypatch):
 def test_images_are_not_broadcast_to_get_their_numbers(spark, small_data, large_tables, capsys):
     digit_image_grids(spark, small_data).explain()
     assert "Broadcast" not in capsys.readouterr().out
+
+
+def test_classes_take_turns_once_one_fit_fills_the_cluster(spark, tight_limits, monkeypatch):
+    running, most = set(), []
+
+    def fit_binary(self, binary, rows, width):
+        running.add(id(binary))
+        assert binary.count() == rows
+        most.append(len(running))
+        running.remove(id(binary))
+        return np.zeros(width + 1)
+
+    monkeypatch.setattr(LogisticClassifier, "fit_binary", fit_binary)
+    LogisticClassifier().fit(examples(spark, *blobs(200 * task_count(spark), 4, seed=0)))
+    assert most == [1, 1, 1, 1]
