@@ -6,6 +6,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from foldwise.models import kernel_svm
 from foldwise.models.linear import LogisticClassifier
 from foldwise.models.trees import levels, voting
 from foldwise.models.trees.forest import ExtraTrees, RandomForest
@@ -14,6 +15,7 @@ from foldwise.operators.splits import SPLIT
 from foldwise.operators.validation import with_folds, with_holdout
 from foldwise.plans.digits.images import digit_image_grids
 from foldwise.plans.digits.inputs import ID, LABEL, read_train
+from foldwise.runtime.arrow import map_matrices
 from foldwise.runtime.limits import BROADCAST_BYTES
 from foldwise.runtime.session import session_settings
 from foldwise.runtime.tasks import task_count
@@ -104,3 +106,16 @@ def test_classes_take_turns_once_one_fit_fills_the_cluster(spark, tight_limits,
     monkeypatch.setattr(LogisticClassifier, "fit_binary", fit_binary)
     LogisticClassifier().fit(examples(spark, *blobs(200 * task_count(spark), 4, seed=0)))
     assert most == [1, 1, 1, 1]
+
+
+def test_kernel_bases_are_sent_out_one_split_at_a_time(spark, monkeypatch):
+    sent = []
+
+    def recording(spark, compute, returns, states, *columns):
+        sent.append(list(states))
+        return map_matrices(spark, compute, returns, states, *columns)
+
+    monkeypatch.setattr(kernel_svm, "map_matrices", recording)
+    rows = examples(spark, *blobs(80, 2, seed=0)).withColumn(SPLIT, (F.col("id") % 2).cast("int"))
+    predicted = kernel_svm.KernelSvm().fit(rows).transform(rows)
+    assert sent == [[0], [1]] and predicted.where("predicted = label").count() > 72
