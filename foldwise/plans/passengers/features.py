@@ -13,6 +13,7 @@ from foldwise.operators.tables import stack
 from foldwise.operators.validation import Stages
 from foldwise.plans.passengers import preparation as steps
 from foldwise.plans.passengers.inputs import ID, fit_and_apply, read_test, read_titles, read_train
+from foldwise.runtime.scratch import store
 from foldwise.runtime.tasks import in_parallel
 from foldwise.sources.outputs import JobOutput, Snapshot
 
@@ -98,13 +99,16 @@ def features_bin_then_fill(
 
 
 def _prepare_with_snapshots(stages: Stages, data_dir: str, output: JobOutput) -> DataFrame:
-    """Fit once on the training rows, and keep each prepared table as ``prepared_<source>``."""
+    """Fit once on the training rows, and keep each prepared table as ``prepared_<source>``.
+
+    The prepared rows are stored, so that snapshot and result share one run of the joins.
+    """
     spark = output.spark
     tables = {"train": read_train(spark, data_dir), "test": read_test(spark, data_dir)}
     model = Pipeline(stages=list(stages)).fit(tables["train"])
 
     def prepare(source: str) -> DataFrame:
         snapshot = Snapshot(output.folder, f"prepared_{source}")
-        return snapshot.transform(model.transform(tables[source]))
+        return snapshot.transform(store(model.transform(tables[source])).frame)
 
     return stack(dict(zip(tables, in_parallel(spark, prepare, tables))))

@@ -15,6 +15,7 @@ from foldwise.operators.splits import SPLIT
 from foldwise.operators.validation import with_folds, with_holdout
 from foldwise.plans.digits.images import digit_image_grids
 from foldwise.plans.digits.inputs import ID, LABEL, read_train
+from foldwise.plans.passengers import features
 from foldwise.runtime.arrow import map_matrices
 from foldwise.runtime.limits import BROADCAST_BYTES
 from foldwise.runtime.session import session_settings
@@ -119,3 +120,11 @@ def test_kernel_bases_are_sent_out_one_split_at_a_time(spark, monkeypatch):
     rows = examples(spark, *blobs(80, 2, seed=0)).withColumn(SPLIT, (F.col("id") % 2).cast("int"))
     predicted = kernel_svm.KernelSvm().fit(rows).transform(rows)
     assert sent == [[0], [1]] and predicted.where("predicted = label").count() > 72
+
+
+@pytest.mark.parametrize(
+    "query", [features.features_bin_then_fill, features.features_fill_then_bin]
+)
+def test_the_result_does_not_repeat_the_joins_of_the_snapshot(spark, small_data, capsys, query):
+    query(spark, small_data).explain()
+    assert "Join" not in capsys.readouterr().out
