@@ -50,3 +50,22 @@ def test_a_query_travels_coded_and_once_for_many_clusters(spark, monkeypatch):
     first = model.with_nearest(rows).select("id", F.col("nearest")[0]["id"]["id"].alias("first"))
     assert values(first, "first") == list(range(600))
     assert model.points.bytes < matrix.nbytes / 4 and sum(sent) < matrix.nbytes / 2
+
+
+def test_centers_come_from_a_sample_but_every_row_is_indexed(spark, monkeypatch):
+    centers, learned = NearestNeighbors._centers, []
+
+    def counting(self, points, split, count):
+        learned.append((points.count(), count))
+        return centers(self, points, split, count)
+
+    monkeypatch.setattr(NearestNeighbors, "_centers", counting)
+    (points, labels), (queries, homes) = blobs(300_000, 3, seed=3), blobs(60, 3, seed=4)
+    model = NearestNeighbors(5, recall=0.95).fit(examples(spark, points, labels).localCheckpoint())
+    ((sampled, clusters),) = learned
+    assert sampled < 25_000 and clusters == 146 and model.points.rows == 300_000
+
+    found = values(model.with_nearest(examples(spark, queries, homes)), "nearest")
+    distances = np.array([[neighbor.distance for neighbor in nearest] for nearest in found])
+    fifth = np.partition(all_distances(queries, points), 4)[:, 4:5]
+    assert (distances <= fifth + 1e-9).mean() > 0.9
