@@ -34,3 +34,9 @@ def test_trees_that_share_a_task_share_their_rows():
     for batch, chosen in together.items():
         ((_, alone),) = finished([SmallNodes({batch: root(batch)}, bins, labels)], rules_for(5, 2))
         assert all(map(np.array_equal, chosen, alone))
+
+
+@pytest.mark.parametrize(("width", "rows"), [(8, 1_000_000), (784, 128_397)])
+def test_a_task_finishes_as_many_rows_as_fit_its_bytes(spark, width, rows):
+    growth = levels.Growth({0: rules_for(width, 2)}, [0, 1], 10**9, 100, None, 0)
+    assert growth._laid_out(spark).small_rows == rows
