@@ -40,3 +40,17 @@ def test_trees_that_share_a_task_share_their_rows():
 def test_a_task_finishes_as_many_rows_as_fit_its_bytes(spark, width, rows):
     growth = levels.Growth({0: rules_for(width, 2)}, [0, 1], 10**9, 100, None, 0)
     assert growth._laid_out(spark).small_rows == rows
+
+
+def test_boosted_candidates_are_shared_out_among_idle_cores(spark, monkeypatch):
+    tasks = []
+
+    def counting(rows, keys, wanted, build):
+        tasks.append(wanted)
+        return blocks.cached_blocks(rows, keys, wanted, build)
+
+    monkeypatch.setattr(boosting_passes, "cached_blocks", counting)
+    rows = with_split(examples(spark, *blobs(100, 2, seed=0)))
+    candidates = [{"max_depth": depth} for depth in (3, 1, 2)]
+    assert BoostedTrees(trees=1).predict_candidates(rows, rows, candidates).count() == 300
+    assert tasks == [min(3, task_count(spark))]
