@@ -25,7 +25,7 @@ from foldwise.models.trees.binning import bin_matrix
 from foldwise.models.trees.gradient_steps import BinLayout, Block, Booster, BoostingRules
 from foldwise.models.trees.nodes import Trees
 from foldwise.operators.splits import SPLIT
-from foldwise.runtime.blocks import Generations, cached_blocks, sum_by_key
+from foldwise.runtime.blocks import Generations, cached_blocks, sum_large_by_key
 from foldwise.runtime.limits import block_capacity
 from foldwise.runtime.sharing import shared
 from foldwise.runtime.tasks import task_count
@@ -33,6 +33,9 @@ from foldwise.runtime.tasks import task_count
 # Blocks keep their rows' scores. They are brought up to date after this many levels.
 _LEVELS_PER_REFRESH = 18
 
+# A task adds up the histograms of as many full blocks as this before it sends them on.
+_BLOCKS_PER_TASK = 16
+
 # A block's split and lane, the block, and the scores of its rows.
 _Scored = tuple[tuple[int, int], Block, np.ndarray | int]
 
@@ -48,7 +51,7 @@ def boost(
     fill = [shape.rows / block_capacity(spark, shape.width) for shape in shapes.values()]
     blocks = math.ceil(max(fill, default=1))
     lanes = max(1, min(len(variants), cores // (blocks * max(len(shapes), 1))))
-    needed = max(cores, math.ceil(sum(fill)))
+    needed = max(cores, math.ceil(sum(fill) / _BLOCKS_PER_TASK))
     tasks = min(blocks * len(shapes) * lanes, needed)
     block = (F.col(SPLIT) * lanes + F.col("lane")) * blocks + hash_bucket(blocks, "bins")
     numbered = counts.withColumn("lane", F.explode(F.lit(list(range(lanes)))))
@@ -78,7 +81,8 @@ def boost(
                 }
                 if not news:
                     break
-                sums = sum_by_key(scored.flatMap(partial(_histograms, news)))
+                size = min(blocks, tasks) * sum(boosters[fit].histogram_bytes for fit in news)
+                sums = sum_large_by_key(scored.flatMap(partial(_histograms, news)), size)
                 for fit, histograms in sums.items():
                     boosters[fit].extend(histograms)
             generations.keep_latest()

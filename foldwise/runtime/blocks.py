@@ -13,6 +13,7 @@ from collections.abc import Callable, Iterable, Iterator, Sequence
 from contextlib import contextmanager
 from typing import Any
 
+import numpy as np
 import pyarrow as pa
 from pyspark import RDD, StorageLevel
 from pyspark.sql import DataFrame, SparkSession
@@ -24,6 +25,9 @@ from foldwise.runtime.tasks import settle_worker
 _FAN_IN = 64
 _GENERATIONS_PER_CHECKPOINT = 12
 
+# Subtotals of more bytes than this together are not fetched, but added up by the executors.
+_FETCHED_BYTES = 32 << 20
+
 
 @contextmanager
 def cached_blocks(
@@ -91,6 +95,29 @@ def sum_by_key(pairs: RDD) -> dict:
     return subtotals.treeReduce(lambda one, other: _sums([*one.items(), *other.items()]), depth)
 
 
+def sum_large_by_key(pairs: RDD, value_bytes: int) -> dict:
+    """The same for large arrays, of whose subtotals only a bounded number of bytes is fetched.
+
+    Args:
+        value_bytes: The size of all partitions' subtotals together.
+    """
+    if value_bytes <= _FETCHED_BYTES:
+        return sum_by_key(pairs)
+    tasks = pairs.getNumPartitions()
+
+    def in_strips(own: Iterator[tuple]) -> Iterator[tuple]:
+        for key, total in _sums(own).items():
+            for number, strip in enumerate(np.array_split(total, min(tasks, len(total)))):
+                yield (number, key), strip
+
+    strips = short_pass(pairs).mapPartitions(in_strips).partitionBy(tasks)
+    summed = short_pass(strips).mapPartitions(lambda own: _sums(own).items())
+    parts: dict = {}
+    for (_, key), strip in sorted(summed.collect(), key=lambda item: item[0][0]):
+        parts.setdefault(key, []).append(strip)
+    return {key: np.concatenate(own) for key, own in parts.items()}
+
+
 def _sums(pairs: Iterable[tuple]) -> dict:
     sums: dict = {}
     for key, value in pairs:

@@ -54,3 +54,18 @@ def test_boosted_candidates_are_shared_out_among_idle_cores(spark, monkeypatch):
     candidates = [{"max_depth": depth} for depth in (3, 1, 2)]
     assert BoostedTrees(trees=1).predict_candidates(rows, rows, candidates).count() == 300
     assert tasks == [min(3, task_count(spark))]
+
+
+def test_large_histograms_are_added_up_before_they_are_fetched(spark, monkeypatch):
+    collect, fetched = RDD.collect, []
+
+    def recording(items):
+        fetched.extend(collect(items))
+        return fetched
+
+    monkeypatch.setattr(RDD, "collect", recording)
+    lines = np.arange(15).reshape(5, 3)
+    pairs = spark.sparkContext.parallelize(range(8), 4).map(lambda at: (at % 2, at * lines))
+    sums = blocks.sum_large_by_key(pairs, 1 << 30)
+    assert np.array_equal(sums[0], 12 * lines) and np.array_equal(sums[1], 16 * lines)
+    assert sum(strip.size for _, strip in fetched) == 2 * lines.size
