@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import pickle
+
 import numpy as np
 import pytest
 from pyspark import RDD
@@ -13,13 +15,27 @@ from foldwise.models.trees.subtrees import SmallNodes, finished
 from foldwise.operators.splits import with_split
 from foldwise.runtime import blocks
 from foldwise.runtime.tasks import task_count
-from tests.helpers import blobs, examples
+from tests.helpers import blobs, examples, share_right
 
 
 def rules_for(width: int, tries: int) -> SplitRules:
     return SplitRules(width, 2, tries, True, "gini", np.inf, 2, 1)
 
 
+@pytest.fixture
+def fetched_bytes(monkeypatch) -> list[int]:
+    """The size of each result that is collected from an RDD."""
+    collect, sizes = RDD.collect, []
+
+    def recording(items):
+        found = collect(items)
+        sizes.append(len(pickle.dumps(found)))
+        return found
+
+    monkeypatch.setattr(RDD, "collect", recording)
+    return sizes
+
+
 def test_trees_that_share_a_task_share_their_rows():
     random = np.random.default_rng(0)
     bins, labels = random.integers(9, size=(90, 5), dtype=np.uint8), random.integers(2, size=90)
@@ -69,3 +85,9 @@ def test_large_histograms_are_added_up_before_they_are_fetched(spark, monkeypatc
     sums = blocks.sum_large_by_key(pairs, 1 << 30)
     assert np.array_equal(sums[0], 12 * lines) and np.array_equal(sums[1], 16 * lines)
     assert sum(strip.size for _, strip in fetched) == 2 * lines.size
+
+
+def test_boosting_one_block_fetches_splits_instead_of_histograms(spark, fetched_bytes):
+    rows = examples(spark, *blobs(300, 3, seed=0, width=40))
+    model = BoostedTrees(trees=2).fit(rows)
+    assert 0 < max(fetched_bytes) < 4000 and share_right(model.transform(rows)) > 0.95
