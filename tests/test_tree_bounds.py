@@ -2,15 +2,18 @@
 
 from __future__ import annotations
 
+import io
 import pickle
 
 import numpy as np
 import pytest
 from pyspark import RDD
 
-from foldwise.models.trees import boosting_passes, levels
+from foldwise.models.trees import boosting_passes, levels, voting
 from foldwise.models.trees.boosting import BoostedTrees
+from foldwise.models.trees.forest import RandomForest
 from foldwise.models.trees.histograms import Frontier, SplitRules
+from foldwise.models.trees.nodes import Trees
 from foldwise.models.trees.subtrees import SmallNodes, finished
 from foldwise.operators.splits import with_split
 from foldwise.runtime import blocks
@@ -91,3 +94,33 @@ def test_boosting_one_block_fetches_splits_instead_of_histograms(spark, fetched_
     rows = examples(spark, *blobs(300, 3, seed=0, width=40))
     model = BoostedTrees(trees=2).fit(rows)
     assert 0 < max(fetched_bytes) < 4000 and share_right(model.transform(rows)) > 0.95
+
+
+@pytest.fixture(scope="module")
+def deep_forest(spark):
+    random = np.random.default_rng(1)
+    rows = examples(spark, random.integers(50, size=(4000, 5)), random.integers(2, size=4000))
+    return RandomForest(trees=4).fit(rows).forest.frame.toArrow()
+
+
+def test_stored_trees_are_compressed_and_plain_ones_still_load(deep_forest):
+    stored, plain = deep_forest["trees"][0].as_py(), io.BytesIO()
+    for part in vars(Trees.from_bytes(stored)).values():
+        np.save(plain, part)
+    assert len(stored) < len(plain.getvalue()) / 4
+    assert Trees.from_bytes(plain.getvalue()).to_bytes() == stored
+
+
+@pytest.mark.parametrize("value", [[[70_000, 3], [70_000, 0], [0, 3]], [0.5, -1.25, 2]])
+def test_compressing_trees_loses_nothing(value):
+    trees = Trees.of_leaves(1, np.array(value, np.float32))
+    trees.connect(0, 783, 0.1, 1)
+    for name, found in vars(Trees.from_bytes(trees.to_bytes())).items():
+        np.testing.assert_array_equal(found, getattr(trees, name), strict=True)
+
+
+def test_a_panel_is_opened_a_run_at_a_time(deep_forest, monkeypatch):
+    panel, juries = deep_forest.take([0] * 5), [voting.Jury(4)]
+    (whole,) = voting._opened(panel, juries)
+    monkeypatch.setattr(voting, "_BYTES_PER_TASK", 2 * whole[0].bytes)
+    assert list(map(len, voting._opened(panel, juries))) == [2, 2, 1]
