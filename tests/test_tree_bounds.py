@@ -124,3 +124,17 @@ def test_a_panel_is_opened_a_run_at_a_time(deep_forest, monkeypatch):
     (whole,) = voting._opened(panel, juries)
     monkeypatch.setattr(voting, "_BYTES_PER_TASK", 2 * whole[0].bytes)
     assert list(map(len, voting._opened(panel, juries))) == [2, 2, 1]
+
+
+def test_large_histograms_are_searched_where_they_are_added_up(
+    spark, request, monkeypatch, fetched_bytes
+):
+    rows, learner = examples(spark, *blobs(300, 3, seed=0, width=40)), BoostedTrees(trees=2)
+    (expected,) = learner.fit(rows).ensembles.values()
+
+    request.getfixturevalue("tight_limits")
+    monkeypatch.setattr(blocks, "_FETCHED_BYTES", 0)
+    (found,) = learner.fit(rows).ensembles.values()
+    assert max(fetched_bytes) < 4000
+    assert np.array_equal(found.trees.threshold, expected.trees.threshold)
+    assert found.trees.value == pytest.approx(expected.trees.value)
