@@ -8,6 +8,7 @@ import pickle
 import numpy as np
 import pytest
 from pyspark import RDD
+from pyspark.sql import functions as F
 
 from foldwise.models.trees import boosting_passes, levels, voting
 from foldwise.models.trees.boosting import BoostedTrees
@@ -15,7 +16,7 @@ from foldwise.models.trees.forest import RandomForest
 from foldwise.models.trees.histograms import Frontier, SplitRules
 from foldwise.models.trees.nodes import Trees
 from foldwise.models.trees.subtrees import SmallNodes, finished
-from foldwise.operators.splits import with_split
+from foldwise.operators.splits import SPLIT, with_split
 from foldwise.runtime import blocks
 from foldwise.runtime.tasks import task_count
 from tests.helpers import blobs, examples, share_right
@@ -138,3 +139,19 @@ def test_large_histograms_are_searched_where_they_are_added_up(
     assert max(fetched_bytes) < 4000
     assert np.array_equal(found.trees.threshold, expected.trees.threshold)
     assert found.trees.value == pytest.approx(expected.trees.value)
+
+
+def test_a_task_boosts_few_splits_and_its_shuffles_are_freed(spark, tight_limits, monkeypatch):
+    senders, freed = [], []
+
+    def counting(pairs, size, condense):
+        fits = pairs.keys().glom().map(lambda own: len(set(own))).collect()
+        senders.append(sum(fits) - len(fits))
+        return blocks.sum_large_by_key(pairs, 1 << 30, condense)
+
+    monkeypatch.setattr(boosting_passes, "task_count", lambda spark: 4)
+    monkeypatch.setattr(boosting_passes, "sum_large_by_key", counting)
+    monkeypatch.setattr(RDD, "cleanShuffleDependencies", lambda items: freed.append(items.id()))
+    rows = examples(spark, *blobs(1600, 2, seed=0)).withColumn(SPLIT, (F.col("id") % 4).cast("int"))
+    model = BoostedTrees(trees=2, max_depth=1).fit(rows)
+    assert senders == [0, 0] and len(freed) == 2 and share_right(model.transform(rows)) > 0.95
