@@ -10,9 +10,10 @@ import pytest
 from pyspark import RDD
 from pyspark.sql import functions as F
 
+from foldwise.models.search import GridSearch
 from foldwise.models.trees import boosting_passes, levels, voting
 from foldwise.models.trees.boosting import BoostedTrees
-from foldwise.models.trees.forest import RandomForest
+from foldwise.models.trees.forest import ExtraTrees, RandomForest
 from foldwise.models.trees.histograms import Frontier, SplitRules
 from foldwise.models.trees.nodes import Trees
 from foldwise.models.trees.subtrees import SmallNodes, finished
@@ -155,3 +156,22 @@ def test_a_task_boosts_few_splits_and_its_shuffles_are_freed(spark, tight_limits
     rows = examples(spark, *blobs(1600, 2, seed=0)).withColumn(SPLIT, (F.col("id") % 4).cast("int"))
     model = BoostedTrees(trees=2, max_depth=1).fit(rows)
     assert senders == [0, 0] and len(freed) == 2 and share_right(model.transform(rows)) > 0.95
+
+
+@pytest.mark.parametrize("kind", [ExtraTrees])
+def test_a_search_scores_equal_rows_once_and_counts_them_all(spark, monkeypatch, kind):
+    random, predict, scored = np.random.default_rng(2), kind.predict_candidates, []
+
+    def counting(self, training, held_out, candidates):
+        scored.append(held_out.count())
+        return predict(self, training, held_out, candidates)
+
+    monkeypatch.setattr(kind, "predict_candidates", counting)
+    rows = examples(spark, random.integers(2, size=(400, 2)), random.integers(2, size=400))
+    rows = rows.withColumn("fold", (F.col("id") % 2 + 1).cast("int"))
+    search = GridSearch({"model": kind(trees=2)}, {"model__max_depth": [1, 2]}, folds=2)
+    merged = search.run(rows)
+    assert scored == [16]
+
+    monkeypatch.setattr(kind, "scores_copies_once", False)
+    assert search.run(rows) == merged and scored == [16, 400]
