@@ -158,7 +158,7 @@ def test_a_task_boosts_few_splits_and_its_shuffles_are_freed(spark, tight_limits
     assert senders == [0, 0] and len(freed) == 2 and share_right(model.transform(rows)) > 0.95
 
 
-@pytest.mark.parametrize("kind", [ExtraTrees])
+@pytest.mark.parametrize("kind", [ExtraTrees, BoostedTrees])
 def test_a_search_scores_equal_rows_once_and_counts_them_all(spark, monkeypatch, kind):
     random, predict, scored = np.random.default_rng(2), kind.predict_candidates, []
 
