@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from foldwise.models import kernel_svm
-from foldwise.models.linear import LogisticClassifier
+from foldwise.models.linear import LinearClassifier, LinearSvm, LogisticClassifier
 from foldwise.models.trees import levels, voting
 from foldwise.models.trees.forest import ExtraTrees, RandomForest
 from foldwise.operators.frequency import FrequencyEncoder
@@ -20,7 +22,7 @@ from foldwise.runtime.arrow import map_matrices
 from foldwise.runtime.limits import BROADCAST_BYTES
 from foldwise.runtime.session import session_settings
 from foldwise.runtime.tasks import task_count
-from tests.helpers import blobs, examples
+from tests.helpers import blobs, examples, share_right
 from tests.test_trees import outlines
 
 
@@ -128,3 +130,19 @@ def test_kernel_bases_are_sent_out_one_split_at_a_time(spark, monkeypatch):
 def test_the_result_does_not_repeat_the_joins_of_the_snapshot(spark, small_data, capsys, query):
     query(spark, small_data).explain()
     assert "Join" not in capsys.readouterr().out
+
+
+@pytest.mark.parametrize("learner", [LinearSvm("hinge"), LogisticClassifier(solver="lbfgs")])
+def test_all_classes_read_one_table_of_ready_vectors(spark, monkeypatch, capsys, learner):
+    solve, kinds = LinearClassifier.by_mllib, []
+
+    def explaining(self, solver, binary, rows):
+        binary.explain()
+        kinds.append(dict(binary.dtypes)["features"])
+        return solve(self, solver, binary, rows)
+
+    monkeypatch.setattr(LinearClassifier, "by_mllib", explaining)
+    rows = examples(spark, *blobs(90, 3, seed=0))
+    model = replace(learner, max_iterations=10).fit(rows)
+    assert kinds == ["vector"] * 3 and "UDF" not in capsys.readouterr().out
+    assert share_right(model.transform(rows)) > 0.95
