@@ -77,11 +77,12 @@ def features_fill_then_bin(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """The full feature table in which gaps are filled from training groups before binning."""
-    stages = [*steps.fill_then_bin(read_titles(spark, data_dir)), steps.shared_counts("ticket")]
+    counts = steps.shared_counts("ticket")
+    stages = steps.fill_then_bin(read_titles(spark, data_dir))
     names = ["surname", "title", "title_rank", "title_label"]
     company = ["deck", "family_size", "family_type", "ticket_count"]
     filled = ["fare", "embarked", "age", "fare_bin", "age_bin", "fare_per_person", "age_class"]
-    prepared = _prepare_with_snapshots(stages, data_dir, JobOutput(spark, output_dir))
+    prepared = _prepare_with_snapshots(stages, counts, data_dir, JobOutput(spark, output_dir))
     return prepared.select("source", ID, *names, *company, *filled)
 
 
@@ -90,25 +91,33 @@ def features_bin_then_fill(
 ) -> DataFrame:
     """The full feature table in which ages are binned first and groups follow the title rank."""
     counts = steps.shared_counts("surname", "ticket")
-    stages = [*steps.bin_then_fill(read_titles(spark, data_dir)), counts]
+    stages = steps.bin_then_fill(read_titles(spark, data_dir))
     names = ["surname", "title", "title_rank"]
     company = ["deck", "family_size", "surname_count", "ticket_count"]
     filled = ["age_bin", "fare", "age", "embarked", "fare_bin", "fare_per_person", "age_class"]
-    prepared = _prepare_with_snapshots(stages, data_dir, JobOutput(spark, output_dir))
+    prepared = _prepare_with_snapshots(stages, counts, data_dir, JobOutput(spark, output_dir))
     return prepared.select("source", ID, *names, *company, *filled)
 
 
-def _prepare_with_snapshots(stages: Stages, data_dir: str, output: JobOutput) -> DataFrame:
+def _prepare_with_snapshots(
+    stages: Stages, counts: FrequencyEncoder, data_dir: str, output: JobOutput
+) -> DataFrame:
     """Fit once on the training rows, and keep each prepared table as ``prepared_<source>``.
 
-    The prepared rows are stored, so that snapshot and result share one run of the joins.
+    The prepared rows are stored, so that snapshot and result share one run of the joins. The
+    ``counts`` are the last columns, but are joined first, so that the shuffled rows are narrow.
     """
     spark = output.spark
     tables = {"train": read_train(spark, data_dir), "test": read_test(spark, data_dir)}
+    keys = [steps.SURNAME] if "surname" in counts.output_cols else []
+    counter = Pipeline(stages=[*keys, counts]).fit(tables["train"])
     model = Pipeline(stages=list(stages)).fit(tables["train"])
+    counted = counts.output_cols.values()
 
     def prepare(source: str) -> DataFrame:
         snapshot = Snapshot(output.folder, f"prepared_{source}")
-        return snapshot.transform(store(model.transform(tables[source])).frame)
+        prepared = model.transform(counter.transform(tables[source]))
+        ordered = prepared.select(*prepared.drop(*counted).columns, *counted)
+        return snapshot.transform(store(ordered).frame)
 
     return stack(dict(zip(tables, in_parallel(spark, prepare, tables))))

@@ -12,6 +12,7 @@ from foldwise.models import kernel_svm
 from foldwise.models.linear import LinearClassifier, LinearSvm, LogisticClassifier
 from foldwise.models.trees import levels, voting
 from foldwise.models.trees.forest import ExtraTrees, RandomForest
+from foldwise.operators import frequency
 from foldwise.operators.frequency import FrequencyEncoder
 from foldwise.operators.splits import SPLIT
 from foldwise.operators.validation import with_folds, with_holdout
@@ -22,7 +23,7 @@ from foldwise.runtime.arrow import map_matrices
 from foldwise.runtime.limits import BROADCAST_BYTES
 from foldwise.runtime.session import session_settings
 from foldwise.runtime.tasks import task_count
-from tests.helpers import blobs, examples, share_right
+from tests.helpers import blobs, csv_rows, examples, share_right
 from tests.test_trees import outlines
 
 
@@ -146,3 +147,16 @@ def test_all_classes_read_one_table_of_ready_vectors(spark, monkeypatch, capsys,
     model = replace(learner, max_iterations=10).fit(rows)
     assert kinds == ["vector"] * 3 and "UDF" not in capsys.readouterr().out
     assert share_right(model.transform(rows)) > 0.95
+
+
+def test_rows_meet_their_counts_before_they_are_widened(spark, small_data, monkeypatch, tmp_path):
+    join, joined = frequency.lookup_join, set()
+
+    def recording(rows, *rest):
+        joined.update(rows.columns)
+        return join(rows, *rest)
+
+    monkeypatch.setattr(frequency, "lookup_join", recording)
+    features.features_fill_then_bin(spark, small_data, str(tmp_path))
+    assert "ticket" in joined and not joined & {"surname", "title", "deck", "age_class"}
+    assert list(csv_rows(tmp_path / "prepared_test")[0])[-2:] == ["age_class", "ticket_count"]
