@@ -11,7 +11,7 @@ from pyspark import RDD
 from pyspark.sql import functions as F
 
 from foldwise.models.search import GridSearch
-from foldwise.models.trees import boosting_passes, levels, voting
+from foldwise.models.trees import boosting_passes, levels, subtrees, voting
 from foldwise.models.trees.boosting import BoostedTrees
 from foldwise.models.trees.forest import ExtraTrees, RandomForest
 from foldwise.models.trees.histograms import Frontier, SplitRules
@@ -175,3 +175,25 @@ def test_a_search_scores_equal_rows_once_and_counts_them_all(spark, monkeypatch,
 
     monkeypatch.setattr(kind, "scores_copies_once", False)
     assert search.run(rows) == merged and scored == [16, 400]
+
+
+@pytest.mark.parametrize("random_thresholds", [False, True])
+@pytest.mark.parametrize(("weight", "most_rows"), [(1, 18), (9000, 220)])
+def test_equal_rows_are_split_as_one_with_all_their_weight(
+    monkeypatch, random_thresholds, weight, most_rows
+):
+    random, choose, seen = np.random.default_rng(3), SplitRules.choose_from_rows, []
+    bins, labels = random.integers(3, size=(600, 2), dtype=np.uint8), np.arange(600) // 300
+    rules = SplitRules(2, 2, 1, random_thresholds, "gini", np.inf, 2, 1)
+    node = np.ones(1, np.uint64), np.zeros(1, np.int16), np.array([600])
+    root = Frontier(*node, np.arange(600), np.full(600, weight, np.int16))
+    row_by_row = subtrees._grown(rules, root, bins, labels)
+
+    def counting(self, nodes, *rest):
+        seen.append(len(nodes.rows))
+        return choose(self, nodes, *rest)
+
+    monkeypatch.setattr(SplitRules, "choose_from_rows", counting)
+    ((_, chosen),) = finished([SmallNodes({0: root}, bins, labels)], rules)
+    assert max(seen) <= most_rows and chosen.totals[0].sum() == 600 * weight
+    assert all(map(np.array_equal, chosen, row_by_row))
