@@ -197,3 +197,21 @@ def test_equal_rows_are_split_as_one_with_all_their_weight(
     ((_, chosen),) = finished([SmallNodes({0: root}, bins, labels)], rules)
     assert max(seen) <= most_rows and chosen.totals[0].sum() == 600 * weight
     assert all(map(np.array_equal, chosen, row_by_row))
+
+
+@pytest.mark.parametrize("random_thresholds", [False, True])
+def test_trees_are_finished_on_bins_that_lie_by_feature(monkeypatch, random_thresholds):
+    random, choose, steps = np.random.default_rng(4), SplitRules.choose_from_rows, set()
+    bins, labels = random.integers(9, size=(700, 300), dtype=np.uint8), np.arange(700) // 350
+    rules = SplitRules(300, 2, 17, random_thresholds, "gini", np.inf, 2, 1)
+    node = np.ones(1, np.uint64), np.zeros(1, np.int16), np.array([700])
+    root = Frontier(*node, np.arange(700, dtype=np.int16), np.ones(700, np.int8))
+    by_row = subtrees._grown(rules, root, bins, labels)
+
+    def recording(self, nodes, bins, *rest):
+        steps.add(bins.strides[0])
+        return choose(self, nodes, bins, *rest)
+
+    monkeypatch.setattr(SplitRules, "choose_from_rows", recording)
+    ((_, chosen),) = finished([SmallNodes({0: root}, bins, labels)], rules)
+    assert steps == {1} and all(map(np.array_equal, chosen, by_row))
