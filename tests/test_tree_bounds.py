@@ -10,6 +10,7 @@ import pytest
 from pyspark import RDD
 from pyspark.sql import functions as F
 
+from foldwise.models.base import COPIES
 from foldwise.models.search import GridSearch
 from foldwise.models.trees import boosting_passes, levels, subtrees, voting
 from foldwise.models.trees.boosting import BoostedTrees
@@ -215,3 +216,11 @@ def test_trees_are_finished_on_bins_that_lie_by_feature(monkeypatch, random_thre
     monkeypatch.setattr(SplitRules, "choose_from_rows", recording)
     ((_, chosen),) = finished([SmallNodes({0: root}, bins, labels)], rules)
     assert steps == {1} and all(map(np.array_equal, chosen, by_row))
+
+
+def test_equal_held_out_rows_are_merged_without_a_sort(spark, capsys):
+    rows = with_split(examples(spark, np.arange(6)[:, None] % 2, np.arange(6) % 2))
+    merged = ExtraTrees().merge_copies(rows)
+    merged.explain()
+    assert "Sort" not in capsys.readouterr().out
+    assert sorted(merged.select("id", COPIES).collect()) == [(0, 3), (1, 3)]
