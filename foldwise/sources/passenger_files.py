@@ -47,11 +47,11 @@ def parse_passenger_lines(lines: DataFrame) -> DataFrame:
     headers = file_headers(lines, width=lambda header: F.size(field_names(header)), places=_places)
     data = data_lines(lines, headers).withColumn("values", field_values(F.col("line_text")))
 
-    columns, missing, bad = [], F.lit(False), F.lit(False)
+    typed, columns, missing, bad = {}, [], F.lit(False), F.lit(False)
     for number, field in enumerate(FIELDS):
         place = F.col("places")[number]
         text = F.get("values", place)
-        value = parse_as(text, field.data_type)
+        value, typed[field.name] = F.col(field.name), parse_as(text, field.data_type)
         if field.allowed:
             value = F.when(value.isin(*field.allowed), value)
         if not field.nullable:
@@ -61,7 +61,8 @@ def parse_passenger_lines(lines: DataFrame) -> DataFrame:
 
     checks = (F.size("values") != F.col("width"), missing, bad)
     reason = F.coalesce(*map(F.when, checks, FAULTS)).alias("reason")
-    return data.select("file_name", "line_no", *columns, reason, "line_text")
+    # Spark repeats an expression in every conditional branch, so the fields are typed beforehand.
+    return data.withColumns(typed).select("file_name", "line_no", *columns, reason, "line_text")
 
 
 def load_passenger_files(lines: DataFrame, folder: str) -> LoadedFiles:

@@ -19,7 +19,7 @@ from foldwise.sources.batches import AppendTable, KeyedTable
 from foldwise.sources.csv_files import read_csv, read_lines, write_csv
 from foldwise.sources.digit_files import load_digit_files
 from foldwise.sources.outputs import JobOutput
-from foldwise.sources.passenger_files import load_passenger_files
+from foldwise.sources.passenger_files import load_passenger_files, parse_passenger_lines
 from foldwise.sources.tables import read_table
 from tests.awkward_tables import PASSENGER_FILES
 from tests.helpers import assert_same_table, csv_rows, run_sql
@@ -150,3 +150,14 @@ def test_files_work_through_a_file_system_that_python_cannot_open(spark, tmp_pat
             handle.write(content)
         with files.reading(spark, "viewfs://far/data/models/model.bin") as handle:
             assert handle.read() == content
+
+
+def test_each_number_in_a_passenger_line_is_parsed_once(spark, capsys):
+    # The passenger is made up for the test.
+    header = "PassengerId,Survived,Pclass,Name,Sex,Age,SibSp,Parch,Ticket,Fare,Cabin,Embarked"
+    given = [("a.csv", 1, header), ("a.csv", 2, '7,2,3,"Doe, Mr. J",male,22.5,1,0,T1,7.25,,S')]
+    lines = small_table(spark, given, "file_name string, line_no long, line_text string")
+    parsed = parse_passenger_lines(lines)
+    parsed.explain()
+    assert capsys.readouterr().out.count("RLIKE") == 7
+    assert parsed.select("survived", "age", "reason").collect() == [(None, 22.5, "bad_value")]
