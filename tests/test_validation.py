@@ -13,17 +13,21 @@ from foldwise.models.search import GridSearch, Trial
 from foldwise.operators.array_scaler import ArrayScaler
 from foldwise.operators.each_split import EachSplit
 from foldwise.operators.metrics import fold_scores, log_loss, rounded_scores
+from foldwise.operators.ordering import with_positional_columns
 from foldwise.operators.splits import SPLIT
 from foldwise.operators.tables import small_table
 from foldwise.operators.validation import (
     cross_validate,
     fit_folds,
     held_out_splits,
+    is_held_out,
     with_folds,
     with_holdout,
 )
 from foldwise.plans.passengers import recipes
 from foldwise.plans.passengers.inputs import ID, LABEL, read_test, read_titles, read_train
+from foldwise.runtime.limits import BROADCAST_BYTES
+from foldwise.runtime.session import session_settings
 from tests.helpers import assert_same_table, blobs, examples, values
 
 
@@ -96,3 +100,21 @@ def test_tied_candidates_share_a_rank_and_leave_a_gap(spark):
     assert [row.score_rank for row in search.report(spark, trials).collect()] == [1, 2, 2, 4]
     with pytest.raises(ValueError, match="model__depth"):
         GridSearch(search.stages, {"model__depth": [1]})
+
+
+@pytest.mark.parametrize("partition", [[], ["part"]])
+def test_rows_are_not_shuffled_to_be_held_out(spark, capsys, partition):
+    rows = spark.range(200).withColumns({"part": F.col("id") % 2, "text": F.lit("wide")})
+    with session_settings(spark, {BROADCAST_BYTES.key: 1000}):
+        marked = with_holdout(rows, 0.1, ["id"], partition)
+        marked.explain()
+    assert "hashpartitioning" not in capsys.readouterr().out
+    assert values(marked, "held_out") == [False] * 180 + [True] * 20
+
+
+def test_a_border_holds_out_the_same_rows_as_their_positions(spark, any_limits):
+    rows = spark.range(60).select("id", F.struct(-F.col("id")).alias("key"))
+    rows = rows.withColumn("part", F.floor(F.log2(F.col("id") + 1)))
+    by_position = with_positional_columns(rows, {"held_out": is_held_out(0.3)}, ["key"], ["part"])
+    by_border = with_holdout(rows, 0.3, ["key"], ["part"])
+    assert values(by_border, "held_out") == values(by_position, "held_out")
